@@ -1,0 +1,2 @@
+SELECT DISTINCT write_id, review_id, customer_id, product_id, rating, review_comment, created_at, updated_at, batch_id
+FROM reviews
