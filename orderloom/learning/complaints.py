@@ -1,7 +1,7 @@
 """Discover recurring complaints as phrases, with no word list and in any language that separates its words.
 
 Low-rated reviews and return reasons are cut into clauses. A phrase is a complaint if it recurs in these clauses and is
-much rarer in the clauses of better reviews. A clause's topic is its most common such phrase, in its longest wording, so
+much rarer in those of high-rated reviews. A clause's topic is its most common such phrase, in its longest wording, so
 "the lid smells awful" and "this thing smells awful" are both about "smells awful".
 """
 
@@ -21,17 +21,17 @@ _WORD = r"[\p{L}\p{M}\p{N}]+(?:['’]\p{L}+)?"
 # Phrases have two words or more, unless the whole clause is one word.
 LONGEST_PHRASE = 6
 
-_ORIGINS = ("low_review", "return", "other_review")
+_ORIGINS = ("low_review", "return", "high_review")
 
 
 def complaint_topics(spark: SparkSession, source: Source, min_mentions: int = 3, contrast: float = 4.0) -> DataFrame:
     """Count each complaint topic's mentions per department, in low-rated reviews and in return reasons.
 
-    A phrase must have ``min_mentions`` and be ``contrast`` times as frequent in complaints as in other reviews. ``share``
-    is the topic's part of the department's mentions, and ``lift`` compares that with its part in all departments.
+    A phrase must have ``min_mentions``, and be ``contrast`` times as frequent in either as in high-rated reviews.
+    ``share`` is the topic's part of the department's mentions; ``lift`` compares that with all departments.
     """
     clauses = materialize(_clauses(open_tables(spark, source)))
-    mentions = F.col("low_review") + F.col("return")
+    mentions = _mentions()
     topics = materialize(
         join_summary(clauses.where(mentions > 0), _clause_topics(clauses, min_mentions, contrast), "clause_id")
         .groupBy("department_id", "topic")
@@ -53,8 +53,9 @@ def complaint_topics(spark: SparkSession, source: Source, min_mentions: int = 3,
 
 def _clauses(tables: Tables) -> DataFrame:
     """Each distinct clause of a department, with how often each origin has it. Whole texts are read."""
-    origin = F.when(facts.is_low_rating(), "low_review").otherwise("other_review")
-    reviews = facts.current_reviews(tables).join(facts.product_departments(tables), "product_id")
+    origin = F.when(facts.is_low_rating(), "low_review").when(F.col("rating") >= 4, "high_review")
+    reviews = facts.current_reviews(tables).where(origin.isNotNull())
+    reviews = reviews.join(facts.product_departments(tables), "product_id")
     texts = reviews.select("department_id", origin.alias("origin"), F.col("review_comment").alias("text"))
     texts = texts.union(items_by_department(tables).select("department_id", F.lit("return"), "reason"))
     return (
@@ -69,20 +70,24 @@ def _clauses(tables: Tables) -> DataFrame:
 
 def _clause_topics(clauses: DataFrame, min_mentions: int, contrast: float) -> DataFrame:
     """``(clause_id, topic)`` for the clauses that hold a complaint phrase."""
-    counts = [F.sum(F.col("low_review") + F.col("return")).alias("bad"), F.sum("other_review").alias("good")]
-    all_bad, all_good = (total or 1 for total in clauses.agg(*counts).first())
+    counts = [F.sum(origin).alias(origin) for origin in _ORIGINS]
     uses = materialize(
         clauses.groupBy("clause_id", "clause")
         .agg(*counts)
         .withColumn("words", F.split("clause", " "))
-        .select("clause_id", "bad", "good", F.explode(_phrases(F.col("words"))).alias("topic"))
+        .select("clause_id", *_ORIGINS, F.explode(_phrases(F.col("words"))).alias("topic"))
     )
-    bad, good = F.col("bad"), F.col("good")
-    phrases = uses.groupBy("topic").agg(F.sum(bad).alias("bad"), F.sum(good).alias("good"))
-    complaints = phrases.where((bad >= min_mentions) & (bad / all_bad >= contrast * good / all_good))
-    strongest = F.max(F.struct(bad, F.length("topic"), "topic"))["topic"]
-    held = join_summary(uses.where(bad > 0).select("clause_id", "topic"), complaints, "topic")
-    return held.groupBy("clause_id").agg(strongest.alias("topic"))
+    totals = clauses.agg(*counts).first()
+    in_low_reviews, in_returns, in_high_reviews = (F.col(origin) / (totals[origin] or 1) for origin in _ORIGINS)
+    stands_out = F.greatest(in_low_reviews, in_returns) >= contrast * in_high_reviews
+    complaints = uses.groupBy("topic").agg(*counts).where(stands_out & (_mentions() >= min_mentions))
+
+    held = join_summary(uses.where(_mentions() > 0).select("clause_id", "topic"), complaints, "topic")
+    return held.groupBy("clause_id").agg(F.max(F.struct(_mentions(), F.length("topic"), "topic"))["topic"].alias("topic"))
+
+
+def _mentions() -> Column:
+    return F.col("low_review") + F.col("return")
 
 
 def _phrases(words: Column) -> Column:

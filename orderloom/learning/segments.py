@@ -23,7 +23,8 @@ def customer_segments(
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     scaling = StandardScaler(inputCol="point", outputCol="features", withMean=True, withStd=True)
-    centres = KMeans(k=segments, predictionCol="segment", maxIter=60, tol=0.005, seed=seed)
+    # Only the row solver copes with fewer distinct customers than segments.
+    centres = KMeans(k=segments, predictionCol="segment", maxIter=60, tol=0.005, seed=seed, solver="row")
     model = Pipeline(stages=[scaling, centres]).fit(_with_point(profiles))
     save_model(spark, output_folder(spark, output_dir), model.save)
     return model.transform(_with_point(profiles)).select(*profiles.columns, "segment")

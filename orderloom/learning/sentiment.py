@@ -49,8 +49,8 @@ def score_comments(reviews: DataFrame, output_dir: str) -> DataFrame:
 
 
 def _with_features(reviews: DataFrame) -> DataFrame:
-    # Going through upper case also unites spellings that lower case keeps apart, such as 'ß' and 'SS'.
-    caseless = F.lower(F.upper(F.lower(F.coalesce("review_comment", F.lit("")))))
+    # Ending in upper case also unites spellings that lower case keeps apart, such as 'ß' and 'SS'.
+    caseless = F.upper(F.coalesce(F.lower("review_comment"), F.lit("")))
     worded = reviews.withColumn("words", F.regexp_extract_all(caseless, F.lit(_TOKEN), 0))
     termed = NGram(n=2, inputCol="words", outputCol="pairs").transform(worded)
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True)

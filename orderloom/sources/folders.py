@@ -17,6 +17,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
+        self.path = path
         self._path = context._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
