@@ -13,18 +13,18 @@ from orderloom.analytics.estimates import (
     approx_order_value_quantiles,
     approx_rolling_customers,
 )
-from orderloom.analytics.orders import order_consistency_audit, order_lifecycle
-from orderloom.analytics.payments import payment_reconciliation, receivables_aging
+from orderloom.analytics.orders import order_consistency_audit, order_funnel, order_lifecycle
+from orderloom.analytics.payments import duplicate_payments, payment_reconciliation, receivables_aging
 from orderloom.analytics.products import (
     price_deviation,
     product_abc_classes,
     product_ratings,
     top_products_by_department,
 )
-from orderloom.analytics.returns import cumulative_return_audit, product_return_rates, return_reasons
+from orderloom.analytics.returns import cumulative_return_audit, excess_refunds, product_return_rates, return_reasons
 from orderloom.analytics.revenue import daily_revenue_trend, monthly_net_revenue, revenue_reconciliation, revenue_rollup
-from orderloom.analytics.shipping import shipment_backlog, warehouse_delivery_performance
-from orderloom.analytics.stock import pending_order_allocation, stock_cover
+from orderloom.analytics.shipping import delivery_lanes, shipment_backlog, warehouse_delivery_performance
+from orderloom.analytics.stock import pending_order_allocation, shortage_spells, stock_cover, stock_transfer_plan
 
 __all__ = [
     "approx_best_sellers",
@@ -37,9 +37,13 @@ __all__ = [
     "customer_revenue_rank",
     "customer_rfm_scores",
     "daily_revenue_trend",
+    "delivery_lanes",
+    "duplicate_payments",
+    "excess_refunds",
     "frequent_product_bundles",
     "monthly_net_revenue",
     "order_consistency_audit",
+    "order_funnel",
     "order_lifecycle",
     "payment_reconciliation",
     "pending_order_allocation",
@@ -55,7 +59,9 @@ __all__ = [
     "revenue_reconciliation",
     "revenue_rollup",
     "shipment_backlog",
+    "shortage_spells",
     "stock_cover",
+    "stock_transfer_plan",
     "top_products_by_department",
     "warehouse_delivery_performance",
 ]

@@ -18,7 +18,7 @@ from orderloom.sources.scratch import materialize
 
 def product_pairs(spark: SparkSession, source: Source, min_orders: int = 3) -> DataFrame:
     """Pairs of products in at least ``min_orders`` baskets. ``lift`` compares their count with that by chance."""
-    baskets = pack_baskets(_basket_entries(spark, source))
+    baskets = pack_baskets(*_entries_and_live_orders(spark, source))
     basket_count = baskets.agg(F.count_distinct("basket")).scalar()
     pairs = _with_supports(frequent_pairs(baskets, min_orders), materialize(item_support(baskets)))
     lift = F.col("support").cast("double") * basket_count / (F.col("orders_a").cast("double") * F.col("orders_b"))
@@ -34,7 +34,7 @@ def product_families(
 
     Two products are tied if ``min_orders`` baskets hold both, and these are ``min_overlap`` of those holding either.
     """
-    baskets = pack_baskets(_basket_entries(spark, source))
+    baskets = pack_baskets(*_entries_and_live_orders(spark, source))
     supports = materialize(item_support(baskets))
     pairs = _with_supports(frequent_pairs(baskets, min_orders), supports)
     both, either = F.col("support"), F.col("orders_a") + F.col("orders_b") - F.col("support")
@@ -45,7 +45,7 @@ def product_families(
 
 def product_centrality(spark: SparkSession, source: Source, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """PageRank of the products, where the weight between two is the number of baskets that hold both."""
-    scores = basket_centrality(pack_baskets(_basket_entries(spark, source)), iterations, damping)
+    scores = basket_centrality(pack_baskets(*_entries_and_live_orders(spark, source)), iterations, damping)
     return scores.toDF("product_id", "neighbour_count", "score")
 
 
@@ -53,9 +53,9 @@ def frequent_product_bundles(
     spark: SparkSession, source: Source, min_orders: int = 10, min_share: Fraction = Fraction(2, 10_000)
 ) -> DataFrame:
     """Every set of two or more products found in ``min_orders`` baskets and in ``min_share`` of all baskets."""
-    entries = _basket_entries(spark, source)
-    basket_count = entries.select("order_id").distinct().count()
-    bundles = frequent_sets(entries, max(min_orders, math.ceil(min_share * basket_count)))
+    entries, live = _entries_and_live_orders(spark, source)
+    basket_count = live.join(entries.select("order_id").distinct(), "order_id").count()
+    bundles = frequent_sets(entries, max(min_orders, math.ceil(min_share * basket_count)), only=live)
     return bundles.select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("bundle"),
         F.size("items").alias("bundle_size"),
@@ -63,8 +63,9 @@ def frequent_product_bundles(
     )
 
 
-def _basket_entries(spark: SparkSession, source: Source) -> DataFrame:
-    return materialize(facts.live_lines(open_tables(spark, source)).select("order_id", "product_id"))
+def _entries_and_live_orders(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
+    tables = open_tables(spark, source)
+    return tables["orderitems"].select("order_id", "product_id"), facts.live_orders(tables).select("order_id")
 
 
 def _with_supports(pairs: DataFrame, supports: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ def approx_rolling_customers(spark: SparkSession, source: Source, days: int = 30
     Orders are read once, into a sketch per day. It is the sketches that are repeated for each window.
     """
     orders = facts.live_orders(open_tables(spark, source))
-    daily = materialize(orders.groupBy(day_of("created_at").alias("day")).agg(F.count("*").alias("orders"), _customer_sketch()))
+    by_day = orders.groupBy(day_of("created_at").alias("day"))
+    daily = materialize(by_day.agg(F.count("*").alias("orders"), _customer_sketch()))
     windows = (
         daily.withColumn("sales_date", F.explode(F.sequence("day", F.date_add("day", days - 1))))
         .groupBy("sales_date")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import facts
-from orderloom.functions.times import days_between
+from orderloom.functions.times import days_between, month_of
 from orderloom.integrity.rules import breaking
 from orderloom.sources.landing import Source, Tables, open_tables
 
@@ -45,6 +45,26 @@ def order_consistency_audit(spark: SparkSession, source: Source) -> DataFrame:
     return found.select("order_id", F.col("rule").alias("finding"))
 
 
+def order_funnel(spark: SparkSession, source: Source) -> DataFrame:
+    """Each month's orders: all, the cancelled ones, and the live ones that were paid, shipped, completed, returned."""
+    stages = {
+        "paid_orders": F.col("paid_rows") > 0,
+        "shipped_orders": F.col("shipment_count") > 0,
+        "completed_orders": F.col("all_delivered"),
+        "returned_orders": F.col("first_return_at").isNotNull(),
+    }
+    return (
+        _milestones(open_tables(spark, source))
+        .groupBy(month_of("created_at").alias("sales_month"))
+        .agg(
+            F.count("*").alias("placed_orders"),
+            F.count_if(~facts.is_live()).alias("cancelled_orders"),
+            *[F.count_if(facts.is_live() & reached).alias(name) for name, reached in stages.items()],
+        )
+        .orderBy("sales_month")
+    )
+
+
 def _milestones(tables: Tables) -> DataFrame:
     paid = tables["payments"].where(facts.has_status(facts.PAID))
     payments = paid.groupBy("order_id").agg(F.count("*").alias("paid_rows"), F.min("created_at").alias("first_paid_at"))

@@ -11,8 +11,9 @@ from orderloom import facts
 from orderloom.functions.money import TOTAL, or_zero
 from orderloom.functions.text import or_unknown
 from orderloom.functions.times import day_of
+from orderloom.operators.combine import join_summary
 from orderloom.sources.landing import Source, open_tables, row_schema
-from orderloom.sources.scratch import output_folder
+from orderloom.sources.scratch import materialize, output_folder
 from orderloom.sources.stored import StoredTable
 
 
@@ -58,3 +59,25 @@ def receivables_aging(spark: SparkSession, source: Source, as_of: date = facts.A
         .groupBy(or_unknown("payment_method"), band.alias("age_band"))
         .agg(F.count("*").alias("payment_count"), or_zero(F.sum("amount")).cast(TOTAL).alias("open_amount"))
     )
+
+
+def duplicate_payments(spark: SparkSession, source: Source) -> DataFrame:
+    """Find orders on which one amount was paid several times by one method, and more was paid than the order costs.
+
+    Equal instalments that only add up to the order's value are no duplicates, and neither are copies of one payment.
+    """
+    tables = open_tables(spark, source)
+    paid = tables["payments"].where(facts.has_status(facts.PAID) & (F.col("amount") > 0))
+    charges = materialize(
+        facts.without_copies(paid, "payments")
+        .groupBy("order_id", F.lower("payment_method").alias("payment_method"), "amount")
+        .agg(F.count("*").alias("times_paid"), F.min("payment_id").alias("first_payment_id"))
+    )
+    overpaid = (
+        charges.groupBy("order_id")
+        .agg(F.sum(F.col("amount") * F.col("times_paid")).alias("amount_paid"))
+        .join(facts.order_totals(tables["orderitems"]), "order_id")
+        .select("order_id", (F.col("amount_paid") - F.col("order_value")).alias("overpaid_by"))
+        .where(F.col("overpaid_by") > 0)
+    )
+    return join_summary(charges.where(F.col("times_paid") > 1), overpaid, "order_id")

@@ -16,7 +16,9 @@ def cumulative_return_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Find what the per-line limit misses: lines over-returned across several returns, or under another order."""
     tables = open_tables(spark, source)
     items = facts.current_rows(tables, "returnitems").join(tables["order_returns"], "return_id")
-    by_order = items.groupBy("orderitem_id", "order_id").agg(F.count("*").alias("items"), F.sum("quantity").alias("units"))
+    by_order = items.groupBy("orderitem_id", "order_id").agg(
+        F.count("*").alias("items"), F.sum("quantity").alias("units")
+    )
     by_order = materialize(by_order)
     by_line = by_order.groupBy("orderitem_id").agg(
         or_zero(F.sum("units")).alias("returned_quantity"), F.sum("items").alias("return_count")
@@ -67,6 +69,29 @@ def return_reasons(spark: SparkSession, source: Source) -> DataFrame:
     return shares.drop("total")
 
 
+def excess_refunds(spark: SparkSession, source: Source) -> DataFrame:
+    """Find refunded returns that paid out more than their items were sold for, largest excess first.
+
+    An item is worth its line's price for at most the ordered quantity. A return without known items is worth nothing.
+    """
+    tables = open_tables(spark, source)
+    items = facts.current_rows(tables, "returnitems").withColumnRenamed("quantity", "units").where(F.col("units") > 0)
+    values = (
+        items.join(tables["orderitems"].where(F.col("quantity") > 0), "orderitem_id")
+        .groupBy("return_id")
+        .agg(F.sum(F.least("units", "quantity") * F.col("unit_price")).alias("items_value"))
+    )
+    return (
+        tables["order_returns"]
+        .where(F.col("return_status") == facts.REFUNDED)
+        .join(values, "return_id", "left")
+        .select("return_id", "order_id", "refund_amount", or_zero("items_value").alias("items_value"))
+        .withColumn("excess", F.col("refund_amount") - F.col("items_value"))
+        .where(F.col("excess") > 0)
+        .orderBy(F.desc("excess"), "return_id")
+    )
+
+
 def items_by_department(tables: Tables) -> DataFrame:
     """The current return items of catalogued products, with the product's ``department_id``."""
     lines = tables["orderitems"].select("orderitem_id", "product_id")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom import facts
 from orderloom.functions.money import TOTAL, line_amount, or_zero
+from orderloom.functions.text import or_unknown
 from orderloom.functions.times import day_of, month_of
 from orderloom.operators.calendar import fill_calendar
 from orderloom.operators.combine import totals_by
@@ -42,33 +43,27 @@ def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 def revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Live revenue, orders and buyers by the customer's state, department and month, with subtotals.
 
-    ``depth`` counts the columns that a row is grouped by; the others show 'all'. Lines are first summed per order,
-    and per order and department. Each of these sums is one order of its groups, so only buyers need a distinct count.
+    ``depth`` counts the columns that a row is grouped by; the others show 'all'. Orders and buyers are exact.
     """
-    tables = open_tables(spark, source)
-    lines = tables["orderitems"].join(facts.department_names(tables), "product_id", "left")
-    parts = (
-        lines.fillna({"department_name": "unknown"})
-        .groupingSets([["order_id", "department_name"], ["order_id"]], "order_id", "department_name")
-        .agg(F.sum(line_amount()).alias("revenue"))
+    levels = ["state", "department_name", "sales_month"]
+    depth = len(levels) - F.bit_count(F.grouping_id())
+    orders = F.when(depth >= 2, F.sum("orders")).otherwise(F.sum("first_of_order"))
+    customers = (
+        F.when(depth == 3, F.sum("customers"))
+        .when(depth == 2, F.sum("first_in_department"))
+        .otherwise(F.sum("first_of_customer"))
     )
-    states = tables["customers"].join(_states(tables["locations"]), "postal_code").select("customer_id", "state")
-    orders = facts.live_orders(tables).join(states, "customer_id", "left").fillna({"state": "unknown"})
-    orders = orders.withColumn("sales_month", month_of("created_at"))
-
-    def down_to(depth: int, name: str) -> Column:
-        return F.when(F.col("depth") >= depth, F.col(name)).otherwise("all").alias(name)
-
-    depths = F.when(F.col("department_name").isNull(), F.lit([0, 1])).otherwise(F.lit([2, 3]))
     return (
-        parts.join(orders, "order_id")
-        .withColumn("depth", F.explode(depths))
-        .groupBy("depth", down_to(1, "state"), down_to(2, "department_name"), down_to(3, "sales_month"))
+        _rollup_cells(open_tables(spark, source))
+        .rollup(*levels)
         .agg(
+            depth.alias("depth"),
             F.sum("revenue").alias("revenue"),
-            F.count("*").alias("order_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
+            orders.alias("order_count"),
+            customers.alias("customer_count"),
         )
+        .select("depth", *levels, "revenue", "order_count", "customer_count")
+        .fillna("all")
     )
 
 
@@ -103,7 +98,36 @@ def monthly_net_revenue(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _states(locations: DataFrame) -> DataFrame:
-    """One state per postal code. Where delivered locations repeat a code, the first entry stands."""
-    state = F.min_by("state", "entry_id") if "entry_id" in locations.columns else F.min("state")
-    return locations.groupBy("postal_code").agg(state.alias("state"))
+def _rollup_cells(tables: Tables) -> DataFrame:
+    """Totals per state, department and month, from which every subtotal follows by adding.
+
+    Distinct counts don't add up, and a rollup over the lines would copy each of them twelve times to get them. So one
+    row of each order, of each customer and of each customer's department is marked, and the marks are counted. The
+    windows see at most one row per department and month, however large the order or busy the customer.
+    """
+    in_order = Window.partitionBy("order_id").orderBy("department_name")
+    of_customer = Window.partitionBy("customer_id").orderBy("department_name", "sales_month")
+    opens_department = ~F.lag("department_name").over(of_customer).eqNullSafe(F.col("department_name"))
+    return (
+        tables["orderitems"]
+        .join(facts.department_names(tables), "product_id", "left")
+        .groupBy("order_id", or_unknown("department_name"))
+        .agg(F.sum(line_amount()).alias("revenue"))
+        .join(facts.live_orders(tables), "order_id")
+        .withColumn("part", F.row_number().over(in_order))
+        .groupBy("customer_id", "department_name", month_of("created_at").alias("sales_month"))
+        .agg(
+            F.sum("revenue").alias("revenue"),
+            F.count("*").alias("orders"),
+            F.count_if(F.col("part") == 1).alias("first_of_order"),
+        )
+        .withColumns({"part": F.row_number().over(of_customer), "opens_department": opens_department})
+        .join(facts.customer_states(tables), "customer_id", "left")
+        .groupBy(or_unknown("state"), "department_name", "sales_month")
+        .agg(
+            *[F.sum(name).alias(name) for name in ("revenue", "orders", "first_of_order")],
+            F.count("*").alias("customers"),
+            F.count_if("opens_department").alias("first_in_department"),
+            F.count_if(F.col("part") == 1).alias("first_of_customer"),
+        )
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom import facts
+from orderloom.functions.text import or_unknown
 from orderloom.functions.times import day_of, month_of, transit_days
 from orderloom.operators.calendar import days_spanned, fill_calendar
 from orderloom.reports.deliveries import HIGH_DAYS, LOW_DAYS
@@ -53,7 +54,8 @@ def shipment_backlog(spark: SparkSession, source: Source) -> DataFrame:
     closed by their status but have no delivery time.
     """
     under_way = F.col("delivered_at").isNull() & ~facts.has_status(facts.DELIVERED, facts.RETURNED)
-    shipments = open_tables(spark, source)["shipments"].where(under_way | (F.col("delivered_at") >= F.col("created_at")))
+    has_arrived = F.col("delivered_at") >= F.col("created_at")
+    shipments = open_tables(spark, source)["shipments"].where(under_way | has_arrived)
     daily = materialize(
         shipments.unpivot("warehouse_id", ["created_at", "delivered_at"], "event", "time")
         .dropna(subset="time")
@@ -68,3 +70,24 @@ def shipment_backlog(spark: SparkSession, source: Source) -> DataFrame:
     return fill_calendar(daily, ["warehouse_id"], "backlog_date", span).withColumn(
         "open_count", F.sum(F.col("opened_count") - F.col("delivered_count")).over(so_far)
     )
+
+
+def delivery_lanes(spark: SparkSession, source: Source, high: int = HIGH_DAYS) -> DataFrame:
+    """Shipments, mean days in transit and the share over ``high`` days, from each warehouse to each customer state.
+
+    The mean and the share cover the shipments with a delivery time that doesn't precede their creation.
+    """
+    tables = open_tables(spark, source)
+    orders = tables["customer_orders"].select("order_id", "customer_id")
+    destinations = orders.join(facts.customer_states(tables), "customer_id")
+    days = F.when(F.col("delivered_at") >= F.col("created_at"), transit_days())
+    return (
+        tables["shipments"]
+        .join(destinations, "order_id", "left")
+        .groupBy("warehouse_id", or_unknown("state"))
+        .agg(
+            F.count("*").alias("shipment_count"),
+            F.avg(days).alias("mean_days"),
+            F.avg((days > high).cast("int")).alias("slow_share"),
+        )
+    )

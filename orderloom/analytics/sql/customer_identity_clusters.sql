@@ -1,5 +1,6 @@
 WITH RECURSIVE contacts AS (
-    SELECT customer_id, 'email ' || lower(strip_accents(trim(email, ' '))) AS contact FROM customers WHERE trim(email, ' ') <> ''
+    SELECT customer_id, 'email ' || lower(strip_accents(trim(email, ' '))) AS contact
+    FROM customers WHERE trim(email, ' ') <> ''
     UNION ALL
     SELECT customer_id, regexp_replace(telephone, '[^0-9]', '', 'g') AS digits FROM customers WHERE length(digits) >= 7
 ), links AS (

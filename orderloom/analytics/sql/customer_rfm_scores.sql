@@ -1,7 +1,8 @@
 WITH
 -- include: reports/live_lines
 , profiles AS (
-    SELECT customer_id, ((SELECT max(created_at) FROM live_lines)::DATE - max(created_at)::DATE)::INTEGER AS recency_days,
+    SELECT customer_id, ((SELECT max(created_at) FROM live_lines)::DATE - max(created_at)::DATE)::INTEGER
+           AS recency_days,
            count(DISTINCT order_id) AS order_count, sum(amount) AS total_spending
     FROM live_lines GROUP BY customer_id
 )

@@ -1,7 +1,8 @@
 WITH
 -- include: reports/live_lines
 , daily AS (
-    SELECT department_id, created_at::DATE AS day, sum(amount) AS amount FROM live_lines JOIN products USING (product_id)
+    SELECT department_id, created_at::DATE AS day, sum(amount) AS amount
+    FROM live_lines JOIN products USING (product_id)
     GROUP BY ALL
 ), calendar AS (
     SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS sales_date FROM daily

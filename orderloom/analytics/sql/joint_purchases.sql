@@ -1,7 +1,8 @@
 -- Baskets, and the pairs of products in at least three of them, as common table expressions for other statements.
 -- include: reports/live_lines
 , baskets AS (
-    SELECT *, count(*) OVER (PARTITION BY product_id) AS orders FROM (SELECT DISTINCT order_id, product_id FROM live_lines)
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS orders
+    FROM (SELECT DISTINCT order_id, product_id FROM live_lines)
 ), joint_purchases AS (
     SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_orders,
            a.orders AS orders_a, b.orders AS orders_b

@@ -1,6 +1,7 @@
 WITH sent AS (FROM customer_orders WHERE current_status IN ('Shipped', 'Delivered')),
 cancelled AS (FROM customer_orders WHERE current_status = 'Cancelled')
-SELECT order_id, 'sent_unpaid' AS finding FROM sent ANTI JOIN (FROM payments WHERE current_status = 'Paid') USING (order_id)
+SELECT order_id, 'sent_unpaid' AS finding
+FROM sent ANTI JOIN (FROM payments WHERE current_status = 'Paid') USING (order_id)
 UNION SELECT order_id, 'sent_without_shipment' FROM sent ANTI JOIN shipments USING (order_id)
 UNION SELECT order_id, 'cancelled_with_shipment' FROM cancelled JOIN shipments USING (order_id)
 UNION SELECT order_id, 'cancelled_with_return' FROM cancelled JOIN order_returns USING (order_id)

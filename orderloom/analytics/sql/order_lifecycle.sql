@@ -4,7 +4,8 @@ WITH shipped AS (
     FROM shipments GROUP BY order_id
 )
 SELECT order_id, o.created_at AS ordered_at,
-       (SELECT min(created_at) FROM payments p WHERE p.order_id = o.order_id AND p.current_status = 'Paid') AS first_paid_at,
+       (SELECT min(created_at) FROM payments p WHERE p.order_id = o.order_id AND p.current_status = 'Paid')
+           AS first_paid_at,
        coalesce(n, 0) AS shipment_count, first_shipped_at, completed_at,
        (SELECT min(created_at) FROM order_returns r WHERE r.order_id = o.order_id) AS first_return_at,
        (completed_at::DATE - o.created_at::DATE)::INTEGER AS days_to_complete

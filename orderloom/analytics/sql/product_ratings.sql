@@ -8,7 +8,8 @@ WITH
     ) AS verified
     FROM current_reviews r
 )
-SELECT product_id, count(rating) AS review_count, count(*) FILTER (rating <= 2) AS low_count, avg(rating) AS mean_rating,
+SELECT product_id, count(rating) AS review_count, count(*) FILTER (rating <= 2) AS low_count,
+       avg(rating) AS mean_rating,
        count(*) FILTER (verified) AS verified_count, avg(rating) FILTER (verified) AS verified_mean_rating
 FROM products LEFT JOIN judged USING (product_id)
 GROUP BY ALL

@@ -1,7 +1,8 @@
 WITH
 -- include: reports/live_lines
 , placed AS (
-    SELECT coalesce(place.state, 'unknown') AS s, coalesce(department.department_name, 'unknown') AS d, sales_month AS m,
+    SELECT coalesce(place.state, 'unknown') AS s, coalesce(department.department_name, 'unknown') AS d,
+           sales_month AS m,
            amount, order_id, l.customer_id
     FROM live_lines l
     LEFT JOIN customers c ON c.customer_id = l.customer_id

@@ -4,7 +4,8 @@ WITH
 -- include: reports/positions
 , stock AS (SELECT product_id, sum(quantity_on_hand) AS units FROM positions WHERE quantity_on_hand > 0 GROUP BY ALL),
 sold AS (
-    SELECT product_id, sum(quantity) AS units FROM live_lines WHERE DATE '2025-12-31' - created_at::DATE BETWEEN 0 AND 89
+    SELECT product_id, sum(quantity) AS units
+    FROM live_lines WHERE DATE '2025-12-31' - created_at::DATE BETWEEN 0 AND 89
     GROUP BY ALL
 )
 SELECT product_id, coalesce(stock.units, 0)::BIGINT AS units_on_hand, coalesce(sold.units, 0)::BIGINT AS units_sold_90d,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom import facts
@@ -12,6 +12,7 @@ from orderloom.functions.money import or_zero
 from orderloom.functions.times import midnight
 from orderloom.operators.combine import join_summary
 from orderloom.operators.ordered import sum_before
+from orderloom.reports.stock import shortage
 from orderloom.sources.landing import Source, Tables, open_tables
 from orderloom.sources.scratch import materialize
 
@@ -23,7 +24,8 @@ def stock_cover(spark: SparkSession, source: Source, as_of: date = facts.AS_OF)
     tables = open_tables(spark, source)
     end = as_of + timedelta(days=1)
     is_recent = (F.col("created_at") >= midnight(end - timedelta(RECENT_DAYS))) & (F.col("created_at") < midnight(end))
-    sold = facts.live_lines(tables).where(is_recent).groupBy("product_id").agg(F.sum("quantity").alias("units_sold_90d"))
+    recent_lines = facts.live_lines(tables).where(is_recent)
+    sold = recent_lines.groupBy("product_id").agg(F.sum("quantity").alias("units_sold_90d"))
     cover = F.when(F.col("units_sold_90d") > 0, RECENT_DAYS * F.col("units_on_hand") / F.col("units_sold_90d"))
     return (
         tables["products"]
@@ -53,6 +55,60 @@ def pending_order_allocation(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def stock_transfer_plan(spark: SparkSession, source: Source) -> DataFrame:
+    """Plan transfers that fill short positions from what other known warehouses hold above their own threshold.
+
+    A product's surpluses and its shortages are each laid end to end, largest first, and units at the same distance are
+    matched. One sweep over both rows of end points finds the transfers, without pairing up the warehouses.
+    """
+    tables = open_tables(spark, source)
+    positions = facts.current_rows(tables, "inventory").join(facts.warehouses(tables), "warehouse_id", "left_semi")
+    is_short = shortage() > 0
+    units = F.when(is_short, shortage()).otherwise(F.least(-shortage(), F.col("quantity_on_hand")))
+    end_to_end = Window.partitionBy("product_id", is_short).orderBy(F.desc(units), "warehouse_id")
+    # A product has at most one row per known warehouse, so these windows stay small.
+    backwards = Window.partitionBy("product_id").orderBy(F.desc("end"))
+
+    def covering(side: Column) -> Column:
+        return F.last(F.when(side, F.col("warehouse_id")), ignorenulls=True).over(backwards)
+
+    return (
+        positions.where(shortage().isNotNull() & (units > 0))
+        .withColumn("end", F.sum(units).over(end_to_end))
+        .select(
+            "product_id",
+            covering(~is_short).alias("from_warehouse_id"),
+            covering(is_short).alias("to_warehouse_id"),
+            (F.col("end") - F.lead("end", 1, 0).over(backwards)).alias("units"),
+        )
+        .dropna()
+        .where(F.col("units") > 0)
+    )
+
+
+def shortage_spells(spark: SparkSession, source: Source) -> DataFrame:
+    """Each unbroken run of counts in which a position was below its threshold, and the count that ended it, if any.
+
+    It reads the feed's whole history. A count with a missing value tells nothing and is skipped.
+    """
+    position = ["product_id", "warehouse_id"]
+    writes = open_tables(spark, source)["inventory"].select(*position, "write_id", shortage().alias("shortage"))
+    is_short = F.col("shortage") > 0
+    # The counts of a spell, and the sound count that ends it, all follow the same number of sound counts.
+    counts = sum_before(writes.dropna().distinct(), "spell", (~is_short).cast("int"), ["write_id"], position)
+    return (
+        counts.groupBy(*position, "spell")
+        .agg(
+            F.min("write_id").alias("first_write_id"),
+            F.count_if(is_short).alias("short_counts"),
+            F.max("shortage").alias("deepest_shortage"),
+            F.max(F.when(~is_short, F.col("write_id"))).alias("ended_by_write_id"),
+        )
+        .where(F.col("short_counts") > 0)
+        .drop("spell")
+    )
+
+
 def _units_on_hand(tables: Tables) -> DataFrame:
     """Each product's stock over all warehouses. An unknown or negative count adds nothing."""
     positions = facts.current_rows(tables, "inventory")

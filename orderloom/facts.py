@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import line_amount
 from orderloom.functions.text import full_name
 from orderloom.model import TABLES
+from orderloom.operators.combine import join_summary
 from orderloom.operators.keyed import latest
 from orderloom.sources.landing import FEED_NUMBERS, Tables
 
@@ -89,6 +90,14 @@ def customer_names(tables: Tables) -> DataFrame:
     return tables["customers"].select("customer_id", full_name().alias("customer_name"))
 
 
+def customer_states(tables: Tables) -> DataFrame:
+    """``(customer_id, state)`` for known postal codes. Of delivered locations with one code, the first stands."""
+    locations = tables["locations"]
+    state = F.min_by("state", "entry_id") if "entry_id" in locations.columns else F.min("state")
+    states = locations.groupBy("postal_code").agg(state.alias("state"))
+    return join_summary(tables["customers"], states, "postal_code").select("customer_id", "state")
+
+
 def sellers(tables: Tables, how: str = "inner") -> DataFrame:
     """Employees with their team's name and type. With ``how="left"``, those without a known team stay."""
     employees = tables["employees"].select(

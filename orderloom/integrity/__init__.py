@@ -9,6 +9,7 @@ from orderloom.integrity.checks import (
     check_return_quantity,
     check_type_bounds,
     check_unique,
+    quality_scorecard,
 )
 from orderloom.integrity.dry_run import validate_recent_reviews
 
@@ -21,5 +22,6 @@ __all__ = [
     "check_return_quantity",
     "check_type_bounds",
     "check_unique",
+    "quality_scorecard",
     "validate_recent_reviews",
 ]

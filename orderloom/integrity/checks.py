@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.text import key_text
 from orderloom.integrity import rules
 from orderloom.model import TABLES, Table
-from orderloom.operators.combine import union_all
+from orderloom.operators.combine import totals_of_each, union_all
 from orderloom.sources.landing import FEED_NUMBERS, Source, Tables, open_tables
 
 
@@ -86,6 +86,21 @@ def check_return_quantity(spark: SparkSession, source: Source) -> DataFrame:
     return _report([(TABLES["returnitems"], rules.over_returned(tables["returnitems"], tables["orderitems"]))])
 
 
+def quality_scorecard(spark: SparkSession, source: Source) -> DataFrame:
+    """Sum up all audits: for each table and broken rule, the offending keys, also per thousand delivered rows."""
+    tables = open_tables(spark, source)
+    across_rows = (check_primary_key, check_unique, check_foreign_key, check_return_quantity)
+    findings = union_all([_check_rows(tables, rules.row_conditions), *(check(spark, tables) for check in across_rows)])
+    sizes = totals_of_each("table_name", {name: tables[name].selectExpr("1 AS table_rows") for name in TABLES})
+    return (
+        findings.groupBy("table_name", "rule")
+        .agg(F.count("*").alias("offending_keys"))
+        .join(sizes, "table_name")
+        .withColumn("per_thousand", 1000 * F.col("offending_keys") / F.col("table_rows"))
+        .orderBy(F.desc("per_thousand"), "table_name", "rule")
+    )
+
+
 def _check_rows(
     tables: Tables,
     kind: Callable[[DataFrame, Table], rules.Conditions],

@@ -18,7 +18,8 @@ WITH
     ('order_returns', 'return_status', 'return_status'),
     ('returnitems', 'return_id', 'order_returns'), ('returnitems', 'orderitem_id', 'orderitems')
 ), wanted AS (
-    SELECT table_name, row_key, name, parent, cells ->> name AS value FROM model_rows JOIN foreign_keys USING (table_name)
+    SELECT table_name, row_key, name, parent, cells ->> name AS value
+    FROM model_rows JOIN foreign_keys USING (table_name)
 )
 SELECT DISTINCT table_name, 'foreign_key:' || name AS rule, row_key
 FROM wanted

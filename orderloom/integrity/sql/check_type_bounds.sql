@@ -25,5 +25,6 @@ JOIN (FROM limits, unnest(table_names) AS t(table_name), unnest(names) AS n(name
 WHERE length(cells ->> name) > max_chars
 UNION SELECT table_name, 'length:review_comment', row_key FROM model_rows
       WHERE table_name = 'reviews' AND strlen(cells ->> 'review_comment') > 65535
-UNION SELECT 'inventory', 'type:updated_at', coalesce(product_id::TEXT, 'null') || '/' || coalesce(warehouse_id::TEXT, 'null')
+UNION SELECT 'inventory', 'type:updated_at',
+       coalesce(product_id::TEXT, 'null') || '/' || coalesce(warehouse_id::TEXT, 'null')
       FROM timed_inventory WHERE updated_at IS NOT NULL AND time IS NULL

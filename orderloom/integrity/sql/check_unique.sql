@@ -11,7 +11,8 @@ WITH
     ('order_returns', 'order_id', NULL)
 ), held AS (
     SELECT table_name, 'unique:' || concat_ws(',', first_part, second_part) AS rule, row_key,
-           lower(strip_accents(cells ->> first_part)) || '/' || if(second_part IS NULL, '', cells ->> second_part) AS value
+           lower(strip_accents(cells ->> first_part)) || '/' || if(second_part IS NULL, '', cells ->> second_part)
+               AS value
     FROM (SELECT DISTINCT * FROM model_rows) JOIN alternate_keys USING (table_name)
 )
 SELECT DISTINCT table_name, rule, row_key

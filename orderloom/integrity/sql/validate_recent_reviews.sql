@@ -9,7 +9,8 @@ WITH writes AS (
            count(*) FILTER (rating NOT BETWEEN 1 AND 5) AS "check",
            count(*) FILTER (strlen(review_comment) > 65535) AS length,
            count(*) FILTER (customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM customers)
-                            OR product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products)) AS foreign_key,
+                            OR product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products))
+                                AS foreign_key,
            count(*) FILTER (same_id > 1) AS primary_key,
            count(*) FILTER (same_pair > 1) AS "unique"
     FROM writes WHERE updated_at IS NULL OR updated_at >= '2025-07-01'

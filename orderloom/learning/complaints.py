@@ -83,7 +83,8 @@ def _clause_topics(clauses: DataFrame, min_mentions: int, contrast: float) -> Da
     complaints = uses.groupBy("topic").agg(*counts).where(stands_out & (_mentions() >= min_mentions))
 
     held = join_summary(uses.where(_mentions() > 0).select("clause_id", "topic"), complaints, "topic")
-    return held.groupBy("clause_id").agg(F.max(F.struct(_mentions(), F.length("topic"), "topic"))["topic"].alias("topic"))
+    strongest = F.max(F.struct(_mentions(), F.length("topic"), "topic"))["topic"]
+    return held.groupBy("clause_id").agg(strongest.alias("topic"))
 
 
 def _mentions() -> Column:

@@ -67,4 +67,5 @@ def _shape(history: DataFrame, days: int) -> DataFrame:
     horizon_then = daily_mean(age.between(YEAR_DAYS - days + 1, YEAR_DAYS), min(days, YEAR_DAYS))
     level_then = daily_mean(age.between(YEAR_DAYS + 1, YEAR_DAYS + LEVEL_DAYS), LEVEL_DAYS)
     step = F.when(known_days >= YEAR_DAYS + LEVEL_DAYS, horizon_then / level_then).otherwise(1.0)
-    return history.agg(F.struct(known_days.alias("known_days"), F.array(weekdays).alias("weekdays"), step.alias("step")))
+    shape = F.struct(known_days.alias("known_days"), F.array(weekdays).alias("weekdays"), step.alias("step"))
+    return history.agg(shape.alias("shape"))

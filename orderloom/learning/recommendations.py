@@ -25,7 +25,7 @@ from orderloom.sources.scratch import materialize, output_folder
 from orderloom.sources.stored import StoredTable
 
 # Everyone's mix of departments weighs as much as this many of the customer's own purchases.
-PRIOR_PURCHASES = 50
+PRIOR_PURCHASES = 200
 # A customer's candidates are listed in blocks of this size, so that several tasks share a very long list.
 _BLOCK = 1024
 
@@ -37,29 +37,36 @@ def product_recommendations(
 ) -> DataFrame:
     """Store and return the ``slots`` best unbought products for every customer who bought before ``cutoff``."""
     tables = open_tables(spark, source)
-    earlier, _ = split_at(facts.catalogued_lines(tables), cutoff)
-    purchases = materialize(earlier.select("customer_id", "product_id", "department_id").distinct())
+    earlier, _ = split_at(facts.live_lines(tables), cutoff)
+    catalogue = facts.product_departments(tables)
+    purchases = materialize(earlier.select("customer_id", "product_id").distinct().join(catalogue, "product_id"))
     stored = StoredTable(spark, f"{output_folder(spark, output_dir)}/recommendations", _RECOMMENDATIONS)
-    stored.replace(recommend(purchases, facts.product_departments(tables), slots))
+    stored.replace(recommend(purchases, catalogue, slots))
     return stored.read()
 
 
 def recommend(purchases: DataFrame, catalogue: DataFrame, slots: int) -> DataFrame:
     """``(customer_id, slot, product_id, score)`` from distinct purchases. Ties go to the lower product id."""
-    tastes = purchases.groupBy("customer_id", "department_id").agg(F.count("*").alias("bought"))
-    tastes = tastes.select("customer_id", _lists().alias("list"), "bought").groupBy("customer_id", "list")
-    tastes = materialize(tastes.agg(F.sum("bought").alias("bought")))
-    overall = tastes.where(F.col("list") == "all").select("customer_id", F.col("bought").alias("all_bought"))
-
-    # A product that comes up on both of its lists gets its full score from its department's.
-    own_taste = F.when(F.col("list") != "all", F.col("bought") * F.col("department_share")).otherwise(0)
-    score = (own_taste + PRIOR_PURCHASES * F.col("overall_share")) / (F.col("all_bought") + PRIOR_PURCHASES)
+    lists = _popularity_lists(purchases, catalogue)
+    tastes = purchases.select("customer_id", _lists().alias("list")).groupBy("customer_id", "list")
+    tastes = materialize(tastes.agg(F.count("*").alias("bought"), (F.count("*") + slots - 1).alias("last_place")))
+
+    # The list of all products alone fills every slot with at least the weight of its last candidate.
+    common_weight = PRIOR_PURCHASES * F.col("overall_share")
+    customers = (
+        tastes.where(F.col("list") == "all")
+        .join(lists.withColumnRenamed("place", "last_place"), ["list", "last_place"], "left")
+        .select("customer_id", F.col("bought").alias("all_bought"), or_zero(common_weight).alias("least_weight"))
+    )
+    # A product that comes up on both of its lists gets its full weight from its department's.
+    weight = F.when(F.col("list") != "all", F.col("bought") * F.col("department_share")).otherwise(0) + common_weight
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        _first_places(tastes.join(overall, "customer_id"), F.col("bought") + slots)
-        .join(_popularity_lists(purchases, catalogue), ["list", "place"])
+        _each_place(tastes.join(customers, "customer_id"))
+        .join(lists, ["list", "place"])
+        .where(weight >= F.col("least_weight"))
         .groupBy("customer_id", "product_id")
-        .agg(F.max(score).alias("score"))
+        .agg(F.max(weight / (F.col("all_bought") + PRIOR_PURCHASES)).alias("score"))
         .join(purchases, ["customer_id", "product_id"], "left_anti")
         .withColumn("slot", F.row_number().over(best_first))
         .where(F.col("slot") <= slots)
@@ -86,8 +93,8 @@ def _popularity_lists(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
     return materialize(sum_before(listed, "place", F.lit(1), [F.desc("buyers"), "product_id"], ["list"]))
 
 
-def _first_places(rows: DataFrame, count: Column) -> DataFrame:
-    """Each row ``count`` times, with ``place`` running from 0."""
-    blocks = rows.withColumn("block", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_BLOCK))))
-    places = F.sequence("block", F.least(F.col("block") + _BLOCK, count) - 1)
+def _each_place(rows: DataFrame) -> DataFrame:
+    """Each row once for every ``place`` from 0 to its ``last_place``."""
+    blocks = rows.withColumn("block", F.explode(F.sequence(F.lit(0), "last_place", F.lit(_BLOCK))))
+    places = F.sequence("block", F.least(F.col("block") + _BLOCK - 1, "last_place"))
     return blocks.repartition("customer_id", "block").withColumn("place", F.explode(places))

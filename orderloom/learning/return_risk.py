@@ -6,7 +6,6 @@ had orders returned. These histories are tables that are joined, and a small log
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -22,8 +21,8 @@ from orderloom.operators.combine import join_summary
 from orderloom.sources.landing import Source, Tables, open_tables
 from orderloom.sources.scratch import materialize, output_folder
 
-# For each kind of history, the number of orders at which it is half believed.
-_SHRINKAGE = {"department_id": 20, "product_id": 100, "customer_id": 40}
+# The number of lines, or of orders, at which a department's, a product's and a customer's history is half believed.
+_DEPARTMENT_LINES, _PRODUCT_LINES, _CUSTOMER_ORDERS = 50, 250, 40
 _FEATURES = ["log_lines", "log_value", "department_mean", "department_max", "product_mean", "customer"]
 
 
@@ -37,63 +36,60 @@ def return_risk_model(
     earlier, later = split_at(delivered.join(returned, "order_id", "left").fillna(False, "was_returned"), cutoff)
 
     history = earlier.select("order_id", "customer_id", F.col("was_returned").cast("double").alias("label"))
-    save_model(spark, output_dir, lambda path: _fit(materialize(_weighted_lines(history, tables)), path))
-    risks = score_return_risk(later.select("order_id", "customer_id"), tables, output_dir)
-    return later.join(risks, "order_id").select("order_id", "was_returned", "risk")
+    save_model(spark, output_dir, lambda path: _fit(materialize(history), tables, path))
+    scored = score_return_risk(later.select("order_id", "customer_id", "was_returned"), tables, output_dir)
+    return scored.drop("customer_id")
 
 
 def score_return_risk(orders: DataFrame, tables: Tables, output_dir: str) -> DataFrame:
-    """``(order_id, risk)`` for ``orders`` whose lines are in ``tables``, by the model saved in ``output_dir``."""
+    """Add ``risk`` to the ``orders`` that have lines in ``tables``, by the model saved in ``output_dir``."""
     path = model_path(orders.sparkSession, output_dir)
-    features = _features(_weighted_lines(orders, tables), _read_histories(orders.sparkSession, path))
-    scored = LogisticRegressionModel.load(f"{path}/weights").transform(_assembled(features))
-    return scored.select("order_id", vector_to_array(F.col("probability"))[1].alias("risk"))
-
-
-def _weighted_lines(orders: DataFrame, tables: Tables) -> DataFrame:
-    """The lines of ``orders``, each with the ``weight`` of its share in the order's outcome."""
-    sizes = tables["orderitems"].groupBy("order_id").agg((1 / F.count("*")).alias("weight"))
-    lines = tables["orderitems"].select("order_id", "product_id", line_amount().cast("double").alias("amount"))
-    weighted = join_summary(lines, orders.join(sizes, "order_id"), "order_id")
-    return weighted.join(facts.product_departments(tables), "product_id", "left")
-
-
-def _fit(lines: DataFrame, path: str) -> None:
-    (usual,) = lines.agg(or_zero(F.sum(F.col("weight") * F.col("label")) / F.sum("weight"))).first()
-    lines = lines.withColumn("surplus", F.col("weight") * (F.col("label") - usual))
-    for key in _SHRINKAGE:
-        history = lines.groupBy(key).agg(F.sum("surplus").alias(f"{key}_surplus"), F.sum("weight").alias(f"{key}_weight"))
-        history.write.parquet(f"{path}/histories/{key}")
-
-    examples = _features(lines, _read_histories(lines.sparkSession, path)).select("label", *_FEATURES)
+    described = _assembled(_with_features(orders, tables["orderitems"], path))
+    scored = LogisticRegressionModel.load(f"{path}/weights").transform(described)
+    return scored.select(*orders.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
+
+
+def _fit(orders: DataFrame, tables: Tables, path: str) -> None:
+    """Save the histories and the weights. An order's ``surplus`` is its outcome less the usual return rate."""
+    (usual,) = orders.agg(or_zero(F.avg("label"))).first()
+    surplus = F.col("label") - usual
+    customers = orders.groupBy("customer_id").agg(F.sum(surplus).alias("surplus"), F.count("*").alias("orders"))
+    customers.write.parquet(f"{path}/customers")
+
+    sold = tables["orderitems"].join(orders, "order_id").groupBy("product_id")
+    sold = sold.agg(F.sum(surplus).alias("surplus"), F.count("*").alias("lines"))
+    products = materialize(facts.product_departments(tables).join(sold, "product_id", "left").fillna(0))
+    excess = F.sum("surplus") / (F.sum("lines") + _DEPARTMENT_LINES)
+    departments = products.groupBy("department_id").agg(excess.alias("department_excess"))
+    join_summary(products, departments, "department_id").write.parquet(f"{path}/products")
+
+    examples = _with_features(orders, tables["orderitems"], path, own_surplus=surplus).select("label", *_FEATURES)
     examples = _assembled(with_both_outcomes(materialize(examples), blank=0.0))
-    LogisticRegression(family="binomial", regParam=0.01, maxIter=15).fit(examples).save(f"{path}/weights")
-
-
-def _read_histories(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    return {key: spark.read.parquet(f"{path}/histories/{key}") for key in _SHRINKAGE}
-
-
-def _features(lines: DataFrame, histories: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per order. A labelled order is taken out of the histories first, or it would predict itself."""
-    labelled = "label" in lines.columns
-    for key, history in histories.items():
-        lines = lines.join(history, key, "left")
-
-    def excess(key: str, own_weight: Column) -> Column:
-        surplus, weight = F.col(f"{key}_surplus"), F.col(f"{key}_weight")
-        if labelled:
-            surplus, weight = surplus - F.col("surplus") / F.col("weight") * own_weight, weight - own_weight
-        return or_zero(surplus / (weight + _SHRINKAGE[key]))
-
-    department = excess("department_id", F.col("weight"))
-    return lines.groupBy("order_id", *["label"] * labelled).agg(
-        F.log(F.count("*")).alias("log_lines"),
-        F.log1p(F.greatest(F.sum("amount"), F.lit(0))).alias("log_value"),
-        F.avg(department).alias("department_mean"),
-        F.max(department).alias("department_max"),
-        F.avg(excess("product_id", F.col("weight"))).alias("product_mean"),
-        F.avg(excess("customer_id", F.lit(1))).alias("customer"),
+    LogisticRegression(family="binomial", regParam=0.01, maxIter=15, tol=1e-4).fit(examples).save(f"{path}/weights")
+
+
+def _with_features(orders: DataFrame, lines: DataFrame, path: str, own_surplus: Column | int = 0) -> DataFrame:
+    """Describe each order. A training order's ``own_surplus`` leaves the histories, or it would predict itself."""
+    read = orders.sparkSession.read.parquet
+    belief = 1 / (F.col("lines") + _PRODUCT_LINES)
+    contents = (
+        lines.join(read(f"{path}/products"), "product_id", "left")
+        .fillna(0, ["surplus", "lines", "department_excess"])
+        .groupBy("order_id")
+        .agg(
+            F.log(F.count("*")).alias("log_lines"),
+            F.log1p(F.greatest(F.sum(line_amount().cast("double")), F.lit(0))).alias("log_value"),
+            F.avg("department_excess").alias("department_mean"),
+            F.max("department_excess").alias("department_max"),
+            F.avg(F.col("surplus") * belief).alias("product_mean"),
+            F.avg(belief).alias("belief"),
+        )
+    )
+    return (
+        orders.join(contents, "order_id")
+        .join(read(f"{path}/customers"), "customer_id", "left")
+        .withColumn("product_mean", F.col("product_mean") - own_surplus * F.col("belief"))
+        .withColumn("customer", or_zero((F.col("surplus") - own_surplus) / (F.col("orders") + _CUSTOMER_ORDERS)))
     )
 
 

@@ -36,5 +36,6 @@ def model_path(spark: SparkSession, output_dir: str) -> str:
 def with_both_outcomes(examples: DataFrame, blank: float | str) -> DataFrame:
     """Add one example of each ``label`` whose features are ``blank``, so that any history can be fitted, even none."""
     features = [F.lit(blank).alias(name) for name in examples.columns if name != "label"]
-    neutral = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"), *features)
+    labels = examples.sparkSession.range(2, numPartitions=1)
+    neutral = labels.select(F.col("id").cast("double").alias("label"), *features)
     return examples.unionByName(neutral)

@@ -32,7 +32,8 @@ def department_assortment(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     sold = join_children(facts.product_departments(tables), tables["orderitems"], "product_id")
     stocked = facts.departments(tables).join(sold, "department_id")
-    empty = facts.departments(tables).join(tables["products"].select("department_id").distinct(), "department_id", "anti")
+    in_use = tables["products"].select("department_id").distinct()
+    empty = facts.departments(tables).join(in_use, "department_id", "left_anti")
     rows = stocked.unionByName(empty, allowMissingColumns=True)
     return rows.select("department_id", "department_name", "product_id", "orderitem_id", "quantity")
 
@@ -62,7 +63,8 @@ def product_unit_ranks(spark: SparkSession, source: Source) -> DataFrame:
 def stock_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Every stock position with its distance to the reorder threshold, which is positive when it is short."""
     positions = facts.current_rows(open_tables(spark, source), "inventory")
-    return positions.select("product_id", "warehouse_id", F.col("quantity_on_hand").alias("stock"), shortage().alias("gap"))
+    stock, gap = F.col("quantity_on_hand").alias("stock"), shortage().alias("gap")
+    return positions.select("product_id", "warehouse_id", stock, gap)
 
 
 def positions_below_threshold(spark: SparkSession, source: Source) -> DataFrame:

@@ -51,7 +51,8 @@ def order_value_by_status(spark: SparkSession, source: Source) -> DataFrame:
     """The mean value of the orders with lines in each status."""
     tables = open_tables(spark, source)
     orders = tables["customer_orders"].join(facts.order_totals(tables["orderitems"]), "order_id")
-    return orders.groupBy("current_status").agg(mean_amount(F.sum("order_value"), F.count("*")).alias("avg_order_value"))
+    mean = mean_amount(F.sum("order_value"), F.count("*"))
+    return orders.groupBy("current_status").agg(mean.alias("avg_order_value"))
 
 
 def large_orders(spark: SparkSession, source: Source, more_lines_than: int = 5) -> DataFrame:

@@ -20,7 +20,8 @@ def refunds(spark: SparkSession, source: Source) -> DataFrame:
 
 def refunds_above_mean(spark: SparkSession, source: Source) -> DataFrame:
     """The returns, with or without items, whose refund is above the mean refund."""
-    return above_mean_refund(open_tables(spark, source)["order_returns"]).select("return_id", "order_id", "refund_amount")
+    returns = open_tables(spark, source)["order_returns"]
+    return above_mean_refund(returns).select("return_id", "order_id", "refund_amount")
 
 
 def mean_refund_by_warehouse(spark: SparkSession, source: Source) -> DataFrame:

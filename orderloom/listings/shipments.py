@@ -22,7 +22,9 @@ def slow_shipments(spark: SparkSession, source: Source, high: int = HIGH_DAYS) -
     return shipment_days(spark, source).where(F.col("days_in_transit") > high)
 
 
-def delivered_outside_band(spark: SparkSession, source: Source, low: int = LOW_DAYS, high: int = HIGH_DAYS) -> DataFrame:
+def delivered_outside_band(
+    spark: SparkSession, source: Source, low: int = LOW_DAYS, high: int = HIGH_DAYS
+) -> DataFrame:
     """The shipments that are delivered by their own status and took under ``low`` or over ``high`` days."""
     is_unusual = outside_band(F.col("days_in_transit"), low, high)
     return shipment_days(spark, source).where(facts.has_status(facts.DELIVERED) & is_unusual)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, partial, reduce
 from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from orderloom.facts import without_copies
 from orderloom.integrity import rules
 from orderloom.model import TABLES, TEXT, Table
 from orderloom.operators.combine import totals_of_each, union_all
-from orderloom.session import run_together
+from orderloom.session import Step, run_together
 from orderloom.sources.landing import Source, Tables, open_tables, row_number_column, row_schema
 from orderloom.sources.scratch import materialize, output_folder
 from orderloom.sources.stored import StoredDataset, StoredTable
@@ -45,7 +45,7 @@ def write_dataset(spark: SparkSession, source: Source, output_dir: str | None =
         nulls = reduce(add, [F.isnull(name).cast("int") for name in table.columns])
         return dataset[table.name].select(F.lit(1).alias("row_count"), nulls.alias("null_cells"))
 
-    run_together(spark, write, list(TABLES))
+    run_together(spark, {name: Step(partial(write, name)) for name in TABLES})
     return totals_of_each("table_name", {name: cells(table) for name, table in TABLES.items()})
 
 
@@ -68,25 +68,34 @@ def load_dataset(
 
 
 def load_tables(spark: SparkSession, tables: Tables, output_dir: str, run_id: str | None = None) -> StoredDataset:
-    """Load each table as soon as its parents are stored."""
+    """Load each table as soon as its parents are stored. Its children don't wait for its quarantine."""
     dataset = open_dataset(spark, output_dir)
 
-    def load(name: str) -> None:
-        table, number, offered = TABLES[name], row_number_column(name), tables[name]
-        if run_id and dataset.table(name).versions.newest(run_id):
-            return
-        broken = materialize(_broken_rules(offered, table, number, dataset))
-        rows = without_copies(offered, name)
-        open_quarantine(spark, output_dir, name).replace(rows.join(broken, number), run_id)
-        dataset.table(name).replace(rules.typed(rows.join(broken, number, "left_anti"), table), run_id)
-
-    parents = {name: [field.parent for field in table.foreign_keys] for name, table in TABLES.items()}
-    run_together(spark, load, list(TABLES), after=parents)
+    @cache
+    def broken_rules(name: str) -> DataFrame:
+        return materialize(_broken_rules(tables[name], TABLES[name], dataset))
+
+    def accept(name: str) -> None:
+        if not dataset.table(name).has(run_id):
+            sound = without_copies(tables[name], name).join(broken_rules(name), row_number_column(name), "left_anti")
+            dataset.table(name).replace(rules.typed(sound, TABLES[name]), run_id)
+
+    def reject(name: str) -> None:
+        if not (quarantine := open_quarantine(spark, output_dir, name)).has(run_id):
+            rejected = without_copies(tables[name], name).join(broken_rules(name), row_number_column(name))
+            quarantine.replace(rejected, run_id)
+
+    steps = {}
+    for name, table in TABLES.items():
+        steps[name] = Step(partial(accept, name), after=[field.parent for field in table.foreign_keys])
+        steps[f"quarantine/{name}"] = Step(partial(reject, name), after=[name])
+    run_together(spark, steps)
     return dataset
 
 
-def _broken_rules(offered: DataFrame, table: Table, number: str, accepted_parents: Tables) -> DataFrame:
-    """``(number, rules)`` for the rows to reject. Only keys and row numbers are shuffled to find them."""
+def _broken_rules(offered: DataFrame, table: Table, accepted_parents: Tables) -> DataFrame:
+    """The number of each row to reject, with its ``rules``. Only keys and row numbers are shuffled to find them."""
+    number = row_number_column(table.name)
     keys = [key for key in table.keys if key.columns != (number,)]
     repeats = [rules.repeating_key(rules.typed(offered, table), table, key, number) for key in keys]
     found = union_all([rules.value_violations(offered, table, accepted_parents), *repeats])

@@ -78,7 +78,8 @@
         AND return_status IN (SELECT status_name FROM ok_statuses WHERE entity = 'return_status')
 ), ok_returnitems AS (
     SELECT r.*
-    FROM (SELECT DISTINCT * FROM returnitems QUALIFY write_id = min(write_id) OVER (PARTITION BY return_id, orderitem_id)) r
+    FROM (SELECT DISTINCT *
+          FROM returnitems QUALIFY write_id = min(write_id) OVER (PARTITION BY return_id, orderitem_id)) r
     JOIN ok_orderitems l USING (orderitem_id)
     WHERE r.quantity <= l.quantity AND (reason IS NULL OR length(reason) <= 200)
         AND return_id IN (SELECT return_id FROM ok_returns)

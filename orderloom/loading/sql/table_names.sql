@@ -2,5 +2,6 @@
 table_names AS (
     SELECT unnest(['locations', 'customers', 'warehouses', 'teams', 'employees', 'prod_department', 'products',
                    'order_status', 'customer_orders', 'orderitems', 'inventory', 'payment_status', 'payments',
-                   'shipment_status', 'shipments', 'reviews', 'return_status', 'order_returns', 'returnitems']) AS table_name
+                   'shipment_status', 'shipments', 'reviews', 'return_status', 'order_returns', 'returnitems'])
+                       AS table_name
 )

@@ -35,7 +35,7 @@ def insert(dataset: StoredDataset, name: str, batch: DataFrame, tag: str | None
     An insert with a ``tag`` may be repeated safely: the second call does nothing.
     """
     table, target = TABLES[name], dataset.table(name)
-    if tag and target.versions.newest(tag):
+    if target.has(tag):
         return
     _require_known(table, batch.columns)
     # Stored once, so that the rows that are written are the rows that were checked.

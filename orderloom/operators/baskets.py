@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import or_zero
-from orderloom.operators.combine import join_summary, union_all
+from orderloom.operators.combine import union_all
 from orderloom.sources.scratch import materialize
 
 # Baskets with more entries than this are large, and are cut into chunks of about this many items.
@@ -24,17 +24,20 @@ CHUNK_SIZE = 64
 _MOST_SPARED = 16
 
 
-def pack_baskets(entries: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+def pack_baskets(entries: DataFrame, only: DataFrame | None = None, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """Turn ``(basket, item)`` entries into stored rows of ``(basket, chunk, chunks, items)``.
 
     ``items`` is sorted and free of repeats, and no item is in two chunks of a basket. ``entries`` is read twice.
+    ``only`` names the baskets to keep; it is applied after packing, when there are far fewer rows to join.
     """
     entries = entries.toDF("basket", "item")
     sizes = entries.groupBy("basket").agg(F.ceil(F.count("*") / chunk_size).alias("chunks"))
-    sized = join_summary(entries, sizes.where(F.col("chunks") > 1), "basket", "left").fillna({"chunks": 1})
+    sized = entries.join(materialize(sizes.where(F.col("chunks") > 1)), "basket", "left").fillna({"chunks": 1})
+    # Grouping by one struct makes Spark shuffle by chunk, instead of keeping the join's partitioning by basket.
     place = F.struct("basket", F.pmod(F.xxhash64("item"), F.col("chunks")).alias("chunk"), "chunks")
     packed = sized.groupBy(place.alias("place")).agg(F.sort_array(F.collect_set("item")).alias("items"))
-    return materialize(packed.select("place.*", "items"))
+    packed = packed.select("place.*", "items")
+    return materialize(packed if only is None else packed.join(only.toDF("basket"), "basket", "left_semi"))
 
 
 def item_support(baskets: DataFrame) -> DataFrame:
@@ -85,7 +88,9 @@ def listed_pairs(baskets: DataFrame, spared: DataFrame) -> DataFrame:
     return in_small.union(in_large).groupBy("a", "b").agg(F.greatest(F.sum("by_a"), F.sum("by_b")).alias("listed"))
 
 
-def frequent_sets(entries: DataFrame, min_support: int, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+def frequent_sets(
+    entries: DataFrame, min_support: int, only: DataFrame | None = None, chunk_size: int = CHUNK_SIZE
+) -> DataFrame:
     """``(items, support)`` for every set of two or more items that ``min_support`` baskets or more contain.
 
     Sets grow by one item per pass, and only candidates whose subsets are frequent are counted (Agrawal and
@@ -93,7 +98,7 @@ def frequent_sets(entries: DataFrame, min_support: int, chunk_size: int = CHUNK_
     """
     entries = entries.toDF("basket", "item")
     common = materialize(entries.groupBy("item").count().where(F.col("count") >= min_support).select("item"))
-    baskets = pack_baskets(entries.join(common, "item", "left_semi").select("basket", "item"), chunk_size)
+    baskets = pack_baskets(entries.join(common, "item", "left_semi").select("basket", "item"), only, chunk_size)
     pairs = materialize(frequent_pairs(baskets, min_support))
     contents = _distinct_contents(baskets)
 

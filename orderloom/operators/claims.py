@@ -4,39 +4,57 @@ Claimants take turns in ascending order. One gets all of its keys if none is tak
 none, which leaves them to later claimants. The rule is sequential, but most of it can be decided at once:
 whoever is first on all their keys wins, and whoever wants one of a winner's keys loses. See Blelloch,
 Fineman and Shun, "Greedy Sequential Maximal Independent Set and Matching are Parallel on Average" (2012).
+
+A long chain of conflicts would need a pass for every other link. So between passes, a bounded number of the earliest
+undecided claims is replayed in turn.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.combine import join_summary, union_all
 from orderloom.sources.scratch import materialize
 
-# At most this many undecided claims are replayed in order by one task, which also ends long chains of conflicts.
-SMALL_REMAINDER = 1_000_000
+# How many undecided claims one task replays in order. The number is approximate, but is never doubled.
+REPLAY_SIZE = 1_000_000
 
 
-def blocked_claimants(claims: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
+def blocked_claimants(claims: DataFrame, replay_size: int = REPLAY_SIZE) -> DataFrame:
     """The claimants that lose, given ``claims`` of a bigint claimant and a text key. Repeated claims count once."""
-    undecided = _contested(claims.toDF("claimant", "key"))
-    blocked = []
-    while True:
-        waiting = undecided.where(~F.col("is_first")).select("claimant").distinct()
-        taken = join_summary(undecided, waiting, "claimant", "left_anti").select("key")
-        losers = undecided.where(~F.col("is_first")).join(taken, "key", "left_semi").select("claimant").distinct()
+    undecided, blocked = _contested(claims.toDF("claimant", "key")), []
+
+    def without(losers: DataFrame) -> DataFrame:
+        # With the losers gone, a winner's keys are no longer contested, so winners drop out as well.
         blocked.append(materialize(losers))
-        # Without the losers, a winner's keys are no longer contested, so the winners drop out as well.
-        undecided = _contested(undecided.join(blocked[-1], "claimant", "left_anti"))
+        return _contested(undecided.join(blocked[-1], "claimant", "left_anti"))
+
+    while True:
+        undecided = without(_sure_losers(undecided))
         remaining = undecided.count()
-        if remaining <= small_remainder:
+        if remaining <= replay_size:
             break
+        undecided = without(_replay(_earliest(undecided, replay_size / remaining)))
     if remaining:
         blocked.append(materialize(_replay(undecided)))
     return union_all(blocked)
 
 
+def _sure_losers(undecided: DataFrame) -> DataFrame:
+    behind = undecided.where(~F.col("is_first"))
+    taken = join_summary(undecided, behind.select("claimant").distinct(), "claimant", "left_anti").select("key")
+    return behind.join(taken, "key", "left_semi").select("claimant").distinct()
+
+
+def _earliest(undecided: DataFrame, share: float) -> DataFrame:
+    """All claims of the earliest claimants, about ``share`` of the rows. No later claim affects them."""
+    cutoff = undecided.agg(F.percentile_approx("claimant", share, math.ceil(2 / share))).first()[0]
+    return undecided.where(F.col("claimant") < cutoff)
+
+
 def _contested(claims: DataFrame) -> DataFrame:
     """The claims on keys that several claimants want, marked with whether they are the key's first."""
     rivals = claims.groupBy("key").agg(F.min("claimant").alias("first"), F.max("claimant").alias("last"))
@@ -45,7 +63,7 @@ def _contested(claims: DataFrame) -> DataFrame:
 
 
 def _replay(claims: DataFrame) -> DataFrame:
-    """Apply the rule turn by turn to a remainder whose size has been checked."""
+    """Apply the rule turn by turn to claims whose number has been checked."""
 
     def take_turns(batches):
         import pyarrow as pa

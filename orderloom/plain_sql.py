@@ -1,8 +1,8 @@
 """Plain SQL statements of what the jobs return, in DuckDB's dialect, over the delivered tables.
 
-They are written for clarity and not for scale, and serve as an independent check of the Spark jobs. The statement for a
-job lies in its package's ``sql`` folder under the job's name. A line ``-- include: <package>/<name>`` stands for the text
-of another such file.
+They are written for clarity and not for scale, and serve as an independent check of the Spark jobs. The statement
+for a job lies in its package's ``sql`` folder under the job's name. A line ``-- include: <package>/<name>`` stands for
+the text of another such file.
 """
 
 from __future__ import annotations
@@ -11,14 +11,20 @@ import re
 from collections.abc import Callable
 from importlib.resources import files
 
+_INCLUDE = re.compile(r"^ *-- include: (\S+)$", re.MULTILINE)
+
+
+def named_sql(name: str) -> str:
+    """The statement ``<package>/<name>``, with everything that it includes."""
+    return _INCLUDE.sub(lambda match: named_sql(match[1]), _file(name).read_text("utf-8"))
+
 
 def plain_sql(job: Callable) -> str | None:
     """The statement for ``job`` with its default parameters, or None if SQL can't state the result."""
-    return _read(job.__module__.split(".")[1], job.__name__)
+    name = f"{job.__module__.split('.')[1]}/{job.__name__}"
+    return named_sql(name) if _file(name).is_file() else None
 
 
-def _read(package: str, name: str) -> str | None:
-    file = files("orderloom") / package / "sql" / f"{name}.sql"
-    if not file.is_file():
-        return None
-    return re.sub(r"^ *-- include: (\w+)/(\w+)$", lambda match: _read(*match.groups()), file.read_text("utf-8"), flags=re.M)
+def _file(name: str):
+    package, statement = name.split("/")
+    return files("orderloom") / package / "sql" / f"{statement}.sql"

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.loading.dataset import load_tables
 from orderloom.loading.deliveries import open_refused_updates, split_updates, with_updates
 from orderloom.plans.catalog import REPORTS, control_totals, publish_views
-from orderloom.session import run_together
+from orderloom.session import Step, run_together
 from orderloom.sources.landing import Source, open_tables
 from orderloom.sources.scratch import output_folder
 from orderloom.sources.stored import StoredTable
@@ -37,5 +39,5 @@ def load_and_report(
         written[name] = StoredTable(spark, f"{output_dir}/reports/{name}", rows.schema)
         written[name].replace(rows, run_id)
 
-    run_together(spark, write_report, list(REPORTS))
+    run_together(spark, {name: Step(partial(write_report, name)) for name in REPORTS})
     return control_totals("report_name", REPORTS, lambda name: written[name].read())

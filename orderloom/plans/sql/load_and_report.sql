@@ -11,7 +11,8 @@ FROM (
              SELECT s.* REPLACE (if(update_id IS NULL, delivered_at, time) AS delivered_at)
              FROM ok_shipments s LEFT JOIN winning_updates USING (shipment_id)
          )
-    SELECT 'department_sales' AS report_name, count(*) AS row_count, coalesce(sum(total_revenue), 0) AS control_total FROM (
+    SELECT 'department_sales' AS report_name, count(*) AS row_count, coalesce(sum(total_revenue), 0) AS control_total
+    FROM (
         -- include: reports/department_sales
     )
     UNION ALL SELECT 'monthly_performance', count(*), coalesce(sum(monthly_revenue), 0) FROM (

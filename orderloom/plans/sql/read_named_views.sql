@@ -1,4 +1,5 @@
-SELECT 'view_department_sales' AS view_name, count(*) AS row_count, coalesce(sum(total_revenue), 0) AS control_total FROM (
+SELECT 'view_department_sales' AS view_name, count(*) AS row_count, coalesce(sum(total_revenue), 0) AS control_total
+FROM (
     -- include: reports/department_sales
 )
 UNION ALL SELECT 'view_monthly_performance', count(*), coalesce(sum(monthly_revenue), 0) FROM (

@@ -4,6 +4,7 @@ WITH
 SELECT 1 + (SELECT count(*) FROM earned other WHERE other.total_revenue > own.total_revenue) AS overall_rank,
        own.*,
        1 + (SELECT count(*) FROM earned other
-            WHERE other.total_revenue > own.total_revenue AND other.team_name IS NOT DISTINCT FROM own.team_name) AS team_rank
+            WHERE other.total_revenue > own.total_revenue AND other.team_name IS NOT DISTINCT FROM own.team_name)
+                AS team_rank
 FROM earned own
 ORDER BY 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -33,26 +34,26 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("orderloom").config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
 
 
-def run_together(
-    spark: SparkSession,
-    step: Callable[[str], object],
-    names: Sequence[str],
-    after: Mapping[str, Sequence[str]] | None = None,
-) -> None:
-    """Call ``step(name)`` for all names at once, so that small tables don't leave the cluster idle.
+class Step(NamedTuple):
+    """Something to run once the steps named in ``after``, which must be listed before it, have finished."""
 
-    ``after`` lists, for a name, the earlier names that must finish first. The first failure is raised.
-    """
+    run: Callable[[], object]
+    after: Sequence[str] = ()
 
-    @inheritable_thread_target(spark)
-    def run(name: str, awaited: list[Future]) -> None:
+
+def run_together(spark: SparkSession, steps: Mapping[str, Step]) -> None:
+    """Submit the steps' Spark jobs from one thread each, so that small tables don't leave the cluster idle."""
+
+    def run(step: Step, awaited: list[Future]) -> None:
         for future in awaited:
             future.result()
-        step(name)
+        step.run()
 
     futures: dict[str, Future] = {}
-    with ThreadPoolExecutor(max_workers=max(len(names), 1)) as pool:
-        for name in names:
-            futures[name] = pool.submit(run, name, [futures[earlier] for earlier in (after or {}).get(name, ())])
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for name, step in steps.items():
+            # Wrapping once per thread gives each its own copy of the caller's job group and scheduler pool.
+            target = inheritable_thread_target(spark)(run)
+            futures[name] = pool.submit(target, step, [futures[earlier] for earlier in step.after])
     for future in futures.values():
         future.result()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -62,26 +62,26 @@ class VersionedFolder:
         self.path = path
         self._folder = Folder(spark, path)
 
-    def started(self) -> list[Version]:
-        matches = filter(None, map(_VERSION_NAME.fullmatch, self._folder.names()))
-        return sorted(Version(int(match[1]), match[2], match[3], match[0]) for match in matches)
-
-    def is_finished(self, version: Version) -> bool:
-        return self._folder.holds(f"{version.name}/{_FINISHED}")
-
     def path_of(self, version: Version) -> str:
         return f"{self.path}/{version.name}"
 
-    def newest(self, tag: str | None = None) -> Version | None:
-        """The newest finished version, or the one that was published under ``tag``."""
-        candidates = (version for version in reversed(self.started()) if tag in (None, version.tag))
-        return next(filter(self.is_finished, candidates), None)
+    def finished(self) -> Iterator[Version]:
+        """The finished versions, newest first."""
+        return filter(self._is_finished, reversed(self._started()))
+
+    def newest(self) -> Version | None:
+        return next(self.finished(), None)
+
+    def tagged(self, tag: str | None) -> Version | None:
+        """The finished version that was published under ``tag``, if there is one."""
+        candidates = [] if tag is None else [version for version in self._started() if version.tag == tag]
+        return next(filter(self._is_finished, candidates), None)
 
     def publish(self, write: Callable[[str], object], action: str, tag: str | None = None) -> Version:
         """Let ``write`` fill the next version's folder, unless a version with this tag is finished already."""
-        if tag is not None and (earlier := self.newest(tag)):
+        if earlier := self.tagged(tag):
             return earlier
-        number = max((version.number for version in self.started()), default=0) + 1
+        number = max((version.number for version in self._started()), default=0) + 1
         name = f"v{number:06d}-{action}" + ("" if tag is None else f"-{tag}")
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"a tag may hold letters, digits, '_', '.' and '-' only, not {tag!r}")
@@ -89,3 +89,10 @@ class VersionedFolder:
         write(self.path_of(version))
         self._folder.touch(f"{name}/{_FINISHED}")
         return version
+
+    def _started(self) -> list[Version]:
+        matches = filter(None, map(_VERSION_NAME.fullmatch, self._folder.names()))
+        return sorted(Version(int(match[1]), match[2], match[3], match[0]) for match in matches)
+
+    def _is_finished(self, version: Version) -> bool:
+        return self._folder.holds(f"{version.name}/{_FINISHED}")

@@ -97,6 +97,8 @@ class Landing(Tables):
     def stream(self, name: str, max_files: int) -> DataFrame:
         """A delivery as a stream that takes up to ``max_files`` new files per micro-batch."""
         reader = self.spark.readStream.schema(delivery_schema(name)).option("maxFilesPerTrigger", max_files)
+        # By default Spark would ignore a late file that is dated over a week before the newest one.
+        reader = reader.option("maxFileAge", "36500d")
         # The file source wants a folder or a pattern. As a pattern, the name matches a single file too.
         return reader.parquet(f"{self.path}/{{{name}.parquet}}")
 

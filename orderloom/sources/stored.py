@@ -44,7 +44,7 @@ class StoredTable:
 
     def append_new(self, rows: DataFrame, number: str, tag: str | None = None) -> Version:
         """Add, once each, the rows whose ``number`` isn't stored yet. Rows that share a number must be copies."""
-        new = rows.select(self.schema.names).distinct()
+        new = rows.dropDuplicates([number])
         if self.versions.newest():
             new = new.join(within_range_of(self.read(), rows, number), number, "left_anti")
         return self.append(new, tag)
@@ -53,6 +53,14 @@ class StoredTable:
         """Make ``rows`` the content of ``partitions``, emptying those of them for which it has no row."""
         return self._write(rows.where(F.col(self.partition_by).isin(*partitions)), "restate", tag, partitions)
 
+    def compact(self) -> None:
+        """Rewrite the table in one piece, so that reading it no longer lists a folder for every earlier write."""
+        self.replace(self.read())
+
+    def has(self, tag: str | None) -> bool:
+        """Whether a write with this tag has been finished."""
+        return self.versions.tagged(tag) is not None
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or some of its partitions. Later writes don't change the DataFrame."""
         paths: list[str] = []
@@ -72,7 +80,7 @@ class StoredTable:
     def live_versions(self) -> list[Version]:
         """The finished writes back to the last full replacement, newest first. Older ones are never read."""
         live = []
-        for version in filter(self.versions.is_finished, reversed(self.versions.started())):
+        for version in self.versions.finished():
             live.append(version)
             if version.action == "replace":
                 break

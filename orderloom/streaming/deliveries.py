@@ -14,7 +14,9 @@ from orderloom.sources.scratch import output_folder
 from orderloom.sources.stored import StoredTable
 from orderloom.streaming.runner import Pace, run_batches
 
-_ALERTS = "update_id bigint, shipment_id bigint, order_id bigint, warehouse_id bigint, days_in_transit int, alert string"
+_ALERTS = """
+    update_id bigint, shipment_id bigint, order_id bigint, warehouse_id bigint, days_in_transit int, alert string
+"""
 
 
 def stream_delivery_updates(

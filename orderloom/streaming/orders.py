@@ -61,7 +61,8 @@ def stream_order_sessions(
             pieces.restate(merge_spans(spans, keys, gap), months, tag)
 
     stream = Landing(spark, source).stream("customer_orders", pace.max_files).where(facts.is_live())
-    run_batches(stream.select("customer_id", "created_at", month_of("created_at").alias("month")), add, output_dir, pace)
+    stream = stream.select("customer_id", "created_at", month_of("created_at").alias("month"))
+    run_batches(stream, add, output_dir, pace)
     return _across_months(pieces.read(), gap).toDF("customer_id", "first_order_at", "last_order_at", "order_count")
 
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderloom.integrity import rules
-from orderloom.sources.landing import Landing
+from orderloom.operators.keyed import within_range_of
+from orderloom.sources.landing import Landing, row_schema
 from orderloom.sources.scratch import output_folder
-from orderloom.streaming.runner import Pace, run
+from orderloom.sources.stored import StoredTable
+from orderloom.streaming.runner import Pace, run_batches
 
 
 def gate_returns(return_lines: DataFrame, orderitems: DataFrame) -> DataFrame:
@@ -17,16 +20,28 @@ def gate_returns(return_lines: DataFrame, orderitems: DataFrame) -> DataFrame:
     return rules.with_ordered_quantity(return_lines, orderitems).withColumn("accepted", accepted)
 
 
+def open_gated_lines(spark: SparkSession, output_dir: str) -> StoredTable:
+    """The lines that have passed the gate. ``read(["rejected"])`` gives those that were set aside."""
+    added = StructType.fromDDL("ordered_quantity int, accepted boolean, verdict string")
+    return StoredTable(spark, f"{output_dir}/return_lines", StructType([*row_schema("returnitems"), *added]), "verdict")
+
+
 def stream_return_gate(
     spark: SparkSession, source: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Accept or reject every arriving return line, and keep running either way.
 
-    Lines go to ``return_lines/accepted=true`` or ``accepted=false``. One file sink commits both, exactly once.
+    One write stores both kinds in ``return_lines``, under the partitions 'accepted' and 'rejected'.
     """
-    landing, output_dir = Landing(spark, source), output_folder(spark, output_dir)
-    gated = gate_returns(landing.stream("returnitems", pace.max_files), landing["orderitems"])
-    path = f"{output_dir}/return_lines"
-    run(gated.writeStream.format("parquet").partitionBy("accepted").option("path", path), output_dir, pace)
-    written = spark.read.schema(gated.schema).parquet(path)
-    return written.select("write_id", "return_id", "orderitem_id", "quantity", "ordered_quantity", "accepted")
+    output_dir = output_folder(spark, output_dir)
+    gated = open_gated_lines(spark, output_dir)
+    verdict = F.when(F.col("accepted"), "accepted").otherwise("rejected")
+
+    def admit(lines: DataFrame, tag: str) -> None:
+        # An outer join would shuffle all order lines for a small batch. Picking out the named ones first doesn't.
+        candidates = within_range_of(Landing(spark, source)["orderitems"], lines, "orderitem_id")
+        named = candidates.join(lines.select("orderitem_id").distinct(), "orderitem_id", "left_semi")
+        gated.append(gate_returns(lines, named.hint("rebalance")).withColumn("verdict", verdict), tag)
+
+    run_batches(Landing(spark, source).stream("returnitems", pace.max_files), admit, output_dir, pace)
+    return gated.read().select("write_id", "return_id", "orderitem_id", "quantity", "ordered_quantity", "accepted")

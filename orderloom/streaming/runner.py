@@ -6,7 +6,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 
 @dataclass(frozen=True)
@@ -17,17 +16,19 @@ class Pace:
     every: str | None = None
 
 
-def run(writer: DataStreamWriter, output_dir: str, pace: Pace) -> None:
-    """Run the query from where its checkpoint in ``output_dir`` left off."""
-    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger).start()
+def run_batches(stream: DataFrame, handle: Callable[[DataFrame, str], None], output_dir: str, pace: Pace) -> None:
+    """Call ``handle(rows, tag)`` with each micro-batch's new or changed rows. A replayed batch has the same tag.
+
+    The query goes on from its checkpoint in ``output_dir``, which belongs with the tables beside it.
+    """
+    query = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(lambda rows, batch_id: handle(rows, f"batch{batch_id}"))
+        .option("checkpointLocation", f"{output_dir}/checkpoint")
+        .trigger(**({"processingTime": pace.every} if pace.every else {"availableNow": True}))
+        .start()
+    )
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def run_batches(stream: DataFrame, handle: Callable[[DataFrame, str], None], output_dir: str, pace: Pace) -> None:
-    """Call ``handle(rows, tag)`` with each micro-batch's new or changed rows. A replayed batch has the same tag."""
-    writer = stream.writeStream.outputMode("update")
-    run(writer.foreachBatch(lambda rows, batch_id: handle(rows, f"batch{batch_id}")), output_dir, pace)

@@ -41,7 +41,8 @@ def pairs(baskets, min_support) -> list[tuple]:
 
 
 def item_sets(baskets, min_support) -> dict[tuple, int]:
-    holders = {item: set(ids) for item, ids in grouped((i, n) for n, basket in enumerate(baskets) for i in basket).items()}
+    memberships = grouped((item, number) for number, basket in enumerate(baskets) for item in basket)
+    holders = {item: set(numbers) for item, numbers in memberships.items() if len(numbers) >= min_support}
     found = {}
 
     def grow(items, shared):
@@ -63,6 +64,7 @@ def page_rank(baskets, iterations=10, damping=0.85) -> list[tuple]:
     strengths = {item: others.total() for item, others in weights.items()}
     scores = {item: 1 / len(weights) for item in weights}
     for _ in range(iterations):
-        received = {item: sum(scores[o] * w / strengths[o] for o, w in others.items()) for item, others in weights.items()}
+        shares = {item: scores[item] / strengths[item] for item in weights}
+        received = {item: sum(shares[other] * n for other, n in weights[item].items()) for item in weights}
         scores = {item: (1 - damping) / len(weights) + damping * amount for item, amount in received.items()}
     return [(item, len(weights[item]), score) for item, score in scores.items()]

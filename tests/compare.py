@@ -8,6 +8,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from orderloom.plain_sql import named_sql
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -19,6 +21,12 @@ def connect(folder) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def ask(folder, name: str) -> list[tuple]:
+    """The rows of one of the library's plain SQL statements."""
+    with connect(folder) as connection:
+        return connection.sql(named_sql(name)).fetchall()
+
+
 def in_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is None, 0 if value is None else value) for value in row])
 
@@ -29,11 +37,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def assert_same_rows(actual, expected) -> None:
+    def same(a, b) -> bool:
+        return math.isclose(a, b) if isinstance(a, float) and b is not None else a == b
+
     actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected):
-        if got != wanted:
-            close = [math.isclose(a, b) if isinstance(a, float) and b is not None else a == b for a, b in zip(got, wanted)]
-            assert len(got) == len(wanted) and all(close), f"{got} != {wanted}"
+        assert got == wanted or (len(got) == len(wanted) and all(map(same, got, wanted))), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
@@ -42,5 +51,6 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder) -> None:
     with connect(folder) as connection:
         stated = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(dtype), str(dtype).lower()) for dtype in stated.types]
-        assert frame.dtypes == list(zip(stated.columns, types)), f"{frame.dtypes} != {list(zip(stated.columns, types))}"
+        columns = list(zip(stated.columns, types))
+        assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
         assert_same_rows(frame.collect(), stated.fetchall())

@@ -7,7 +7,8 @@ import pytest
 
 from orderloom.session import build_session
 from orderloom.sources.folders import Folder
-from tests.landings import odd_rows, write_landing
+from tests.landings import write_landing
+from tests.odd_rows import odd_rows
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +19,8 @@ def spark():
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # Spark then refuses any plan that would join every row with every other.
+            "spark.sql.crossJoin.enabled": "false",
             # A zone with daylight saving time shows any result that wrongly depends on the zone.
             "spark.sql.session.timeZone": "Europe/Berlin",
         }

@@ -1,9 +1,8 @@
-"""Build landing folders for tests. All names, contacts and damaged values here are made up."""
+"""Build landing folders for tests. All names and contacts are made up."""
 
 from __future__ import annotations
 
-import random
-from datetime import datetime, timedelta
+from datetime import datetime
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
@@ -53,7 +52,7 @@ def entry(entity: str, entry_id: int, **values) -> dict:
     return {"entity": entity, "entry_id": entry_id, **values}
 
 
-def deliver(folder: Path, name: str, rows: list[dict]) -> None:
+def deliver(folder: Path, name: str, rows: list[dict]) -> Path:
     """Add one file to a delivery. Omitted columns are null; times and money may be given as text."""
     schema = to_arrow_schema(delivery_schema(name))
 
@@ -63,8 +62,10 @@ def deliver(folder: Path, name: str, rows: list[dict]) -> None:
         return at(value) if isinstance(value, str) and pa.types.is_timestamp(dtype) else value
 
     columns = [[cell(row.get(field.name), field.type) for row in rows] for field in schema]
-    (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table(columns, schema=schema), folder / f"{name}.parquet" / f"{next(_file_numbers):06d}.parquet")
+    file = folder / f"{name}.parquet" / f"{next(_file_numbers):06d}.parquet"
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table(columns, schema=schema), file)
+    return file
 
 
 def write_landing(folder: Path, rows: dict[str, list[dict]]) -> Path:
@@ -75,192 +76,3 @@ def write_landing(folder: Path, rows: dict[str, list[dict]]) -> Path:
 
 def read_rows(folder: Path, name: str) -> list[dict]:
     return pq.read_table(folder / f"{name}.parquet").to_pylist()
-
-
-class _Dice(random.Random):
-    def mostly(self, usual, *odd, rate=0.08):
-        return self.choice(odd) if self.random() < rate else usual
-
-    def key(self, known: int, *odd):
-        """Mostly one of the ids from 1 to ``known``, with 1 by far the most common."""
-        return self.mostly(self.mostly(self.randint(1, known), 1, rate=0.2), known + 50, -3, *odd, rate=0.05)
-
-    def money(self) -> Decimal:
-        edges = ["0", "-4.05", "0.01", "50", "50.01", "350", "350.01"]
-        return Decimal(self.mostly(self.choice(["1.00", "1.01", "2.50", "19.99", "40"]), *edges, rate=0.2))
-
-    def time(self) -> datetime:
-        """Near month ends, cut-off days and the hour that daylight saving time skips."""
-        days = ["2024-02-29", "2024-03-31 02:30", "2025-01-01", "2025-07-01", "2025-10-03", "2025-12-01", "2026-01-01"]
-        offset = timedelta(seconds=self.choice([-3600, -1801, -1800, -1, 0, 0, 1, 900, 1800, 1801, 3600, 3601]))
-        return at(self.choice(days)) + offset + timedelta(self.mostly(0, -30, -1, 1, 5, rate=0.3))
-
-    def time_text(self, time: datetime) -> str | None:
-        broken = ["", "soon", "2025-02-30", "0000-00-00", "0000-01-01", "2025-1-5", "2025-01-05 24:00:00"]
-        near = ["2025-01-05T10:00:00", " 2025-01-05", "2025-01-05\n", "2025-01-05 10:00", "2025-01-05 10:00:60"]
-        return self.mostly(self.choice([f"{time:%Y-%m-%d %H:%M:%S}", f"{time:%Y-%m-%d}"]), None, *broken, *near, rate=0.25)
-
-    def text(self, usual: str, limit: int, *odd) -> str | None:
-        return self.mostly(usual, "", usual.upper(), f"{usual} ", "😀" * limit, "x" * (limit + 1), *odd)
-
-    def person(self, number: int, *odd) -> dict:
-        def other() -> int:
-            return self.randint(1, 30)
-
-        return {
-            "first_name": self.text(self.choice(["Ada", "Bo"]), 100, *odd),
-            "last_name": self.text("Quill", 100, *odd),
-            "telephone": self.mostly(f"+999 1{number:04d}", "000", f"999-1{other():04d}", *odd, rate=0.15),
-            "email": self.mostly(f"e{number}@x.example", f"É{other()}@X.example", f" e{other()}@x.example", " ", *odd, rate=0.15),
-            "address": self.text("Lane 1", 200, None),
-            "postal_code": self.postal_code(),
-        }
-
-    def postal_code(self) -> str | None:
-        return self.mostly(f"0100{self.randint(1, 4)}", None, "1001", "010011", "null")
-
-    def feed(self, rows: list[dict]) -> list[dict]:
-        repeated = rows + self.choices(rows, k=len(rows) // 8)
-        return self.sample(repeated, len(repeated))
-
-
-def _odd_master_data(dice: _Dice) -> list[dict]:
-    statuses = {
-        "order_status": ["Pending", "Shipped", "Delivered", "Cancelled", "Pending", None],
-        "payment_status": ["Unpaid", "Paid", "Refunded", "x" * 51],
-        "shipment_status": ["In Transit", "Delivered", "Returned", "delivered"],
-        "return_status": ["Requested", "Refunded", "Rejected"],
-    }
-    places = [("01001", "Berlin"), ("01002", "Hamburg"), ("01003", "Brandenburg"), ("01004", "Berlin")]
-    places += [("01001", "Hamburg"), ("01005", "berlin"), ("01006", None), (None, "Bavaria"), ("010011", "Berlin")]
-    ids = count(1000)
-    rows = [entry(entity, next(ids), status_name=name) for entity, names in statuses.items() for name in names]
-    rows += [entry("locations", next(ids), postal_code=code, city=f"Town {state}", state=state) for code, state in places]
-    rows += [entry("Locations", next(ids), postal_code="1001", city="Ghost", state="Berlin", team_type="None")]
-    rows += [entry("employees", n, **dice.person(n, None), team_id=dice.mostly(dice.randint(201, 206), None, 1)) for n in range(1, 21)]
-    rows += [
-        entry("warehouses", n, warehouse_name=name, postal_code=dice.postal_code(), state="Nowhere")
-        for n, name in enumerate(["North", "South", "West", "SÖUTH", None], 101)
-    ]
-    teams = [("A", "Sales"), ("B", "Sales"), ("C", "HR"), ("A", "Sales"), (None, "Sales"), ("D", None), ("E", "sales")]
-    rows += [
-        entry("teams", n, team_name=name, team_type=kind, postal_code="01002", warehouse_id=dice.mostly(None, 101, 1))
-        for n, (name, kind) in enumerate(teams, 201)
-    ]
-    names = ["Toys", "Café", "unknown", "cafe", "Toys", None, "Empty"]
-    return rows + [entry("prod_department", n, department_name=name) for n, name in enumerate(names, 301)]
-
-
-def odd_rows(seed: int) -> dict[str, list[dict]]:
-    """A small landing, dense with ties, boundary values, nulls, repeats and broken rules."""
-    dice = _Dice(seed)
-
-    def site(*odd):
-        return dice.mostly(dice.randint(101, 105), 1, 999, *odd)
-
-    def status(*usual):
-        return dice.text(dice.choice(usual), 50)
-
-    orders = [
-        order(n, 1 if n == 26 else dice.key(40), dice.time(), status("Delivered", "Delivered", "Pending", "Shipped", "Cancelled"), dice.key(20))
-        for n in range(1, 241)
-    ]
-    order_lines = lines(
-        *[(dice.mostly(dice.key(240), 26, rate=0.01), dice.key(24), dice.mostly(dice.randint(1, 4), 0, -2, 90), dice.money()) for _ in range(700)]
-    )
-    shipments = []
-    for n in range(1, 261):
-        created = dice.time()
-        delivered = dice.mostly(created + timedelta(dice.randint(-1, 8), dice.choice([0, -1, 7200])), None, rate=0.25)
-        values = (n, dice.key(240), site(), status("Delivered", "In Transit", "Returned"), created, None, delivered)
-        shipments.append(dict(zip(TABLES["shipments"].columns, values)))
-    payments = []
-    for n in range(1, 301):
-        paid_for = dice.choice(orders)
-        created = paid_for["created_at"] + timedelta(seconds=dice.choice([-1, 0, 60, 3600, 3601]), microseconds=dice.mostly(0, 1))
-        values = (
-            n,
-            dice.mostly(paid_for["order_id"], None, 999),
-            dice.text(dice.choice(["card", "transfer"]), 50, None, "unknown"),
-            dice.mostly(created, None),
-            None,
-            dice.mostly(dice.money(), None),
-            dice.mostly(status("Paid", "Paid", "Unpaid", "Refunded"), None),
-        )
-        payments.append(dict(zip(TABLES["payments"].columns, values)))
-    comments = ["broke at once", "works well", " ", "", None, 'a,"b"\\n\r\n\\', r"\N", "ü" * 32_768, "u" * 65_535]
-    reviews = [
-        {
-            "review_id": dice.mostly(n, None, dice.randint(1, 200), dice.randint(1, 200)),
-            "customer_id": dice.key(40, None),
-            "product_id": dice.key(24, None),
-            "rating": dice.mostly(dice.randint(1, 5), 0, 6, None),
-            "review_comment": dice.mostly(dice.choice(comments[:2]), *comments, rate=0.2),
-            "created_at": dice.mostly(dice.time(), None, rate=0.03),
-            "updated_at": dice.mostly(dice.time(), None, rate=0.03),
-            "batch_id": dice.randint(1, 140),
-            "write_id": n,
-        }
-        for n in range(1, 201)
-    ]
-    return {
-        "master_data": _odd_master_data(dice),
-        "customers": [{"customer_id": n, **dice.person(n)} for n in range(1, 41)],
-        "products": [
-            {**product(n, dice.mostly(dice.randint(301, 306), 999, 1), dice.money()), "product_name": dice.text("lamp", 100)}
-            for n in range(1, 29)
-        ],
-        "customer_orders": orders,
-        "orderitems": order_lines,
-        "shipments": shipments,
-        "order_returns": [
-            {
-                "return_id": n,
-                "order_id": dice.key(240),
-                "warehouse_id": site(),
-                "created_at": dice.time(),
-                "return_status": status("Refunded", "Refunded", "Requested", "Rejected"),
-                "refund_amount": dice.mostly(dice.money(), None),
-            }
-            for n in range(1, 81)
-        ],
-        "inventory": dice.feed(
-            [
-                {
-                    "product_id": dice.key(24, None),
-                    "warehouse_id": site(None),
-                    "quantity_on_hand": dice.mostly(dice.randint(0, 6), None, -2, -(2**31), rate=0.25),
-                    "reorder_threshold": dice.mostly(dice.randint(2, 5), None, 2**31 - 1),
-                    "updated_at": dice.mostly(dice.time_text(dice.time()), None, rate=0.2),
-                    "write_id": n,
-                }
-                for n in range(1, 201)
-            ]
-        ),
-        "payments": dice.feed(payments),
-        "shipment_updates": dice.feed(
-            [
-                {
-                    "update_id": n,
-                    "shipment_id": dice.mostly(shipment["shipment_id"], None, 999),
-                    "delivered_at": dice.time_text(shipment["created_at"] + timedelta(dice.randint(-1, 7))),
-                    "issued_at": dice.time(),
-                }
-                for n, shipment in enumerate(dice.choices(shipments[:120], k=240), 1)
-            ]
-        ),
-        "reviews": dice.feed(reviews),
-        "returnitems": dice.feed(
-            [
-                {
-                    "return_id": dice.key(70, None),
-                    "orderitem_id": dice.key(60, None, 9999),
-                    "quantity": dice.mostly(dice.randint(1, 2), None, 0, -1, 5, 10, rate=0.2),
-                    "reason": dice.text(dice.choice(["Größe", " too late", "not given"]), 200, None, "  "),
-                    "batch_id": dice.randint(1, 150),
-                    "write_id": n,
-                }
-                for n in range(1, 221)
-            ]
-        ),
-    }

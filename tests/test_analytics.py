@@ -3,17 +3,11 @@
 import pytest
 
 from orderloom import analytics
+from orderloom.plain_sql import named_sql
 from orderloom.sources.landing import row_schema
 from orderloom.sources.stored import StoredTable
 from tests import brute_force
-from tests.compare import assert_matches_sql, assert_same_rows, connect
-
-LIVE_LINES = "(SELECT * FROM orderitems JOIN customer_orders USING (order_id) WHERE current_status <> 'Cancelled')"
-
-
-def ask(folder, sql):
-    with connect(folder) as connection:
-        return connection.sql(sql).fetchall()
+from tests.compare import ask, assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture(params=["odd rows", "sample"])
@@ -23,7 +17,7 @@ def folder(request, odd_landing, samples):
 
 @pytest.fixture
 def baskets(folder):
-    return brute_force.baskets_of(ask(folder, f"SELECT order_id, product_id FROM {LIVE_LINES}"))
+    return brute_force.baskets_of(ask(folder, "analytics/basket_entries"))
 
 
 def assert_counts_and_estimates(frame, exact):
@@ -44,32 +38,19 @@ def test_bundles(spark, folder, baskets):
 
 
 def test_customer_reach(spark, folder):
-    exact = f"""
-        SELECT department_id, period, count(*), count(DISTINCT customer_id)
-        FROM (
-            SELECT *, unnest([strftime(created_at, '%Y-%m'), strftime(created_at, '%Y'), 'all']) AS period
-            FROM {LIVE_LINES} JOIN products USING (product_id)
-        ) GROUP BY ALL
-    """
-    assert_counts_and_estimates(analytics.approx_customer_reach(spark, folder), ask(folder, exact))
+    exact = ask(folder, "analytics/exact_customer_reach")
+    assert_counts_and_estimates(analytics.approx_customer_reach(spark, folder), exact)
 
 
 def test_rolling_customers(spark, folder):
-    exact = """
-        WITH live AS (SELECT customer_id, created_at::DATE AS day FROM customer_orders WHERE current_status <> 'Cancelled')
-        SELECT today, count(customer_id), count(DISTINCT customer_id)
-        FROM (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS today FROM live)
-        LEFT JOIN live ON day BETWEEN today - 29 AND today
-        GROUP BY ALL
-    """
-    assert_counts_and_estimates(analytics.approx_rolling_customers(spark, folder), ask(folder, exact))
+    exact = ask(folder, "analytics/exact_rolling_customers")
+    assert_counts_and_estimates(analytics.approx_rolling_customers(spark, folder), exact)
 
 
 def test_order_value_quantiles(spark, folder):
-    sql = f"SELECT strftime(created_at, '%Y-%m'), sum(quantity * unit_price) FROM {LIVE_LINES} GROUP BY 1, order_id ORDER BY 2"
-    months = brute_force.grouped(ask(folder, sql))
+    months = brute_force.grouped(ask(folder, "analytics/sorted_order_values"))
     found = analytics.approx_order_value_quantiles(spark, folder).collect()
-    assert {row.sales_month: row.order_count for row in found} == {month: len(values) for month, values in months.items()}
+    assert {row.sales_month: row.order_count for row in found} == {month: len(months[month]) for month in months}
     for month, count, *estimates in found:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
             positions = [at for at, value in enumerate(months[month], 1) if value == estimate]
@@ -77,16 +58,17 @@ def test_order_value_quantiles(spark, folder):
 
 
 def test_best_sellers(spark, folder):
-    exact = dict(ask(folder, "SELECT product_id, count(*) FROM orderitems GROUP BY ALL"))
+    exact = dict(ask(folder, "analytics/lines_per_product"))
     total = sum(exact.values())
     found = analytics.approx_best_sellers(spark, folder).collect()
     assert {row.product_id for row in found} >= {product for product, lines in exact.items() if lines >= 0.005 * total}
     for product, estimate, total_lines in found:
-        assert exact[product] >= 0.0025 * total and abs(estimate - exact[product]) <= 0.001 * total and total_lines == total
+        assert exact[product] >= 0.0025 * total and abs(estimate - exact[product]) <= 0.001 * total
+        assert total_lines == total
 
 
 def test_best_sellers_among_far_more_products_than_counters(spark):
-    lines = spark.range(1_000_000).selectExpr("CASE WHEN id % 200 = 0 THEN -1 WHEN id % 401 = 1 THEN -2 ELSE id END AS product_id")
+    lines = spark.range(1_000_000).selectExpr("if(id % 200 = 0, -1, if(id % 401 = 1, -2, id)) AS product_id")
     ((product, estimate, _),) = analytics.approx_best_sellers(spark, {"orderitems": lines}).collect()
     assert product == -1 and abs(estimate - 5000) <= 1000
 
@@ -94,4 +76,4 @@ def test_best_sellers_among_far_more_products_than_counters(spark):
 def test_payments_without_an_order_are_listed(spark, odd_landing, tmp_path):
     analytics.payment_reconciliation(spark, odd_landing, tmp_path)
     unmatched = StoredTable(spark, f"{tmp_path}/unmatched_payments", row_schema("payments")).read()
-    assert_matches_sql(unmatched, "SELECT DISTINCT * FROM payments ANTI JOIN customer_orders USING (order_id)", odd_landing)
+    assert_matches_sql(unmatched, named_sql("analytics/unmatched_payments"), odd_landing)

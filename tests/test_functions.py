@@ -30,7 +30,8 @@ def test_other_time_text_is_null(spark):
 
 
 def test_folding_drops_case_and_accents_only(spark):
-    expected = {"Café": "cafe", "CAFÉ": "cafe", "İŞ": "is", "Ὀδός": "οδοσ", "Việt": "viet", " a-B ": " a-b ", None: None}
+    expected = {"Café": "cafe", "CAFE\N{COMBINING ACUTE ACCENT}": "cafe", "İŞ": "is", "Ὀδός": "οδοσ", "Việt": "viet"}
+    expected |= {" a-B ": " a-b ", None: None}
     assert evaluate(spark, fold, expected) == list(expected.values())
 
 

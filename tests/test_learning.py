@@ -15,43 +15,19 @@ from orderloom.learning.ratings import predict_ratings
 from orderloom.learning.recommendations import PRIOR_PURCHASES, recommend
 from orderloom.learning.segments import assign_segments
 from orderloom.learning.sentiment import score_comments
+from orderloom.plain_sql import named_sql
 from orderloom.sources.landing import Landing
 from tests.brute_force import grouped
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.compare import ask, assert_matches_sql, assert_same_rows, rows_of
 from tests.landings import at, lines, order, product
-from tests.test_analytics import LIVE_LINES, ask
 
-REVIEWS = """(
-    FROM reviews WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND created_at IS NOT NULL AND rating BETWEEN 1 AND 5
-    QUALIFY row_number() OVER (PARTITION BY customer_id, product_id ORDER BY write_id DESC) = 1
-)"""
-PURCHASES = f"SELECT DISTINCT customer_id, product_id FROM {LIVE_LINES} JOIN products USING (product_id)"
-DAILY_UNITS = f"(SELECT department_id, created_at::DATE AS day, quantity FROM {LIVE_LINES} JOIN products USING (product_id))"
-
-# For each predicting job: the rows that it must score, and the range of its last column, the prediction.
+# For each predicting job: the statement of the rows that it must score, and the range of its prediction.
 SCORED_ROWS = {
-    "return_risk_model": (
-        """SELECT order_id, order_id IN (SELECT order_id FROM order_returns) AS was_returned FROM customer_orders
-           SEMI JOIN orderitems USING (order_id) WHERE current_status = 'Delivered' AND created_at >= '2025-07-01'""",
-        (0, 1),
-    ),
-    "delivery_time_model": (
-        """SELECT shipment_id, (delivered_at::DATE - created_at::DATE)::INTEGER AS actual_days FROM shipments
-           WHERE delivered_at IS NOT NULL AND created_at >= '2025-07-01'""",
-        (-10, 100),
-    ),
-    "rating_prediction": (f"SELECT customer_id, product_id, rating FROM {REVIEWS} WHERE created_at >= '2025-07-01'", (1, 5)),
-    "review_sentiment_model": (
-        f"""SELECT customer_id, product_id, rating < 3 AS is_negative FROM {REVIEWS}
-            WHERE created_at >= '2025-07-01' AND trim(review_comment, ' ') <> ''""",
-        (0, 1),
-    ),
-    "demand_forecast": (
-        f"""SELECT department_id, DATE '2025-10-01' + n::INTEGER AS forecast_date,
-                   sum(if(day = forecast_date, quantity, 0))::BIGINT AS actual_units
-            FROM {DAILY_UNITS}, range(28) AS days(n) GROUP BY 1, 2 HAVING min(day) < '2025-10-01'""",
-        (0, 10_000),
-    ),
+    "return_risk_model": ("learning/orders_to_score", (0, 1)),
+    "delivery_time_model": ("learning/shipments_to_score", (-10, 100)),
+    "rating_prediction": ("learning/ratings_to_score", (1, 5)),
+    "review_sentiment_model": ("learning/comments_to_score", (0, 1)),
+    "demand_forecast": ("learning/days_to_forecast", (0, 10_000)),
 }
 
 
@@ -71,7 +47,7 @@ def sample(request, samples):
 def test_every_odd_row_gets_a_prediction(spark, odd_landing, name):
     sql, (low, high) = SCORED_ROWS[name]
     scored = getattr(learning, name)(spark, odd_landing)
-    assert_matches_sql(scored.select(scored.columns[:-1]), sql, odd_landing)
+    assert_matches_sql(scored.select(scored.columns[:-1]), named_sql(sql), odd_landing)
     assert all(low <= row[-1] <= high for row in scored.collect())
 
 
@@ -90,15 +66,14 @@ def test_return_risk_ignores_the_returns_of_scored_orders(spark, odd_landing):
     tables = dict(Landing(spark, odd_landing))
     earlier = tables["customer_orders"].where("created_at < TIMESTAMP_NTZ '2025-07-01'")
     blind = tables | {"order_returns": tables["order_returns"].join(earlier, "order_id", "left_semi")}
-    risks = [rows_of(learning.return_risk_model(spark, source), "order_id", F.round("risk", 6)) for source in (tables, blind)]
+    scored = [learning.return_risk_model(spark, source) for source in (tables, blind)]
+    risks = [rows_of(orders, "order_id", F.round("risk", 6)) for orders in scored]
     assert risks[0] == risks[1]
 
 
 def test_delivery_times_beat_the_mean(spark, sample, tmp_path):
     scored = rows_of(learning.delivery_time_model(spark, sample, tmp_path), "actual_days", "predicted_days")
-    ((mean,),) = ask(
-        sample, "SELECT avg(delivered_at::DATE - created_at::DATE) FROM shipments WHERE greatest(created_at, delivered_at) < '2025-07-01'"
-    )
+    ((mean,),) = ask(sample, "learning/mean_training_days")
     assert sum(abs(days - guess) for days, guess in scored) <= 0.9 * sum(abs(days - mean) for days, _ in scored)
     unseen = spark.createDataFrame([(-5, at("2026-02-03"))], "warehouse_id bigint, created_at timestamp_ntz")
     assert abs(predict_transit_days(unseen, tmp_path).first().predicted_days - mean) < 1
@@ -106,7 +81,7 @@ def test_delivery_times_beat_the_mean(spark, sample, tmp_path):
 
 def test_ratings_beat_the_mean(spark, sample, tmp_path):
     scored = rows_of(learning.rating_prediction(spark, sample, tmp_path), "rating", "predicted_rating")
-    ((mean,),) = ask(sample, f"SELECT avg(rating) FROM {REVIEWS} WHERE created_at < '2025-07-01'")
+    ((mean,),) = ask(sample, "learning/mean_training_rating")
     ratings, guesses = zip(*scored)
     assert math.dist(ratings, guesses) <= 0.97 * math.dist(ratings, [mean] * len(ratings))
     unseen = spark.createDataFrame([(-5, -5)], ["customer_id", "product_id"])
@@ -122,7 +97,7 @@ def test_negative_comments_outscore_others(spark, sample, tmp_path):
 
 def test_the_forecast_beats_the_recent_mean(spark, samples):
     folder = samples / "sf0.1"
-    recent = dict(ask(folder, f"SELECT department_id, sum(quantity) / 28 FROM {DAILY_UNITS} WHERE day BETWEEN '2025-09-03' AND '2025-09-30' GROUP BY 1"))
+    recent = dict(ask(folder, "learning/recent_daily_units"))
     rows = learning.demand_forecast(spark, folder).collect()
     flat_error = sum(abs(row.actual_units - recent.get(row.department_id, 0)) for row in rows)
     assert sum(abs(row.actual_units - row.forecast_units) for row in rows) <= 0.9 * flat_error
@@ -131,12 +106,13 @@ def test_the_forecast_beats_the_recent_mean(spark, samples):
 def test_the_forecast_ignores_the_days_that_it_predicts(spark, samples):
     tables = dict(Landing(spark, samples / "sf0.001"))
     blind = tables | {"customer_orders": tables["customer_orders"].where("created_at < TIMESTAMP_NTZ '2025-10-01'")}
-    assert_same_rows(*[learning.demand_forecast(spark, source).drop("actual_units").collect() for source in (tables, blind)])
+    forecasts = [learning.demand_forecast(spark, source).drop("actual_units") for source in (tables, blind)]
+    assert_same_rows(forecasts[0].collect(), forecasts[1].collect())
 
 
 def test_recommendations_hit_about_as_often_as_best_sellers(spark, sample):
-    earlier = ask(sample, f"{PURCHASES} WHERE created_at < '2025-07-01'")
-    later = set(ask(sample, f"{PURCHASES} WHERE created_at >= '2025-07-01'"))
+    purchases = grouped((is_training, tuple(pair)) for is_training, *pair in ask(sample, "learning/purchases"))
+    earlier, later = purchases[True], set(purchases[False])
     buyers = Counter(item for _, item in earlier)
     popular = sorted(buyers, key=lambda item: (-buyers[item], item))
     best_sellers = set()
@@ -153,13 +129,15 @@ def test_recommendations_are_the_best_of_the_whole_catalogue(spark):
     baskets = {1: range(1497), 2: range(1501), 3: [0], 4: range(1, 400, 4), 5: range(3, 90, 4), 6: range(0, 1400, 7)}
     purchases = [(buyer, item, departments[item]) for buyer, items in baskets.items() for item in items]
     departments |= {2000: 1, 2001: 8}
-    buyers, by_department = Counter(item for _, item, _ in purchases), Counter(department for *_, department in purchases)
+    buyers = Counter(item for _, item, _ in purchases)
+    by_department = Counter(department for *_, department in purchases)
+    shares = {item: buyers[item] / max(by_department[department], 1) for item, department in departments.items()}
 
     expected = []
     for buyer, items in baskets.items():
         taste = Counter(departments[item] for item in items)
         scores = {
-            item: (taste[dept] * (buyers[item] / max(by_department[dept], 1)) + PRIOR_PURCHASES * (buyers[item] / len(purchases)))
+            item: (taste[dept] * shares[item] + PRIOR_PURCHASES * (buyers[item] / len(purchases)))
             / (len(items) + PRIOR_PURCHASES)
             for item, dept in departments.items()
             if item not in items

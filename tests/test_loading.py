@@ -59,18 +59,23 @@ def test_a_stopped_full_run_resumes(spark, odd_landing, tmp_path, stop_at):
     assert len(list((tmp_path / "tables" / "customers").iterdir())) == 1
     totals = dict(rows_of(summary, "report_name", "control_total"))
     assert totals["monthly_performance"] == totals["employee_ranking"] > 0
-    assert spark.sql("SELECT sum(monthly_revenue) FROM view_monthly_performance").first()[0] == totals["monthly_performance"]
+    months = spark.table("view_monthly_performance").collect()
+    assert sum(month.monthly_revenue for month in months) == totals["monthly_performance"]
 
 
 def test_a_second_write_replaces_the_first(spark, landing, tmp_path):
     loading.write_dataset(spark, landing(customers=[customer(1), customer(2)]), tmp_path)
     loading.write_dataset(spark, landing(customers=[customer(3, address="")]), tmp_path)
-    assert rows_of(open_dataset(spark, tmp_path)["customers"], "customer_id", "address", "postal_code") == [(3, "", None)]
+    customers = open_dataset(spark, tmp_path)["customers"]
+    assert rows_of(customers, "customer_id", "address", "postal_code") == [(3, "", None)]
 
 
 def inserted_in_turn(folder, name):
     """Each batch's row count and outcome, and the stored writes, by inserting the batches one by one."""
-    known = {table: {row[TABLES[table].columns[0]]: row for row in read_rows(folder, table)} for table in ("customers", "products", "order_returns", "orderitems")}
+    known = {
+        table: {row[TABLES[table].columns[0]]: row for row in read_rows(folder, table)}
+        for table in ("customers", "products", "order_returns", "orderitems")
+    }
 
     def is_excessive(row):
         line = known["orderitems"].get(row.get("orderitem_id"))
@@ -138,19 +143,22 @@ def test_batches_are_stored_once_across_runs_and_stops(spark, odd_landing, tmp_p
 
 def test_a_refused_batch_takes_no_keys(spark, landing):
     def review(batch_id, review_id, rating=5):
-        values = (review_id, 1, review_id, rating, None, "2025-01-01", "2025-01-01", batch_id, 10 * batch_id + review_id)
+        day, write_id = "2025-01-01", 10 * batch_id + review_id
+        values = (review_id, 1, review_id, rating, None, day, day, batch_id, write_id)
         return dict(zip(row_schema("reviews").names, values))
 
     folder = landing(
         customers=[customer(1)],
         products=[product(n) for n in range(1, 5)],
-        reviews=[review(1, 1, rating=6), review(2, 1), review(3, 1), review(3, 2), review(4, 2), review(4, 3), review(5, 3)],
+        reviews=[review(1, 1, rating=6), *[review(*ids) for ids in [(2, 1), (3, 1), (3, 2), (4, 2), (4, 3), (5, 3)]]],
     )
     outcomes = [outcome for _, _, outcome in rows_of(loading.insert_review_batches(spark, folder))]
     assert outcomes == ["invalid", "stored", "duplicate", "stored", "duplicate"]
 
 
-@pytest.mark.parametrize(("job", "name"), [(loading.upsert_inventory, "inventory"), (loading.upsert_reviews, "reviews")])
+@pytest.mark.parametrize(
+    ("job", "name"), [(loading.upsert_inventory, "inventory"), (loading.upsert_reviews, "reviews")]
+)
 def test_merging_in_overlapping_runs_equals_merging_once(spark, odd_landing, tmp_path, job, name):
     writes = Landing(spark, odd_landing)[name]
     for part in ("write_id > 120", "write_id < 70", "write_id > 50"):
@@ -172,7 +180,8 @@ def test_delivery_updates_change_nothing_else(spark, odd_landing, tmp_path):
     for _ in range(2):
         loading.apply_delivery_updates(spark, odd_landing, tmp_path)
     others = [name for name in TABLES["shipments"].columns if name != "delivered_at"]
-    assert rows_of(TrackedShipments(spark, tmp_path).table.read(), *others) == rows_of(Landing(spark, odd_landing)["shipments"], *others)
+    stored, delivered = TrackedShipments(spark, tmp_path).table.read(), Landing(spark, odd_landing)["shipments"]
+    assert rows_of(stored, *others) == rows_of(delivered, *others)
     refused = dict(rows_of(open_refused_updates(spark, tmp_path).read(), "update_id", "delivered_at"))
     assert "2025-02-30" in refused.values() and None not in refused.values()
 
@@ -185,7 +194,7 @@ def test_a_dry_run_lists_its_violations(spark, odd_landing, tmp_path):
 
 
 def test_only_omitted_columns_get_their_default(spark):
-    named = spark.createDataFrame([(1, 2, None, 5)], "product_id long, warehouse_id long, quantity_on_hand int, reorder_threshold int")
+    named = spark.createDataFrame([(1, 2, None, 5)], TABLES["inventory"].schema[:4])
     assert rows_of(fill_defaults(named, TABLES["inventory"])) == [(1, 2, None, 5, None)]
     assert rows_of(fill_defaults(named.drop("quantity_on_hand"), TABLES["inventory"])) == [(1, 2, 0, 5, None)]
 
@@ -206,8 +215,9 @@ def shop(spark, tmp_path):
 
 
 def test_insert_converts_and_completes_rows(spark, shop):
-    insert(shop, "locations", spark.createDataFrame([("Berlin", 1067, "Ashby")], "state string, postal_code int, city string"))
-    count = spark.createDataFrame([(1, "2", 5, "2025-03-01")], ["product_id", "warehouse_id", "reorder_threshold", "updated_at"])
+    insert(shop, "locations", spark.createDataFrame([("Berlin", 1067, "Ashby")], ["state", "postal_code", "city"]))
+    columns = ["product_id", "warehouse_id", "reorder_threshold", "updated_at"]
+    count = spark.createDataFrame([(1, "2", 5, "2025-03-01")], columns)
     for _ in range(2):
         insert(shop, "inventory", count, tag="first-count")
     assert rows_of(shop["locations"]) == [("1067", "Ashby", "Berlin")]
@@ -215,10 +225,12 @@ def test_insert_converts_and_completes_rows(spark, shop):
 
 
 def test_one_violation_refuses_the_whole_insert(spark, shop):
-    batch = spark.createDataFrame([("3", "West"), ("2", "East"), ("4", "NÖRTH"), ("five", "Far")], ["entry_id", "warehouse_name"])
+    offered = [("3", "West"), ("2", "East"), ("4", "NÖRTH"), ("five", "Far")]
+    batch = spark.createDataFrame(offered, ["entry_id", "warehouse_name"])
     with pytest.raises(Refused) as refusal:
         insert(shop, "warehouses", batch)
-    assert rows_of(refusal.value.violations) == [("primary_key", "2"), ("type:entry_id", "null"), ("unique:warehouse_name", "4")]
+    violations = [("primary_key", "2"), ("type:entry_id", "null"), ("unique:warehouse_name", "4")]
+    assert rows_of(refusal.value.violations) == violations
     assert refusal.value.sql_state == "23000" and shop["warehouses"].count() == 2
     with pytest.raises(ValueError, match="no column colour"):
         insert(shop, "warehouses", batch.withColumn("colour", F.lit("red")))
@@ -238,6 +250,7 @@ def test_update_applies_the_last_change_and_keeps_the_rules(spark, shop):
     columns = ["entry_id", "warehouse_name", "step"]
     update(shop, "warehouses", spark.createDataFrame([(1, "Dock", 2), (1, "Yard", 1), (9, "Shed", 3)], columns), "step")
     with pytest.raises(Refused) as refusal:
-        update(shop, "warehouses", spark.createDataFrame([(2, "dock", 4)], columns).withColumn("postal_code", F.lit(7)), "step")
+        change = spark.createDataFrame([(2, "dock", 4, 7)], [*columns, "postal_code"])
+        update(shop, "warehouses", change, "step")
     assert refusal.value.counts == {"unique:warehouse_name": 2, "foreign_key:postal_code": 1}
     assert rows_of(shop["warehouses"], "entry_id", "warehouse_name") == [(1, "Dock"), (2, "South")]

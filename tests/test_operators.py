@@ -26,7 +26,8 @@ def many_slices(settings):
 @pytest.fixture
 def skewed_rows():
     dice = random.Random(1)
-    return [(n, dice.choice(["hot"] * 5 + [None, None, "a", "b"]), dice.choice([3] * 9 + list(range(-9, 30)))) for n in range(400)]
+    keys, values = ["hot"] * 5 + [None, None, "a", "b"], [3] * 9 + list(range(-9, 30))
+    return [(n, dice.choice(keys), dice.choice(values)) for n in range(400)]
 
 
 @pytest.fixture
@@ -40,7 +41,7 @@ def entries():
 
 def test_running_totals_cross_slices(spark, many_slices, skewed_rows):
     frame = spark.createDataFrame(skewed_rows, "id bigint, key string, value int")
-    expected = [(n, key, value, sum(v for m, k, v in skewed_rows if k == key and m > n)) for n, key, value in skewed_rows]
+    expected = [(*row, sum(v for n, key, v in skewed_rows if key == row[1] and n > row[0])) for row in skewed_rows]
     assert rows_of(sum_before(frame, "before", F.col("value"), [F.desc("id")], ["key"])) == expected
 
 
@@ -48,7 +49,13 @@ def test_ranks_with_ties_and_a_null_group(spark, many_slices, skewed_rows):
     frame = spark.createDataFrame(skewed_rows, "id bigint, key string, value int")
     ranked = rank(frame, overall=Ranking("value"), within=Ranking("value", ["key"], ascending=True))
     assert rows_of(ranked) == [
-        (n, key, value, 1 + sum(v > value for _, _, v in skewed_rows), 1 + sum(k == key and v < value for _, k, v in skewed_rows))
+        (
+            n,
+            key,
+            value,
+            1 + sum(v > value for _, _, v in skewed_rows),
+            1 + sum(k == key and v < value for _, k, v in skewed_rows),
+        )
         for n, key, value in skewed_rows
     ]
 
@@ -78,12 +85,13 @@ def test_components_of_a_chain_a_star_and_strays(spark, small_remainder):
     assert rows_of(found) == brute_force.components(range(-100, 600), edges)
 
 
-@pytest.mark.parametrize(("small_remainder", "chain"), [(0, 9), (10_000, 2_000)], ids=["passes only", "long chain"])
-def test_claims_are_settled_as_if_in_turn(spark, small_remainder, chain):
+@pytest.mark.parametrize(("replay_size", "chain"), [(1, 9), (1_500, 2_000), (10_000, 2_000)])
+def test_claims_are_settled_as_if_in_turn(spark, replay_size, chain):
     dice = random.Random(4)
     claims = [(n, f"link {n + step}") for n in range(chain) for step in (0, 1)]
-    claims += [(-n, dice.choice(["hot", str(dice.randrange(150)), str(dice.randrange(150))])) for n in list(range(1, 120)) * 2]
-    losers = blocked_claimants(spark.createDataFrame(claims), small_remainder)
+    for n in list(range(1, 120)) * 2:
+        claims.append((-n, dice.choice(["hot", str(dice.randrange(150)), str(dice.randrange(150))])))
+    losers = blocked_claimants(spark.createDataFrame(claims), replay_size)
     assert [claimant for (claimant,) in rows_of(losers)] == brute_force.blocked(claims)
 
 
@@ -114,14 +122,15 @@ def test_the_pairs_of_a_huge_basket_are_never_listed(spark):
     packed = baskets.pack_baskets(huge.union(spark.createDataFrame([(1, 5), (1, 6), (2, 5), (2, 6), (2, 7)])))
     assert rows_of(baskets.frequent_pairs(packed, 3)) == [(5, 6, 3)]
     scores = basket_centrality(packed, iterations=1, damping=0.85)
-    assert tuple(scores.agg(F.min("neighbours"), F.max("neighbours"), F.round(F.sum("score"), 9)).first()) == (size - 1, size - 1, 1)
+    assert rows_of(scores.groupBy("neighbours").agg(F.count("*"), F.round(F.sum("score"), 9))) == [(size - 1, size, 1)]
 
 
 def test_a_late_event_joins_two_sessions(spark):
     gap, start = timedelta(minutes=30), datetime(2024, 3, 31, 1, 50)
 
     def spans(*minutes):
-        events = spark.createDataFrame([(1, start + timedelta(minutes=m)) for m in minutes], "key int, time timestamp_ntz")
+        times = [(1, start + timedelta(minutes=later)) for later in minutes]
+        events = spark.createDataFrame(times, "key int, time timestamp_ntz")
         return short_spans(events, ["key"], "time", gap)
 
     early = merge_spans(spans(0, 0, 60, 90.01), ["key"], gap)

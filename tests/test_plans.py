@@ -30,7 +30,8 @@ def test_delivery_reports_take_default_and_named_arguments(spark, odd_landing):
 def test_days_to_deliver_takes_single_ids(spark, landing):
     shipment = {"shipment_id": 7, "created_at": "2025-01-01 23:59", "delivered_at": "2025-01-02 00:01"}
     publish_days_to_deliver(spark, landing(shipments=[shipment]))
-    assert tuple(spark.sql("SELECT days_to_deliver(7), days_to_deliver(8), days_to_deliver(NULL)").first()) == (1, None, None)
+    calls = spark.sql("SELECT days_to_deliver(7), days_to_deliver(8), days_to_deliver(NULL)")
+    assert rows_of(calls) == [(1, None, None)]
 
 
 @pytest.mark.parametrize("stopped_table", ["activity", "report"])
@@ -48,12 +49,13 @@ def test_the_monthly_report_survives_a_stop_and_other_cuts(spark, odd_landing, t
 
 def test_a_back_dated_order_restates_only_its_month(spark, landing, tmp_path):
     folder = landing(
-        customer_orders=[order(1, created_at="2025-01-05"), order(2, created_at="2025-02-05"), order(3, created_at="2025-03-05")],
+        customer_orders=[order(month, created_at=f"2025-0{month}-05") for month in (1, 2, 3)],
         orderitems=lines((1, 1, 1, "10"), (2, 1, 1, "20"), (4, 1, 1, "5")),
     )
     plans.refresh_monthly_performance(spark, folder, tmp_path, increments=1)
     deliver(folder, "customer_orders", [order(4, created_at="2025-02-20")])
-    assert rows_of(plans.refresh_monthly_performance(spark, folder, tmp_path)) == [("2025-01", 1, 10, 1, 0), ("2025-02", 2, 25, 1, 1)]
+    report = plans.refresh_monthly_performance(spark, folder, tmp_path)
+    assert rows_of(report) == [("2025-01", 1, 10, 1, 0), ("2025-02", 2, 25, 1, 1)]
     sales = MonthlySales(spark, tmp_path)
     assert sales.position() == "4" and list(sales.activity.folders(sales.activity.versions.newest())) == ["2025-02"]
 
@@ -61,7 +63,8 @@ def test_a_back_dated_order_restates_only_its_month(spark, landing, tmp_path):
 def test_one_month_of_sales_facts_is_replaced_alone(spark, landing, tmp_path):
     orders = [order(1, created_at="2025-01-05"), order(2, created_at="2025-02-05")]
     for _ in range(2):
-        plans.write_sales_facts(spark, landing(customer_orders=orders, orderitems=lines((1, 1, 1, "10"), (2, 1, 1, "20"))), tmp_path)
+        first = landing(customer_orders=orders, orderitems=lines((1, 1, 1, "10"), (2, 1, 1, "20")))
+        plans.write_sales_facts(spark, first, tmp_path)
     corrected = landing(customer_orders=orders, orderitems=lines((1, 1, 1, "11"), (2, 1, 1, "22")))
     facts = plans.write_sales_facts(spark, corrected, tmp_path, months=["2025-02"])
     assert rows_of(facts, "sales_month", "line_amount") == [("2025-01", 10), ("2025-02", 22)]

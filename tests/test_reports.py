@@ -12,7 +12,8 @@ from tests.landings import customer, entry, lines, order, product
 
 
 def seller(employee_id, team_id, first_name="Ada", postal_code=None):
-    return entry("employees", employee_id, first_name=first_name, last_name="Quill", team_id=team_id, postal_code=postal_code)
+    name = {"first_name": first_name, "last_name": "Quill"}
+    return entry("employees", employee_id, **name, team_id=team_id, postal_code=postal_code)
 
 
 def test_cancelled_lines_count_for_departments_unless_left_out(spark, landing):
@@ -51,7 +52,7 @@ def test_months_count_live_orders_with_lines_newest_first(spark, landing):
     orders = [order(1), order(2), order(3, 2, status="cancelled"), order(4, status="Cancelled"), order(5, 3)]
     folder = landing(
         customer_orders=[*orders, order(6, created_at="2025-02-01 00:00:00")],
-        orderitems=lines((1, 1, 1, "50"), (1, 2, 1, "10"), (2, 1, 2, "15"), (3, 1, 1, "10"), (4, 1, 1, "7"), (6, 1, 1, "1")),
+        orderitems=lines((1, 1, 1, 50), (1, 2, 1, 10), (2, 1, 2, 15), (3, 1, 1, 10), (4, 1, 1, 7), (6, 1, 1, 1)),
     )
     assert [tuple(row) for row in reports.monthly_performance(spark, folder).collect()] == [
         ("2025-02", 1, 1, 1, 1),
@@ -60,7 +61,10 @@ def test_months_count_live_orders_with_lines_newest_first(spark, landing):
 
 
 def test_namesakes_merge_and_only_sales_teams_compete(spark, landing):
-    teams = [entry("teams", 10, team_name="East", team_type="Sales"), entry("teams", 11, team_name="People", team_type="HR")]
+    teams = [
+        entry("teams", 10, team_name="East", team_type="Sales"),
+        entry("teams", 11, team_name="People", team_type="HR"),
+    ]
     folder = landing(
         master_data=[*teams, seller(1, 10), seller(2, 10), seller(3, 11, "Bo"), seller(4, 10, "Cy")],
         customer_orders=[order(n, employee_id=n) for n in (1, 2, 3, 4)],
@@ -80,7 +84,9 @@ def test_impact_limits_and_a_mean_that_includes_returns_without_items(spark, lan
     refunds = [refund for refund, _ in graded] + ["0"] * 20
     folder = landing(
         order_returns=[{"return_id": n, "order_id": n, "refund_amount": refund} for n, refund in enumerate(refunds)],
-        returnitems=[{"return_id": n, "orderitem_id": 1, "quantity": units, "write_id": n} for n, (_, units) in enumerate(graded)],
+        returnitems=[
+            {"return_id": n, "orderitem_id": 1, "quantity": units, "write_id": n} for n, (_, units) in enumerate(graded)
+        ],
     )
     levels = ["Significant", "Critical Loss", "Minor", "Significant", "Critical Loss"]
     assert rows_of(reports.high_value_returns(spark, folder), "return_id", "impact_level") == list(enumerate(levels))
@@ -121,7 +127,9 @@ def test_delivery_days_are_calendar_days_per_shipment(spark, landing):
             entry("locations", 2, postal_code="01001", city="Ashby"),
         ],
         customer_orders=[order(1)],
-        shipments=[{**shipment, "shipment_id": n, "delivered_at": day and f"2025-01-{day}"} for n, day in enumerate(arrivals)],
+        shipments=[
+            {**shipment, "shipment_id": n, "delivered_at": day and f"2025-01-{day}"} for n, day in enumerate(arrivals)
+        ],
     )
     expected = [(1, "North", "Ashby", days) for days in (5, 1, 0, -1)]
     assert [tuple(row) for row in reports.delivery_outliers(spark, folder).collect()] == expected

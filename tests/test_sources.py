@@ -81,13 +81,15 @@ def test_a_cluster_must_name_a_shared_folder():
 @pytest.mark.parametrize("delimiter", [",", "\t"])
 def test_a_dump_keeps_every_value(spark, tmp_path, delimiter):
     # Made-up text of all the characters that trouble CSV.
-    pieces = [*',;\t"\'\\\n\r\0 #Nnr0', "\r\n", '""', r"\N", "﻿", "\x85", " ", "\x1a", "😀", "null"]
+    pieces = [*',;\t"\'\\\n\r\0 #Nnr0', "\r\n", '""', r"\N", chr(0xFEFF), "\x85", chr(0x2028), "\x1a", "😀", "null"]
     dice = random.Random(5)
-    texts = [None, "", *pieces, "long " * 300_000, *("".join(dice.choices(pieces, k=dice.randint(2, 7))) for _ in range(3000))]
-    times = [None, datetime(2024, 3, 31, 2, 30, 0, 1), datetime(1500, 1, 1), datetime(9999, 12, 31, 23, 59, 59, 999_999)]
+    texts = [None, "", *pieces, "long " * 300_000]
+    texts += ["".join(dice.choices(pieces, k=dice.randint(2, 7))) for _ in range(3000)]
+    times = [None, datetime(2024, 3, 31, 2, 30, 0, 1), datetime(1500, 1, 1), datetime.max]
     amounts = [None, Decimal("0.00"), Decimal("-9999999999999999.99")]
-    original = [(text, n, dice.choice(times), dice.choice(amounts), dice.choice(texts[:20])) for n, text in enumerate(texts)]
-    frame = spark.createDataFrame(original, "text string, id bigint, time timestamp_ntz, amount decimal(18,2), last string")
+    original = [(text, n, *map(dice.choice, (times, amounts, texts[:20]))) for n, text in enumerate(texts)]
+    schema = "text string, id bigint, time timestamp_ntz, amount decimal(18,2), last string"
+    frame = spark.createDataFrame(original, schema)
     write_dump(frame, f"{tmp_path}/dump", delimiter)
     assert rows_of(load_dump(spark, f"{tmp_path}/dump", frame.schema, str(tmp_path), delimiter)) == in_order(original)
 

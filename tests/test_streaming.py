@@ -1,5 +1,6 @@
 """Every stream ends with the batch result, whatever the chunks, their order, and the stops in between."""
 
+import os
 import random
 
 import pytest
@@ -13,11 +14,12 @@ from orderloom.sources.landing import Landing, row_schema
 from orderloom.sources.stored import StoredTable
 from orderloom.streaming.runner import Pace
 from tests.compare import assert_matches_sql, rows_of
-from tests.landings import deliver, odd_rows, write_landing
+from tests.landings import deliver, order, write_landing
+from tests.odd_rows import odd_rows
 
-# Each job with the deliveries that it streams, and the table whose write is its micro-batch's last.
+# Each job with the deliveries that it streams, and a table at whose write it is stopped.
 STREAMS = {
-    "stream_return_gate": (["returnitems"], None),
+    "stream_return_gate": (["returnitems"], "return_lines"),
     "stream_delivery_updates": (["shipment_updates"], "refused/shipment_updates"),
     "stream_delivery_alerts": (["shipment_updates"], "alerts"),
     "stream_monthly_performance": (["customer_orders"], "report"),
@@ -38,7 +40,7 @@ def forget_last_commit(output):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_chunks_stops_and_replays_change_nothing(spark, tmp_path, stop_at, name):
-    job, (streamed, last_table) = getattr(streaming, name), STREAMS[name]
+    job, (streamed, stopped_table) = getattr(streaming, name), STREAMS[name]
     rows, dice, output = odd_rows(seed=11), random.Random(6), tmp_path / "output"
     shuffled = {table: dice.sample(rows[table], len(rows[table])) for table in streamed}
     folder = write_landing(tmp_path / "landing", rows | {table: shuffled[table][0::4] for table in streamed})
@@ -49,10 +51,9 @@ def test_chunks_stops_and_replays_change_nothing(spark, tmp_path, stop_at, name)
 
     job(spark, folder, output)
     arrive(1)
-    if last_table:
-        stop_at(f"{output}/{last_table}")
-        with pytest.raises(StreamingQueryException, match="stopped while writing"):
-            job(spark, folder, output)
+    stop_at(f"{output}/{stopped_table}")
+    with pytest.raises(StreamingQueryException, match="stopped while writing"):
+        job(spark, folder, output)
     job(spark, folder, output)
     forget_last_commit(output)
     arrive(2)
@@ -60,6 +61,14 @@ def test_chunks_stops_and_replays_change_nothing(spark, tmp_path, stop_at, name)
     assert_matches_sql(job(spark, folder, output, Pace(max_files=1)), plain_sql(job), folder)
 
 
+def test_a_file_dated_long_ago_is_still_read(spark, landing, tmp_path):
+    folder = landing(customer_orders=[order(1, created_at="2025-01-31 23:50")])
+    streaming.stream_order_sessions(spark, folder, tmp_path)
+    late_file = deliver(folder, "customer_orders", [order(2, created_at="2025-02-01 00:20")])
+    os.utime(late_file, (1e9, 1e9))
+    assert rows_of(streaming.stream_order_sessions(spark, folder, tmp_path), "order_count") == [(2,)]
+
+
 def test_the_gate_rejects_what_the_audit_finds(spark, odd_landing):
     rejected = streaming.stream_return_gate(spark, odd_landing).where("NOT accepted")
     keys = rows_of(rejected.select(key_text(["return_id", "orderitem_id"])).distinct())
