@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from fractions import Fraction
@@ -37,6 +38,8 @@ _READERS: dict[type, tuple[Callable[[str], object], str]] = {
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(_parser().parse_args(argv))
     job, source, save_to, shown = (options.pop(name) for name in ("job", "source", "save_to", "show"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("orderloom").setLevel(logging.INFO)
     spark = spark or build_session()
     if options.pop("loaded", False):
         source = open_dataset(spark, source)
@@ -63,7 +66,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--max-files", type=int, default=Pace.max_files, help="files per micro-batch")
             command.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
         else:
-            command.add_argument("--loaded", action="store_true", help="the source is the output folder of a load")
+            about_loaded = "the source is a load's output folder, which holds no feed history and no updates"
+            command.add_argument("--loaded", action="store_true", help=about_loaded)
         for parameter in inspect.signature(job).parameters.values():
             if type(parameter.default) in _READERS:
                 read, metavar = _READERS[type(parameter.default)]

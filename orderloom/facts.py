@@ -17,6 +17,7 @@ from orderloom.model import TABLES
 from orderloom.operators.combine import join_summary
 from orderloom.operators.keyed import latest
 from orderloom.sources.landing import FEED_NUMBERS, Tables
+from orderloom.sources.scratch import materialize
 
 # Statuses are compared exactly: 'cancelled' or 'Delivered ' is a broken foreign key, not a synonym.
 PENDING, SHIPPED, DELIVERED, CANCELLED = "Pending", "Shipped", "Delivered", "Cancelled"
@@ -26,6 +27,8 @@ RETURNED, REJECTED = "Returned", "Rejected"
 # The day on which ages and recent sales are measured unless the caller names another.
 AS_OF = date(2025, 12, 31)
 
+_VALUED_ORDERS = "valued_orders"
+
 
 def has_status(*statuses: str) -> Column:
     return F.col("current_status").isin(*statuses)
@@ -47,9 +50,16 @@ def order_totals(lines: DataFrame) -> DataFrame:
 
 def valued_orders(tables: Tables) -> DataFrame:
     """The live orders that have lines, each with its ``order_value``."""
+    if _VALUED_ORDERS in tables:
+        return tables[_VALUED_ORDERS]
     return live_orders(tables).join(order_totals(tables["orderitems"]), "order_id")
 
 
+def sharing_order_values(tables: Tables) -> Tables:
+    """``tables`` with the valued orders worked out once, for running several reports that start from them."""
+    return {**tables, _VALUED_ORDERS: materialize(valued_orders(tables).drop("updated_at"))}
+
+
 def sales_by(tables: Tables, key: str) -> DataFrame:
     """``order_count``, ``revenue`` and ``last_order_at`` of the valued orders, per value of an order column."""
     return valued_orders(tables).groupBy(key).agg(

@@ -7,6 +7,7 @@ primary key as text. Each write of a feed is audited, also one that a later writ
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from orderloom.functions.text import key_text
 from orderloom.integrity import rules
 from orderloom.model import TABLES, Table
 from orderloom.operators.combine import totals_of_each, union_all
+from orderloom.session import Step, run_together
 from orderloom.sources.landing import FEED_NUMBERS, Source, Tables, open_tables
+from orderloom.sources.scratch import materialize
 
 
 def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
@@ -89,12 +92,21 @@ def check_return_quantity(spark: SparkSession, source: Source) -> DataFrame:
 def quality_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Sum up all audits: for each table and broken rule, the offending keys, also per thousand delivered rows."""
     tables = open_tables(spark, source)
-    across_rows = (check_primary_key, check_unique, check_foreign_key, check_return_quantity)
-    findings = union_all([_check_rows(tables, rules.row_conditions), *(check(spark, tables) for check in across_rows)])
+    audits = {
+        "rows": partial(_check_rows, tables, rules.row_conditions),
+        "primary keys": partial(check_primary_key, spark, tables),
+        "unique keys": partial(check_unique, spark, tables),
+        "foreign keys": partial(check_foreign_key, spark, tables),
+        "returns": partial(check_return_quantity, spark, tables),
+    }
+
+    def count(audit: Callable[[], DataFrame]) -> DataFrame:
+        return materialize(audit().groupBy("table_name", "rule").agg(F.count("*").alias("offending_keys")))
+
+    counts = run_together(spark, {name: Step(partial(count, audit)) for name, audit in audits.items()})
     sizes = totals_of_each("table_name", {name: tables[name].selectExpr("1 AS table_rows") for name in TABLES})
     return (
-        findings.groupBy("table_name", "rule")
-        .agg(F.count("*").alias("offending_keys"))
+        union_all(counts.values())
         .join(sizes, "table_name")
         .withColumn("per_thousand", 1000 * F.col("offending_keys") / F.col("table_rows"))
         .orderBy(F.desc("per_thousand"), "table_name", "rule")

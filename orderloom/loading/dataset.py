@@ -14,6 +14,7 @@ from orderloom.integrity import rules
 from orderloom.model import TABLES, TEXT, Table
 from orderloom.operators.combine import totals_of_each, union_all
 from orderloom.session import Step, run_together
+from orderloom.sources.folders import Folder
 from orderloom.sources.landing import Source, Tables, open_tables, row_number_column, row_schema
 from orderloom.sources.scratch import materialize, output_folder
 from orderloom.sources.stored import StoredDataset, StoredTable
@@ -21,7 +22,9 @@ from orderloom.sources.stored import StoredDataset, StoredTable
 
 def open_dataset(spark: SparkSession, output_dir: str) -> StoredDataset:
     """The model tables that a load stored in ``output_dir``. Reports accept it as their source."""
-    return StoredDataset(spark, f"{output_dir}/tables")
+    if not Folder(spark, str(output_dir)).holds("tables"):
+        raise FileNotFoundError(f"nothing has been loaded into {output_dir}")
+    return _dataset_in(spark, output_dir)
 
 
 def open_quarantine(spark: SparkSession, output_dir: str, name: str) -> StoredTable:
@@ -36,7 +39,7 @@ def write_dataset(spark: SparkSession, source: Source, output_dir: str | None =
     Copies of a write are stored once, and unreadable time text becomes null. A second run replaces the first.
     Returns each table's number of rows and of null values, counted on the stored files.
     """
-    tables, dataset = open_tables(spark, source), open_dataset(spark, output_folder(spark, output_dir))
+    tables, dataset = open_tables(spark, source), _dataset_in(spark, output_folder(spark, output_dir))
 
     def write(name: str) -> None:
         dataset.table(name).replace(without_copies(rules.typed(tables[name], TABLES[name]), name))
@@ -69,7 +72,7 @@ def load_dataset(
 
 def load_tables(spark: SparkSession, tables: Tables, output_dir: str, run_id: str | None = None) -> StoredDataset:
     """Load each table as soon as its parents are stored. Its children don't wait for its quarantine."""
-    dataset = open_dataset(spark, output_dir)
+    dataset = _dataset_in(spark, output_dir)
 
     @cache
     def broken_rules(name: str) -> DataFrame:
@@ -93,6 +96,10 @@ def load_tables(spark: SparkSession, tables: Tables, output_dir: str, run_id: st
     return dataset
 
 
+def _dataset_in(spark: SparkSession, output_dir: str) -> StoredDataset:
+    return StoredDataset(spark, f"{output_dir}/tables")
+
+
 def _broken_rules(offered: DataFrame, table: Table, accepted_parents: Tables) -> DataFrame:
     """The number of each row to reject, with its ``rules``. Only keys and row numbers are shuffled to find them."""
     number = row_number_column(table.name)

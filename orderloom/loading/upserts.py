@@ -37,8 +37,9 @@ class MergedTable:
             self.table.replace(self.combine(self.table.read().unionByName(writes)))
 
     def read(self) -> DataFrame:
-        in_one_piece = len(versions := self.table.live_versions()) == 1
-        return self.table.read_version(versions[0]) if in_one_piece else self.combine(self.table.read())
+        versions = self.table.live_versions()
+        is_combined = [version.action for version in versions] in (["append"], ["replace"])
+        return self.table.read_version(versions[0]) if is_combined else self.combine(self.table.read())
 
 
 def upsert_inventory(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:

@@ -67,6 +67,7 @@ def publish_delivery_reports(spark: SparkSession, source: Source) -> None:
                 SELECT order_id, warehouse_name, city, delivery_time
                 FROM orderloom_timed_deliveries
                 WHERE delivery_time NOT BETWEEN low AND high
+                ORDER BY delivery_time DESC
         """)
 
 

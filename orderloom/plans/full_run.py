@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.facts import sharing_order_values
 from orderloom.loading.dataset import load_tables
 from orderloom.loading.deliveries import open_refused_updates, split_updates, with_updates
 from orderloom.plans.catalog import REPORTS, control_totals, publish_views
@@ -30,14 +31,15 @@ def load_and_report(
     open_refused_updates(spark, output_dir).replace(unreadable, run_id)
     dataset.table("shipments").replace(with_updates(dataset["shipments"], usable), run_id and f"{run_id}.updated")
 
-    tables = dict(dataset)
-    publish_views(spark, tables)
-    written: dict[str, StoredTable] = {}
+    loaded = dict(dataset)
+    publish_views(spark, loaded)
+    tables = sharing_order_values(loaded)
 
-    def write_report(name: str) -> None:
+    def write_report(name: str) -> DataFrame:
         rows = REPORTS[name].compute(spark, tables)
-        written[name] = StoredTable(spark, f"{output_dir}/reports/{name}", rows.schema)
-        written[name].replace(rows, run_id)
+        stored = StoredTable(spark, f"{output_dir}/reports/{name}", rows.schema)
+        stored.replace(rows, run_id)
+        return stored.read()
 
-    run_together(spark, {name: Step(partial(write_report, name)) for name in REPORTS})
-    return control_totals("report_name", REPORTS, lambda name: written[name].read())
+    written = run_together(spark, {name: Step(partial(write_report, name)) for name in REPORTS})
+    return control_totals("report_name", REPORTS, written.get)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -41,13 +41,13 @@ class Step(NamedTuple):
     after: Sequence[str] = ()
 
 
-def run_together(spark: SparkSession, steps: Mapping[str, Step]) -> None:
-    """Submit the steps' Spark jobs from one thread each, so that small tables don't leave the cluster idle."""
+def run_together(spark: SparkSession, steps: Mapping[str, Step]) -> dict[str, Any]:
+    """Each step's result. Steps run in a thread each, so that one's small Spark jobs don't leave the cluster idle."""
 
-    def run(step: Step, awaited: list[Future]) -> None:
+    def run(step: Step, awaited: list[Future]) -> Any:
         for future in awaited:
             future.result()
-        step.run()
+        return step.run()
 
     futures: dict[str, Future] = {}
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
@@ -55,5 +55,4 @@ def run_together(spark: SparkSession, steps: Mapping[str, Step]) -> None:
             # Wrapping once per thread gives each its own copy of the caller's job group and scheduler pool.
             target = inheritable_thread_target(spark)(run)
             futures[name] = pool.submit(target, step, [futures[earlier] for earlier in step.after])
-    for future in futures.values():
-        future.result()
+    return {name: future.result() for name, future in futures.items()}

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+_log = logging.getLogger(__name__)
+
 _FINISHED = "_FINISHED"
 _VERSION_NAME = re.compile(r"v(\d+)-([a-z]+)(?:-([\w.-]+))?")
 
@@ -80,6 +83,7 @@ class VersionedFolder:
     def publish(self, write: Callable[[str], object], action: str, tag: str | None = None) -> Version:
         """Let ``write`` fill the next version's folder, unless a version with this tag is finished already."""
         if earlier := self.tagged(tag):
+            _log.info("kept %s", self.path_of(earlier))
             return earlier
         number = max((version.number for version in self._started()), default=0) + 1
         name = f"v{number:06d}-{action}" + ("" if tag is None else f"-{tag}")
@@ -88,6 +92,7 @@ class VersionedFolder:
         version = Version(number, action, tag, name)
         write(self.path_of(version))
         self._folder.touch(f"{name}/{_FINISHED}")
+        _log.info("wrote %s", self.path_of(version))
         return version
 
     def _started(self) -> list[Version]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from orderloom.model import ID, TABLES, TEXT, TIME
+from orderloom.sources.folders import Folder
 
 Tables = Mapping[str, DataFrame]
 Source = str | PathLike | Tables
@@ -88,6 +89,9 @@ class Landing(Tables):
             return self._delivery(name)
         return self._delivery("master_data").where(F.col("entity") == name).select(row_schema(name).names)
 
+    def __contains__(self, name: object) -> bool:
+        return name in self._NAMES
+
     def __iter__(self) -> Iterator[str]:
         return iter(self._NAMES)
 
@@ -96,6 +100,8 @@ class Landing(Tables):
 
     def stream(self, name: str, max_files: int) -> DataFrame:
         """A delivery as a stream that takes up to ``max_files`` new files per micro-batch."""
+        if not Folder(self.spark, self.path).holds(f"{name}.parquet"):
+            raise FileNotFoundError(f"{self.path} has no {name}.parquet")
         reader = self.spark.readStream.schema(delivery_schema(name)).option("maxFilesPerTrigger", max_files)
         # By default Spark would ignore a late file that is dated over a week before the newest one.
         reader = reader.option("maxFileAge", "36500d")

@@ -55,7 +55,7 @@ class StoredTable:
 
     def compact(self) -> None:
         """Rewrite the table in one piece, so that reading it no longer lists a folder for every earlier write."""
-        self.replace(self.read())
+        self._write(self.read(), "compact", tag=None)
 
     def has(self, tag: str | None) -> bool:
         """Whether a write with this tag has been finished."""
@@ -78,11 +78,11 @@ class StoredTable:
         return self._scan(list(self.folders(version).values()))
 
     def live_versions(self) -> list[Version]:
-        """The finished writes back to the last full replacement, newest first. Older ones are never read."""
+        """The finished writes back to the last one of the whole table, newest first. Older ones are never read."""
         live = []
         for version in self.versions.finished():
             live.append(version)
-            if version.action == "replace":
+            if version.action in ("replace", "compact"):
                 break
         return live
 

@@ -23,3 +23,9 @@ def test_a_job_reads_what_another_stored(spark, landing, tmp_path, capsys):
     main(["write_dataset", str(landing(customers=[customer(1)])), "--output-dir", str(tmp_path)], spark)
     main(["customer_directory", str(tmp_path), "--loaded"], spark)
     assert "Ada Quill" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("job", [["low_stock", "--loaded"], ["stream_low_stock"]])
+def test_a_mistyped_folder_is_an_error_and_not_an_empty_result(spark, tmp_path, job):
+    with pytest.raises(FileNotFoundError, match="nowhere"):
+        main([*job, f"{tmp_path}/nowhere"], spark)

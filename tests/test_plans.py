@@ -23,11 +23,15 @@ def test_delivery_reports_take_default_and_named_arguments(spark, odd_landing):
     publish_delivery_reports(spark, odd_landing)
     by_default, expected = spark.sql("SELECT * FROM transit_outliers()"), reports.transit_outliers(spark, odd_landing)
     assert by_default.columns == expected.columns and rows_of(by_default) == rows_of(expected)
+    days = [row.days_in_transit for row in by_default.collect()]
+    assert days == sorted(days, reverse=True)
     named = spark.sql("SELECT * FROM delivery_outliers(high => 6)")
     assert rows_of(named) == rows_of(reports.delivery_outliers(spark, odd_landing, high=6))
 
 
-def test_days_to_deliver_takes_single_ids(spark, landing):
+def test_days_to_deliver_takes_single_ids(spark, landing, settings):
+    # A constant id becomes a filter on the scan, whose single row Spark then joins without a condition.
+    settings({"spark.sql.crossJoin.enabled": "true"})
     shipment = {"shipment_id": 7, "created_at": "2025-01-01 23:59", "delivered_at": "2025-01-02 00:01"}
     publish_days_to_deliver(spark, landing(shipments=[shipment]))
     calls = spark.sql("SELECT days_to_deliver(7), days_to_deliver(8), days_to_deliver(NULL)")
@@ -47,6 +51,16 @@ def test_the_monthly_report_survives_a_stop_and_other_cuts(spark, odd_landing, t
     assert_matches_sql(report, plain_sql(plans.refresh_monthly_performance), odd_landing)
 
 
+def test_the_monthly_report_goes_on_after_compaction(spark, odd_landing, tmp_path):
+    tables = dict(Landing(spark, odd_landing))
+    early = tables | {"customer_orders": tables["customer_orders"].where("order_id <= 100")}
+    plans.refresh_monthly_performance(spark, early, tmp_path)
+    MonthlySales(spark, tmp_path).activity.compact()
+    report = plans.refresh_monthly_performance(spark, tables, tmp_path, increments=1)
+    assert_matches_sql(report, plain_sql(plans.refresh_monthly_performance), odd_landing)
+    assert len(MonthlySales(spark, tmp_path).activity.live_versions()) == 2
+
+
 def test_a_back_dated_order_restates_only_its_month(spark, landing, tmp_path):
     folder = landing(
         customer_orders=[order(month, created_at=f"2025-0{month}-05") for month in (1, 2, 3)],
