@@ -63,7 +63,10 @@ def approx_rolling_customers(spark: SparkSession, source: Source, days: int = 30
 
 
 def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the median, 90th and 99th percentile of the values of each month's live orders."""
+    """Estimate the median, 90th and 99th percentile of the values of each month's live orders.
+
+    Each estimate is the value of one of the month's orders, to the 15 digits that the sketch keeps.
+    """
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("order_value", list(shares.values()), QUANTILE_ACCURACY)
     return (

@@ -33,6 +33,11 @@ def fold(text: Column) -> Column:
     return F.when(is_ascii, lower).otherwise(F.regexp_replace(unaccented, r"\p{Mn}", ""))
 
 
+def caseless(text: Column) -> Column:
+    """``text`` in lower case, with 'ß' as 'ss' and one sigma, so that writing it in capitals first changes nothing."""
+    return F.replace(F.replace(F.lower(text), F.lit("ß"), F.lit("ss")), F.lit("ς"), F.lit("σ"))
+
+
 def full_name() -> Column:
     """First name, a space and last name; null if either is missing."""
     return F.concat("first_name", F.lit(" "), "last_name")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom import facts
 from orderloom.analytics.returns import items_by_department
+from orderloom.functions.text import caseless
 from orderloom.operators.combine import join_summary
 from orderloom.sources.landing import Source, Tables, open_tables
 from orderloom.sources.scratch import materialize
@@ -59,7 +60,7 @@ def _clauses(tables: Tables) -> DataFrame:
     texts = reviews.select("department_id", origin.alias("origin"), F.col("review_comment").alias("text"))
     texts = texts.union(items_by_department(tables).select("department_id", F.lit("return"), "reason"))
     return (
-        texts.select("department_id", "origin", F.explode(F.split(F.lower("text"), _CLAUSE_END)).alias("piece"))
+        texts.select("department_id", "origin", F.explode(F.split(caseless(F.col("text")), _CLAUSE_END)).alias("piece"))
         .withColumn("clause", F.array_join(F.regexp_extract_all("piece", F.lit(_WORD), 0), " "))
         .groupBy("department_id", "clause")
         .agg(*[F.count_if(F.col("origin") == name).alias(name) for name in _ORIGINS])

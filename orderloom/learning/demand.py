@@ -1,13 +1,14 @@
 """Forecast daily units per department as its recent level, times a weekday pattern, times a seasonal step.
 
 The pattern and the step are learned from all departments together, because a small department's own days are too noisy.
+The level is averaged on a square-root scale, so it describes a typical day and a rare bulk order barely moves it.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import facts
@@ -17,7 +18,7 @@ from orderloom.sources.landing import Source, open_tables
 from orderloom.sources.scratch import materialize
 
 # Both spans are whole weeks, so that weekdays weigh the same and line up from one year to the next.
-LEVEL_DAYS = 56
+LEVEL_DAYS = 112
 YEAR_DAYS = 364
 # Units per day that are added to both sides of a ratio, which pulls it towards 1 where sales are thin.
 _PRIOR_UNITS = 5.0
@@ -27,36 +28,33 @@ def demand_forecast(spark: SparkSession, source: Source, start: date = date(2025
     """Forecast ``days`` days of live units from ``start``, using earlier days only, next to the actual units."""
     end = start + timedelta(days)
     lines = facts.catalogued_lines(open_tables(spark, source)).where(F.col("created_at") < midnight(end))
-    daily = lines.groupBy("department_id", day_of("created_at").alias("day")).agg(F.sum("quantity").alias("units"))
-    daily = materialize(daily)
+    by_day = lines.groupBy("department_id", day_of("created_at").alias("day"))
+    daily = materialize(by_day.agg(F.sum("quantity").alias("units")))
     history = daily.withColumn("age", F.datediff(F.lit(start), "day")).where(F.col("age") > 0)
 
-    recent = history.groupBy("department_id").agg(_units(F.col("age") <= LEVEL_DAYS).alias("recent_units"))
-    shape = F.col("shape")
-    level = F.col("recent_units") / F.least(shape["known_days"], F.lit(LEVEL_DAYS))
+    shape = _shape(history, days)
+    weekday_factor = F.lit(shape.weekdays)[F.weekday("day")]
+    root = F.when((F.col("age") <= LEVEL_DAYS) & (F.col("units") > 0), F.sqrt(F.col("units") / weekday_factor))
     return (
-        recent.withColumn("shape", _shape(history, days).scalar())
+        history.groupBy("department_id")
+        .agg(F.pow(or_zero(F.sum(root)) / min(shape.known_days, LEVEL_DAYS), 2).alias("level"))
         .withColumn("day", F.explode(F.sequence(F.lit(start), F.lit(end - timedelta(1)))))
         .join(daily, ["department_id", "day"], "left")
         .select(
             "department_id",
             F.col("day").alias("forecast_date"),
             or_zero("units").alias("actual_units"),
-            (level * shape["weekdays"][F.weekday("day")] * shape["step"]).alias("forecast_units"),
+            (F.col("level") * weekday_factor * shape.step).alias("forecast_units"),
         )
     )
 
 
-def _units(condition: Column) -> Column:
-    return F.greatest(F.sum(F.when(condition, F.col("units"))), F.lit(0))
-
-
-def _shape(history: DataFrame, days: int) -> DataFrame:
-    """One struct: the length of the history, a factor per weekday, and last year's step from level to horizon."""
-    age, known_days = F.col("age"), F.max("age")
+def _shape(history: DataFrame, days: int) -> Row:
+    """The length of the history, a factor per weekday, and the step from the level's days to the forecast's."""
+    age, known_days = F.col("age"), F.coalesce(F.max("age"), F.lit(1))
 
     def daily_mean(condition: Column, count: Column | int) -> Column:
-        return _units(condition) / count + _PRIOR_UNITS
+        return F.greatest(F.sum(F.when(condition, F.col("units"))), F.lit(0)) / count + _PRIOR_UNITS
 
     last_year = age <= YEAR_DAYS
     weeks = F.least(known_days, F.lit(YEAR_DAYS)) / 7
@@ -66,6 +64,7 @@ def _shape(history: DataFrame, days: int) -> DataFrame:
     ]
     horizon_then = daily_mean(age.between(YEAR_DAYS - days + 1, YEAR_DAYS), min(days, YEAR_DAYS))
     level_then = daily_mean(age.between(YEAR_DAYS + 1, YEAR_DAYS + LEVEL_DAYS), LEVEL_DAYS)
-    step = F.when(known_days >= YEAR_DAYS + LEVEL_DAYS, horizon_then / level_then).otherwise(1.0)
-    shape = F.struct(known_days.alias("known_days"), F.array(weekdays).alias("weekdays"), step.alias("step"))
-    return history.agg(shape.alias("shape"))
+    # Last year's step is a single noisy observation, so only half of it is believed.
+    step = F.when(known_days >= YEAR_DAYS + LEVEL_DAYS, F.sqrt(horizon_then / level_then)).otherwise(1.0)
+    pattern = F.when(weeks >= 2, F.array(weekdays)).otherwise(F.lit([1.0] * 7))
+    return history.agg(known_days.alias("known_days"), pattern.alias("weekdays"), step.alias("step")).first()

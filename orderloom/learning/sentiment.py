@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import facts
+from orderloom.functions.text import caseless
 from orderloom.learning.training import CUTOFF, model_path, save_model, split_at, with_both_outcomes
 from orderloom.sources.landing import Source, open_tables
 from orderloom.sources.scratch import materialize, output_folder
@@ -49,9 +50,8 @@ def score_comments(reviews: DataFrame, output_dir: str) -> DataFrame:
 
 
 def _with_features(reviews: DataFrame) -> DataFrame:
-    # Ending in upper case also unites spellings that lower case keeps apart, such as 'ß' and 'SS'.
-    caseless = F.upper(F.coalesce(F.lower("review_comment"), F.lit("")))
-    worded = reviews.withColumn("words", F.regexp_extract_all(caseless, F.lit(_TOKEN), 0))
+    comment = caseless(F.coalesce("review_comment", F.lit("")))
+    worded = reviews.withColumn("words", F.regexp_extract_all(comment, F.lit(_TOKEN), 0))
     termed = NGram(n=2, inputCol="words", outputCol="pairs").transform(worded)
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True)
     return hashing.transform(termed.withColumn("terms", F.concat("words", "pairs")))

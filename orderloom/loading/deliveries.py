@@ -41,9 +41,9 @@ class TrackedShipments:
 
     def add(self, shipments: DataFrame) -> None:
         """Store the shipments that aren't stored yet."""
-        stored = self.table.read()
-        new = shipments.join(stored, "shipment_id", "left_anti").withColumn("ship_month", month_of("created_at"))
-        self.table.append(stored.limit(0).unionByName(new, allowMissingColumns=True))
+        new = shipments.join(self.table.read(), "shipment_id", "left_anti")
+        tracking = {"applied_update_id": F.lit(None).cast(ID), "ship_month": month_of("created_at")}
+        self.table.append(new.withColumns(tracking))
 
     def update(self, usable: DataFrame) -> None:
         """Apply updates, rewriting only the months of the shipments that they name. Repeating this is harmless."""

@@ -79,4 +79,4 @@ def _replay(claims: DataFrame) -> DataFrame:
                 losers.append(claimant)
         yield pa.record_batch([pa.array(losers, pa.int64())], names=["claimant"])
 
-    return claims.select("claimant", "key").coalesce(1).mapInArrow(take_turns, "claimant bigint")
+    return claims.select("claimant", "key").repartition(1).mapInArrow(take_turns, "claimant bigint")

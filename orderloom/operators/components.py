@@ -92,4 +92,4 @@ def _finish(edges: DataFrame) -> DataFrame:
         columns = [pa.array(nodes, pa.int64()), pa.array(map(root, nodes), pa.int64())]
         yield pa.record_batch(columns, names=["node", "leader"])
 
-    return edges.coalesce(1).mapInArrow(unite, "node bigint, leader bigint")
+    return edges.repartition(1).mapInArrow(unite, "node bigint, leader bigint")

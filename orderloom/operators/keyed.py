@@ -42,4 +42,4 @@ def within_range_of(table: DataFrame, rows: DataFrame, column: str) -> DataFrame
     The two bounds reach the Parquet scan, which skips everything that a small increment can't concern.
     """
     low, high = rows.agg(F.min(column), F.max(column)).first()
-    return table.limit(0) if low is None else table.where(F.col(column).between(low, high))
+    return table.where(F.col(column).between(F.lit(low), F.lit(high)))

@@ -49,6 +49,12 @@ VIEWS = {
 }
 
 
+def publish_tables(spark: SparkSession, source: Source, prefix: str = "") -> None:
+    """Make every table readable in SQL under its own name, for questions that no report answers."""
+    for name, rows in open_tables(spark, source).items():
+        rows.createOrReplaceTempView(prefix + name)
+
+
 def publish_views(spark: SparkSession, source: Source) -> None:
     """Make the four standing reports readable as ``SELECT * FROM view_...``."""
     tables = open_tables(spark, source)

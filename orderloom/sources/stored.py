@@ -99,7 +99,7 @@ class StoredTable:
         if paths:
             return self.spark.read.schema(self.schema).parquet(*paths)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(0).select(nulls).limit(0)
+        return self.spark.range(0).select(nulls).where(F.lit(False))
 
     def _write(self, rows: DataFrame, action: str, tag: str | None, partitions: Collection[str] = ()) -> Version:
         rows = rows.select(self.schema.names)

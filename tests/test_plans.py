@@ -4,7 +4,7 @@ import pytest
 
 from orderloom import plans, reports
 from orderloom.plain_sql import plain_sql
-from orderloom.plans.catalog import publish_days_to_deliver, publish_delivery_reports, publish_views
+from orderloom.plans.catalog import publish_days_to_deliver, publish_delivery_reports, publish_tables, publish_views
 from orderloom.plans.monthly_refresh import MonthlySales
 from orderloom.plans.sales_facts import open_sales_facts
 from orderloom.sources.landing import Landing
@@ -19,6 +19,11 @@ def test_views_can_be_published_again(spark, odd_landing):
     assert rows_of(spark.table("view_low_stock_tracker")) == rows_of(reports.low_stock(spark, odd_landing))
 
 
+def test_tables_are_published_by_name(spark, odd_landing):
+    publish_tables(spark, odd_landing, prefix="shop_")
+    assert rows_of(spark.table("shop_warehouses"), "entry_id") == [(n,) for n in range(101, 106)]
+
+
 def test_delivery_reports_take_default_and_named_arguments(spark, odd_landing):
     publish_delivery_reports(spark, odd_landing)
     by_default, expected = spark.sql("SELECT * FROM transit_outliers()"), reports.transit_outliers(spark, odd_landing)
