@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from orderloom import facts
 from orderloom.functions.money import or_zero
-from orderloom.operators.combine import join_summary
 from orderloom.sources.landing import Source, Tables, open_tables
 from orderloom.sources.scratch import materialize
 
@@ -64,8 +63,8 @@ def return_reasons(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("item_count"), or_zero(F.sum("quantity")).alias("units"))
     )
     # Reasons are free text, so a department can have too many of them for a window.
-    totals = reasons.groupBy("department_id").agg(F.sum("item_count").alias("total"))
-    shares = join_summary(reasons, totals, "department_id").withColumn("share", F.col("item_count") / F.col("total"))
+    totals = materialize(reasons.groupBy("department_id").agg(F.sum("item_count").alias("total")))
+    shares = reasons.join(totals, "department_id").withColumn("share", F.col("item_count") / F.col("total"))
     return shares.drop("total")
 
 

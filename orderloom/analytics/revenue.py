@@ -25,7 +25,7 @@ def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     buckets = {
         "unknown_order": F.col("current_status").isNull(),
         "cancelled": ~facts.is_live(),
-        "no_team": F.col("team_id").isNull(),
+        "no_team": F.col("has_team").isNull(),
         "sales_team": F.col("team_type") == SALES_TEAM,
         "other_team": F.lit(True),
     }
@@ -35,7 +35,7 @@ def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("order_id")
         .agg(F.count("*").alias("line_count"), F.sum(line_amount()).alias("revenue"))
         .join(tables["customer_orders"], "order_id", "left")
-        .join(facts.sellers(tables), "employee_id", "left")
+        .transform(facts.with_seller_and_team, tables, how="left")
     )
     return totals_by(orders.select(bucket.alias("bucket"), "line_count", "revenue"), "bucket", list(buckets))
 
@@ -110,7 +110,7 @@ def _rollup_cells(tables: Tables) -> DataFrame:
     opens_department = ~F.lag("department_name").over(of_customer).eqNullSafe(F.col("department_name"))
     return (
         tables["orderitems"]
-        .join(facts.department_names(tables), "product_id", "left")
+        .transform(facts.with_department_name, tables, how="left")
         .groupBy("order_id", or_unknown("department_name"))
         .agg(F.sum(line_amount()).alias("revenue"))
         .join(facts.live_orders(tables), "order_id")

@@ -2,6 +2,9 @@
 
 Order lines are reduced to one row per order before they meet other tables wherever a report allows it.
 A huge order then shrinks before the shuffle, and counting orders needs no distinct count.
+
+Small tables are joined to a large one one after another, never to each other first. Spark knows the size of each file
+and broadcasts by it, whereas it takes a join of two small tables to be large and would shuffle the other side.
 """
 
 from __future__ import annotations
@@ -14,7 +17,6 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import line_amount
 from orderloom.functions.text import full_name
 from orderloom.model import TABLES
-from orderloom.operators.combine import join_summary
 from orderloom.operators.keyed import latest
 from orderloom.sources.landing import FEED_NUMBERS, Tables
 from orderloom.sources.scratch import materialize
@@ -87,9 +89,9 @@ def departments(tables: Tables) -> DataFrame:
     return tables["prod_department"].withColumnRenamed("entry_id", "department_id")
 
 
-def department_names(tables: Tables) -> DataFrame:
-    """``(product_id, department_name)`` for the products whose department is known."""
-    return tables["products"].join(departments(tables), "department_id").select("product_id", "department_name")
+def with_department_name(rows: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
+    """Rows that have a ``product_id``, with the name of the product's department."""
+    return rows.join(product_departments(tables), "product_id", how).join(departments(tables), "department_id", how)
 
 
 def warehouses(tables: Tables) -> DataFrame:
@@ -105,16 +107,21 @@ def customer_states(tables: Tables) -> DataFrame:
     locations = tables["locations"]
     state = F.min_by("state", "entry_id") if "entry_id" in locations.columns else F.min("state")
     states = locations.groupBy("postal_code").agg(state.alias("state"))
-    return join_summary(tables["customers"], states, "postal_code").select("customer_id", "state")
+    return tables["customers"].join(states, "postal_code").select("customer_id", "state")
 
 
-def sellers(tables: Tables, how: str = "inner") -> DataFrame:
-    """Employees with their team's name and type. With ``how="left"``, those without a known team stay."""
-    employees = tables["employees"].select(
+def sellers(tables: Tables) -> DataFrame:
+    return tables["employees"].select(
         F.col("entry_id").alias("employee_id"), full_name().alias("employee_name"), "postal_code", "team_id"
     )
-    teams = tables["teams"].select(F.col("entry_id").alias("team_id"), "team_name", "team_type")
-    return employees.join(teams, "team_id", how)
+
+
+def with_seller_and_team(rows: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
+    """Rows that have an ``employee_id``, with the seller's columns, their team's name and type, and ``has_team``."""
+    teams = tables["teams"].select(
+        F.col("entry_id").alias("team_id"), "team_name", "team_type", F.lit(True).alias("has_team")
+    )
+    return rows.join(sellers(tables), "employee_id", how).join(teams, "team_id", how)
 
 
 def without_copies(rows: DataFrame, name: str) -> DataFrame:

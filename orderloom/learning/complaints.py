@@ -45,7 +45,7 @@ def complaint_topics(spark: SparkSession, source: Source, min_mentions: int = 3,
     )
     totalled = topics.withColumn("all_mentions", topics.agg(F.sum("mentions")).scalar())
     for key in ("topic", "department_id"):
-        totalled = join_summary(totalled, topics.groupBy(key).agg(F.sum("mentions").alias(f"{key}_mentions")), key)
+        totalled = totalled.join(materialize(topics.groupBy(key).agg(F.sum("mentions").alias(f"{key}_mentions"))), key)
     share = F.col("mentions") / F.col("department_id_mentions")
     lift = share / (F.col("topic_mentions") / F.col("all_mentions"))
     described = totalled.select(*topics.columns, share.alias("share"), lift.alias("lift"))

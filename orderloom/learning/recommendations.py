@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from orderloom import facts
 from orderloom.functions.money import or_zero
 from orderloom.learning.training import CUTOFF, split_at
-from orderloom.operators.combine import join_summary
 from orderloom.operators.ordered import sum_before
 from orderloom.sources.landing import Source, open_tables
 from orderloom.sources.scratch import materialize, output_folder
@@ -83,7 +82,7 @@ def _popularity_lists(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
     buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
     products = materialize(catalogue.join(buyers, "product_id", "left").fillna(0, "buyers"))
     departments = products.groupBy("department_id").agg(F.sum("buyers").alias("department_buyers"))
-    shares = join_summary(products, departments, "department_id").withColumns(
+    shares = products.join(materialize(departments), "department_id").withColumns(
         {
             "department_share": or_zero(F.try_divide("buyers", "department_buyers")),
             "overall_share": F.try_divide("buyers", products.agg(F.sum("buyers")).scalar()),

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from orderloom import facts
 from orderloom.functions.money import line_amount, or_zero
 from orderloom.learning.training import CUTOFF, model_path, save_model, split_at, with_both_outcomes
-from orderloom.operators.combine import join_summary
 from orderloom.sources.landing import Source, Tables, open_tables
 from orderloom.sources.scratch import materialize, output_folder
 
@@ -61,7 +60,7 @@ def _fit(orders: DataFrame, tables: Tables, path: str) -> None:
     products = materialize(facts.product_departments(tables).join(sold, "product_id", "left").fillna(0))
     excess = F.sum("surplus") / (F.sum("lines") + _DEPARTMENT_LINES)
     departments = products.groupBy("department_id").agg(excess.alias("department_excess"))
-    join_summary(products, departments, "department_id").write.parquet(f"{path}/products")
+    products.join(materialize(departments), "department_id").write.parquet(f"{path}/products")
 
     examples = _with_features(orders, tables["orderitems"], path, own_surplus=surplus).select("label", *_FEATURES)
     examples = _assembled(with_both_outcomes(materialize(examples), blank=0.0))

@@ -47,11 +47,11 @@ def lines_with_live_order(spark: SparkSession, source: Source) -> DataFrame:
 def lines_with_department_and_city(spark: SparkSession, source: Source) -> DataFrame:
     """The lines whose department and seller's location are known, with both; once per matching location."""
     tables = open_tables(spark, source)
-    homes = tables["employees"].withColumnRenamed("entry_id", "employee_id").join(tables["locations"], "postal_code")
     return (
         tables["orderitems"]
         .join(tables["customer_orders"], "order_id")
-        .join(facts.department_names(tables), "product_id")
-        .join(homes, "employee_id")
+        .transform(facts.with_department_name, tables)
+        .join(facts.sellers(tables), "employee_id")
+        .join(tables["locations"], "postal_code")
         .select("orderitem_id", "order_id", "department_name", "postal_code", "city")
     )

@@ -20,7 +20,7 @@ from orderloom.integrity import rules
 from orderloom.loading.statements import BUSINESS_RULE_STATE
 from orderloom.model import TABLES, TEXT, Key, Table
 from orderloom.operators.claims import blocked_claimants
-from orderloom.operators.combine import join_summary, union_all
+from orderloom.operators.combine import union_all
 from orderloom.sources.landing import Source, Tables, open_tables, row_schema
 from orderloom.sources.scratch import materialize, output_folder
 from orderloom.sources.stored import StoredTable
@@ -42,18 +42,20 @@ class BatchedTable:
     def insert(self, writes: DataFrame, parents: Tables) -> None:
         """Store or refuse every batch of ``writes`` that no earlier run has decided."""
         table, earlier = self.table, self.stored.read()
-        new_writes = join_summary(writes, self.outcomes(), "batch_id", "left_anti")
-        pending = materialize(without_copies(new_writes, table.name))
+        if self.stored.versions.newest():
+            writes = writes.join(materialize(self.outcomes()), "batch_id", "left_anti")
+        pending = materialize(without_copies(writes, table.name))
 
         faults = materialize(_faults(pending, table, earlier, parents))
-        claims = materialize(_claims(join_summary(pending, _batches(faults), "batch_id", "left_anti"), table))
+        faulty = materialize(faults.groupBy("batch_id").agg(_outcome(table).alias("outcome")))
+        claims = materialize(_claims(pending.join(faulty, "batch_id", "left_anti"), table))
         blocked = blocked_claimants(claims.select("batch_id", "claim")).toDF("batch_id")
-        faults = materialize(faults.unionByName(_lost_claims(claims, blocked)))
+        refusals = faulty.unionByName(blocked.withColumn("outcome", F.lit(DUPLICATE)))
 
-        self.stored.append(join_summary(pending, _batches(faults), "batch_id", "left_anti"))
-        outcomes = faults.groupBy("batch_id").agg(_outcome(table).alias("outcome"))
-        broken = faults.groupBy("write_id").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
-        self.refused.append(join_summary(pending, outcomes, "batch_id").join(broken, "write_id", "left"))
+        self.stored.append(pending.join(refusals, "batch_id", "left_anti"))
+        violations = faults.unionByName(_lost_claims(claims, blocked))
+        broken = violations.groupBy("write_id").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
+        self.refused.append(pending.join(refusals, "batch_id").join(broken, "write_id", "left"))
 
     def outcomes(self) -> DataFrame:
         """``(batch_id, row_count, outcome)`` for every batch decided so far."""
@@ -104,10 +106,6 @@ def _lost_claims(claims: DataFrame, blocked: DataFrame) -> DataFrame:
     return lost.select("batch_id", "write_id", "rule")
 
 
-def _batches(faults: DataFrame) -> DataFrame:
-    return faults.select("batch_id").distinct()
-
-
 def _outcome(table: Table) -> Column:
     about_keys = F.col("rule").isin([key.rule for key in table.keys])
     return (

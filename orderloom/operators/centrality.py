@@ -14,10 +14,14 @@ from orderloom.operators.baskets import listed_pairs, spared_baskets
 from orderloom.operators.combine import join_summary
 from orderloom.sources.scratch import materialize
 
+# The totals of up to this many homes, at 16 bytes each, are broadcast.
+_FEW_HOMES = 500_000
+
 
 def basket_centrality(baskets: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``(item, neighbours, score)`` for items that share a packed basket with another. The scores add up to 1."""
     homes = spared_baskets(baskets, per_item=1)
+    few_homes = homes.select("basket").distinct().count() <= _FEW_HOMES
     pairs = materialize(listed_pairs(baskets, homes))
     edges = pairs.union(pairs.select("b", "a", "listed")).toDF("item", "other", "weight")
     items = materialize(_connections(baskets, edges, homes))
@@ -26,8 +30,9 @@ def basket_centrality(baskets: DataFrame, iterations: int, damping: float) -> Da
     scores = items.withColumn("score", F.lit(even))
     for _ in range(iterations):
         shares = scores.select("item", "basket", (F.col("score") / F.col("strength")).alias("share"))
+        received = items.join(_received(shares, edges, few_homes), "item")
         score = (1 - damping) * even + damping * F.col("received")
-        scores = materialize(items.join(_received(shares, edges), "item").select(*items.columns, score.alias("score")))
+        scores = materialize(received.select(*items.columns, score.alias("score")))
     return scores.select("item", "neighbours", "score")
 
 
@@ -41,7 +46,7 @@ def _connections(baskets: DataFrame, edges: DataFrame, homes: DataFrame) -> Data
 
     sizes = large.groupBy("basket").agg(F.sum(F.size("items")).alias("size"))
     residents = homes.groupBy("basket").agg(F.count("*").alias("residents"))
-    by_home = join_summary(homes, sizes.join(residents, "basket"), "basket")
+    by_home = homes.join(materialize(sizes.join(residents, "basket")), "basket")
     by_home = by_home.select("item", F.col("size") - 1, F.col("residents") - 1)
 
     parts = by_edge.union(at_home).union(by_home).toDF("item", "neighbours", "strength")
@@ -49,11 +54,11 @@ def _connections(baskets: DataFrame, edges: DataFrame, homes: DataFrame) -> Data
     return totals.where(F.col("strength") > 0).join(homes, "item", "left")
 
 
-def _received(shares: DataFrame, edges: DataFrame) -> DataFrame:
+def _received(shares: DataFrame, edges: DataFrame, few_homes: bool) -> DataFrame:
     """What each item gets when every item passes ``share`` along each unit of its weight."""
     along_edges = edges.join(shares, "item").select("other", F.col("weight") * F.col("share"))
     housed = shares.where(F.col("basket").isNotNull())
     pooled = housed.groupBy("basket").agg(F.sum("share").alias("pool"))
-    within_homes = join_summary(housed, pooled, "basket").select("item", F.col("pool") - F.col("share"))
-    passed = along_edges.union(within_homes).toDF("item", "amount")
+    housed = housed.join(F.broadcast(pooled), "basket") if few_homes else join_summary(housed, pooled, "basket")
+    passed = along_edges.union(housed.select("item", F.col("pool") - F.col("share"))).toDF("item", "amount")
     return passed.groupBy("item").agg(F.sum("amount").alias("received"))

@@ -37,10 +37,13 @@ def totals_of_each(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``summary`` that was grouped by the join key, without sending a hot key to one task.
+    """Join ``rows`` with many different keys to a ``summary`` per key, without sending a hot key to one task.
 
     Spark would reuse the summary's partitioning and then could not split the join. Rebalancing the
     summary, which has one row per key, prevents that and lets Spark broadcast it if it proves small.
+
+    Where the keys may be few, join a materialized summary instead. A broadcast that is chosen only after
+    ``rows`` were shuffled runs in no more tasks than that shuffle had filled partitions.
     """
     return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 

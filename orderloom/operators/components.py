@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.combine import join_summary
 from orderloom.sources.scratch import materialize
 
 # A remainder of at most this many edges is finished by one task, which is quicker than further passes.
@@ -24,7 +23,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, small_remainder: in
     """
     leaders = _leaders(materialize(_tidy(edges.toDF("a", "b"))), small_remainder)
     components = leaders.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    linked = join_summary(leaders, components, "leader")
+    linked = leaders.join(materialize(components), "leader")
     return (
         nodes.toDF("node")
         .join(linked, "node", "left")

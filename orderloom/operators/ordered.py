@@ -65,7 +65,8 @@ def rank(rows: DataFrame, **rankings: Ranking) -> DataFrame:
         tie = _group([*partition_by, value]).alias("_tie")
         ties = rows.groupBy(*partition_by, value).agg(F.count("*").alias("_tied"))
         ahead = sum_before(ties, name, F.col("_tied"), [F.asc(value) if ascending else F.desc(value)], partition_by)
-        ranked = ranked.select("*", tie).join(ahead.select(tie, (F.col(name) + 1).alias(name)), "_tie").drop("_tie")
+        ranks = materialize(ahead.select(tie, (F.col(name) + 1).alias(name)))
+        ranked = ranked.select("*", tie).join(ranks, "_tie").drop("_tie")
     return ranked
 
 

@@ -42,7 +42,6 @@ def write_sales_facts(
 
 
 def _wide_lines(tables: Tables) -> DataFrame:
-    sellers = facts.sellers(tables, how="left").withColumnRenamed("postal_code", "seller_postal_code")
     # Buyers are attached to the orders, which are far fewer than their lines.
     orders = tables["customer_orders"].join(facts.customer_names(tables), "customer_id", "left")
     return (
@@ -50,6 +49,7 @@ def _wide_lines(tables: Tables) -> DataFrame:
         .join(facts.product_departments(tables), "product_id", "left")
         .join(orders.withColumn("sales_month", month_of("created_at")), "order_id")
         .join(facts.departments(tables), "department_id", "left")
-        .join(sellers, "employee_id", "left")
+        .transform(facts.with_seller_and_team, tables, how="left")
+        .withColumnRenamed("postal_code", "seller_postal_code")
         .withColumn("line_amount", line_amount().cast(TOTAL))
     )

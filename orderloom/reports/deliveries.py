@@ -24,11 +24,11 @@ def timed_deliveries(tables: Tables) -> DataFrame:
     It is the order's status that counts, not the shipment's. A warehouse without a known location drops out.
     """
     delivered = tables["customer_orders"].where(facts.has_status(facts.DELIVERED))
-    sites = facts.warehouses(tables).join(tables["locations"].select("postal_code", "city"), "postal_code")
     return (
         tables["shipments"]
         .join(delivered, "order_id", "left_semi")
-        .join(sites, "warehouse_id")
+        .join(facts.warehouses(tables), "warehouse_id")
+        .join(tables["locations"], "postal_code")
         .select("shipment_id", "order_id", "warehouse_name", "city", transit_days().alias("delivery_time"))
     )
 

@@ -15,8 +15,8 @@ def team_leaderboard(spark: SparkSession, source: Source, team_type: str = SALES
     """Live orders and revenue of each team of one type, highest revenue first."""
     tables = open_tables(spark, source)
     return (
-        facts.sales_by(tables, "employee_id")
-        .join(facts.sellers(tables).where(F.col("team_type") == team_type), "employee_id")
+        facts.with_seller_and_team(facts.sales_by(tables, "employee_id"), tables)
+        .where(F.col("team_type") == team_type)
         .groupBy("team_name")
         .agg(F.sum("order_count").alias("total_orders"), F.sum("revenue").alias("total_revenue"))
         .orderBy(F.desc("total_revenue"), "team_name")
@@ -30,8 +30,7 @@ def employee_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     revenues = (
-        facts.sales_by(tables, "employee_id")
-        .join(facts.sellers(tables), "employee_id")
+        facts.with_seller_and_team(facts.sales_by(tables, "employee_id"), tables)
         .groupBy("team_name", "employee_name")
         .agg(F.sum("revenue").alias("total_revenue"))
     )

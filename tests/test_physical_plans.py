@@ -66,6 +66,15 @@ def test_top_products_are_cut_before_the_shuffle(spark, samples, plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
+@pytest.mark.parametrize(
+    "job", [reports.delivery_outliers, analytics.revenue_reconciliation, listings.lines_with_department_and_city]
+)
+def test_large_tables_are_never_shuffled_by_the_few_keys_of_master_data(spark, samples, settings, plan_of, job):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "40k"})
+    shuffled_joins = set(re.findall(r"SortMergeJoin \[(\w+)", plan_of(job(spark, samples / "sf0.1"))))
+    assert {"order_id"} <= shuffled_joins <= {"order_id", "product_id"}
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, plan_of, as_on_a_cluster):
     rows = spark.range(0, 90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     joined = join_summary(rows, rows.groupBy("key").count(), "key").agg(F.sum("id"), F.max("count"))
