@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 from orderloom import streaming
 from orderloom.jobs import JOBS
 from orderloom.loading.dataset import open_dataset
+from orderloom.loading.dumps import load_dumps
 from orderloom.reports.returns import Limits
 from orderloom.session import build_session
 from orderloom.streaming.runner import Pace
@@ -43,6 +44,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session()
     if options.pop("loaded", False):
         source = open_dataset(spark, source)
+    if parsed_dir := options.pop("parse_dumps_to", None):
+        source = load_dumps(spark, source, parsed_dir)
     if job in streaming.__all__:
         options["pace"] = Pace(options.pop("max_files"), options.pop("every"))
 
@@ -67,7 +70,9 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
         else:
             about_loaded = "the source is a load's output folder, which holds no feed history and no updates"
-            command.add_argument("--loaded", action="store_true", help=about_loaded)
+            kinds = command.add_mutually_exclusive_group()
+            kinds.add_argument("--loaded", action="store_true", help=about_loaded)
+            kinds.add_argument("--parse-dumps-to", metavar="FOLDER", help="first load the source's CSV deliveries")
         for parameter in inspect.signature(job).parameters.values():
             if type(parameter.default) in _READERS:
                 read, metavar = _READERS[type(parameter.default)]

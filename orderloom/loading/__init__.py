@@ -4,13 +4,11 @@ from orderloom.loading.batches import insert_return_batches, insert_review_batch
 from orderloom.loading.conform import convert_time_text
 from orderloom.loading.dataset import load_dataset, write_dataset
 from orderloom.loading.deliveries import apply_delivery_updates
-from orderloom.loading.dumps import dump_and_load_reviews
 from orderloom.loading.upserts import upsert_inventory, upsert_reviews
 
 __all__ = [
     "apply_delivery_updates",
     "convert_time_text",
-    "dump_and_load_reviews",
     "insert_return_batches",
     "insert_review_batches",
     "load_dataset",

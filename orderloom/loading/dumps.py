@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.sources.folders import VersionedFolder
-from orderloom.sources.landing import Source, open_tables
-from orderloom.sources.scratch import materialize, output_folder
+from orderloom.session import Step, run_together
+from orderloom.sources.folders import Folder
+from orderloom.sources.landing import DELIVERIES, Landing, delivery_schema
+from orderloom.sources.scratch import materialize
 from orderloom.sources.stored import StoredTable
-from orderloom.sources.text import UNREADABLE, read_dump, write_dump
+from orderloom.sources.text import UNREADABLE, read_dump
 
 
 def load_dump(spark: SparkSession, path: str, schema: StructType, output_dir: str, delimiter: str = ",") -> DataFrame:
@@ -22,15 +25,20 @@ def load_dump(spark: SparkSession, path: str, schema: StructType, output_dir: st
     return rows.read()
 
 
-def open_unreadable(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{output_dir}/unreadable", f"{UNREADABLE} string")
+def load_dumps(spark: SparkSession, landing_dir: str, output_dir: str, delimiter: str = ",") -> Landing:
+    """Open a landing folder in which deliveries may come as ``<name>.csv``. Any batch job accepts the result.
+
+    Each dump is parsed once, into ``<output_dir>/<name>``. The other deliveries are read from Parquet as usual.
+    """
 
+    def load(name: str) -> DataFrame:
+        return load_dump(spark, f"{landing_dir}/{name}.csv", delivery_schema(name), f"{output_dir}/{name}", delimiter)
 
-def dump_and_load_reviews(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Export the review writes as text into ``dump`` and load them back, with every value unchanged."""
-    output_dir = output_folder(spark, output_dir)
-    reviews = open_tables(spark, source)["reviews"]
-    writes = reviews.select("write_id", *reviews.drop("write_id").columns).distinct()
-    dumps = VersionedFolder(spark, f"{output_dir}/dump")
-    dump = dumps.publish(lambda path: write_dump(writes, path), "export")
-    return load_dump(spark, dumps.path_of(dump), writes.schema, output_dir)
+    dumped = [name for name in DELIVERIES if Folder(spark, str(landing_dir)).holds(f"{name}.csv")]
+    if not dumped:
+        raise FileNotFoundError(f"{landing_dir} holds no dumps")
+    return Landing(spark, landing_dir, run_together(spark, {name: Step(partial(load, name)) for name in dumped}))
+
+
+def open_unreadable(spark: SparkSession, output_dir: str) -> StoredTable:
+    return StoredTable(spark, f"{output_dir}/unreadable", f"{UNREADABLE} string")

@@ -30,6 +30,7 @@ MASTER_TABLES = (
     "shipment_status",
     "return_status",
 )
+DELIVERIES = ("master_data", *(name for name in TABLES if name not in MASTER_TABLES), "shipment_updates")
 
 # The column that numbers each feed's writes. Rows that share a number are copies of one write.
 FEED_NUMBERS = {
@@ -73,14 +74,17 @@ def row_number_column(name: str) -> str:
 
 
 class Landing(Tables):
-    """The model tables and ``shipment_updates`` of a landing folder. A file is opened when first asked for."""
+    """The model tables and ``shipment_updates`` of a landing folder.
+
+    A delivery's Parquet files are opened when first asked for, unless it is among those ``opened`` by the caller.
+    """
 
     _NAMES = (*TABLES, "shipment_updates")
 
-    def __init__(self, spark: SparkSession, path: str | PathLike):
+    def __init__(self, spark: SparkSession, path: str | PathLike, opened: Tables | None = None):
         self.spark = spark
         self.path = str(path)
-        self._opened: dict[str, DataFrame] = {}
+        self._opened = dict(opened or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._NAMES:

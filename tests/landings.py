@@ -12,9 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from orderloom.model import TABLES
-from orderloom.sources.landing import MASTER_TABLES, delivery_schema
-
-DELIVERIES = ["master_data", "shipment_updates", *(name for name in TABLES if name not in MASTER_TABLES)]
+from orderloom.sources.landing import DELIVERIES, delivery_schema
 
 _file_numbers = count()
 

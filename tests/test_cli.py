@@ -1,8 +1,13 @@
+import re
+from pathlib import Path
+
 import pytest
 
-from orderloom import analytics
+from orderloom import analytics, reports
 from orderloom.cli import main
 from orderloom.jobs import JOBS
+from orderloom.sources.landing import delivery_schema
+from orderloom.sources.text import write_dump
 from tests.compare import rows_of
 from tests.landings import at, customer
 
@@ -29,3 +34,17 @@ def test_a_job_reads_what_another_stored(spark, landing, tmp_path, capsys):
 def test_a_mistyped_folder_is_an_error_and_not_an_empty_result(spark, tmp_path, job):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         main([*job, f"{tmp_path}/nowhere"], spark)
+
+
+def test_deliveries_may_come_as_text(spark, odd_landing, tmp_path):
+    for name in ("master_data", "products", "inventory"):
+        rows = spark.read.schema(delivery_schema(name)).parquet(f"{odd_landing}/{name}.parquet")
+        write_dump(rows, f"{tmp_path}/text/{name}.csv")
+    options = ["--parse-dumps-to", f"{tmp_path}/parsed", "--save-to", f"{tmp_path}/report"]
+    main(["low_stock", f"{tmp_path}/text", *options], spark)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/report")) == rows_of(reports.low_stock(spark, odd_landing)) != []
+
+
+def test_the_job_list_names_every_job():
+    listed = re.findall(r"^\| `(\w+)` \|", (Path(__file__).parent.parent / "JOBS.md").read_text(), re.MULTILINE)
+    assert sorted(listed) == sorted(JOBS)
