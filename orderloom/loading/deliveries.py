@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from orderloom.functions.times import month_of, parse_time
 from orderloom.model import ID, TABLES, TEXT
-from orderloom.operators.keyed import apply_changes, within_range_of
+from orderloom.operators.keyed import apply_changes, narrowed_to
 from orderloom.sources.landing import Source, open_tables, row_schema
 from orderloom.sources.scratch import output_folder
 from orderloom.sources.stored import StoredTable, partition_values
@@ -48,7 +48,7 @@ class TrackedShipments:
     def update(self, usable: DataFrame) -> None:
         """Apply updates, rewriting only the months of the shipments that they name. Repeating this is harmless."""
         named = usable.select("shipment_id").distinct()
-        touched = within_range_of(self.table.read(), usable, "shipment_id").join(named, "shipment_id", "left_semi")
+        touched = narrowed_to(self.table.read(), usable, "shipment_id").join(named, "shipment_id", "left_semi")
         if months := partition_values(touched, "ship_month"):
             self.table.restate(with_updates(self.table.read(months), usable), months)
 

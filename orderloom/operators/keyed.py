@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+FEW_ROWS = 1_000_000
+
 
 def latest(writes: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:
     """The write with the greatest ``sequence`` for each key. Writes that share a number must be copies."""
@@ -36,10 +38,12 @@ def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str], seque
     return joined.withColumns(values).select(rows.columns)
 
 
-def within_range_of(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The part of ``table`` that can match ``rows`` on ``column``: from their lowest value to their highest.
+def narrowed_to(table: DataFrame, rows: DataFrame, column: str, few_rows: int = FEW_ROWS) -> DataFrame:
+    """A part of ``table`` that holds every match of ``rows`` on the id ``column``, found without a shuffle.
 
-    The two bounds reach the Parquet scan, which skips everything that a small increment can't concern.
+    The lowest and highest id reach the Parquet scan, which skips what lies outside them. The ids of up to
+    ``few_rows`` rows are also broadcast, so one straggler in a small increment doesn't pull in all the history.
     """
-    low, high = rows.agg(F.min(column), F.max(column)).first()
-    return table.where(F.col(column).between(F.lit(low), F.lit(high)))
+    low, high, count = rows.agg(F.min(column), F.max(column), F.count("*")).first()
+    in_range = table.where(F.col(column).between(F.lit(low), F.lit(high)))
+    return in_range.join(F.broadcast(rows.select(column)), column, "left_semi") if count <= few_rows else in_range

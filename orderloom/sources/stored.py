@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.model import TABLES
-from orderloom.operators.keyed import within_range_of
+from orderloom.operators.keyed import narrowed_to
 from orderloom.sources.folders import Folder, Version, VersionedFolder
 
 _PARTITION = "partition"
@@ -46,7 +46,7 @@ class StoredTable:
         """Add, once each, the rows whose ``number`` isn't stored yet. Rows that share a number must be copies."""
         new = rows.dropDuplicates([number])
         if self.versions.newest():
-            new = new.join(within_range_of(self.read(), rows, number), number, "left_anti")
+            new = new.join(narrowed_to(self.read(), rows, number), number, "left_anti")
         return self.append(new, tag)
 
     def restate(self, rows: DataFrame, partitions: Collection[str], tag: str | None = None) -> Version:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.times import transit_days
 from orderloom.loading.deliveries import TrackedShipments, open_refused_updates, split_updates
-from orderloom.operators.keyed import within_range_of
+from orderloom.operators.keyed import narrowed_to
 from orderloom.reports.deliveries import HIGH_DAYS, LOW_DAYS
 from orderloom.sources.landing import Landing
 from orderloom.sources.scratch import output_folder
@@ -59,7 +59,7 @@ def stream_delivery_alerts(
 
     def raise_alerts(updates: DataFrame, tag: str) -> None:
         usable, _ = split_updates(updates)
-        shipments = within_range_of(Landing(spark, source)["shipments"], updates, "shipment_id")
+        shipments = narrowed_to(Landing(spark, source)["shipments"], updates, "shipment_id")
         reported = usable.join(shipments.drop("delivered_at"), "shipment_id")
         judged = reported.withColumn("days_in_transit", transit_days()).withColumn("alert", alert)
         alerts.append_new(judged.dropna(subset="alert"), "update_id", tag)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom import facts
 from orderloom.functions.times import month_of
-from orderloom.operators.keyed import within_range_of
+from orderloom.operators.keyed import narrowed_to
 from orderloom.operators.sessions import merge_spans, short_spans
 from orderloom.plans.monthly_refresh import MonthlySales
 from orderloom.reports.sales import avg_order_value
@@ -32,7 +32,7 @@ def stream_monthly_performance(
     sales = MonthlySales(spark, output_dir)
 
     def add(orders: DataFrame, tag: str) -> None:
-        sales.add(orders, within_range_of(Landing(spark, source)["orderitems"], orders, "order_id"), tag)
+        sales.add(orders, narrowed_to(Landing(spark, source)["orderitems"], orders, "order_id"), tag)
 
     run_batches(Landing(spark, source).stream("customer_orders", pace.max_files), add, output_dir, pace)
     columns = ["sales_month", "total_orders", "monthly_revenue", "unique_customers_served"]

@@ -11,7 +11,7 @@ from orderloom import facts
 from orderloom.functions.money import TOTAL, or_zero
 from orderloom.functions.text import or_unknown
 from orderloom.functions.times import day_of
-from orderloom.operators.keyed import within_range_of
+from orderloom.operators.keyed import narrowed_to
 from orderloom.sources.landing import Landing, row_schema
 from orderloom.sources.scratch import output_folder
 from orderloom.sources.stored import StoredTable
@@ -75,8 +75,8 @@ def stream_order_payment_match(
         earlier_payments = seen_payments.read()
         new_orders = seen_orders.read_version(seen_orders.append(arrived.where(~is_payment), tag))
         new_payments = seen_payments.read_version(seen_payments.append(arrived.where(is_payment), tag))
-        by_payment = new_payments.join(within_range_of(seen_orders.read(), new_payments, "order_id"), "order_id")
-        by_order = new_orders.join(within_range_of(earlier_payments, new_orders, "order_id"), "order_id")
+        by_payment = new_payments.join(narrowed_to(seen_orders.read(), new_payments, "order_id"), "order_id")
+        by_order = new_orders.join(narrowed_to(earlier_payments, new_orders, "order_id"), "order_id")
         matches.append_new(by_payment.unionByName(by_order).where(is_prompt), "payment_id", tag)
 
     run_batches(orders.unionByName(paid, allowMissingColumns=True), match, output_dir, pace)

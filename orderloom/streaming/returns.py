@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.integrity import rules
-from orderloom.operators.keyed import within_range_of
+from orderloom.operators.keyed import narrowed_to
 from orderloom.sources.landing import Landing, row_schema
 from orderloom.sources.scratch import output_folder
 from orderloom.sources.stored import StoredTable
@@ -38,10 +38,8 @@ def stream_return_gate(
     verdict = F.when(F.col("accepted"), "accepted").otherwise("rejected")
 
     def admit(lines: DataFrame, tag: str) -> None:
-        # An outer join would shuffle all order lines for a small batch. Picking out the named ones first doesn't.
-        candidates = within_range_of(Landing(spark, source)["orderitems"], lines, "orderitem_id")
-        named = candidates.join(lines.select("orderitem_id").distinct(), "orderitem_id", "left_semi")
-        gated.append(gate_returns(lines, named.hint("rebalance")).withColumn("verdict", verdict), tag)
+        named = narrowed_to(Landing(spark, source)["orderitems"], lines, "orderitem_id")
+        gated.append(gate_returns(lines, named).withColumn("verdict", verdict), tag)
 
     run_batches(Landing(spark, source).stream("returnitems", pace.max_files), admit, output_dir, pace)
     return gated.read().select("write_id", "return_id", "orderitem_id", "quantity", "ordered_quantity", "accepted")

@@ -11,7 +11,7 @@ from orderloom.operators.centrality import basket_centrality
 from orderloom.operators.claims import blocked_claimants
 from orderloom.operators.combine import join_children
 from orderloom.operators.components import connected_components
-from orderloom.operators.keyed import apply_changes
+from orderloom.operators.keyed import apply_changes, narrowed_to
 from orderloom.operators.ordered import Ranking, rank, sum_before
 from orderloom.operators.sessions import merge_spans, short_spans
 from tests import brute_force
@@ -69,6 +69,13 @@ def test_an_older_change_never_replaces_a_newer_one(spark):
     assert rows_of(rows) == [(1, None, 5), (2, "y", 2), (3, "c", None)]
 
 
+@pytest.mark.parametrize(("few_rows", "kept"), [(4, [3, 6]), (3, [3, 4, 5, 6])])
+def test_narrowing_keeps_every_match(spark, few_rows, kept):
+    wanted = spark.createDataFrame([(3,), (6,), (6,), (None,)], "id bigint")
+    assert rows_of(narrowed_to(spark.range(10), wanted, "id", few_rows)) == [(n,) for n in kept]
+    assert narrowed_to(spark.range(10), wanted.where("id IS NULL"), "id", few_rows).isEmpty()
+
+
 def test_joining_children_is_a_left_join(spark):
     parents = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "id int, name string")
     children = spark.createDataFrame([(1, 10), (1, 10), (3, 30), (None, 40)], "id int, value int")
