@@ -47,7 +47,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if parsed_dir := options.pop("parse_dumps_to", None):
         source = load_dumps(spark, source, parsed_dir)
     if job in streaming.__all__:
-        options["pace"] = Pace(options.pop("max_files"), options.pop("every"))
+        options["pace"] = Pace(options.pop("max_files"), options.pop("every"), options.pop("most_pieces"))
 
     result = JOBS[job](spark, source, **options)
     if save_to:
@@ -68,6 +68,7 @@ def _parser() -> argparse.ArgumentParser:
         if name in streaming.__all__:
             command.add_argument("--max-files", type=int, default=Pace.max_files, help="files per micro-batch")
             command.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
+            command.add_argument("--most-pieces", type=int, default=Pace.most_pieces, help="merges between rewrites")
         else:
             about_loaded = "the source is a load's output folder, which holds no feed history and no updates"
             kinds = command.add_mutually_exclusive_group()

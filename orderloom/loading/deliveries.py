@@ -10,8 +10,9 @@ from orderloom.functions.times import month_of, parse_time
 from orderloom.model import ID, TABLES, TEXT
 from orderloom.operators.keyed import apply_changes, narrowed_to
 from orderloom.sources.landing import Source, open_tables, row_schema
+from orderloom.sources.merged import MOST_PIECES, MergedTable
 from orderloom.sources.scratch import output_folder
-from orderloom.sources.stored import StoredTable, partition_values
+from orderloom.sources.stored import StoredTable
 
 
 def split_updates(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -31,13 +32,14 @@ def open_refused_updates(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/refused/shipment_updates", row_schema("shipment_updates"))
 
 
-class TrackedShipments:
-    """Stored shipments that remember their last update, kept by month so that updates rewrite few of them."""
+class TrackedShipments(MergedTable):
+    """Stored shipments, kept by month, that remember the update that last changed them."""
 
-    def __init__(self, spark: SparkSession, output_dir: str):
+    def __init__(self, spark: SparkSession, output_dir: str, most_pieces: int = MOST_PIECES):
         tracking = [StructField("applied_update_id", ID), StructField("ship_month", TEXT)]
         schema = StructType([*TABLES["shipments"].schema, *tracking])
-        self.table = StoredTable(spark, f"{output_dir}/shipments", schema, partition_by="ship_month")
+        table = StoredTable(spark, f"{output_dir}/shipments", schema, partition_by="ship_month")
+        super().__init__(table, _most_updated, most_pieces)
 
     def add(self, shipments: DataFrame) -> None:
         """Store the shipments that aren't stored yet."""
@@ -45,12 +47,15 @@ class TrackedShipments:
         tracking = {"applied_update_id": F.lit(None).cast(ID), "ship_month": month_of("created_at")}
         self.table.append(new.withColumns(tracking))
 
-    def update(self, usable: DataFrame) -> None:
-        """Apply updates, rewriting only the months of the shipments that they name. Repeating this is harmless."""
-        named = usable.select("shipment_id").distinct()
-        touched = narrowed_to(self.table.read(), usable, "shipment_id").join(named, "shipment_id", "left_semi")
-        if months := partition_values(touched, "ship_month"):
-            self.table.restate(with_updates(self.table.read(months), usable), months)
+    def update(self, usable: DataFrame, tag: str | None = None) -> None:
+        """Apply updates in any order, writing only the shipments that they name."""
+        stored = narrowed_to(self.table.read(), usable, "shipment_id")
+        named = stored.join(usable.select("shipment_id").distinct(), "shipment_id")
+        self.merge(with_updates(named, usable), tag)
+
+    def updated(self) -> DataFrame:
+        """The shipments that an update has changed. The others are left out before any pieces are combined."""
+        return self.combine(self.table.read().dropna(subset="applied_update_id"))
 
 
 def apply_delivery_updates(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -64,3 +69,9 @@ def apply_delivery_updates(spark: SparkSession, source: Source, output_dir: str
     stored = TrackedShipments(spark, output_dir).table
     stored.replace(with_updates(tables["shipments"], usable).withColumn("ship_month", month_of("created_at")))
     return stored.read().select("shipment_id", "delivered_at", "applied_update_id")
+
+
+def _most_updated(shipments: DataFrame) -> DataFrame:
+    """Each shipment's row with the greatest applied update. In a struct, a missing update sorts first."""
+    values = F.struct("applied_update_id", *shipments.drop("shipment_id", "applied_update_id").columns)
+    return shipments.groupBy("shipment_id").agg(F.max(values).alias("newest")).select("shipment_id", "newest.*")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -13,35 +12,11 @@ from orderloom.integrity import rules
 from orderloom.model import TABLES
 from orderloom.operators.keyed import latest
 from orderloom.sources.landing import Source, open_tables, row_schema
+from orderloom.sources.merged import MergedTable
 from orderloom.sources.scratch import output_folder
 from orderloom.sources.stored import StoredTable
 
 
-class MergedTable:
-    """A stored table with one row per key, where a merge costs the size of its writes and not of the table.
-
-    ``combine`` reduces rows to one per key, and must give the same result for any order, grouping or repetition
-    of them. A merge appends its combined writes; reading combines what has been appended. After
-    ``compact_after`` merges the table is rewritten in one piece.
-    """
-
-    def __init__(self, table: StoredTable, combine: Callable[[DataFrame], DataFrame], compact_after: int = 8):
-        self.table = table
-        self.combine = combine
-        self.compact_after = compact_after
-
-    def merge(self, writes: DataFrame) -> None:
-        if len(self.table.live_versions()) < self.compact_after:
-            self.table.append(self.combine(writes))
-        else:
-            self.table.replace(self.combine(self.table.read().unionByName(writes)))
-
-    def read(self) -> DataFrame:
-        versions = self.table.live_versions()
-        is_combined = [version.action for version in versions] in (["append"], ["replace"])
-        return self.table.read_version(versions[0]) if is_combined else self.combine(self.table.read())
-
-
 def upsert_inventory(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Merge stock counts into the stored positions, where the last complete count of each one stands.
 

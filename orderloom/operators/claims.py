@@ -44,9 +44,9 @@ def blocked_claimants(claims: DataFrame, replay_size: int = REPLAY_SIZE) -> Data
 
 
 def _sure_losers(undecided: DataFrame) -> DataFrame:
-    behind = undecided.where(~F.col("is_first"))
-    taken = join_summary(undecided, behind.select("claimant").distinct(), "claimant", "left_anti").select("key")
-    return behind.join(taken, "key", "left_semi").select("claimant").distinct()
+    ahead, behind = undecided.where("is_first"), undecided.where(~F.col("is_first"))
+    taken = join_summary(ahead, behind.select("claimant").distinct(), "claimant", "left_anti").select("key")
+    return behind.join(materialize(taken), "key", "left_semi").select("claimant").distinct()
 
 
 def _earliest(undecided: DataFrame, share: float) -> DataFrame:
@@ -58,7 +58,7 @@ def _earliest(undecided: DataFrame, share: float) -> DataFrame:
 def _contested(claims: DataFrame) -> DataFrame:
     """The claims on keys that several claimants want, marked with whether they are the key's first."""
     rivals = claims.groupBy("key").agg(F.min("claimant").alias("first"), F.max("claimant").alias("last"))
-    contested = join_summary(claims, rivals.where(F.col("first") < F.col("last")), "key")
+    contested = claims.join(materialize(rivals.where(F.col("first") < F.col("last"))), "key")
     return materialize(contested.select("claimant", "key", (F.col("claimant") == F.col("first")).alias("is_first")))
 
 

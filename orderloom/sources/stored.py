@@ -16,11 +16,6 @@ from orderloom.sources.folders import Folder, Version, VersionedFolder
 _PARTITION = "partition"
 
 
-def partition_values(rows: DataFrame, column: str) -> list[str]:
-    """The partitions that ``rows`` belong to. Tables are partitioned by month, so the calendar bounds the list."""
-    return sorted(value for (value,) in rows.select(column).distinct().collect())
-
-
 class StoredTable:
     """A table whose every write is a new folder of Parquet files, seen entirely or not at all.
 
@@ -63,19 +58,25 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or some of its partitions. Later writes don't change the DataFrame."""
-        paths: list[str] = []
+        wanted = [paths for value, paths in self.pieces().items() if partitions is None or value in partitions]
+        return self.scan([path for paths in wanted for path in paths])
+
+    def read_version(self, version: Version) -> DataFrame:
+        """Only the rows that one write stored."""
+        return self.scan(list(self.folders(version).values()))
+
+    def pieces(self) -> dict[str | None, list[str]]:
+        """The Parquet folders that now make up each partition."""
+        pieces: dict[str | None, list[str]] = {}
         restated: set[str | None] = set()
         for version in self.live_versions():
             folders = self.folders(version)
-            wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
-            paths += sorted(folders[value] for value in wanted - restated)
+            for value, path in folders.items():
+                if value not in restated:
+                    pieces.setdefault(value, []).append(path)
             if version.action == "restate":
                 restated |= folders.keys()
-        return self._scan(paths)
-
-    def read_version(self, version: Version) -> DataFrame:
-        """Only the rows that one write stored."""
-        return self._scan(list(self.folders(version).values()))
+        return pieces
 
     def live_versions(self) -> list[Version]:
         """The finished writes back to the last one of the whole table, newest first. Older ones are never read."""
@@ -95,7 +96,8 @@ class StoredTable:
         names = [name for name in Folder(self.spark, path).names() if name.startswith(prefix)]
         return {unquote(name.removeprefix(prefix)): f"{path}/{name}" for name in names}
 
-    def _scan(self, paths: list[str]) -> DataFrame:
+    def scan(self, paths: list[str]) -> DataFrame:
+        """The rows in some of the table's Parquet folders."""
         if paths:
             return self.spark.read.schema(self.schema).parquet(*paths)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]

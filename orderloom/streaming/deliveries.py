@@ -28,16 +28,16 @@ def stream_delivery_updates(
     join the copy whenever the job starts.
     """
     landing, output_dir = Landing(spark, source), output_folder(spark, output_dir)
-    shipments, refused = TrackedShipments(spark, output_dir), open_refused_updates(spark, output_dir)
+    shipments, refused = TrackedShipments(spark, output_dir, pace.most_pieces), open_refused_updates(spark, output_dir)
     shipments.add(landing["shipments"])
 
     def merge(updates: DataFrame, tag: str) -> None:
         usable, unreadable = split_updates(updates)
         refused.append_new(unreadable, "update_id", tag)
-        shipments.update(usable)
+        shipments.update(usable, tag)
 
     run_batches(landing.stream("shipment_updates", pace.max_files), merge, output_dir, pace)
-    updated = shipments.table.read().dropna(subset="applied_update_id")
+    updated = shipments.updated()
     return updated.select("shipment_id", "applied_update_id", "delivered_at", transit_days().alias("days_in_transit"))
 
 

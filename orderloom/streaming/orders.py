@@ -14,11 +14,15 @@ from orderloom.operators.sessions import merge_spans, short_spans
 from orderloom.plans.monthly_refresh import MonthlySales
 from orderloom.reports.sales import avg_order_value
 from orderloom.sources.landing import Landing
+from orderloom.sources.merged import MergedTable
 from orderloom.sources.scratch import output_folder
-from orderloom.sources.stored import StoredTable, partition_values
+from orderloom.sources.stored import StoredTable
 from orderloom.streaming.runner import Pace, run_batches
 
-_SESSION_PIECES = "customer_id bigint, month string, first_at timestamp_ntz, last_at timestamp_ntz, events bigint"
+SESSION_GAP = timedelta(minutes=30)
+
+_CUSTOMER_MONTH = ["customer_id", "month"]
+_MONTHLY_SESSIONS = "customer_id bigint, month string, first_at timestamp_ntz, last_at timestamp_ntz, events bigint"
 
 
 def stream_monthly_performance(
@@ -44,30 +48,33 @@ def stream_order_sessions(
     source: str,
     output_dir: str | None = None,
     pace: Pace = Pace(),
-    gap: timedelta = timedelta(minutes=30),
+    gap: timedelta = SESSION_GAP,
 ) -> DataFrame:
     """Group each customer's live orders that follow each other within ``gap``, so that they can ship together.
 
-    A late order can join two sessions. Sessions are stored cut at month ends, so a micro-batch rewrites only its own
-    months; the few pieces that touch a month end are joined again on reading.
+    A late order can join two sessions. A micro-batch writes only its own sessions, and never waits for one to end.
     """
     output_dir = output_folder(spark, output_dir)
-    pieces = StoredTable(spark, f"{output_dir}/sessions", _SESSION_PIECES, partition_by="month")
-    keys = ["customer_id", "month"]
+    monthly = _monthly_sessions(spark, output_dir, gap, pace)
 
     def add(orders: DataFrame, tag: str) -> None:
-        if months := partition_values(orders, "month"):
-            spans = pieces.read(months).unionByName(short_spans(orders, keys, "created_at", gap))
-            pieces.restate(merge_spans(spans, keys, gap), months, tag)
+        live = orders.where(facts.is_live()).withColumn("month", month_of("created_at"))
+        monthly.merge(short_spans(live, _CUSTOMER_MONTH, "created_at", gap), tag)
 
-    stream = Landing(spark, source).stream("customer_orders", pace.max_files).where(facts.is_live())
-    stream = stream.select("customer_id", "created_at", month_of("created_at").alias("month"))
-    run_batches(stream, add, output_dir, pace)
-    return _across_months(pieces.read(), gap).toDF("customer_id", "first_order_at", "last_order_at", "order_count")
+    run_batches(Landing(spark, source).stream("customer_orders", pace.max_files), add, output_dir, pace)
+    return read_order_sessions(spark, output_dir, gap)
 
 
-def _across_months(pieces: DataFrame, gap: timedelta) -> DataFrame:
-    reach = pieces.withColumns({"earliest": F.col("first_at") - gap, "latest": F.col("last_at") + gap})
+def read_order_sessions(spark: SparkSession, output_dir: str, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """The sessions so far. They are stored cut at month ends, and the few that touch one are joined again here."""
+    reach = {"earliest": F.col("first_at") - gap, "latest": F.col("last_at") + gap}
+    sessions = _monthly_sessions(spark, output_dir, gap).read().withColumns(reach)
     touches_month_end = month_of("earliest") != month_of("latest")
-    joined = merge_spans(reach.where(touches_month_end), ["customer_id"], gap)
-    return joined.unionByName(reach.where(~touches_month_end).select(joined.columns))
+    joined = merge_spans(sessions.where(touches_month_end), ["customer_id"], gap)
+    inside = sessions.where(~touches_month_end).select(joined.columns)
+    return joined.union(inside).toDF("customer_id", "first_order_at", "last_order_at", "order_count")
+
+
+def _monthly_sessions(spark: SparkSession, output_dir: str, gap: timedelta, pace: Pace = Pace()) -> MergedTable:
+    table = StoredTable(spark, f"{output_dir}/sessions", _MONTHLY_SESSIONS, partition_by="month")
+    return MergedTable(table, lambda spans: merge_spans(spans, _CUSTOMER_MONTH, gap), pace.most_pieces)

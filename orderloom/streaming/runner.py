@@ -7,13 +7,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from orderloom.sources.merged import MOST_PIECES
+
 
 @dataclass(frozen=True)
 class Pace:
-    """Files per micro-batch, and how often to look for more ('5 minutes'). By default a job catches up and ends."""
+    """How a stream takes in its input. By default it catches up with the files that are there, and ends.
+
+    ``max_files`` limits a micro-batch, and ``every`` ('5 minutes') keeps the job running. A job that merges into a
+    table rewrites a month after ``most_pieces`` micro-batches have touched it; fewer make reading cheaper.
+    """
 
     max_files: int = 1000
     every: str | None = None
+    most_pieces: int = MOST_PIECES
 
 
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, str], None], output_dir: str, pace: Pace) -> None:

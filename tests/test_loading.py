@@ -11,9 +11,7 @@ from orderloom.loading.conform import fill_defaults
 from orderloom.loading.dataset import open_dataset, open_quarantine
 from orderloom.loading.deliveries import TrackedShipments, open_refused_updates
 from orderloom.loading.statements import Refused, insert, update
-from orderloom.loading.upserts import MergedTable
 from orderloom.model import TABLES
-from orderloom.operators.keyed import latest
 from orderloom.plain_sql import plain_sql
 from orderloom.sources.landing import Landing, row_schema
 from orderloom.sources.stored import StoredDataset, StoredTable
@@ -168,14 +166,6 @@ def test_merging_in_overlapping_runs_equals_merging_once(spark, odd_landing, tmp
     assert len(refused) == len(set(refused)) > 0
 
 
-def test_a_merged_table_is_compacted(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), "key int, n int")
-    merged = MergedTable(table, lambda rows: latest(rows, ["key"], "n"), compact_after=2)
-    for write in [(1, 5), (1, 3), (2, 1)]:
-        merged.merge(spark.createDataFrame([write], table.schema))
-    assert rows_of(merged.read()) == rows_of(table.read()) == [(1, 5), (2, 1)]
-
-
 def test_delivery_updates_change_nothing_else(spark, odd_landing, tmp_path):
     for _ in range(2):
         loading.apply_delivery_updates(spark, odd_landing, tmp_path)

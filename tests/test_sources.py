@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql.types import StructType
 
 from orderloom.loading.dumps import load_dump, open_unreadable
+from orderloom.operators.keyed import latest
+from orderloom.sources.merged import MergedTable
 from orderloom.sources.scratch import materialize, shared_folder
 from orderloom.sources.stored import StoredTable
 from orderloom.sources.text import write_dump
@@ -62,6 +64,18 @@ def test_only_unseen_numbers_are_appended(spark, tmp_path, rows):
     assert rows_of(table.read()) == [(1, "a"), (3, "c"), (5, "b")]
 
 
+@pytest.mark.parametrize(("partition_by", "pieces"), [(None, {None: 2}), ("month", {"jan": 1, "feb": 2})])
+def test_a_merged_table_rewrites_only_what_is_crowded(spark, tmp_path, rows, partition_by, pieces):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, partition_by)
+    merged = MergedTable(table, lambda writes: latest(writes, ["month"], "id"), most_pieces=2)
+    for writes in [[(5, "jan"), (1, "feb")], [(3, "jan")], [(4, "jan")], [(2, "feb")]]:
+        merged.merge(rows(*writes))
+    assert {value: len(paths) for value, paths in table.pieces().items()} == pieces
+    assert rows_of(merged.read()) == [(2, "feb"), (5, "jan")]
+    table.compact()
+    assert rows_of(merged.read()) == [(2, "feb"), (5, "jan")]
+
+
 def test_rows_of_other_types_are_not_stored(spark, tmp_path):
     with pytest.raises(TypeError, match="id:int"):
         StoredTable(spark, str(tmp_path), SCHEMA).append(spark.createDataFrame([("1", "a")], "id string, month string"))

@@ -61,6 +61,18 @@ def test_chunks_stops_and_replays_change_nothing(spark, tmp_path, stop_at, name)
     assert_matches_sql(job(spark, folder, output, Pace(max_files=1)), plain_sql(job), folder)
 
 
+@pytest.mark.parametrize("name", ["stream_delivery_updates", "stream_order_sessions"])
+def test_many_small_batches_are_folded_into_their_months(spark, tmp_path, name):
+    job, ([streamed], _) = getattr(streaming, name), STREAMS[name]
+    rows, chunks = odd_rows(seed=12), 5
+    folder = write_landing(tmp_path / "landing", rows | {streamed: rows[streamed][0::chunks]})
+    for chunk in range(1, chunks):
+        deliver(folder, streamed, rows[streamed][chunk::chunks])
+    result = job(spark, folder, tmp_path / "output", Pace(max_files=1, most_pieces=2))
+    assert_matches_sql(result, plain_sql(job), folder)
+    assert list((tmp_path / "output").glob("*/*-restate"))
+
+
 def test_a_file_dated_long_ago_is_still_read(spark, landing, tmp_path):
     folder = landing(customer_orders=[order(1, created_at="2025-01-31 23:50")])
     streaming.stream_order_sessions(spark, folder, tmp_path)
