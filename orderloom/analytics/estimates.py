@@ -18,6 +18,8 @@ from orderloom.sources.stored import StoredTable
 HLL_LOG_REGISTERS = 14
 # A quantile's position is off by at most one in this many rows.
 QUANTILE_ACCURACY = 10_000
+# The quantile sketch holds doubles. From this amount on, a second pass has to find the exact order value.
+_SKETCH_KEEPS_CENTS_BELOW = 10**13
 # With this many counters, the estimate of a frequent item is off by less than 0.04% of all rows.
 TRACKED_ITEMS = 10_000
 # Sketches of frequent items are merged in this many groups first, so that no task merges one from every other task.
@@ -65,16 +67,17 @@ def approx_rolling_customers(spark: SparkSession, source: Source, days: int = 30
 def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of the values of each month's live orders.
 
-    Each estimate is the value of one of the month's orders, to the 15 digits that the sketch keeps.
+    Each estimate is the value of one of the month's orders.
     """
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("order_value", list(shares.values()), QUANTILE_ACCURACY)
-    return (
-        facts.valued_orders(open_tables(spark, source))
-        .groupBy(month_of("created_at").alias("sales_month"))
-        .agg(F.count("*").alias("order_count"), quantiles.alias("quantiles"))
-        .select("sales_month", "order_count", *[F.col("quantiles")[at].alias(name) for at, name in enumerate(shares)])
-    )
+    orders = facts.valued_orders(open_tables(spark, source)).withColumn("sales_month", month_of("created_at"))
+    estimates = [quantiles[at].alias(name) for at, name in enumerate(shares)]
+    months = materialize(orders.groupBy("sales_month").agg(F.count("*").alias("order_count"), *estimates))
+    if months.where(F.greatest(*map(F.abs, shares)) >= _SKETCH_KEEPS_CENTS_BELOW).isEmpty():
+        return months
+    nearest = [F.min_by("order_value", F.abs(F.col("order_value") - F.col(name))).alias(name) for name in shares]
+    return orders.join(months, "sales_month").groupBy("sales_month", "order_count").agg(*nearest)
 
 
 def approx_best_sellers(spark: SparkSession, source: Source, min_share: float = 0.005) -> DataFrame:

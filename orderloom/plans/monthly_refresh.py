@@ -7,7 +7,6 @@ changed, and a run that stopped in between catches up the next time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +15,6 @@ from pyspark.sql import functions as F
 from orderloom import facts
 from orderloom.functions.money import TOTAL
 from orderloom.functions.times import month_of
-from orderloom.sources.folders import Version
 from orderloom.sources.landing import Source, open_tables
 from orderloom.sources.scratch import output_folder
 from orderloom.sources.stored import StoredTable
@@ -37,7 +35,8 @@ class MonthlySales:
 
     def position(self) -> str | None:
         """The tag of the last increment that counts."""
-        return next((increment.tag for increment in self._increments()), None)
+        newest = self.activity.versions.newest()
+        return newest and newest.tag
 
     def add(self, orders: DataFrame, lines: DataFrame, tag: str) -> None:
         """Count new ``orders`` with their ``lines``, unless an increment with this tag counts already."""
@@ -48,7 +47,7 @@ class MonthlySales:
     def catch_up(self) -> None:
         """Restate the months touched by increments that the report doesn't reflect yet."""
         reported = self.report.versions.newest()
-        behind = list(takewhile(lambda v: not reported or v.tag != reported.tag, self._increments()))
+        behind = list(takewhile(lambda v: not reported or v.tag != reported.tag, self.activity.versions.finished()))
         if not behind:
             return
         months = {month for version in behind for month in self.activity.folders(version)}
@@ -64,9 +63,6 @@ class MonthlySales:
         """The months that have live orders with lines."""
         return self.report.read().where(F.col("total_orders") > 0)
 
-    def _increments(self) -> Iterator[Version]:
-        return (version for version in self.activity.versions.finished() if version.tag)
-
     def _activity_of(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
         # An order is late if a later month had begun at a lower order id. Finding that id takes a row per month.
         openings = orders.select("sales_month", F.col("order_id").alias("first_order_id"))

@@ -76,7 +76,7 @@ class VersionedFolder:
         return next(self.finished(), None)
 
     def tagged(self, tag: str | None) -> Version | None:
-        """The finished version that was published under ``tag``, if there is one."""
+        """The first finished version that was published under ``tag``, if there is one."""
         candidates = [] if tag is None else [version for version in self._started() if version.tag == tag]
         return next(filter(self._is_finished, candidates), None)
 
@@ -85,6 +85,10 @@ class VersionedFolder:
         if earlier := self.tagged(tag):
             _log.info("kept %s", self.path_of(earlier))
             return earlier
+        return self.add(write, action, tag)
+
+    def add(self, write: Callable[[str], object], action: str, tag: str | None) -> Version:
+        """Let ``write`` fill the next version's folder, whether or not the tag has been used."""
         number = max((version.number for version in self._started()), default=0) + 1
         name = f"v{number:06d}-{action}" + ("" if tag is None else f"-{tag}")
         if not _VERSION_NAME.fullmatch(name):

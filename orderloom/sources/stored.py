@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +31,11 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> Version:
         """Make ``rows`` the whole table."""
-        return self._write(rows, "replace", tag)
+        return self.versions.publish(self._writer(rows), "replace", tag)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> Version:
         """Add ``rows``, matching columns by name."""
-        return self._write(rows, "append", tag)
+        return self.versions.publish(self._writer(rows), "append", tag)
 
     def append_new(self, rows: DataFrame, number: str, tag: str | None = None) -> Version:
         """Add, once each, the rows whose ``number`` isn't stored yet. Rows that share a number must be copies."""
@@ -46,11 +46,16 @@ class StoredTable:
 
     def restate(self, rows: DataFrame, partitions: Collection[str], tag: str | None = None) -> Version:
         """Make ``rows`` the content of ``partitions``, emptying those of them for which it has no row."""
-        return self._write(rows.where(F.col(self.partition_by).isin(*partitions)), "restate", tag, partitions)
+        concerned = rows.where(F.col(self.partition_by).isin(*partitions))
+        return self.versions.publish(self._writer(concerned, partitions), "restate", tag)
 
     def compact(self) -> None:
-        """Rewrite the table in one piece, so that reading it no longer lists a folder for every earlier write."""
-        self._write(self.read(), "compact", tag=None)
+        """Rewrite the table in one piece, so that reading it no longer lists a folder for every earlier write.
+
+        The piece takes over the last tag, so a job still knows how far it got once the older folders are gone.
+        """
+        last_tag = next((version.tag for version in self.versions.finished() if version.tag), None)
+        self.versions.add(self._writer(self.read()), "compact", last_tag)
 
     def has(self, tag: str | None) -> bool:
         """Whether a write with this tag has been finished."""
@@ -103,7 +108,7 @@ class StoredTable:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(0).select(nulls).where(F.lit(False))
 
-    def _write(self, rows: DataFrame, action: str, tag: str | None, partitions: Collection[str] = ()) -> Version:
+    def _writer(self, rows: DataFrame, partitions: Collection[str] = ()) -> Callable[[str], None]:
         rows = rows.select(self.schema.names)
         if rows.schema.simpleString() != self.schema.simpleString():
             raise TypeError(f"expected {self.schema.simpleString()}, got {rows.schema.simpleString()}")
@@ -118,7 +123,7 @@ class StoredTable:
             for value in partitions:
                 Folder(self.spark, f"{path}/{_PARTITION}={value}").create()
 
-        return self.versions.publish(write, action, tag)
+        return write
 
 
 class StoredDataset(Mapping[str, DataFrame]):

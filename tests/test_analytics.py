@@ -1,5 +1,7 @@
 """The analyses that SQL can't state exactly: against brute force, or within their error bounds."""
 
+from decimal import Decimal
+
 import pytest
 
 from orderloom import analytics
@@ -8,6 +10,8 @@ from orderloom.sources.landing import row_schema
 from orderloom.sources.stored import StoredTable
 from tests import brute_force
 from tests.compare import ask, assert_matches_sql, assert_same_rows
+from tests.landings import lines as order_lines
+from tests.landings import order
 
 
 @pytest.fixture(params=["odd rows", "sample"])
@@ -57,6 +61,13 @@ def test_order_value_quantiles(spark, folder):
             assert min(abs(at - share * count) for at in positions) <= 0.002 * count + 1
 
 
+def test_quantiles_keep_the_cents_of_huge_orders(spark, landing):
+    huge = Decimal("1234567890123456.78")
+    folder = landing(customer_orders=[order(1), order(2)], orderitems=order_lines((1, 1, 1, "0.10"), (2, 1, 7, huge)))
+    quantiles = analytics.approx_order_value_quantiles(spark, folder).collect()
+    assert quantiles == [("2025-01", 2, Decimal("0.10"), 7 * huge, 7 * huge)]
+
+
 def test_best_sellers(spark, folder):
     exact = dict(ask(folder, "analytics/lines_per_product"))
     total = sum(exact.values())

@@ -1,5 +1,7 @@
 """The SQL catalog, the stored monthly report and the sales facts."""
 
+import shutil
+
 import pytest
 
 from orderloom import plans, reports
@@ -56,11 +58,13 @@ def test_the_monthly_report_survives_a_stop_and_other_cuts(spark, odd_landing, t
     assert_matches_sql(report, plain_sql(plans.refresh_monthly_performance), odd_landing)
 
 
-def test_the_monthly_report_goes_on_after_compaction(spark, odd_landing, tmp_path):
+def test_the_monthly_report_goes_on_after_compaction_and_retention(spark, odd_landing, tmp_path):
     tables = dict(Landing(spark, odd_landing))
     early = tables | {"customer_orders": tables["customer_orders"].where("order_id <= 100")}
     plans.refresh_monthly_performance(spark, early, tmp_path)
     MonthlySales(spark, tmp_path).activity.compact()
+    for superseded in (tmp_path / "activity").glob("*-append-*"):
+        shutil.rmtree(superseded)
     report = plans.refresh_monthly_performance(spark, tables, tmp_path, increments=1)
     assert_matches_sql(report, plain_sql(plans.refresh_monthly_performance), odd_landing)
     assert len(MonthlySales(spark, tmp_path).activity.live_versions()) == 2
