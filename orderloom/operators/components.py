@@ -1,8 +1,8 @@
 """Connected components by repeated contraction.
 
-In each pass every node merges into the neighbour with the lowest hash, which about halves even a long
-chain, so the number of passes grows with the logarithm of the graph. See Łącki, Mirrokni and Włodarczyk,
-"Connected Components at Scale via Local Contractions" (2018).
+In each pass every node merges into the node with the lowest hash within two steps of it. That finishes a star at
+once and shrinks a long chain to a third, so the number of passes grows with the logarithm of the graph. See Łącki,
+Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions" (2018).
 """
 
 from __future__ import annotations
@@ -10,18 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.sources.scratch import materialize
+from orderloom.operators.combine import join_summary
+from orderloom.sources.scratch import materialize, release
 
-# A remainder of at most this many edges is finished by one task, which is quicker than further passes.
-SMALL_REMAINDER = 200_000
 
-
-def connected_components(nodes: DataFrame, edges: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component, size)`` for each row of ``nodes``; a component is named after its lowest node.
 
     ``nodes`` has one bigint column and ``edges`` two. A node without edges is a component of one.
     """
-    leaders = _leaders(materialize(_tidy(edges.toDF("a", "b"))), small_remainder)
+    leaders = component_leaders(edges)
     components = leaders.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     linked = leaders.join(materialize(components), "leader")
     return (
@@ -31,22 +29,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame, small_remainder: in
     )
 
 
-def _leaders(edges: DataFrame, small_remainder: int) -> DataFrame:
-    """``(node, leader)`` for every node with an edge, where a component's nodes share some leader."""
+def component_leaders(edges: DataFrame) -> DataFrame:
+    """``(node, leader)`` for every node with an edge to another, where a component's nodes share some leader."""
+    edges = materialize(_tidy(edges.toDF("a", "b")))
     passes: list[DataFrame] = []
-    while True:
-        passes.append(materialize(_lowest_neighbours(edges, seed=len(passes))))
-        edges = materialize(_contract(edges, passes[-1]))
-        remaining = edges.count()
-        if remaining <= small_remainder:
-            break
-    if remaining:
-        passes.append(_finish(edges))
+    while not passes or not edges.isEmpty():
+        passes.append(materialize(_lowest_nearby(edges, seed=len(passes))))
+        superseded, edges = edges, materialize(_contract(edges, passes[-1]))
+        release(superseded)
+    release(edges)
 
     leaders = passes.pop()
     for merged in reversed(passes):
         onward = merged.join(leaders.toDF("leader", "final"), "leader", "left")
-        leaders = materialize(onward.select("node", F.coalesce("final", "leader").alias("leader")))
+        superseded, leaders = leaders, materialize(onward.select("node", F.coalesce("final", "leader").alias("leader")))
+        release(superseded, merged)
     return leaders
 
 
@@ -55,40 +52,15 @@ def _tidy(edges: DataFrame) -> DataFrame:
     return ends.distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    hash_a, hash_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b")).alias("leader"),
-        F.least(hash_a, hash_b).alias("hash"),
-    )
-    return offers.groupBy("node").agg(F.min_by("leader", "hash").alias("leader"))
+def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
+    def lowest(offers: DataFrame) -> DataFrame:
+        return offers.groupBy("node").agg(F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader"))
+
+    both_ways = edges.toDF("node", "neighbour").union(edges.select("b", "a"))
+    one_step = lowest(both_ways.select("node", F.explode(F.array("node", "neighbour")).alias("leader")))
+    return lowest(join_summary(both_ways, one_step.toDF("neighbour", "leader"), "neighbour"))
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     renamed = edges.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
     return _tidy(renamed.select("new_a", "new_b").toDF("a", "b"))
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Union-find over a remainder whose size has been checked."""
-
-    def unite(batches):
-        import pyarrow as pa
-
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(a)] = root(b)
-        nodes = list(parent)
-        columns = [pa.array(nodes, pa.int64()), pa.array(map(root, nodes), pa.int64())]
-        yield pa.record_batch(columns, names=["node", "leader"])
-
-    return edges.repartition(1).mapInArrow(unite, "node bigint, leader bigint")

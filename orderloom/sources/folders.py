@@ -24,6 +24,10 @@ class Folder:
         self._path = context._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         if not self._fs.exists(self._path):
             return []
@@ -42,8 +46,21 @@ class Folder:
         self.create()
         self._fs.deleteOnExit(self._path)
 
+    def remove_temporary(self) -> None:
+        """Remove the folder now, provided that this application made it with ``create_temporary``."""
+        if self._fs.cancelDeleteOnExit(self._path):
+            self._fs.delete(self._path, True)
+
     def touch(self, name: str) -> None:
-        self._fs.create(self._path.suffix(f"/{name}"), False).close()
+        self.write(name, b"")
+
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file. It must not exist yet."""
+        stream = self._fs.create(self._path.suffix(f"/{name}"), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
 
 
 @dataclass(frozen=True, order=True)

@@ -5,11 +5,19 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.sources.folders import Folder
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The folder that ``materialize`` made for each frame. These are the only ones that ``release`` can remove.
+_materialized: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -41,6 +49,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and gives Spark the true size by which to decide for or against a broadcast.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark)
+    rows.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _materialized[stored] = Folder(spark, folder)
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the scratch space of materialized frames that nothing will read again. Other frames are left alone."""
+    for frame in frames:
+        if folder := _materialized.pop(frame, None):
+            folder.remove_temporary()
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have the actions inside drop their shuffle files when they end, and not at some later garbage collection."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)

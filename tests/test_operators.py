@@ -82,13 +82,12 @@ def test_joining_children_is_a_left_join(spark):
     assert rows_of(join_children(parents, children, "id")) == rows_of(parents.join(children, "id", "left"))
 
 
-@pytest.mark.parametrize("small_remainder", [0, 10_000], ids=["passes only", "finished by one task"])
-def test_components_of_a_chain_a_star_and_strays(spark, small_remainder):
+def test_components_of_a_chain_a_star_and_strays(spark):
     dice = random.Random(3)
     chain = dice.sample(range(-100, 200), 300)
     edges = list(zip(chain, chain[1:])) + [(300, n) for n in range(200, 400)]
     edges += [(dice.randrange(400, 600), dice.randrange(400, 600)) for _ in range(90)]
-    found = connected_components(spark.range(-100, 600), spark.createDataFrame(edges), small_remainder)
+    found = connected_components(spark.range(-100, 600), spark.createDataFrame(edges))
     assert rows_of(found) == brute_force.components(range(-100, 600), edges)
 
 
