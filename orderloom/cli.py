@@ -12,12 +12,15 @@ from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from fractions import Fraction
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom import streaming
 from orderloom.jobs import JOBS
 from orderloom.loading.dataset import open_dataset
 from orderloom.loading.dumps import load_dumps
+from orderloom.loading.statements import insert_each, update_each
+from orderloom.model import TABLES
 from orderloom.reports.returns import Limits
 from orderloom.session import build_session
 from orderloom.streaming.runner import Pace
@@ -49,22 +52,54 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if job in streaming.__all__:
         options["pace"] = Pace(options.pop("max_files"), options.pop("every"), options.pop("most_pieces"))
 
-    result = JOBS[job](spark, source, **options)
+    result = (JOBS | _STATEMENTS)[job](spark, source, **options)
     if save_to:
         result.write.parquet(save_to)
     else:
         result.show(shown, truncate=60)
 
 
+def _insert(spark: SparkSession, source: str, table: str, rows: str, by: str | None, tag: str | None) -> DataFrame:
+    """Insert rows into any table of a loaded dataset under its rules, and tell what became of each statement."""
+    offered = spark.read.parquet(rows)
+    if not by:
+        offered, by = offered.withColumn("statement", F.lit(1)), "statement"
+    return insert_each(open_dataset(spark, source), table, offered, by, tag)
+
+
+def _update(
+    spark: SparkSession, source: str, table: str, rows: str, sequence: str, upsert: bool, tag: str | None
+) -> DataFrame:
+    """Update any table of a loaded dataset by primary key under its rules, and tell what became of each statement."""
+    return update_each(open_dataset(spark, source), table, spark.read.parquet(rows), sequence, upsert=upsert, tag=tag)
+
+
+_STATEMENTS = {"insert": _insert, "update": _update}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderloom", description="Order and fulfilment analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        about = inspect.getdoc(job).replace("``", "")
+
+    def add_command(name: str, run: Callable, about_source: str) -> argparse.ArgumentParser:
+        about = inspect.getdoc(run).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
-        command.add_argument("source", help="the landing folder")
+        command.add_argument("source", help=about_source)
         command.add_argument("--save-to", metavar="FOLDER", help="write the result as Parquet into a new folder")
         command.add_argument("--show", type=int, default=25, metavar="N", help="rows to print otherwise")
+        return command
+
+    insert, update = (add_command(name, run, "the output folder of a load") for name, run in _STATEMENTS.items())
+    for command in (insert, update):
+        command.add_argument("table", choices=TABLES, metavar="table")
+        command.add_argument("rows", help="a Parquet file or folder")
+        command.add_argument("--tag", help="a name under which the command may be repeated without effect")
+    insert.add_argument("--by", metavar="COLUMN", help="an id that groups the rows into statements; otherwise one")
+    update.add_argument("--sequence", required=True, metavar="COLUMN", help="the id that orders the statements")
+    update.add_argument("--upsert", action="store_true", help="insert the rows that aren't there")
+
+    for name, job in JOBS.items():
+        command = add_command(name, job, "the landing folder")
         if name in streaming.__all__:
             command.add_argument("--max-files", type=int, default=Pace.max_files, help="files per micro-batch")
             command.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")

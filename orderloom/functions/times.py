@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +33,13 @@ def month_of(time: str) -> Column:
     return F.substring(day_of(time).cast("string"), 1, len("YYYY-MM"))
 
 
+def in_months(time: str, months: Iterable[str]) -> Column:
+    """Whether a time lies in one of some months, given as 'YYYY-MM', as ranges that reach the Parquet scan."""
+    starts = [midnight(date.fromisoformat(f"{month}-01")) for month in months]
+    one_month = F.expr("INTERVAL 1 MONTH")
+    return reduce(or_, [(F.col(time) >= start) & (F.col(time) < start + one_month) for start in starts])
+
+
 def days_between(start: str, end: str) -> Column:
     """Calendar days from ``start`` to ``end``. The clock is ignored: 23:59 to 00:01 is one day."""
     return F.datediff(day_of(end), day_of(start))

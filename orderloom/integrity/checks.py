@@ -55,9 +55,9 @@ def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
     """Find foreign keys without a parent row. A parent counts even if it breaks other rules."""
     tables = open_tables(spark, source)
     return _report(
-        (table, rules.orphans(tables[table.name], field, tables))
+        (table, rules.reference_violations(tables[table.name], table, tables, inserting=False))
         for table in TABLES.values()
-        for field in table.foreign_keys
+        if table.foreign_keys
     )
 
 

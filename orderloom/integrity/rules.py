@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.convert import converted
 from orderloom.functions.text import fold
-from orderloom.model import TABLES, TEXT, Field, Key, Table
+from orderloom.model import TABLES, TEXT, Key, Table
 from orderloom.operators.combine import join_summary, union_all
-from orderloom.sources.landing import Tables
+from orderloom.sources.landing import MASTER_TABLES, Tables
 
 RETURN_QUANTITY = "return_quantity"
+# SQLSTATE codes for a broken business rule and for any other broken constraint.
+BUSINESS_RULE_STATE = "45000"
+CONSTRAINT_STATE = "23000"
 
 Conditions = dict[str, Column]
 
@@ -58,10 +61,18 @@ def row_conditions(rows: DataFrame, table: Table) -> Conditions:
     return {rule: condition for kind in kinds for rule, condition in kind(rows, table).items()}
 
 
+def breaks_any(conditions: Conditions) -> Column:
+    return reduce(or_, conditions.values())
+
+
+def broken_rules(conditions: Conditions) -> Column:
+    """The names of the conditions that are true of a row."""
+    return F.array_compact(F.array(*[F.when(condition, rule) for rule, condition in conditions.items()]))
+
+
 def breaking(rows: DataFrame, conditions: Conditions) -> DataFrame:
     """Each row once per condition that is true of it, in a single scan. A null condition is no violation."""
-    broken = F.array(*[F.when(condition, rule) for rule, condition in conditions.items()])
-    return rows.where(reduce(or_, conditions.values())).withColumn("rule", F.explode(F.array_compact(broken)))
+    return rows.where(breaks_any(conditions)).withColumn("rule", F.explode(broken_rules(conditions)))
 
 
 def typed(rows: DataFrame, table: Table) -> DataFrame:
@@ -71,12 +82,27 @@ def typed(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns({f.name: converted(F.col(f.name), found[f.name], f.dtype) for f in differing})
 
 
-def orphans(rows: DataFrame, field: Field, parents: Tables) -> DataFrame:
-    """Rows whose foreign key has a value that is no parent's primary key."""
-    (parent_key,) = TABLES[field.parent].primary_key
-    known = parents[field.parent].select(F.col(parent_key).alias(field.name))
-    unmatched = rows.where(F.col(field.name).isNotNull()).join(known, field.name, "left_anti")
-    return unmatched.withColumn("rule", F.lit(f"foreign_key:{field.name}"))
+def with_references(rows: DataFrame, table: Table, parents: Tables) -> tuple[DataFrame, Conditions]:
+    """``rows`` joined to the keys of all their parents in one pass, and the conditions that one of these is missing.
+
+    The small master tables come last, so that their marks are carried through no shuffle.
+    """
+    conditions = {}
+    for field in sorted(table.foreign_keys, key=lambda field: field.parent in MASTER_TABLES):
+        (parent_key,), found = TABLES[field.parent].primary_key, f"_parent_{field.name}"
+        known = parents[field.parent].select(F.col(parent_key).alias(found))
+        # Delivered master data may repeat a code. Ids never repeat.
+        rows = rows.join(known.distinct() if field.dtype == TEXT else known, F.col(field.name) == F.col(found), "left")
+        conditions[f"foreign_key:{field.name}"] = F.col(field.name).isNotNull() & F.col(found).isNull()
+    return rows, conditions
+
+
+def reference_violations(rows: DataFrame, table: Table, parents: Tables, inserting: bool = True) -> DataFrame:
+    """Violations of the rules that look at other tables. The limit on returned quantities applies to inserts only."""
+    joined, conditions = with_references(rows, table, parents)
+    if inserting and table.name == "returnitems":
+        joined, conditions[RETURN_QUANTITY] = with_ordered_quantity(joined, parents["orderitems"]), exceeds_order()
+    return breaking(joined, conditions).select(*rows.columns, "rule")
 
 
 def with_ordered_quantity(return_lines: DataFrame, orderitems: DataFrame) -> DataFrame:
@@ -130,12 +156,10 @@ def taking_stored_key(rows: DataFrame, table: Table, key: Key, stored: DataFrame
 
 
 def value_violations(rows: DataFrame, table: Table, parents: Tables, inserting: bool = True) -> DataFrame:
-    """Violations of every rule but the keys'. The limit on returned quantities applies to inserts only."""
-    converted_rows = typed(rows, table)
+    """Violations of every rule but the keys'."""
     found = [typed(breaking(rows, row_conditions(rows, table)), table)]
-    found += [orphans(converted_rows, field, parents) for field in table.foreign_keys]
-    if inserting and table.name == "returnitems":
-        found.append(over_returned(converted_rows, parents["orderitems"]))
+    if table.foreign_keys:
+        found.append(reference_violations(typed(rows, table), table, parents, inserting))
     return union_all(found)
 
 

@@ -4,23 +4,23 @@ Each batch is stored whole or refused whole, and a refused batch takes no keys,
 All batches are checked together in a fixed number of joins. Only those that compete for a key depend on
 their order, and ``blocked_claimants`` settles these.
 
-Accepted batches are appended in one write, and refused ones in a second. Both keep their ``batch_id``, and a run
-skips the batches that it finds in either table. After a stop between the two writes, the next run refuses the
-same batches again.
+A feed's rows come late, so a later run may bring more rows of a batch that has been decided, or a whole batch that
+should have had an earlier turn. That batch and all after it are then decided again. However a feed is cut into runs,
+the table ends up as if it had come in one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from orderloom.facts import without_copies
 from orderloom.integrity import rules
-from orderloom.loading.statements import BUSINESS_RULE_STATE
-from orderloom.model import TABLES, TEXT, Key, Table
+from orderloom.model import TABLES, Key, Table
 from orderloom.operators.claims import blocked_claimants
 from orderloom.operators.combine import union_all
+from orderloom.operators.keyed import Reach, id_block
 from orderloom.sources.landing import Source, Tables, open_tables, row_schema
 from orderloom.sources.scratch import materialize, output_folder
 from orderloom.sources.stored import StoredTable
@@ -30,40 +30,79 @@ OVER_QUANTITY, INVALID, DUPLICATE = "over_quantity", "invalid", "duplicate"
 STORED = "stored"
 
 
+def judge_batches(pending: DataFrame, table: Table, stored: DataFrame, parents: Tables) -> DataFrame:
+    """``pending`` with each row's ``outcome``, which is its batch's, and the ``rules`` that the row itself breaks.
+
+    ``pending`` has a ``batch_id`` and a unique ``write_id``, and is read several times.
+    """
+    faults = materialize(_faults(pending, table, stored, parents))
+    faulty = materialize(faults.groupBy("batch_id").agg(_outcome(table).alias("outcome")))
+    claims = materialize(_claims(pending.join(faulty, "batch_id", "left_anti"), table))
+    blocked = blocked_claimants(claims.select("batch_id", "claim")).toDF("batch_id")
+    refusals = faulty.unionByName(blocked.withColumn("outcome", F.lit(DUPLICATE)))
+
+    violations = faults.unionByName(_lost_claims(claims, blocked))
+    broken = violations.groupBy("write_id").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
+    return pending.join(refusals, "batch_id", "left").fillna({"outcome": STORED}).join(broken, "write_id", "left")
+
+
 class BatchedTable:
-    """A keyed table in ``tables/<name>`` that takes batches, and its refused batches in ``refused/<name>``."""
+    """A keyed table in ``tables/<name>`` that takes batches, and a ``journal`` of their rows in ``batches/<name>``.
+
+    One write to the journal decides a run. A second makes the table follow, and if the run stops before that, the
+    next one does it first. Both are kept by blocks of batch ids, so deciding again rewrites only the latest blocks.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str, name: str):
         self.table = TABLES[name]
-        verdict = [StructField("outcome", TEXT), StructField("rules", ArrayType(TEXT))]
-        self.stored = StoredTable(spark, f"{output_dir}/tables/{name}", row_schema(name))
-        self.refused = StoredTable(spark, f"{output_dir}/refused/{name}", StructType([*row_schema(name), *verdict]))
+        verdict = StructType.fromDDL("outcome string, rules array<string>, was_stored boolean")
+        schema, block = row_schema(name), id_block("batch_id")
+        self.stored = StoredTable(spark, f"{output_dir}/tables/{name}", schema, block)
+        self.journal = StoredTable(spark, f"{output_dir}/batches/{name}", StructType([*schema, *verdict]), block)
 
     def insert(self, writes: DataFrame, parents: Tables) -> None:
-        """Store or refuse every batch of ``writes`` that no earlier run has decided."""
-        table, earlier = self.table, self.stored.read()
-        if self.stored.versions.newest():
-            writes = writes.join(materialize(self.outcomes()), "batch_id", "left_anti")
-        pending = materialize(without_copies(writes, table.name))
-
-        faults = materialize(_faults(pending, table, earlier, parents))
-        faulty = materialize(faults.groupBy("batch_id").agg(_outcome(table).alias("outcome")))
-        claims = materialize(_claims(pending.join(faulty, "batch_id", "left_anti"), table))
-        blocked = blocked_claimants(claims.select("batch_id", "claim")).toDF("batch_id")
-        refusals = faulty.unionByName(blocked.withColumn("outcome", F.lit(DUPLICATE)))
-
-        self.stored.append(pending.join(refusals, "batch_id", "left_anti"))
-        violations = faults.unionByName(_lost_claims(claims, blocked))
-        broken = violations.groupBy("write_id").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
-        self.refused.append(pending.join(refusals, "batch_id").join(broken, "write_id", "left"))
+        """Store or refuse the batches of all ``writes`` that no earlier run has seen."""
+        self._follow_journal()
+        unseen = without_copies(writes, self.table.name).join(self.journal.read(), "write_id", "left_anti")
+        pending, earlier = materialize(unseen.withColumn("was_stored", F.lit(False))), self.stored.read()
+        blocks, settled = set(), self.journal.scan([])
+        if self.journal.versions.newest():
+            (first,) = pending.agg(F.min("batch_id")).first()
+            if first is None:
+                return
+            is_reopened = F.col("batch_id") >= first
+            blocks = Reach(self.journal.read().where(is_reopened), "batch_id").blocks
+            known = self.journal.read(blocks).withColumn("was_stored", _is_stored())
+            settled, reopened = known.where(~is_reopened), known.where(is_reopened).drop("outcome", "rules")
+            pending, earlier = pending.unionByName(reopened), self._except(earlier, reopened.where("was_stored"))
+        self.journal.restate(judge_batches(pending, self.table, earlier, parents).unionByName(settled), blocks)
+        self._follow_journal()
+
+    def refused(self) -> DataFrame:
+        """The rows of the refused batches, with their ``outcome`` and ``rules``."""
+        return self.journal.read().where(~_is_stored()).drop("was_stored")
 
     def outcomes(self) -> DataFrame:
         """``(batch_id, row_count, outcome)`` for every batch decided so far."""
-        stored = self.stored.read().dropna(subset="batch_id").select("batch_id", F.lit(STORED).alias("outcome"))
-        rows = stored.unionByName(self.refused.read().select("batch_id", "outcome"))
-        counted = rows.groupBy("batch_id", "outcome").agg(F.count("*").alias("row_count"))
+        counted = self.journal.read().groupBy("batch_id", "outcome").agg(F.count("*").alias("row_count"))
         return counted.select("batch_id", "row_count", "outcome")
 
+    def _follow_journal(self) -> None:
+        decision = self.journal.versions.newest()
+        if not decision or self.stored.has(tag := f"journal{decision.number}"):
+            return
+        decided = self.journal.read_version(decision)
+        changed, blocks = decided.where(_is_stored() != F.col("was_stored")), set()
+        added, withdrawn = changed.where(_is_stored()), changed.where("was_stored")
+        if self.stored.pieces() and not withdrawn.isEmpty():
+            holding = self.stored.read().join(withdrawn, list(self.table.primary_key), "left_semi")
+            blocks = {block for (block,) in holding.select(id_block("batch_id")).distinct().collect()}
+        remaining = self._except(self.stored.read(blocks), withdrawn)
+        self.stored.restate(remaining.unionByName(added.select(remaining.columns)), blocks, tag)
+
+    def _except(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        return rows.join(others, list(self.table.primary_key), "left_anti")
+
 
 def insert_review_batches(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Append batches of reviews, and tell for each whether it was 'stored', 'invalid' or a 'duplicate'."""
@@ -78,13 +117,19 @@ def insert_return_batches(spark: SparkSession, source: Source, output_dir: str |
     tables = open_tables(spark, source)
     lines = BatchedTable(spark, output_folder(spark, output_dir), "returnitems")
     lines.insert(tables["returnitems"], tables)
-    return lines.outcomes().withColumn("sql_state", F.when(F.col("outcome") == OVER_QUANTITY, BUSINESS_RULE_STATE))
+    sql_state = F.when(F.col("outcome") == OVER_QUANTITY, rules.BUSINESS_RULE_STATE)
+    return lines.outcomes().withColumn("sql_state", sql_state)
+
+
+def _is_stored() -> Column:
+    return F.col("outcome") == STORED
 
 
 def _faults(pending: DataFrame, table: Table, stored: DataFrame, parents: Tables) -> DataFrame:
     """The violations that don't depend on the fate of other pending batches."""
-    repeated = [rules.sharing_key(pending, table, key, within=["batch_id"]) for key in table.keys]
-    taken = [rules.taking_stored_key(pending, table, key, stored) for key in table.keys]
+    rows = rules.typed(pending, table)
+    repeated = [rules.sharing_key(rows, table, key, within=["batch_id"]) for key in table.keys]
+    taken = [rules.taking_stored_key(rows, table, key, stored) for key in table.keys]
     found = union_all([rules.value_violations(pending, table, parents), *repeated, *taken])
     return found.select("batch_id", "write_id", "rule")
 
@@ -96,7 +141,7 @@ def _claims(rows: DataFrame, table: Table) -> DataFrame:
         values = [value.alias(name) for name, value in rules.key_values(table, key).items()]
         return F.struct(F.lit(key.rule).alias("rule"), F.to_json(F.struct(*values)).alias("claim"))
 
-    return rows.select("batch_id", "write_id", F.inline(F.array(*map(claim, table.keys))))
+    return rules.typed(rows, table).select("batch_id", "write_id", F.inline(F.array(*map(claim, table.keys))))
 
 
 def _lost_claims(claims: DataFrame, blocked: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cache, partial, reduce
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from orderloom.operators.combine import totals_of_each, union_all
 from orderloom.session import Step, run_together
 from orderloom.sources.folders import Folder
 from orderloom.sources.landing import Source, Tables, open_tables, row_number_column, row_schema
-from orderloom.sources.scratch import materialize, output_folder
+from orderloom.sources.scratch import output_folder
 from orderloom.sources.stored import StoredDataset, StoredTable
 
 
@@ -27,6 +28,11 @@ def open_dataset(spark: SparkSession, output_dir: str) -> StoredDataset:
     return _dataset_in(spark, output_dir)
 
 
+def is_loaded(spark: SparkSession, output_dir: str) -> bool:
+    """Whether ``output_dir`` holds a dataset with its master data, and not just a table that some job keeps there."""
+    return _dataset_in(spark, output_dir).table("locations").versions.newest() is not None
+
+
 def open_quarantine(spark: SparkSession, output_dir: str, name: str) -> StoredTable:
     """The rows of one table that a load rejected, as delivered, each with the ``rules`` that it breaks."""
     schema = StructType([*row_schema(name), StructField("rules", ArrayType(TEXT))])
@@ -70,40 +76,66 @@ def load_dataset(
     return totals_of_each("table_name", {name: verdicts(name) for name in TABLES})
 
 
-def load_tables(spark: SparkSession, tables: Tables, output_dir: str, run_id: str | None = None) -> StoredDataset:
-    """Load each table as soon as its parents are stored. Its children don't wait for its quarantine."""
-    dataset = _dataset_in(spark, output_dir)
+def load_tables(
+    spark: SparkSession,
+    tables: Tables,
+    output_dir: str,
+    run_id: str | None = None,
+    names: Iterable[str] = TABLES,
+    amend: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
+) -> StoredDataset:
+    """Load the tables ``names`` and all that they refer to, each as soon as its parents are stored.
 
-    @cache
-    def broken_rules(name: str) -> DataFrame:
-        return materialize(_broken_rules(tables[name], TABLES[name], dataset))
+    ``amend`` may change a table's columns after its rows have been judged and before they are written.
+    """
+    dataset, rejected = _dataset_in(spark, output_dir), {}
 
     def accept(name: str) -> None:
-        if not dataset.table(name).has(run_id):
-            sound = without_copies(tables[name], name).join(broken_rules(name), row_number_column(name), "left_anti")
-            dataset.table(name).replace(rules.typed(sound, TABLES[name]), run_id)
+        if not open_quarantine(spark, output_dir, name).has(run_id):
+            judged = with_verdicts(tables[name], TABLES[name], dataset)
+            if amend and name in amend:
+                judged = amend[name](judged)
+            rejected[name] = dataset.table(name).replace_sifted(judged, "rejected", run_id)
 
     def reject(name: str) -> None:
-        if not (quarantine := open_quarantine(spark, output_dir, name)).has(run_id):
-            rejected = without_copies(tables[name], name).join(broken_rules(name), row_number_column(name))
-            quarantine.replace(rejected, run_id)
+        if name in rejected:
+            open_quarantine(spark, output_dir, name).replace(rejected[name], run_id)
 
     steps = {}
-    for name, table in TABLES.items():
-        steps[name] = Step(partial(accept, name), after=[field.parent for field in table.foreign_keys])
+    for name in _with_ancestors(names):
+        steps[name] = Step(partial(accept, name), after=[field.parent for field in TABLES[name].foreign_keys])
         steps[f"quarantine/{name}"] = Step(partial(reject, name), after=[name])
     run_together(spark, steps)
     return dataset
 
 
+def with_verdicts(offered: DataFrame, table: Table, accepted_parents: Tables) -> DataFrame:
+    """Each offered write once, typed. Where it breaks a rule, ``rejected`` holds it as delivered with its ``rules``.
+
+    The rules that compare rows are checked on keys and row numbers alone. The whole rows are shuffled at most once,
+    by their number, which serves both to drop a feed's copies and to meet those findings.
+    """
+    number, rows = row_number_column(table.name), without_copies(offered, table.name)
+    keys = rules.typed(offered, table)
+    found = [rules.repeating_key(keys, table, key, number) for key in table.keys if key.columns != (number,)]
+    if table.foreign_keys:
+        found.append(rules.reference_violations(keys, table, accepted_parents))
+    rows = rows.join(union_all(found).groupBy(number).agg(F.collect_set("rule").alias("found")), number, "left")
+
+    conditions = rules.row_conditions(rows, table)
+    broken = F.sort_array(F.concat(rules.broken_rules(conditions), F.coalesce("found", F.array())))
+    is_rejected = rules.breaks_any(conditions) | F.col("found").isNotNull()
+    rejected = F.when(is_rejected, F.struct(*offered.columns, broken.alias("rules")))
+    return rules.typed(rows.withColumn("rejected", rejected), table).select(*table.columns, "rejected")
+
+
 def _dataset_in(spark: SparkSession, output_dir: str) -> StoredDataset:
     return StoredDataset(spark, f"{output_dir}/tables")
 
 
-def _broken_rules(offered: DataFrame, table: Table, accepted_parents: Tables) -> DataFrame:
-    """The number of each row to reject, with its ``rules``. Only keys and row numbers are shuffled to find them."""
-    number = row_number_column(table.name)
-    keys = [key for key in table.keys if key.columns != (number,)]
-    repeats = [rules.repeating_key(rules.typed(offered, table), table, key, number) for key in keys]
-    found = union_all([rules.value_violations(offered, table, accepted_parents), *repeats])
-    return found.groupBy(number).agg(F.sort_array(F.collect_set("rule")).alias("rules"))
+def _with_ancestors(names: Iterable[str]) -> list[str]:
+    wanted = set(names)
+    for table in reversed(TABLES.values()):
+        if table.name in wanted:
+            wanted.update(field.parent for field in table.foreign_keys)
+    return [name for name in TABLES if name in wanted]

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from orderloom.functions.times import month_of, parse_time
-from orderloom.model import ID, TABLES, TEXT
-from orderloom.operators.keyed import apply_changes, narrowed_to
+from orderloom.functions.times import parse_time
+from orderloom.loading.dataset import is_loaded
+from orderloom.model import ID, TABLES
+from orderloom.operators.keyed import apply_changes
+from orderloom.session import Step, run_together
 from orderloom.sources.landing import Source, open_tables, row_schema
-from orderloom.sources.merged import MOST_PIECES, MergedTable
+from orderloom.sources.merged import History
 from orderloom.sources.scratch import output_folder
 from orderloom.sources.stored import StoredTable
 
@@ -28,50 +32,21 @@ def with_updates(shipments: DataFrame, usable: DataFrame) -> DataFrame:
     return apply_changes(shipments, usable, ["shipment_id"], "update_id")
 
 
-def open_refused_updates(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{output_dir}/refused/shipment_updates", row_schema("shipment_updates"))
-
-
-class TrackedShipments(MergedTable):
-    """Stored shipments, kept by month, that remember the update that last changed them."""
-
-    def __init__(self, spark: SparkSession, output_dir: str, most_pieces: int = MOST_PIECES):
-        tracking = [StructField("applied_update_id", ID), StructField("ship_month", TEXT)]
-        schema = StructType([*TABLES["shipments"].schema, *tracking])
-        table = StoredTable(spark, f"{output_dir}/shipments", schema, partition_by="ship_month")
-        super().__init__(table, _most_updated, most_pieces)
-
-    def add(self, shipments: DataFrame) -> None:
-        """Store the shipments that aren't stored yet."""
-        new = shipments.join(self.table.read(), "shipment_id", "left_anti")
-        tracking = {"applied_update_id": F.lit(None).cast(ID), "ship_month": month_of("created_at")}
-        self.table.append(new.withColumns(tracking))
-
-    def update(self, usable: DataFrame, tag: str | None = None) -> None:
-        """Apply updates in any order, writing only the shipments that they name."""
-        stored = narrowed_to(self.table.read(), usable, "shipment_id")
-        named = stored.join(usable.select("shipment_id").distinct(), "shipment_id")
-        self.merge(with_updates(named, usable), tag)
-
-    def updated(self) -> DataFrame:
-        """The shipments that an update has changed. The others are left out before any pieces are combined."""
-        return self.combine(self.table.read().dropna(subset="applied_update_id"))
+def open_refused_updates(spark: SparkSession, output_dir: str) -> History:
+    return History(spark, f"{output_dir}/refused/shipment_updates", row_schema("shipment_updates"), "update_id")
 
 
 def apply_delivery_updates(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Store the shipments with each one's last usable update applied, and set unreadable updates aside.
 
-    A winning null clears the time. Returns every shipment's delivery time and the update that set it, if any.
+    If ``output_dir`` holds a loaded dataset, it is that dataset's shipments that are updated; otherwise they are taken
+    from the source. A winning null clears the time. Returns every shipment's time and the update that set it, if any.
     """
     tables, output_dir = open_tables(spark, source), output_folder(spark, output_dir)
     usable, unreadable = split_updates(tables["shipment_updates"])
-    open_refused_updates(spark, output_dir).replace(unreadable)
-    stored = TrackedShipments(spark, output_dir).table
-    stored.replace(with_updates(tables["shipments"], usable).withColumn("ship_month", month_of("created_at")))
+    schema = StructType([*TABLES["shipments"].schema, StructField("applied_update_id", ID)])
+    stored = StoredTable(spark, f"{output_dir}/tables/shipments", schema)
+    updated = with_updates(stored.read() if is_loaded(spark, output_dir) else tables["shipments"], usable)
+    set_aside = partial(open_refused_updates(spark, output_dir).add_new, unreadable)
+    run_together(spark, {"refused": Step(set_aside), "shipments": Step(partial(stored.replace, updated))})
     return stored.read().select("shipment_id", "delivered_at", "applied_update_id")
-
-
-def _most_updated(shipments: DataFrame) -> DataFrame:
-    """Each shipment's row with the greatest applied update. In a struct, a missing update sorts first."""
-    values = F.struct("applied_update_id", *shipments.drop("shipment_id", "applied_update_id").columns)
-    return shipments.groupBy("shipment_id").agg(F.max(values).alias("newest")).select("shipment_id", "newest.*")

@@ -1,22 +1,29 @@
-"""Insert into and update a stored dataset the way a database would: entirely, or not at all."""
+"""Insert into and update a stored dataset the way a database would: a statement counts entirely, or not at all.
+
+``insert`` and ``update`` take one statement and raise if it is refused. ``insert_each`` and ``update_each`` take any
+number of them at once, carry out those that keep the rules, and account for all of them in a log beside the table.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import key_text
 from orderloom.integrity import rules
+from orderloom.loading.batches import STORED, judge_batches
 from orderloom.loading.conform import fill_defaults
-from orderloom.model import TABLES, Table
-from orderloom.operators.combine import union_all
+from orderloom.model import ID, TABLES, Key, Table
+from orderloom.operators.combine import join_summary, union_all
 from orderloom.operators.keyed import apply_changes
-from orderloom.sources.scratch import materialize
-from orderloom.sources.stored import StoredDataset
+from orderloom.sources.scratch import materialize, release
+from orderloom.sources.stored import StoredDataset, StoredTable
+
+NO_ROW, REFUSED, SUPERSEDED, APPLIED = "no_row", "refused", "superseded", "applied"
 
-# SQLSTATE codes for a broken business rule and for any other broken constraint.
-BUSINESS_RULE_STATE = "45000"
-CONSTRAINT_STATE = "23000"
+_LOG = "statement_id bigint, outcome string, rules array<string>, offered string"
 
 
 class Refused(ValueError):
@@ -26,7 +33,7 @@ class Refused(ValueError):
         super().__init__(f"{table.name} was left unchanged; violations: {counts}")
         self.violations = violations
         self.counts = counts
-        self.sql_state = BUSINESS_RULE_STATE if rules.RETURN_QUANTITY in counts else CONSTRAINT_STATE
+        self.sql_state = rules.BUSINESS_RULE_STATE if rules.RETURN_QUANTITY in counts else rules.CONSTRAINT_STATE
 
 
 def insert(dataset: StoredDataset, name: str, batch: DataFrame, tag: str | None = None) -> None:
@@ -65,6 +72,131 @@ def update(dataset: StoredDataset, name: str, changes: DataFrame, sequence: str)
     target.replace(updated)
 
 
+def open_log(dataset: StoredDataset, name: str) -> StoredTable:
+    """Every row that ``insert_each`` or ``update_each`` was offered for a table, with its statement's outcome.
+
+    A row that was set aside is kept as JSON in ``offered``, with the ``rules`` that it breaks.
+    """
+    return StoredTable(dataset.spark, f"{dataset.path}/{name}.statements", _LOG)
+
+
+def insert_each(dataset: StoredDataset, name: str, rows: DataFrame, by: str, tag: str | None = None) -> DataFrame:
+    """Insert the rows of each value of the id ``by`` as one statement, in ascending order.
+
+    Returns ``(statement_id, row_count, outcome)``. A second call with the same ``tag`` only returns that again.
+    """
+    table, target, log = TABLES[name], dataset.table(name), open_log(dataset, name)
+    logged = log.versions.tagged(tag)
+    if not target.has(tag):
+        _require_known(table, rows.drop(by).columns)
+        numbers = {"batch_id": _statement_id(by), "write_id": F.monotonically_increasing_id()}
+        pending = materialize(fill_defaults(rows, table).withColumns(numbers))
+        judged = materialize(judge_batches(pending, table, target.read(), dataset))
+        offered = F.when(F.col("outcome") != STORED, _as_json(rows))
+        logged = log.append(judged.withColumns({"statement_id": F.col("batch_id"), "offered": offered}), tag)
+        target.append(rules.typed(judged.where(F.col("outcome") == STORED), table), tag)
+        release(pending, judged)
+    counted = log.read_version(logged).groupBy("statement_id", "outcome").agg(F.count("*").alias("row_count"))
+    return counted.select("statement_id", "row_count", "outcome")
+
+
+def update_each(
+    dataset: StoredDataset,
+    name: str,
+    statements: DataFrame,
+    sequence: str,
+    columns: Sequence[str] | None = None,
+    by: Sequence[str] | None = None,
+    upsert: bool = False,
+    tag: str | None = None,
+) -> DataFrame:
+    """Let each row of ``statements``, in the order of ``sequence``, set ``columns`` on the row that it names.
+
+    It names it ``by`` a key, the primary one by default, and by default sets every other column that it carries. With
+    ``upsert`` it inserts a row that isn't there. Statements with the same number must be copies. A value of another
+    unique key stays with the row that held it before the call, or else with the first to ask for it.
+
+    Returns ``(statement_id, outcome)``. A second call with the same ``tag`` only returns that again.
+    """
+    table, target, log = TABLES[name], dataset.table(name), open_log(dataset, name)
+    logged, by = log.versions.tagged(tag), list(by or table.primary_key)
+    if not target.has(tag):
+        _require_known(table, statements.drop(sequence).columns)
+        columns = list(columns or statements.drop(sequence, *by, *table.primary_key).columns)
+        stored, statements = target.read(), statements.dropDuplicates([sequence])
+        results = materialize(_resulting_rows(statements, sequence, stored, table, by, columns))
+        other_keys = [key for key in table.keys if list(key.columns) != by]
+        changing = [key for key in other_keys if upsert or set(key.columns) & set(columns)]
+        judged = materialize(_judge_updates(results, table, dataset, by, changing, upsert))
+
+        is_set_aside = F.col("outcome").isin(NO_ROW, REFUSED)
+        logged = log.append(judged.withColumn("offered", F.when(is_set_aside, F.col("offered"))), tag)
+        applied = judged.where(F.col("outcome") == APPLIED).select(table.columns)
+        target.replace(stored.join(applied, by, "left_anti").unionByName(applied), tag)
+        release(results, judged)
+    return log.read_version(logged).select("statement_id", "outcome")
+
+
+def _resulting_rows(
+    statements: DataFrame, sequence: str, stored: DataFrame, table: Table, by: list[str], columns: list[str]
+) -> DataFrame:
+    """The typed row that each statement would leave, whether it ``is_stored``, and the rules for ``unread`` values."""
+    offered = fill_defaults(statements.withColumn("offered", _as_json(statements)), table)
+    misfits = rules.misfit_values(offered, table)
+    unread = rules.broken_rules({rule: misfits[rule] for rule in misfits if rule.startswith("type:")})
+    notes = {"statement_id": _statement_id(sequence), "unread": unread.cast("array<string>")}
+    offered = rules.typed(offered.withColumns(notes), table)
+
+    joined = offered.join(stored.select(*by, F.struct("*").alias("old")), by, "left")
+    is_stored = F.col("old").isNotNull()
+    kept = [name for name in table.columns if name not in (*by, *columns)]
+    values = {name: F.when(is_stored, F.col("old")[name]).otherwise(F.col(name)) for name in kept}
+    return joined.withColumns(values).select(*table.columns, *notes, "offered", is_stored.alias("is_stored"))
+
+
+def _judge_updates(
+    results: DataFrame, table: Table, dataset: StoredDataset, by: list[str], changing: list[Key], upsert: bool
+) -> DataFrame:
+    """``results`` with ``outcome`` and ``rules``. All set the same columns, so each can be judged by itself."""
+    has_row = F.col("is_stored") | F.lit(upsert)
+    found = [results.withColumn("rule", F.explode("unread"))]
+    found.append(rules.value_violations(results.where("is_stored"), table, dataset, inserting=False))
+    if upsert:
+        found.append(rules.value_violations(results.where(~F.col("is_stored")), table, dataset))
+
+    def sound() -> DataFrame:
+        return results.where(has_row).join(union_all(found), "statement_id", "left_anti")
+
+    for key in changing:
+        found.append(_taking_held_key(sound(), dataset[table.name], table, key, by))
+    broken = union_all(found).groupBy("statement_id").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
+    checked = results.join(materialize(broken), "statement_id", "left")
+
+    is_sound = has_row & F.col("rules").isNull()
+    last = checked.where(is_sound).groupBy(by).agg(F.max("statement_id").alias("last"))
+    ranked = checked.join(last.select("last"), F.col("statement_id") == F.col("last"), "left")
+    outcome = F.when(~has_row, NO_ROW).when(~is_sound, REFUSED).when(F.isnull("last"), SUPERSEDED).otherwise(APPLIED)
+    return ranked.withColumn("outcome", outcome)
+
+
+def _taking_held_key(results: DataFrame, stored: DataFrame, table: Table, key: Key, by: list[str]) -> DataFrame:
+    values = rules.key_values(table, key)
+    asking, holding = (rows.dropna(subset=list(key.columns)).withColumns(values) for rows in (results, stored))
+    # A stored row has no statement id, and so sorts first.
+    first = F.min(F.struct("statement_id", F.struct(*by).alias("row")))["row"].alias("holder")
+    holders = asking.unionByName(holding, allowMissingColumns=True).groupBy(*values).agg(first)
+    taking = join_summary(asking, holders, list(values)).where(F.col("holder") != F.struct(*by))
+    return taking.select(*results.columns, F.lit(key.rule).alias("rule"))
+
+
+def _statement_id(column: str) -> Column:
+    return F.coalesce(F.col(column).cast(ID), F.raise_error(f"a statement has no {column}"))
+
+
+def _as_json(rows: DataFrame) -> Column:
+    return F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+
+
 def _require_known(table: Table, columns: list[str]) -> None:
     if unknown := sorted(set(columns) - set(table.columns)):
         raise ValueError(f"{table.name} has no column {', '.join(unknown)}")

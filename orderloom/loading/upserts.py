@@ -1,21 +1,29 @@
-"""Merge numbered writes into keyed tables, whatever their order and however often they come."""
+"""Merge numbered writes into keyed tables, whatever their order and however often they come.
+
+If the output folder holds a loaded dataset, the merged rows are passed on to it under all its rules, so that its
+reports show them.
+"""
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.integrity import rules
+from orderloom.loading.dataset import is_loaded, open_dataset
+from orderloom.loading.statements import update_each
 from orderloom.model import TABLES
 from orderloom.operators.keyed import latest
 from orderloom.sources.landing import Source, open_tables, row_schema
-from orderloom.sources.merged import MergedTable
+from orderloom.sources.merged import History, MergedTable
 from orderloom.sources.scratch import output_folder
 from orderloom.sources.stored import StoredTable
 
+# What a later write changes in a review.
+REVIEW_CONTENT = ("rating", "review_comment", "updated_at")
+
 
 def upsert_inventory(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Merge stock counts into the stored positions, where the last complete count of each one stands.
@@ -27,6 +35,7 @@ def upsert_inventory(spark: SparkSession, source: Source, output_dir: str | None
     counts = rules.typed(counts, TABLES["inventory"])
     positions = MergedTable(StoredTable(spark, f"{output_dir}/inventory", counts.schema), _last_count)
     positions.merge(counts)
+    _pass_on(positions, counts, output_dir, "inventory", TABLES["inventory"].primary_key)
     return positions.read().drop("updated_at")
 
 
@@ -40,6 +49,7 @@ def upsert_reviews(spark: SparkSession, source: Source, output_dir: str | None =
     writes = writes.drop("batch_id").withColumn("first_write_id", F.col("write_id"))
     reviews = MergedTable(StoredTable(spark, f"{output_dir}/reviews", writes.schema), _merged_review)
     reviews.merge(writes)
+    _pass_on(reviews, writes, output_dir, "reviews", ("customer_id", "product_id"), REVIEW_CONTENT)
     return reviews.read().select(
         "customer_id", "product_id", "review_id", "created_at", "rating", "review_comment", "updated_at"
     )
@@ -48,12 +58,21 @@ def upsert_reviews(spark: SparkSession, source: Source, output_dir: str | None =
 def _admit(writes: DataFrame, name: str, output_dir: str) -> DataFrame:
     """The writes that are complete and in range. The others are added to ``refused_writes/<name>``."""
     conditions = rules.missing_values(writes, TABLES[name]) | rules.values_out_of_range(writes, TABLES[name])
-    is_refused = F.coalesce(reduce(or_, conditions.values()), F.lit(False))
-    refused = StoredTable(writes.sparkSession, f"{output_dir}/refused_writes/{name}", row_schema(name))
-    refused.append_new(writes.where(is_refused), "write_id")
+    is_refused = F.coalesce(rules.breaks_any(conditions), F.lit(False))
+    refused = History(writes.sparkSession, f"{output_dir}/refused_writes/{name}", row_schema(name), "write_id")
+    refused.add_new(writes.where(is_refused))
     return writes.where(~is_refused)
 
 
+def _pass_on(
+    merged: MergedTable, writes: DataFrame, output_dir: str, name: str, key: Sequence[str], columns: Sequence[str] = ()
+) -> None:
+    """Upsert the merged rows that ``writes`` name into the dataset in ``output_dir``, if there is one."""
+    if is_loaded(writes.sparkSession, output_dir):
+        rows = merged.read().join(writes.select(*key).distinct(), list(key)).select(*TABLES[name].columns, "write_id")
+        update_each(open_dataset(writes.sparkSession, output_dir), name, rows, "write_id", columns, key, upsert=True)
+
+
 def _last_count(counts: DataFrame) -> DataFrame:
     return latest(counts, TABLES["inventory"].primary_key, "write_id")
 
@@ -63,5 +82,5 @@ def _merged_review(writes: DataFrame) -> DataFrame:
         F.min("first_write_id").alias("first_write_id"),
         *[F.min_by(name, "first_write_id").alias(name) for name in ("review_id", "created_at")],
         F.max("write_id").alias("write_id"),
-        *[F.max_by(name, "write_id").alias(name) for name in ("rating", "review_comment", "updated_at")],
+        *[F.max_by(name, "write_id").alias(name) for name in REVIEW_CONTENT],
     )

@@ -5,78 +5,81 @@ none, which leaves them to later claimants. The rule is sequential, but most of
 whoever is first on all their keys wins, and whoever wants one of a winner's keys loses. See Blelloch,
 Fineman and Shun, "Greedy Sequential Maximal Independent Set and Matching are Parallel on Average" (2012).
 
-A long chain of conflicts would need a pass for every other link. So between passes, a bounded number of the earliest
-undecided claims is replayed in turn.
+Such passes go on for as long as each settles a good share of what is left, so there are few of them. What they can't
+settle are long chains of conflicts. Those that share no key are independent, and are replayed side by side.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.combine import join_summary, union_all
-from orderloom.sources.scratch import materialize
+from orderloom.operators.components import component_leaders
+from orderloom.sources.scratch import materialize, release
 
-# How many undecided claims one task replays in order. The number is approximate, but is never doubled.
-REPLAY_SIZE = 1_000_000
+# Another pass is made if the last one left at most this share of the claims undecided.
+_WORTH_A_PASS = 0.5
 
 
-def blocked_claimants(claims: DataFrame, replay_size: int = REPLAY_SIZE) -> DataFrame:
+def blocked_claimants(claims: DataFrame) -> DataFrame:
     """The claimants that lose, given ``claims`` of a bigint claimant and a text key. Repeated claims count once."""
     undecided, blocked = _contested(claims.toDF("claimant", "key")), []
-
-    def without(losers: DataFrame) -> DataFrame:
+    left = undecided.count()
+    while left:
         # With the losers gone, a winner's keys are no longer contested, so winners drop out as well.
-        blocked.append(materialize(losers))
-        return _contested(undecided.join(blocked[-1], "claimant", "left_anti"))
-
-    while True:
-        undecided = without(_sure_losers(undecided))
-        remaining = undecided.count()
-        if remaining <= replay_size:
+        blocked.append(materialize(_sure_losers(undecided)))
+        superseded, undecided = undecided, _contested(undecided.join(blocked[-1], "claimant", "left_anti"))
+        release(superseded)
+        before, left = left, undecided.count()
+        if left > _WORTH_A_PASS * before:
+            blocked.append(materialize(_replay(undecided)))
             break
-        undecided = without(_replay(_earliest(undecided, replay_size / remaining)))
-    if remaining:
-        blocked.append(materialize(_replay(undecided)))
-    return union_all(blocked)
+    return union_all(blocked or [undecided.select("claimant")])
 
 
 def _sure_losers(undecided: DataFrame) -> DataFrame:
-    ahead, behind = undecided.where("is_first"), undecided.where(~F.col("is_first"))
+    is_first = F.col("claimant") == F.col("first")
+    ahead, behind = undecided.where(is_first), undecided.where(~is_first)
     taken = join_summary(ahead, behind.select("claimant").distinct(), "claimant", "left_anti").select("key")
     return behind.join(materialize(taken), "key", "left_semi").select("claimant").distinct()
 
 
-def _earliest(undecided: DataFrame, share: float) -> DataFrame:
-    """All claims of the earliest claimants, about ``share`` of the rows. No later claim affects them."""
-    cutoff = undecided.agg(F.percentile_approx("claimant", share, math.ceil(2 / share))).first()[0]
-    return undecided.where(F.col("claimant") < cutoff)
-
-
 def _contested(claims: DataFrame) -> DataFrame:
-    """The claims on keys that several claimants want, marked with whether they are the key's first."""
+    """The claims on keys that several claimants want, with the ``first`` and the ``last`` of these."""
     rivals = claims.groupBy("key").agg(F.min("claimant").alias("first"), F.max("claimant").alias("last"))
-    contested = claims.join(materialize(rivals.where(F.col("first") < F.col("last"))), "key")
-    return materialize(contested.select("claimant", "key", (F.col("claimant") == F.col("first")).alias("is_first")))
+    rivals = materialize(rivals.where(F.col("first") < F.col("last")))
+    contested = materialize(claims.select("claimant", "key").join(rivals, "key"))
+    release(rivals)
+    return contested
 
 
 def _replay(claims: DataFrame) -> DataFrame:
-    """Apply the rule turn by turn to claims whose number has been checked."""
+    """Apply the rule turn by turn within each connected group of claimants.
+
+    A task streams through its groups, and remembers a taken key only until its last claimant has had a turn.
+    """
 
     def take_turns(batches):
+        from itertools import groupby, islice
+
         import pyarrow as pa
 
-        wanted, taken, losers = {}, set(), []
-        for batch in batches:
-            for claimant, key in zip(batch["claimant"].to_pylist(), batch["key"].to_pylist()):
-                wanted.setdefault(claimant, []).append(key)
-        for claimant in sorted(wanted):
-            if taken.isdisjoint(wanted[claimant]):
-                taken.update(wanted[claimant])
-            else:
-                losers.append(claimant)
-        yield pa.record_batch([pa.array(losers, pa.int64())], names=["claimant"])
-
-    return claims.select("claimant", "key").repartition(1).mapInArrow(take_turns, "claimant bigint")
+        def losers():
+            rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+            taken = set()
+            for claimant, own in groupby(rows, lambda row: row[0]):
+                wanted = {key: last for _, key, last in own}
+                if taken.isdisjoint(wanted):
+                    taken.update(wanted)
+                else:
+                    yield claimant
+                taken.difference_update(key for key, last in wanted.items() if last == claimant)
+
+        found = losers()
+        while some := list(islice(found, 100_000)):
+            yield pa.record_batch([pa.array(some, pa.int64())], names=["claimant"])
+
+    groups = component_leaders(claims.select("claimant", "first")).toDF("claimant", "group")
+    in_turn = claims.join(groups, "claimant").repartition("group").sortWithinPartitions("group", "claimant")
+    return in_turn.select("claimant", "key", "last").mapInArrow(take_turns, "claimant bigint")

@@ -22,6 +22,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))
 
 
+def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of some named frames, with the frame's name in a first column ``label``."""
+    return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
+
+
 def totals_by(rows: DataFrame, label: str, labels: Iterable[str]) -> DataFrame:
     """The sum of every other column per ``label``, with a row of zeros for each of ``labels`` that has no rows."""
     measures = [field for field in rows.schema if field.name != label]
@@ -33,7 +38,7 @@ def totals_by(rows: DataFrame, label: str, labels: Iterable[str]) -> DataFrame:
 
 def totals_of_each(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """One row per named frame, even an empty one, with the sum of each column. All frames are read in one stage."""
-    return totals_by(union_all(frame.withColumn(label, F.lit(name)) for name, frame in frames.items()), label, frames)
+    return totals_by(union_labelled(label, frames), label, frames)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

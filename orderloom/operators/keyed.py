@@ -6,11 +6,18 @@ Everything here is an aggregation, not a window, so the writes of a hot key shri
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate, pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEW_ROWS = 1_000_000
+# Ids fall into blocks of this many. Block numbers start over after the last, which bounds every list of blocks.
+BLOCK_IDS, _BLOCKS = 1 << 22, 1 << 14
+# A scan is filtered by at most this many ranges of ids. Beyond that, the closest ones are joined.
+_MOST_RANGES = 32
 
 
 def latest(writes: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:
@@ -38,12 +45,37 @@ def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str], seque
     return joined.withColumns(values).select(rows.columns)
 
 
-def narrowed_to(table: DataFrame, rows: DataFrame, column: str, few_rows: int = FEW_ROWS) -> DataFrame:
-    """A part of ``table`` that holds every match of ``rows`` on the id ``column``, found without a shuffle.
+def id_block(column: str) -> Column:
+    """The block of an id, as text."""
+    return F.pmod(F.call_function("div", F.col(column), F.lit(BLOCK_IDS)), F.lit(_BLOCKS)).cast("string")
 
-    The lowest and highest id reach the Parquet scan, which skips what lies outside them. The ids of up to
-    ``few_rows`` rows are also broadcast, so one straggler in a small increment doesn't pull in all the history.
-    """
-    low, high, count = rows.agg(F.min(column), F.max(column), F.count("*")).first()
-    in_range = table.where(F.col(column).between(F.lit(low), F.lit(high)))
-    return in_range.join(F.broadcast(rows.select(column)), column, "left_semi") if count <= few_rows else in_range
+
+class Reach:
+    """Where the ids of some rows lie: their ``blocks``, and the lowest and highest id in each."""
+
+    def __init__(self, rows: DataFrame, column: str):
+        self._ids, self._column = rows.select(column).dropna(), column
+        found = self._ids.groupBy(id_block(column)).agg(F.min(column), F.max(column), F.count("*")).collect()
+        self.blocks = {block for block, _, _, _ in found}
+        self._spans = sorted((low, high) for _, low, high, _ in found)
+        self._count = sum(count for _, _, _, count in found)
+
+    def narrow(self, table: DataFrame, few_rows: int = FEW_ROWS) -> DataFrame:
+        """A part of ``table`` that holds every row with one of the ids, found without a shuffle.
+
+        The ranges reach the Parquet scan, which skips what lies outside them, so a straggler in an increment adds only
+        its own neighbourhood. The ids of up to ``few_rows`` rows are also broadcast.
+        """
+        in_ranges = reduce(or_, [F.col(self._column).between(*span) for span in self._ranges()], F.lit(False))
+        near = table.where(in_ranges)
+        return near.join(F.broadcast(self._ids), self._column, "left_semi") if self._count <= few_rows else near
+
+    def _ranges(self) -> list[tuple[int, int]]:
+        lows, highs = [low for low, _ in self._spans], list(accumulate((high for _, high in self._spans), max))
+        widest_gaps = sorted(range(1, len(lows)), key=lambda at: highs[at - 1] - lows[at])[: _MOST_RANGES - 1]
+        return [(lows[start], highs[stop - 1]) for start, stop in pairwise(sorted({0, *widest_gaps, len(lows)}))]
+
+
+def narrowed_to(table: DataFrame, rows: DataFrame, column: str, few_rows: int = FEW_ROWS) -> DataFrame:
+    """A part of ``table`` that holds every match of ``rows`` on the id ``column``; see ``Reach.narrow``."""
+    return Reach(rows, column).narrow(table, few_rows)

@@ -1,11 +1,16 @@
 """Views and functions for people who work in SQL.
 
-All of them are temporary objects of the session. They hold no rows, and publishing again replaces them.
+All of them are temporary objects of the session, and publishing again replaces them. They are SQL text, kept in the
+folder ``views``, over one base view per table, so they are worked out from the tables whenever they are read. The base
+views of a landing folder see every file that is delivered, and those of a stored dataset every write that this
+application makes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
+from importlib.resources import files
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +18,14 @@ from pyspark.sql import functions as F
 
 from orderloom import reports
 from orderloom.functions.money import TOTAL
-from orderloom.functions.times import transit_days
 from orderloom.operators.combine import totals_of_each
-from orderloom.reports.deliveries import HIGH_DAYS, LOW_DAYS, timed_deliveries
-from orderloom.sources.landing import Source, open_tables
+from orderloom.reports.deliveries import HIGH_DAYS, LOW_DAYS
+from orderloom.sources.landing import Landing, Source, Tables, open_tables
+from orderloom.sources.stored import StoredDataset, stop_following
+
+# The views that the published ones are made of begin with this.
+PREFIX = "orderloom_"
+ROUTINES = ("transit_outliers", "delivery_outliers")
 
 
 class Report(NamedTuple):
@@ -49,58 +58,49 @@ VIEWS = {
 }
 
 
+def publish_all(spark: SparkSession, source: Source) -> None:
+    """Publish the four views, both delivery reports, ``days_to_deliver``, and each table as ``orderloom_<name>``."""
+    tables = open_tables(spark, source)
+    _define(spark, tables, [*(PREFIX + name for name in tables), *VIEWS, "orderloom_timed_deliveries"])
+    _define_delivery_reports(spark)
+    _define_days_to_deliver(spark)
+
+
 def publish_tables(spark: SparkSession, source: Source, prefix: str = "") -> None:
     """Make every table readable in SQL under its own name, for questions that no report answers."""
-    for name, rows in open_tables(spark, source).items():
-        rows.createOrReplaceTempView(prefix + name)
+    tables = open_tables(spark, source)
+    for name in tables:
+        _publish_table(spark, tables, name, prefix + name)
 
 
 def publish_views(spark: SparkSession, source: Source) -> None:
     """Make the four standing reports readable as ``SELECT * FROM view_...``."""
-    tables = open_tables(spark, source)
-    for name, report in VIEWS.items():
-        report.compute(spark, tables).createOrReplaceTempView(name)
+    _define(spark, open_tables(spark, source), VIEWS)
 
 
 def publish_delivery_reports(spark: SparkSession, source: Source) -> None:
     """Offer ``transit_outliers(low, high)`` and ``delivery_outliers(low, high)`` as table functions."""
-    timed_deliveries(open_tables(spark, source)).createOrReplaceTempView("orderloom_timed_deliveries")
-    for name in ("transit_outliers", "delivery_outliers"):
-        spark.sql(f"""
-            CREATE OR REPLACE TEMPORARY FUNCTION {name}(low INT DEFAULT {LOW_DAYS}, high INT DEFAULT {HIGH_DAYS})
-            RETURNS TABLE (order_id BIGINT, warehouse_name STRING, city STRING, {REPORTS[name].control_column} INT)
-            RETURN
-                SELECT order_id, warehouse_name, city, delivery_time
-                FROM orderloom_timed_deliveries
-                WHERE delivery_time NOT BETWEEN low AND high
-                ORDER BY delivery_time DESC
-        """)
+    _define(spark, open_tables(spark, source), ["orderloom_timed_deliveries"])
+    _define_delivery_reports(spark)
 
 
 def publish_days_to_deliver(spark: SparkSession, source: Source) -> None:
     """Offer the scalar function ``days_to_deliver(id)``. Spark runs a column of calls as one join."""
-    days = open_tables(spark, source)["shipments"].select("shipment_id", transit_days().alias("days"))
-    days.createOrReplaceTempView("orderloom_shipment_days")
-    spark.sql("""
-        CREATE OR REPLACE TEMPORARY FUNCTION days_to_deliver(id BIGINT) RETURNS INT
-        RETURN (SELECT max(days) FROM orderloom_shipment_days WHERE shipment_id = id)
-    """)
-
-
-def control_totals(label: str, listed: Mapping[str, Report], read: Callable[[str], DataFrame]) -> DataFrame:
-    """The ``row_count`` and ``control_total`` of each listed report, as ``read`` returns it by name."""
+    _define(spark, open_tables(spark, source), ["orderloom_shipment_days"])
+    _define_days_to_deliver(spark)
 
-    def figures(name: str) -> DataFrame:
-        control = F.col(listed[name].control_column).cast(TOTAL)
-        return read(name).select(F.lit(1).alias("row_count"), control.alias("control_total"))
 
-    return totals_of_each(label, {name: figures(name) for name in listed})
+def control_totals(label: str, controls: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``row_count`` of each named frame, and the sum of its one column as ``control_total``."""
+    figures = [F.lit(1).alias("row_count"), F.col("value").cast(TOTAL).alias("control_total")]
+    return totals_of_each(label, {name: values.toDF("value").select(figures) for name, values in controls.items()})
 
 
 def read_named_views(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the four views, read each through SQL, and return its row count and control total."""
     publish_views(spark, source)
-    return control_totals("view_name", VIEWS, lambda name: spark.sql(f"SELECT * FROM {name}"))
+    controls = {name: spark.sql(f"SELECT {report.control_column} FROM {name}") for name, report in VIEWS.items()}
+    return control_totals("view_name", controls)
 
 
 def call_delivery_outliers(spark: SparkSession, source: Source, low: int = 1, high: int = 6) -> DataFrame:
@@ -115,3 +115,61 @@ def lookup_days_to_deliver(spark: SparkSession, source: Source) -> DataFrame:
     publish_days_to_deliver(spark, tables)
     ids = tables["shipments"].select("shipment_id").union(tables["shipment_updates"].select("shipment_id"))
     return ids.dropna().distinct().selectExpr("shipment_id", "days_to_deliver(shipment_id) AS days_to_deliver")
+
+
+def _define(spark: SparkSession, tables: Tables, views: Iterable[str]) -> None:
+    """Create some views, each after those that its text names."""
+    defined, table_names = set(), set(tables)
+
+    def define(view: str) -> None:
+        if view in defined:
+            return
+        defined.add(view)
+        if view.removeprefix(PREFIX) in table_names:
+            _publish_table(spark, tables, view.removeprefix(PREFIX), view)
+        elif view == "orderloom_positions" and "write_id" not in tables["inventory"].columns:
+            # Only a feed has several counts of a position to choose from.
+            _publish_table(spark, tables, "inventory", view)
+        else:
+            text = (files(__package__) / "views" / f"{view}.sql").read_text("utf-8")
+            for needed in re.findall(rf"\b{PREFIX}\w+", text):
+                define(needed)
+            _create_view(spark, view, text)
+
+    for view in views:
+        define(view)
+
+
+def _publish_table(spark: SparkSession, tables: Tables, name: str, view: str) -> None:
+    if isinstance(tables, StoredDataset):
+        StoredDataset(spark, tables.path).table(name).follow_as(view)
+    elif isinstance(tables, Landing) and (text := tables.sql(name)):
+        _create_view(spark, view, text)
+    else:
+        stop_following(spark, view)
+        tables[name].createOrReplaceTempView(view)
+
+
+def _create_view(spark: SparkSession, view: str, text: str) -> None:
+    stop_following(spark, view)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {text}")
+
+
+def _define_delivery_reports(spark: SparkSession) -> None:
+    for name in ROUTINES:
+        spark.sql(f"""
+            CREATE OR REPLACE TEMPORARY FUNCTION {name}(low INT DEFAULT {LOW_DAYS}, high INT DEFAULT {HIGH_DAYS})
+            RETURNS TABLE (order_id BIGINT, warehouse_name STRING, city STRING, {REPORTS[name].control_column} INT)
+            RETURN
+                SELECT order_id, warehouse_name, city, days
+                FROM orderloom_timed_deliveries
+                WHERE days NOT BETWEEN low AND high
+                ORDER BY days DESC
+        """)
+
+
+def _define_days_to_deliver(spark: SparkSession) -> None:
+    spark.sql("""
+        CREATE OR REPLACE TEMPORARY FUNCTION days_to_deliver(id BIGINT) RETURNS INT
+        RETURN (SELECT max(days) FROM orderloom_shipment_days WHERE shipment_id = id)
+    """)

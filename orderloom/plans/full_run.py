@@ -1,4 +1,4 @@
-"""The whole job: load the model, apply delivery updates, publish the views and write the twelve reports."""
+"""The whole job: load the model, apply delivery updates, publish views and routines, and write the twelve reports."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.facts import sharing_order_values
 from orderloom.loading.dataset import load_tables
 from orderloom.loading.deliveries import open_refused_updates, split_updates, with_updates
-from orderloom.plans.catalog import REPORTS, control_totals, publish_views
+from orderloom.plans.catalog import REPORTS, control_totals, publish_all
 from orderloom.session import Step, run_together
 from orderloom.sources.landing import Source, open_tables
 from orderloom.sources.scratch import output_folder
@@ -25,15 +25,12 @@ def load_and_report(
     table whole, so a stopped run can simply be started again; under the same ``run_id`` it resumes.
     """
     delivered, output_dir = open_tables(spark, source), output_folder(spark, output_dir)
-    dataset = load_tables(spark, delivered, output_dir, run_id)
-
     usable, unreadable = split_updates(delivered["shipment_updates"])
-    open_refused_updates(spark, output_dir).replace(unreadable, run_id)
-    dataset.table("shipments").replace(with_updates(dataset["shipments"], usable), run_id and f"{run_id}.updated")
-
-    loaded = dict(dataset)
-    publish_views(spark, loaded)
-    tables = sharing_order_values(loaded)
+    open_refused_updates(spark, output_dir).table.replace(unreadable, run_id)
+    # No rule concerns the delivery time, so it can be set on the way and the shipments are written only once.
+    amend = {"shipments": partial(with_updates, usable=usable)}
+    dataset = load_tables(spark, delivered, output_dir, run_id, amend=amend)
+    tables = sharing_order_values(dict(dataset))
 
     def write_report(name: str) -> DataFrame:
         rows = REPORTS[name].compute(spark, tables)
@@ -41,5 +38,6 @@ def load_and_report(
         stored.replace(rows, run_id)
         return stored.read()
 
-    written = run_together(spark, {name: Step(partial(write_report, name)) for name in REPORTS})
-    return control_totals("report_name", REPORTS, written.get)
+    steps = {name: Step(partial(write_report, name)) for name in REPORTS}
+    written = run_together(spark, steps | {"catalog": Step(partial(publish_all, spark, dataset))})
+    return control_totals("report_name", {name: written[name].select(REPORTS[name].control_column) for name in REPORTS})

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom import facts
 from orderloom.functions.money import TOTAL
 from orderloom.functions.times import month_of
 from orderloom.sources.landing import Source, open_tables
+from orderloom.sources.merged import MOST_PIECES, MergedTable
 from orderloom.sources.scratch import output_folder
 from orderloom.sources.stored import StoredTable
 
@@ -25,7 +26,8 @@ _MEASURES = f"total_orders bigint, monthly_revenue {TOTAL}, late_orders bigint,
 class MonthlySales:
     """The stored monthly report and the per-customer activity that keeps its distinct counts exact."""
 
-    def __init__(self, spark: SparkSession, output_dir: str):
+    def __init__(self, spark: SparkSession, output_dir: str, most_pieces: int = MOST_PIECES):
+        self._most_pieces = most_pieces
         self.activity = StoredTable(
             spark, f"{output_dir}/activity", f"sales_month string, customer_id bigint, {_MEASURES}", "sales_month"
         )
@@ -41,7 +43,8 @@ class MonthlySales:
     def add(self, orders: DataFrame, lines: DataFrame, tag: str) -> None:
         """Count new ``orders`` with their ``lines``, unless an increment with this tag counts already."""
         self.catch_up()
-        self.activity.append(self._activity_of(orders.withColumn("sales_month", month_of("created_at")), lines), tag)
+        activity = self._activity_of(orders.withColumn("sales_month", month_of("created_at")), lines)
+        MergedTable(self.activity, _summed_activity, self._most_pieces).merge(activity, tag)
         self.catch_up()
 
     def catch_up(self) -> None:
@@ -53,8 +56,7 @@ class MonthlySales:
         months = {month for version in behind for month in self.activity.folders(version)}
         restated = self.activity.read(months).groupBy("sales_month").agg(
             F.count_distinct(F.when(F.col("total_orders") > 0, F.col("customer_id"))).alias("unique_customers_served"),
-            *[F.sum(name).alias(name) for name in ("total_orders", "monthly_revenue", "late_orders")],
-            F.min("first_order_id").alias("first_order_id"),
+            *_summed_measures(),
         )
         unchanged = self.report.read().where(~F.col("sales_month").isin(*months))
         self.report.replace(unchanged.unionByName(restated).hint("rebalance"), behind[0].tag)
@@ -109,6 +111,15 @@ def refresh_monthly_performance(
     return sales.read().select(columns)
 
 
+def _summed_measures() -> list[Column]:
+    sums = [F.sum(name).alias(name) for name in ("total_orders", "monthly_revenue", "late_orders")]
+    return [*sums, F.min("first_order_id").alias("first_order_id")]
+
+
+def _summed_activity(activity: DataFrame) -> DataFrame:
+    return activity.groupBy("sales_month", "customer_id").agg(*_summed_measures())
+
+
 def _id_ranges(orders: DataFrame, count: int) -> list[tuple[int, int]]:
     """Up to ``count`` adjoining ranges, ends included, that together cover all order ids."""
     first, last = orders.agg(F.min("order_id"), F.max("order_id")).first()

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import facts
 from orderloom.functions.money import TOTAL, line_amount
-from orderloom.functions.times import month_of
+from orderloom.functions.times import in_months, month_of
+from orderloom.operators.keyed import narrowed_to
 from orderloom.sources.landing import Source, Tables, open_tables
 from orderloom.sources.scratch import output_folder
 from orderloom.sources.stored import StoredTable
@@ -30,23 +31,23 @@ def write_sales_facts(
 ) -> DataFrame:
     """Write every line of a known order with its buyer, department, seller and team, and read the table back.
 
-    A missing match gives null and never drops a line. With ``months``, only those are rebuilt.
+    A missing match gives null and never drops a line. With ``months``, only those are read and rebuilt.
     """
     table = open_sales_facts(spark, output_folder(spark, output_dir))
-    rows = _wide_lines(open_tables(spark, source))
+    tables = open_tables(spark, source)
     if months:
-        table.restate(rows, months)
+        orders = tables["customer_orders"].where(in_months("created_at", months))
+        table.restate(_wide_lines(tables, orders, narrowed_to(tables["orderitems"], orders, "order_id")), months)
     else:
-        table.replace(rows)
+        table.replace(_wide_lines(tables, tables["customer_orders"], tables["orderitems"]))
     return table.read()
 
 
-def _wide_lines(tables: Tables) -> DataFrame:
+def _wide_lines(tables: Tables, orders: DataFrame, lines: DataFrame) -> DataFrame:
     # Buyers are attached to the orders, which are far fewer than their lines.
-    orders = tables["customer_orders"].join(facts.customer_names(tables), "customer_id", "left")
+    orders = orders.join(facts.customer_names(tables), "customer_id", "left")
     return (
-        tables["orderitems"]
-        .join(facts.product_departments(tables), "product_id", "left")
+        lines.join(facts.product_departments(tables), "product_id", "left")
         .join(orders.withColumn("sales_month", month_of("created_at")), "order_id")
         .join(facts.departments(tables), "department_id", "left")
         .transform(facts.with_seller_and_team, tables, how="left")

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where every partition of one side is measured to be this small, a join hashes it instead of sorting both.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A load writes accepted and rejected rows side by side. With a file open for each, it need not sort them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Above 2,000 shuffle partitions Spark reports average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.streaming.stateStore.providerClass": (

@@ -21,7 +21,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
         self.path = path
-        self._path = context._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = context._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -31,7 +32,10 @@ class Folder:
     def names(self) -> list[str]:
         if not self._fs.exists(self._path):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        # Joined in the JVM, a long listing costs no call for each of its entries.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._path.suffix(f"/{name}"))
@@ -54,6 +58,13 @@ class Folder:
     def touch(self, name: str) -> None:
         self.write(name, b"")
 
+    def read(self, name: str) -> bytes:
+        stream = self._fs.open(self._path.suffix(f"/{name}"))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write(self, name: str, content: bytes) -> None:
         """Create a small file. It must not exist yet."""
         stream = self._fs.create(self._path.suffix(f"/{name}"), False)
@@ -70,6 +81,11 @@ class Version:
     tag: str | None
     name: str
 
+    @classmethod
+    def named(cls, name: str) -> Version | None:
+        match = _VERSION_NAME.fullmatch(name)
+        return match and cls(int(match[1]), match[2], match[3], name)
+
 
 class VersionedFolder:
     """Numbered subfolders that are written once and count only when they are marked as finished.
@@ -108,17 +124,15 @@ class VersionedFolder:
         """Let ``write`` fill the next version's folder, whether or not the tag has been used."""
         number = max((version.number for version in self._started()), default=0) + 1
         name = f"v{number:06d}-{action}" + ("" if tag is None else f"-{tag}")
-        if not _VERSION_NAME.fullmatch(name):
+        if not (version := Version.named(name)):
             raise ValueError(f"a tag may hold letters, digits, '_', '.' and '-' only, not {tag!r}")
-        version = Version(number, action, tag, name)
         write(self.path_of(version))
         self._folder.touch(f"{name}/{_FINISHED}")
         _log.info("wrote %s", self.path_of(version))
         return version
 
     def _started(self) -> list[Version]:
-        matches = filter(None, map(_VERSION_NAME.fullmatch, self._folder.names()))
-        return sorted(Version(int(match[1]), match[2], match[3], match[0]) for match in matches)
+        return sorted(filter(None, map(Version.named, self._folder.names())))
 
     def _is_finished(self, version: Version) -> bool:
         return self._folder.holds(f"{version.name}/{_FINISHED}")

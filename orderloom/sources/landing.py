@@ -85,6 +85,7 @@ class Landing(Tables):
         self.spark = spark
         self.path = str(path)
         self._opened = dict(opened or {})
+        self._given = set(self._opened)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._NAMES:
@@ -102,6 +103,15 @@ class Landing(Tables):
     def __len__(self) -> int:
         return len(self._NAMES)
 
+    def sql(self, name: str) -> str | None:
+        """A query for a table that lists its files anew whenever it is run; None if the caller opened the table."""
+        delivery = "master_data" if name in MASTER_TABLES else name
+        if delivery in self._given:
+            return None
+        columns = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in row_schema(name))
+        query = f"SELECT {columns} FROM parquet.`{self.path.replace('`', '``')}/{delivery}.parquet`"
+        return f"{query} WHERE entity = '{name}'" if name in MASTER_TABLES else query
+
     def stream(self, name: str, max_files: int) -> DataFrame:
         """A delivery as a stream that takes up to ``max_files`` new files per micro-batch."""
         if not Folder(self.spark, self.path).holds(f"{name}.parquet"):

@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from orderloom.operators.keyed import Reach, id_block
 from orderloom.sources.stored import StoredTable
 
 MOST_PIECES = 16
 
+Combine = Callable[[DataFrame], DataFrame]
+
+
+def keep_all(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class MergedTable:
     """A stored table whose content is ``combine`` of all the rows that were ever merged into it.
@@ -19,18 +27,17 @@ class MergedTable:
     A partition with more than ``most_pieces`` pieces is rewritten as one.
     """
 
-    def __init__(self, table: StoredTable, combine: Callable[[DataFrame], DataFrame], most_pieces: int = MOST_PIECES):
+    def __init__(self, table: StoredTable, combine: Combine = keep_all, most_pieces: int = MOST_PIECES):
         self.table = table
         self.combine = combine
         self.most_pieces = most_pieces
 
-    def merge(self, rows: DataFrame, tag: str | None = None) -> None:
-        self.table.append(self.combine(rows), tag)
-        crowded = [value for value, pieces in self.table.pieces().items() if len(pieces) > self.most_pieces]
-        if crowded and self.table.partition_by:
-            self.table.restate(self.combine(self.table.read(crowded)), crowded)
-        elif crowded:
-            self.table.replace(self.combine(self.table.read()))
+    def merge(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Merge ``rows`` and return them as they were stored, now or by an earlier merge with this tag."""
+        version = self.table.append(self.combine(rows), tag)
+        if crowded := {value for value, pieces in self.table.pieces().items() if len(pieces) > self.most_pieces}:
+            self.table.rewrite(crowded, self.combine)
+        return self.table.read_version(version)
 
     def read(self) -> DataFrame:
         # A plain compaction gathers the pieces without combining them.
@@ -39,3 +46,30 @@ class MergedTable:
         for pieces in self.table.pieces().values():
             (scattered if gathered or len(pieces) > 1 else whole).extend(pieces)
         return self.table.scan(whole).unionByName(self.combine(self.table.scan(scattered)))
+
+
+class History(MergedTable):
+    """A merged table that is kept by blocks of an id, so that a lookup costs the same however long it is."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        id_column: str,
+        combine: Combine = keep_all,
+        most_pieces: int = MOST_PIECES,
+    ):
+        super().__init__(StoredTable(spark, path, schema, id_block(id_column)), combine, most_pieces)
+        self.id_column = id_column
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """A part of the content that holds every match of ``rows`` on the id. Only their blocks are opened."""
+        if not self.table.pieces():
+            return self.table.scan([])
+        reach = Reach(rows, self.id_column)
+        return self.combine(reach.narrow(self.table.read(reach.blocks)))
+
+    def add_new(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Add, once each, the rows whose id isn't stored yet, and return them. Rows that share an id must be copies."""
+        return self.merge(rows.dropDuplicates([self.id_column]).join(self.near(rows), self.id_column, "left_anti"), tag)

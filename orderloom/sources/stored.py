@@ -2,66 +2,87 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Collection, Iterator, Mapping
 from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.model import TABLES
-from orderloom.operators.keyed import narrowed_to
 from orderloom.sources.folders import Folder, Version, VersionedFolder
 
-_PARTITION = "partition"
+_PARTITION, _NULL_PARTITION = "partition", "__HIVE_DEFAULT_PARTITION__"
+_PIECES = "_PIECES"
+
+# The Parquet folders of each partition. Rows without a partition value are under None.
+Pieces = dict[str | None, list[str]]
+
+# For each session, the views that follow a table: the table's URI and the schema to read it with.
+_views: WeakKeyDictionary[SparkSession, dict[str, tuple[str, StructType]]] = WeakKeyDictionary()
 
 
 class StoredTable:
     """A table whose every write is a new folder of Parquet files, seen entirely or not at all.
 
-    A write that carries a ``tag`` happens once: repeating it after a restart does nothing. With
-    ``partition_by``, each value of that text column gets a subfolder that can be read or replaced alone.
+    A write that carries a ``tag`` happens once: repeating it after a restart does nothing. With ``partition_by``, a
+    column or an expression that gives text, each value gets a subfolder that can be read or replaced alone. Every
+    write notes which folders then make up the table, so reading never has to look at older writes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str | Column | None = None
+    ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.partition_by = partition_by
+        self.partition_by = F.col(partition_by) if isinstance(partition_by, str) else partition_by
         self.versions = VersionedFolder(spark, path)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> Version:
         """Make ``rows`` the whole table."""
-        return self.versions.publish(self._writer(rows), "replace", tag)
+        return self.versions.tagged(tag) or self._commit("replace", tag, self._writer(rows), {})
+
+    def replace_sifted(self, rows: DataFrame, aside: str, tag: str | None = None) -> DataFrame:
+        """Make the rows whose struct ``aside`` is null the whole table, and return that struct of the others.
+
+        One write stores both kinds.
+        """
+
+        def write(path: str) -> Pieces:
+            marked = rows.select(*self._conformed(rows).columns, aside, F.isnull(aside).alias("kept"))
+            marked.write.partitionBy("kept").parquet(path)
+            for kept in ("true", "false"):
+                Folder(self.spark, f"{path}/kept={kept}").create()
+            return {None: [f"{path}/kept=true"]}
+
+        version = self.versions.tagged(tag) or self._commit("replace", tag, write, {})
+        others = f"{self.versions.path_of(version)}/kept=false"
+        return self.spark.read.schema(rows.select(aside).schema).parquet(others).select(f"{aside}.*")
 
     def append(self, rows: DataFrame, tag: str | None = None) -> Version:
         """Add ``rows``, matching columns by name."""
-        return self.versions.publish(self._writer(rows), "append", tag)
-
-    def append_new(self, rows: DataFrame, number: str, tag: str | None = None) -> Version:
-        """Add, once each, the rows whose ``number`` isn't stored yet. Rows that share a number must be copies."""
-        new = rows.dropDuplicates([number])
-        if self.versions.newest():
-            new = new.join(narrowed_to(self.read(), rows, number), number, "left_anti")
-        return self.append(new, tag)
+        return self.versions.tagged(tag) or self._commit("append", tag, self._writer(rows), self.pieces())
 
-    def restate(self, rows: DataFrame, partitions: Collection[str], tag: str | None = None) -> Version:
-        """Make ``rows`` the content of ``partitions``, emptying those of them for which it has no row."""
-        concerned = rows.where(F.col(self.partition_by).isin(*partitions))
-        return self.versions.publish(self._writer(concerned, partitions), "restate", tag)
+    def restate(self, rows: DataFrame, partitions: Collection[str | None], tag: str | None = None) -> Version:
+        """Put ``rows`` in the place of all that ``partitions`` hold. Rows of other partitions are added to these."""
+        return self.versions.tagged(tag) or self._commit("restate", tag, self._writer(rows), self._without(partitions))
 
     def compact(self) -> None:
-        """Rewrite the table in one piece, so that reading it no longer lists a folder for every earlier write.
+        """Rewrite the table in one piece, after which no earlier folder is needed any more."""
+        self._commit("compact", self._last_tag(), self._writer(self.read()), {})
 
-        The piece takes over the last tag, so a job still knows how far it got once the older folders are gone.
-        """
-        last_tag = next((version.tag for version in self.versions.finished() if version.tag), None)
-        self.versions.add(self._writer(self.read()), "compact", last_tag)
+    def rewrite(self, partitions: Collection[str | None], combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite some partitions in one piece each, as ``combine`` of their rows."""
+        rows = combine(self.read(partitions))
+        self._commit("restate", self._last_tag(), self._writer(rows), self._without(partitions))
 
     def has(self, tag: str | None) -> bool:
         """Whether a write with this tag has been finished."""
         return self.versions.tagged(tag) is not None
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str | None] | None = None) -> DataFrame:
         """The table as it is now, or some of its partitions. Later writes don't change the DataFrame."""
         wanted = [paths for value, paths in self.pieces().items() if partitions is None or value in partitions]
         return self.scan([path for paths in wanted for path in paths])
@@ -70,36 +91,26 @@ class StoredTable:
         """Only the rows that one write stored."""
         return self.scan(list(self.folders(version).values()))
 
-    def pieces(self) -> dict[str | None, list[str]]:
+    def follow_as(self, view: str) -> None:
+        """Register a temporary view of the table, which every write to it from this application brings up to date."""
+        _views.setdefault(self.spark, {})[view] = (Folder(self.spark, self.versions.path).uri(), self.schema)
+        self.read().createOrReplaceTempView(view)
+
+    def pieces(self) -> Pieces:
         """The Parquet folders that now make up each partition."""
-        pieces: dict[str | None, list[str]] = {}
-        restated: set[str | None] = set()
-        for version in self.live_versions():
-            folders = self.folders(version)
-            for value, path in folders.items():
-                if value not in restated:
-                    pieces.setdefault(value, []).append(path)
-            if version.action == "restate":
-                restated |= folders.keys()
-        return pieces
+        if not (newest := self.versions.newest()):
+            return {}
+        listed = json.loads(Folder(self.spark, self.versions.path_of(newest)).read(_PIECES))
+        return {value: [f"{self.versions.path}/{name}" for name in names] for value, names in listed}
 
     def live_versions(self) -> list[Version]:
-        """The finished writes back to the last one of the whole table, newest first. Older ones are never read."""
-        live = []
-        for version in self.versions.finished():
-            live.append(version)
-            if version.action in ("replace", "compact"):
-                break
-        return live
+        """The writes whose files are still read, newest first."""
+        names = {self._relative(path).partition("/")[0] for paths in self.pieces().values() for path in paths}
+        return sorted(map(Version.named, names), reverse=True)
 
     def folders(self, version: Version) -> dict[str | None, str]:
-        """The Parquet folders of one write, by partition value; under None for an unpartitioned table."""
-        path = self.versions.path_of(version)
-        if not self.partition_by:
-            return {None: path}
-        prefix = f"{_PARTITION}="
-        names = [name for name in Folder(self.spark, path).names() if name.startswith(prefix)]
-        return {unquote(name.removeprefix(prefix)): f"{path}/{name}" for name in names}
+        """The Parquet folders of one write, by partition value."""
+        return self._folders_in(self.versions.path_of(version))
 
     def scan(self, paths: list[str]) -> DataFrame:
         """The rows in some of the table's Parquet folders."""
@@ -108,22 +119,62 @@ class StoredTable:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(0).select(nulls).where(F.lit(False))
 
-    def _writer(self, rows: DataFrame, partitions: Collection[str] = ()) -> Callable[[str], None]:
+    def _commit(self, action: str, tag: str | None, write: Callable[[str], Pieces], kept: Pieces) -> Version:
+        def write_and_list(path: str) -> None:
+            added = write(path)
+            pieces = {value: kept.get(value, []) + added.get(value, []) for value in kept | added}
+            listed = [(value, list(map(self._relative, paths))) for value, paths in pieces.items()]
+            Folder(self.spark, path).write(_PIECES, json.dumps(listed).encode())
+
+        version = self.versions.add(write_and_list, action, tag)
+        own_uri = Folder(self.spark, self.versions.path).uri()
+        for session, views in list(_views.items()):
+            for view, (uri, schema) in list(views.items()):
+                if uri == own_uri:
+                    StoredTable(session, self.versions.path, schema).follow_as(view)
+        return version
+
+    def _writer(self, rows: DataFrame) -> Callable[[str], Pieces]:
+        rows = self._conformed(rows)
+
+        def write(path: str) -> Pieces:
+            if self.partition_by is None:
+                rows.write.parquet(path)
+            else:
+                # A rebalance gathers each partition into few files, yet splits a large one over many tasks.
+                placed = rows.withColumn(_PARTITION, self.partition_by).hint("rebalance", _PARTITION)
+                placed.write.partitionBy(_PARTITION).parquet(path)
+            return {value: [folder] for value, folder in self._folders_in(path).items()}
+
+        return write
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(self.schema.names)
         if rows.schema.simpleString() != self.schema.simpleString():
             raise TypeError(f"expected {self.schema.simpleString()}, got {rows.schema.simpleString()}")
+        return rows
 
-        def write(path: str) -> None:
-            if not self.partition_by:
-                rows.write.parquet(path)
-                return
-            # A rebalance gathers each partition into few files, yet splits a large one over many tasks.
-            placed = rows.hint("rebalance", self.partition_by).withColumn(_PARTITION, F.col(self.partition_by))
-            placed.write.partitionBy(_PARTITION).parquet(path)
-            for value in partitions:
-                Folder(self.spark, f"{path}/{_PARTITION}={value}").create()
+    def _folders_in(self, path: str) -> dict[str | None, str]:
+        if self.partition_by is None:
+            return {None: path}
+        prefix = f"{_PARTITION}="
+        values = [name.removeprefix(prefix) for name in Folder(self.spark, path).names() if name.startswith(prefix)]
+        return {None if value == _NULL_PARTITION else unquote(value): f"{path}/{prefix}{value}" for value in values}
 
-        return write
+    def _without(self, partitions: Collection[str | None]) -> Pieces:
+        return {value: paths for value, paths in self.pieces().items() if value not in partitions}
+
+    def _relative(self, path: str) -> str:
+        return path.removeprefix(f"{self.versions.path}/")
+
+    def _last_tag(self) -> str | None:
+        """A rewrite takes over this tag, so a job still knows how far it got once the older folders are gone."""
+        return next((version.tag for version in self.versions.finished() if version.tag), None)
+
+
+def stop_following(spark: SparkSession, view: str) -> None:
+    """Let a view that ``StoredTable.follow_as`` may have registered stand for something else."""
+    _views.get(spark, {}).pop(view, None)
 
 
 class StoredDataset(Mapping[str, DataFrame]):

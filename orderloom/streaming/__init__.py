@@ -1,8 +1,8 @@
 """Structured Streaming jobs over the files of a landing folder.
 
 No job drops a row for being late. History that must be remembered for that is kept in Parquet tables, of which a
-micro-batch reads only the id range or the months that it concerns. Writes carry the micro-batch's id, so one that
-is replayed after a stop has no effect.
+micro-batch opens only the blocks of ids or the months that it concerns, each of which lies in a bounded number of
+folders. Writes carry the micro-batch's id, so one that is replayed after a stop has no effect.
 """
 
 from orderloom.streaming.deliveries import stream_delivery_alerts, stream_delivery_updates

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from orderloom.functions.times import transit_days
-from orderloom.loading.deliveries import TrackedShipments, open_refused_updates, split_updates
+from orderloom.loading.deliveries import open_refused_updates, split_updates
+from orderloom.model import ID, TABLES
 from orderloom.operators.keyed import narrowed_to
 from orderloom.reports.deliveries import HIGH_DAYS, LOW_DAYS
 from orderloom.sources.landing import Landing
-from orderloom.sources.scratch import output_folder
-from orderloom.sources.stored import StoredTable
+from orderloom.sources.merged import MOST_PIECES, History
+from orderloom.sources.scratch import materialize, output_folder, release
 from orderloom.streaming.runner import Pace, run_batches
 
 _ALERTS = """
@@ -19,13 +21,40 @@ _ALERTS = """
 """
 
 
+class TrackedShipments:
+    """Stored shipments with the update that last changed them.
+
+    Shipments and updates are merged into the same table, in any order. An update whose shipment hasn't been stored yet
+    waits there unseen.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str, most_pieces: int = MOST_PIECES):
+        schema = StructType([*TABLES["shipments"].schema, StructField("applied_update_id", ID)])
+        self._rows = History(spark, f"{output_dir}/shipments", schema, "shipment_id", _most_updated, most_pieces)
+
+    def add(self, shipments: DataFrame) -> None:
+        """Store the shipments that aren't stored yet."""
+        new = shipments.join(_known(self._rows.table.read()), "shipment_id", "left_anti")
+        self._rows.merge(new.withColumn("applied_update_id", F.lit(None).cast(ID)))
+
+    def update(self, usable: DataFrame, shipments: DataFrame, tag: str | None = None) -> None:
+        """Merge updates, together with those of ``shipments`` that they name."""
+        nearby = narrowed_to(shipments, usable, "shipment_id")
+        named = nearby.join(usable.select("shipment_id").distinct(), "shipment_id")
+        updates = usable.withColumnRenamed("update_id", "applied_update_id")
+        self._rows.merge(named.unionByName(updates, allowMissingColumns=True), tag)
+
+    def read(self) -> DataFrame:
+        return _known(self._rows.read())
+
+
 def stream_delivery_updates(
     spark: SparkSession, source: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Merge arriving updates into a stored copy of the shipments, and return the shipments that one has changed.
 
-    The update with the greatest id wins, however late any arrives; unreadable ones are set aside. New shipments
-    join the copy whenever the job starts.
+    The update with the greatest id wins, however late any arrives; unreadable ones are set aside. A new shipment
+    joins the copy with the first update that names it, or else when the job starts.
     """
     landing, output_dir = Landing(spark, source), output_folder(spark, output_dir)
     shipments, refused = TrackedShipments(spark, output_dir, pace.most_pieces), open_refused_updates(spark, output_dir)
@@ -33,11 +62,11 @@ def stream_delivery_updates(
 
     def merge(updates: DataFrame, tag: str) -> None:
         usable, unreadable = split_updates(updates)
-        refused.append_new(unreadable, "update_id", tag)
-        shipments.update(usable, tag)
+        refused.add_new(unreadable, tag)
+        shipments.update(usable, Landing(spark, source)["shipments"], tag)
 
     run_batches(landing.stream("shipment_updates", pace.max_files), merge, output_dir, pace)
-    updated = shipments.updated()
+    updated = shipments.read().dropna(subset="applied_update_id")
     return updated.select("shipment_id", "applied_update_id", "delivered_at", transit_days().alias("days_in_transit"))
 
 
@@ -54,7 +83,7 @@ def stream_delivery_alerts(
     A repeated update raises no second alert, and a later correction withdraws none.
     """
     output_dir = output_folder(spark, output_dir)
-    alerts = StoredTable(spark, f"{output_dir}/alerts", _ALERTS)
+    alerts = History(spark, f"{output_dir}/alerts", _ALERTS, "update_id", most_pieces=pace.most_pieces)
     alert = F.when(F.col("days_in_transit") < low, "fast").when(F.col("days_in_transit") > high, "slow")
 
     def raise_alerts(updates: DataFrame, tag: str) -> None:
@@ -62,7 +91,20 @@ def stream_delivery_alerts(
         shipments = narrowed_to(Landing(spark, source)["shipments"], updates, "shipment_id")
         reported = usable.join(shipments.drop("delivered_at"), "shipment_id")
         judged = reported.withColumn("days_in_transit", transit_days()).withColumn("alert", alert)
-        alerts.append_new(judged.dropna(subset="alert"), "update_id", tag)
+        raised = materialize(judged.dropna(subset="alert"))
+        alerts.add_new(raised, tag)
+        release(raised)
 
     run_batches(Landing(spark, source).stream("shipment_updates", pace.max_files), raise_alerts, output_dir, pace)
     return alerts.read()
+
+
+def _known(rows: DataFrame) -> DataFrame:
+    return rows.dropna(subset="created_at")
+
+
+def _most_updated(rows: DataFrame) -> DataFrame:
+    """Each shipment's own columns, and the time of its greatest update. In a struct, a missing update sorts first."""
+    own = [F.max(name).alias(name) for name in rows.drop("shipment_id", "applied_update_id", "delivered_at").columns]
+    newest = F.max(F.struct("applied_update_id", "delivered_at")).alias("newest")
+    return rows.groupBy("shipment_id").agg(*own, newest).select("*", "newest.*").drop("newest")

@@ -33,7 +33,7 @@ def stream_monthly_performance(
     An order's lines must be in the landing folder by the time the order arrives.
     """
     output_dir = output_folder(spark, output_dir)
-    sales = MonthlySales(spark, output_dir)
+    sales = MonthlySales(spark, output_dir, pace.most_pieces)
 
     def add(orders: DataFrame, tag: str) -> None:
         sales.add(orders, narrowed_to(Landing(spark, source)["orderitems"], orders, "order_id"), tag)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from orderloom import facts
 from orderloom.functions.money import TOTAL, or_zero
 from orderloom.functions.text import or_unknown
 from orderloom.functions.times import day_of
-from orderloom.operators.keyed import narrowed_to
 from orderloom.sources.landing import Landing, row_schema
-from orderloom.sources.scratch import output_folder
+from orderloom.sources.merged import History
+from orderloom.sources.scratch import materialize, output_folder, release
 from orderloom.sources.stored import StoredTable
 from orderloom.streaming.runner import Pace, run_batches
 
@@ -33,13 +34,15 @@ def stream_payment_totals(
     Payments without a time go to ``undated``.
     """
     output_dir = output_folder(spark, output_dir)
-    counted = StoredTable(spark, f"{output_dir}/counted", row_schema("payments"))
-    undated = StoredTable(spark, f"{output_dir}/undated", row_schema("payments"))
+    counted, undated = (
+        History(spark, f"{output_dir}/{name}", row_schema("payments"), "payment_id", most_pieces=pace.most_pieces)
+        for name in ("counted", "undated")
+    )
     totals = StoredTable(spark, f"{output_dir}/totals", _TOTALS)
 
     def add(payments: DataFrame, tag: str) -> None:
-        undated.append_new(payments.where(F.col("created_at").isNull()), "payment_id", tag)
-        new = counted.read_version(counted.append_new(payments.dropna(subset="created_at"), "payment_id", tag))
+        undated.add_new(payments.where(F.col("created_at").isNull()), tag)
+        new = counted.add_new(payments.dropna(subset="created_at"), tag)
         totals.replace(_add_to_totals(totals.read(), new), tag)
 
     run_batches(Landing(spark, source).stream("payments", pace.max_files), add, output_dir, pace)
@@ -65,19 +68,21 @@ def stream_order_payment_match(
     paid = paid.dropna(subset=["order_id", "created_at"])
     paid = paid.select("payment_id", "order_id", F.col("created_at").alias("paid_at"), "amount")
 
-    seen_orders = StoredTable(spark, f"{output_dir}/orders", orders.schema)
-    seen_payments = StoredTable(spark, f"{output_dir}/payments", paid.schema)
-    matches = StoredTable(spark, f"{output_dir}/matches", _MATCHES)
+    history = partial(History, spark, most_pieces=pace.most_pieces)
+    seen_orders = history(f"{output_dir}/orders", orders.schema, "order_id")
+    seen_payments = history(f"{output_dir}/payments", paid.schema, "order_id")
+    matches = history(f"{output_dir}/matches", _MATCHES, "payment_id")
     is_prompt = F.col("paid_at").between(F.col("ordered_at"), F.col("ordered_at") + within)
 
     def match(arrived: DataFrame, tag: str) -> None:
         is_payment = F.col("payment_id").isNotNull()
-        earlier_payments = seen_payments.read()
-        new_orders = seen_orders.read_version(seen_orders.append(arrived.where(~is_payment), tag))
-        new_payments = seen_payments.read_version(seen_payments.append(arrived.where(is_payment), tag))
-        by_payment = new_payments.join(narrowed_to(seen_orders.read(), new_payments, "order_id"), "order_id")
-        by_order = new_orders.join(narrowed_to(earlier_payments, new_orders, "order_id"), "order_id")
-        matches.append_new(by_payment.unionByName(by_order).where(is_prompt), "payment_id", tag)
+        new_orders = seen_orders.merge(arrived.where(~is_payment), tag)
+        by_order = new_orders.join(seen_payments.near(new_orders), "order_id")
+        new_payments = seen_payments.merge(arrived.where(is_payment), tag)
+        by_payment = new_payments.join(seen_orders.near(new_payments), "order_id")
+        found = materialize(by_payment.unionByName(by_order).where(is_prompt))
+        matches.add_new(found, tag)
+        release(found)
 
     run_batches(orders.unionByName(paid, allowMissingColumns=True), match, output_dir, pace)
     return matches.read()

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.integrity import rules
-from orderloom.operators.keyed import narrowed_to
+from orderloom.operators.keyed import id_block, narrowed_to
 from orderloom.sources.landing import Landing, row_schema
+from orderloom.sources.merged import MergedTable
 from orderloom.sources.scratch import output_folder
 from orderloom.sources.stored import StoredTable
 from orderloom.streaming.runner import Pace, run_batches
@@ -22,8 +23,9 @@ def gate_returns(return_lines: DataFrame, orderitems: DataFrame) -> DataFrame:
 
 def open_gated_lines(spark: SparkSession, output_dir: str) -> StoredTable:
     """The lines that have passed the gate. ``read(["rejected"])`` gives those that were set aside."""
-    added = StructType.fromDDL("ordered_quantity int, accepted boolean, verdict string")
-    return StoredTable(spark, f"{output_dir}/return_lines", StructType([*row_schema("returnitems"), *added]), "verdict")
+    schema = StructType([*row_schema("returnitems"), *StructType.fromDDL("ordered_quantity int, accepted boolean")])
+    verdict = F.when(F.col("accepted"), F.concat_ws("-", F.lit("accepted"), id_block("write_id"))).otherwise("rejected")
+    return StoredTable(spark, f"{output_dir}/return_lines", schema, verdict)
 
 
 def stream_return_gate(
@@ -31,15 +33,14 @@ def stream_return_gate(
 ) -> DataFrame:
     """Accept or reject every arriving return line, and keep running either way.
 
-    One write stores both kinds in ``return_lines``, under the partitions 'accepted' and 'rejected'.
+    One write stores both kinds in ``return_lines``, the rejected ones in a partition of their own.
     """
     output_dir = output_folder(spark, output_dir)
-    gated = open_gated_lines(spark, output_dir)
-    verdict = F.when(F.col("accepted"), "accepted").otherwise("rejected")
+    gated = MergedTable(open_gated_lines(spark, output_dir), most_pieces=pace.most_pieces)
 
     def admit(lines: DataFrame, tag: str) -> None:
         named = narrowed_to(Landing(spark, source)["orderitems"], lines, "orderitem_id")
-        gated.append(gate_returns(lines, named).withColumn("verdict", verdict), tag)
+        gated.merge(gate_returns(lines, named), tag)
 
     run_batches(Landing(spark, source).stream("returnitems", pace.max_files), admit, output_dir, pace)
     return gated.read().select("write_id", "return_id", "orderitem_id", "quantity", "ordered_quantity", "accepted")

@@ -14,8 +14,8 @@ from orderloom.sources.merged import MOST_PIECES
 class Pace:
     """How a stream takes in its input. By default it catches up with the files that are there, and ends.
 
-    ``max_files`` limits a micro-batch, and ``every`` ('5 minutes') keeps the job running. A job that merges into a
-    table rewrites a month after ``most_pieces`` micro-batches have touched it; fewer make reading cheaper.
+    ``max_files`` limits a micro-batch, and ``every`` ('5 minutes') keeps the job running. A job rewrites a month or a
+    block of ids after ``most_pieces`` micro-batches have touched it; fewer make reading cheaper.
     """
 
     max_files: int = 1000

@@ -2,37 +2,49 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.operators.keyed import latest
-from orderloom.reports.stock import short_positions
+from orderloom.reports.stock import short_positions, shortage
 from orderloom.sources.landing import Landing
-from orderloom.sources.scratch import output_folder
-from orderloom.sources.stored import StoredTable
+from orderloom.sources.merged import History
+from orderloom.sources.scratch import materialize, output_folder, release
 from orderloom.streaming.runner import Pace, run_batches
 
 _POSITION = ["product_id", "warehouse_id"]
-_SHORT_LIST = "product_id bigint, warehouse_id bigint, write_id bigint, quantity_on_hand int, shortage_amount bigint"
+_COUNTS = "product_id bigint, warehouse_id bigint, write_id bigint, quantity_on_hand int, reorder_threshold int"
 
 
 def stream_low_stock(spark: SparkSession, source: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep ``short_positions`` current: a position is listed while its newest count is below its threshold.
 
     Spark's state store holds one count per position, so a late older count changes nothing, and the state grows
-    with the range of products and not with time.
+    with the range of products and not with time. A micro-batch writes only the counts that change the list.
     """
     output_dir = output_folder(spark, output_dir)
-    short_list = StoredTable(spark, f"{output_dir}/short_positions", _SHORT_LIST)
+    short_list = _short_list(spark, output_dir, pace)
     counts = Landing(spark, source).stream("inventory", pace.max_files).drop("updated_at").dropna(subset=_POSITION)
 
     def revise(recounted: DataFrame, tag: str) -> None:
         # The state store commits only if the batch is computed in full, even when a replay skips the write.
-        recounted.persist().count()
-        try:
-            unchanged = short_list.read().join(recounted, _POSITION, "left_anti")
-            short_list.replace(unchanged.unionByName(short_positions(recounted).select(unchanged.columns)), tag)
-        finally:
-            recounted.unpersist()
+        recounted = materialize(recounted)
+        listed = short_positions(short_list.near(recounted)).select(*_POSITION, F.col("write_id").alias("listed_id"))
+        is_change = F.coalesce(F.col("write_id") > F.col("listed_id"), shortage() > 0)
+        short_list.merge(recounted.join(listed, _POSITION, "left").where(is_change), tag)
+        release(recounted)
 
     run_batches(latest(counts, _POSITION, "write_id"), revise, output_dir, pace)
-    return short_list.read()
+    return read_short_positions(spark, output_dir)
+
+
+def read_short_positions(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The list as it stands. A position leaves it by a stored count that isn't short."""
+    return short_positions(_short_list(spark, output_dir).read()).drop("reorder_threshold")
+
+
+def _short_list(spark: SparkSession, output_dir: str, pace: Pace = Pace()) -> History:
+    newest = partial(latest, key=_POSITION, sequence="write_id")
+    return History(spark, f"{output_dir}/short_positions", _COUNTS, "product_id", newest, pace.most_pieces)

@@ -9,16 +9,17 @@ from orderloom import integrity, loading, plans
 from orderloom.loading.batches import BatchedTable
 from orderloom.loading.conform import fill_defaults
 from orderloom.loading.dataset import open_dataset, open_quarantine
-from orderloom.loading.deliveries import TrackedShipments, open_refused_updates
-from orderloom.loading.statements import Refused, insert, update
+from orderloom.loading.deliveries import open_refused_updates
+from orderloom.loading.statements import Refused, insert, insert_each, open_log, update, update_each
 from orderloom.model import TABLES
+from orderloom.operators.keyed import BLOCK_IDS
 from orderloom.plain_sql import plain_sql
 from orderloom.sources.landing import Landing, row_schema
 from orderloom.sources.stored import StoredDataset, StoredTable
 from tests.brute_force import grouped
 from tests.compare import assert_matches_sql, rows_of
 from tests.conftest import Stopped
-from tests.landings import customer, product, read_rows
+from tests.landings import customer, deliver, product, read_rows
 
 
 @pytest.fixture(scope="module")
@@ -54,11 +55,12 @@ def test_a_stopped_full_run_resumes(spark, odd_landing, tmp_path, stop_at):
             plans.load_and_report(spark, odd_landing, tmp_path, run_id="night1")
     summary = plans.load_and_report(spark, odd_landing, tmp_path, run_id="night1")
     assert_matches_sql(summary, plain_sql(plans.load_and_report), odd_landing)
-    assert len(list((tmp_path / "tables" / "customers").iterdir())) == 1
+    assert [len(list((tmp_path / "tables" / name).iterdir())) for name in ("customers", "shipments")] == [1, 1]
     totals = dict(rows_of(summary, "report_name", "control_total"))
     assert totals["monthly_performance"] == totals["employee_ranking"] > 0
     months = spark.table("view_monthly_performance").collect()
     assert sum(month.monthly_revenue for month in months) == totals["monthly_performance"]
+    assert spark.sql("SELECT sum(delivery_time) FROM delivery_outliers()").first()[0] == totals["delivery_outliers"]
 
 
 def test_a_second_write_replaces_the_first(spark, landing, tmp_path):
@@ -123,11 +125,13 @@ def test_batches_fare_as_if_inserted_in_turn(spark, samples, name):
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_batches_are_stored_once_across_runs_and_stops(spark, odd_landing, tmp_path, stop_at, name):
+def test_batches_are_stored_whole_and_once_however_runs_cut_them(spark, odd_landing, tmp_path, stop_at, name):
     tables = dict(Landing(spark, odd_landing))
-    stop_at("refused")
+    # The first runs see only some rows of a batch, and miss whole batches that should have had an earlier turn.
+    stop_at(f"tables/{name}")
     with pytest.raises(Stopped):
-        BATCH_JOBS[name](spark, tables | {name: tables[name].where("batch_id < 70")}, tmp_path)
+        BATCH_JOBS[name](spark, tables | {name: tables[name].where("batch_id < 70 AND write_id % 3 > 0")}, tmp_path)
+    BATCH_JOBS[name](spark, tables | {name: tables[name].where("batch_id > 40 AND batch_id % 5 > 0")}, tmp_path)
     for _ in range(2):
         result = BATCH_JOBS[name](spark, tables, tmp_path)
 
@@ -135,16 +139,33 @@ def test_batches_are_stored_once_across_runs_and_stops(spark, odd_landing, tmp_p
     target = BatchedTable(spark, tmp_path, name)
     assert rows_of(result, "batch_id", "row_count", "outcome") == outcomes
     assert rows_of(target.stored.read(), "write_id") == stored
-    explained = rows_of(target.refused.read().dropna(subset="rules").select("batch_id").distinct())
+    explained = rows_of(target.refused().dropna(subset="rules").select("batch_id").distinct())
     assert explained == [(batch_id,) for batch_id, _, outcome in outcomes if outcome != "stored"]
 
 
-def test_a_refused_batch_takes_no_keys(spark, landing):
-    def review(batch_id, review_id, rating=5):
-        day, write_id = "2025-01-01", 10 * batch_id + review_id
-        values = (review_id, 1, review_id, rating, None, day, day, batch_id, write_id)
-        return dict(zip(row_schema("reviews").names, values))
+def review(batch_id, review_id, rating=5):
+    day, write_id = "2025-01-01", 10 * batch_id + review_id
+    values = (review_id, 1, review_id, rating, None, day, day, batch_id, write_id)
+    return dict(zip(row_schema("reviews").names, values))
+
+
+def test_a_late_row_can_undo_its_batch_and_leaves_older_blocks_alone(spark, landing, tmp_path):
+    first, second = BLOCK_IDS, BLOCK_IDS + 1
+    reviews = [review(1, 4), review(first, 1), review(second, 1), review(second, 3)]
+    folder = landing(customers=[customer(1)], products=[product(n) for n in range(1, 5)], reviews=reviews)
+    outcomes = loading.insert_review_batches(spark, folder, tmp_path)
+    assert rows_of(outcomes) == [(1, 1, "stored"), (first, 1, "stored"), (second, 2, "duplicate")]
+    stored = BatchedTable(spark, tmp_path, "reviews").stored
+    oldest = stored.pieces()["0"]
+
+    deliver(folder, "reviews", [review(first, 2, rating=9)])
+    outcomes = loading.insert_review_batches(spark, folder, tmp_path)
+    assert rows_of(outcomes) == [(1, 1, "stored"), (first, 2, "invalid"), (second, 2, "stored")]
+    assert rows_of(stored.read(), "review_id", "batch_id") == [(1, second), (3, second), (4, 1)]
+    assert stored.pieces()["0"] == oldest
+
 
+def test_a_refused_batch_takes_no_keys(spark, landing):
     folder = landing(
         customers=[customer(1)],
         products=[product(n) for n in range(1, 5)],
@@ -170,7 +191,7 @@ def test_delivery_updates_change_nothing_else(spark, odd_landing, tmp_path):
     for _ in range(2):
         loading.apply_delivery_updates(spark, odd_landing, tmp_path)
     others = [name for name in TABLES["shipments"].columns if name != "delivered_at"]
-    stored, delivered = TrackedShipments(spark, tmp_path).table.read(), Landing(spark, odd_landing)["shipments"]
+    stored, delivered = open_dataset(spark, tmp_path)["shipments"], Landing(spark, odd_landing)["shipments"]
     assert rows_of(stored, *others) == rows_of(delivered, *others)
     refused = dict(rows_of(open_refused_updates(spark, tmp_path).read(), "update_id", "delivered_at"))
     assert "2025-02-30" in refused.values() and None not in refused.values()
@@ -244,3 +265,25 @@ def test_update_applies_the_last_change_and_keeps_the_rules(spark, shop):
         update(shop, "warehouses", change, "step")
     assert refusal.value.counts == {"unique:warehouse_name": 2, "foreign_key:postal_code": 1}
     assert rows_of(shop["warehouses"], "entry_id", "warehouse_name") == [(1, "Dock"), (2, "South")]
+
+
+def test_each_insert_is_stored_or_logged_whole(spark, shop):
+    offered = [(1, "3", "West"), (1, "4", "nörth"), (2, "3", "West"), (3, "5", "WEST"), (4, "six", "Far")]
+    rows = spark.createDataFrame(offered, ["step", "entry_id", "warehouse_name"])
+    for _ in range(2):
+        outcomes = insert_each(shop, "warehouses", rows, by="step", tag="openings")
+    assert rows_of(outcomes) == [(1, 2, "duplicate"), (2, 1, "stored"), (3, 1, "duplicate"), (4, 1, "invalid")]
+    assert rows_of(shop["warehouses"], "entry_id", "warehouse_name") == [(1, "North"), (2, "South"), (3, "West")]
+    invalid = open_log(shop, "warehouses").read().where("outcome = 'invalid'").first()
+    assert invalid.rules == ["type:entry_id"] and '"entry_id":"six"' in invalid.offered
+
+
+@pytest.mark.parametrize(("upsert", "unknown", "added"), [(False, "no_row", []), (True, "applied", [(9, "Shed")])])
+def test_each_update_is_judged_by_itself(spark, shop, upsert, unknown, added):
+    changes = [(1, 1, "Yard"), (2, 1, "Dock"), (2, 1, "Dock"), (3, 1, None), (4, 2, "DOCK"), (5, 9, "Shed")]
+    statements = spark.createDataFrame(changes, ["step", "entry_id", "warehouse_name"])
+    outcomes = update_each(shop, "warehouses", statements, "step", upsert=upsert)
+    assert rows_of(outcomes) == [(1, "superseded"), (2, "applied"), (3, "refused"), (4, "refused"), (5, unknown)]
+    assert rows_of(shop["warehouses"], "entry_id", "warehouse_name") == [(1, "Dock"), (2, "South"), *added]
+    refused = open_log(shop, "warehouses").read().where("outcome = 'refused'")
+    assert rows_of(refused, "rules") == [(["not_null:warehouse_name"],), (["unique:warehouse_name"],)]

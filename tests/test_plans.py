@@ -6,7 +6,14 @@ import pytest
 
 from orderloom import plans, reports
 from orderloom.plain_sql import plain_sql
-from orderloom.plans.catalog import publish_days_to_deliver, publish_delivery_reports, publish_tables, publish_views
+from orderloom.plans.catalog import (
+    VIEWS,
+    publish_all,
+    publish_days_to_deliver,
+    publish_delivery_reports,
+    publish_tables,
+    publish_views,
+)
 from orderloom.plans.monthly_refresh import MonthlySales
 from orderloom.plans.sales_facts import open_sales_facts
 from orderloom.sources.landing import Landing
@@ -21,6 +28,23 @@ def test_views_can_be_published_again(spark, odd_landing):
     assert rows_of(spark.table("view_low_stock_tracker")) == rows_of(reports.low_stock(spark, odd_landing))
 
 
+@pytest.mark.parametrize("name", VIEWS)
+def test_a_view_is_its_report(spark, odd_landing, name):
+    publish_views(spark, odd_landing)
+    view, report = spark.table(name), VIEWS[name].compute(spark, odd_landing)
+    assert view.dtypes == report.dtypes and rows_of(view) == rows_of(report) != []
+
+
+def test_views_and_routines_see_a_new_landing_file(spark, landing):
+    folder = landing(customer_orders=[order(1)], orderitems=lines((1, 1, 1, "10")))
+    publish_all(spark, folder)
+    assert rows_of(spark.table("view_monthly_performance"), "monthly_revenue") == [(10,)]
+    deliver(folder, "orderitems", lines((1, 1, 1, "10"), (1, 2, 1, "20"))[1:])
+    deliver(folder, "shipments", [{"shipment_id": 1, "created_at": "2025-01-01", "delivered_at": "2025-01-04"}])
+    assert rows_of(spark.table("view_monthly_performance"), "monthly_revenue") == [(30,)]
+    assert rows_of(spark.sql("SELECT days_to_deliver(order_id) FROM orderloom_customer_orders")) == [(3,)]
+
+
 def test_tables_are_published_by_name(spark, odd_landing):
     publish_tables(spark, odd_landing, prefix="shop_")
     assert rows_of(spark.table("shop_warehouses"), "entry_id") == [(n,) for n in range(101, 106)]

@@ -3,15 +3,16 @@
 import random
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql.types import StructType
 
 from orderloom.loading.dumps import load_dump, open_unreadable
-from orderloom.operators.keyed import latest
-from orderloom.sources.merged import MergedTable
-from orderloom.sources.scratch import materialize, shared_folder
+from orderloom.operators.keyed import BLOCK_IDS, latest
+from orderloom.sources.merged import History, MergedTable
+from orderloom.sources.scratch import materialize, release, shared_folder
 from orderloom.sources.stored import StoredTable
 from orderloom.sources.text import write_dump
 from tests.compare import in_order, rows_of
@@ -51,19 +52,28 @@ def test_a_stopped_write_is_never_seen_and_a_tagged_one_happens_once(spark, tmp_
 def test_partitions_are_read_and_restated_alone(spark, tmp_path, rows):
     table = StoredTable(spark, str(tmp_path), SCHEMA, partition_by="month")
     table.replace(rows((1, "jan"), (2, "feb"), (3, "mar")))
-    table.restate(rows((4, "feb"), (5, "jan")), ["feb", "mar"])
-    table.append(rows((6, "feb")))
-    assert rows_of(table.read()) == [(1, "jan"), (4, "feb"), (6, "feb")]
+    table.restate(rows((4, "feb")), ["feb", "mar"])
+    table.append(rows((6, "feb"), (7, None)))
+    assert rows_of(table.read()) == [(1, "jan"), (4, "feb"), (6, "feb"), (7, None)]
+    assert rows_of(table.read([None])) == [(7, None)]
     assert rows_of(table.read(["jan"])) == [(1, "jan")] and len(table.read(["jan"]).inputFiles()) == 1
 
 
 def test_only_unseen_numbers_are_appended(spark, tmp_path, rows):
-    table = StoredTable(spark, str(tmp_path), SCHEMA)
-    table.append_new(rows((1, "a"), (1, "a"), (5, "b")), "id")
-    table.append_new(rows((5, "b"), (3, "c")), "id")
+    table = History(spark, str(tmp_path), SCHEMA, "id")
+    table.add_new(rows((1, "a"), (1, "a"), (5, "b")))
+    assert rows_of(table.add_new(rows((5, "b"), (3, "c")))) == [(3, "c")]
     assert rows_of(table.read()) == [(1, "a"), (3, "c"), (5, "b")]
 
 
+def test_a_straggler_opens_only_its_own_block(spark, tmp_path, rows):
+    history = History(spark, str(tmp_path), SCHEMA, "id")
+    history.merge(rows(*[(block * BLOCK_IDS + step, "old") for block in range(6) for step in (1, 2)]))
+    near = history.near(rows((1, "straggler"), (5 * BLOCK_IDS + 2, "recent")))
+    assert rows_of(near, "id") == [(1,), (5 * BLOCK_IDS + 2,)]
+    assert sorted(file.split("/")[-2] for file in near.inputFiles()) == ["partition=0", "partition=5"]
+
+
 @pytest.mark.parametrize(("partition_by", "pieces"), [(None, {None: 2}), ("month", {"jan": 1, "feb": 2})])
 def test_a_merged_table_rewrites_only_what_is_crowded(spark, tmp_path, rows, partition_by, pieces):
     table = StoredTable(spark, str(tmp_path), SCHEMA, partition_by)
@@ -86,6 +96,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_only_materialized_frames_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/kept")
+    frames = materialize(spark.range(3)), spark.read.parquet(f"{tmp_path}/kept")
+    files = [Path(frame.inputFiles()[0].removeprefix("file://")) for frame in frames]
+    release(*frames)
+    assert [file.exists() for file in files] == [False, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

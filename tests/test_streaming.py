@@ -2,6 +2,7 @@
 
 import os
 import random
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +13,7 @@ from orderloom.loading.deliveries import open_refused_updates, split_updates
 from orderloom.plain_sql import plain_sql
 from orderloom.sources.landing import Landing, row_schema
 from orderloom.sources.stored import StoredTable
-from orderloom.streaming.runner import Pace
+from orderloom.streaming.runner import Pace, run_batches
 from tests.compare import assert_matches_sql, rows_of
 from tests.landings import deliver, order, write_landing
 from tests.odd_rows import odd_rows
@@ -61,16 +62,53 @@ def test_chunks_stops_and_replays_change_nothing(spark, tmp_path, stop_at, name)
     assert_matches_sql(job(spark, folder, output, Pace(max_files=1)), plain_sql(job), folder)
 
 
-@pytest.mark.parametrize("name", ["stream_delivery_updates", "stream_order_sessions"])
-def test_many_small_batches_are_folded_into_their_months(spark, tmp_path, name):
-    job, ([streamed], _) = getattr(streaming, name), STREAMS[name]
+@pytest.mark.parametrize("name", STREAMS)
+def test_the_folders_to_read_stop_growing_over_many_small_batches(spark, tmp_path, name):
+    job, (streamed, _) = getattr(streaming, name), STREAMS[name]
     rows, chunks = odd_rows(seed=12), 5
-    folder = write_landing(tmp_path / "landing", rows | {streamed: rows[streamed][0::chunks]})
-    for chunk in range(1, chunks):
-        deliver(folder, streamed, rows[streamed][chunk::chunks])
+    folder = write_landing(tmp_path / "landing", rows | {table: rows[table][0::chunks] for table in streamed})
+    for chunk, table in product(range(1, chunks), streamed):
+        deliver(folder, table, rows[table][chunk::chunks])
     result = job(spark, folder, tmp_path / "output", Pace(max_files=1, most_pieces=2))
     assert_matches_sql(result, plain_sql(job), folder)
-    assert list((tmp_path / "output").glob("*/*-restate"))
+    assert list((tmp_path / "output").glob("*/*-restate-*"))
+    for table in {version.parent for version in (tmp_path / "output").glob("**/v000001-*")}:
+        assert all(len(paths) <= 2 for paths in StoredTable(spark, str(table), "id int").pieces().values())
+
+
+def test_an_update_reaches_a_shipment_that_is_newer_than_the_stream(spark, landing, tmp_path, monkeypatch):
+    def shipment(number):
+        return {"shipment_id": number, "order_id": 1, "created_at": "2025-01-01"}
+
+    def update(number):
+        return {"update_id": number, "shipment_id": number, "delivered_at": f"2025-01-0{number + 1}"}
+
+    def run_while_rows_arrive(*arguments):
+        deliver(folder, "shipments", [shipment(2)])
+        deliver(folder, "shipment_updates", [update(2), update(3)])
+        run_batches(*arguments)
+
+    folder = landing(shipments=[shipment(1)], shipment_updates=[update(1)])
+    with monkeypatch.context() as patched:
+        patched.setattr(streaming.deliveries, "run_batches", run_while_rows_arrive)
+        updated = streaming.stream_delivery_updates(spark, folder, tmp_path)
+    assert rows_of(updated, "shipment_id", "days_in_transit") == [(1, 1), (2, 2)]
+    deliver(folder, "shipments", [shipment(3)])
+    updated = streaming.stream_delivery_updates(spark, folder, tmp_path)
+    assert rows_of(updated, "shipment_id", "days_in_transit") == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_the_short_list_writes_only_what_changes(spark, landing, tmp_path):
+    def counts(*rows):
+        named = (dict(zip(("write_id", "product_id", "quantity_on_hand"), row)) for row in rows)
+        return [{"warehouse_id": 1, "reorder_threshold": 5, **row} for row in named]
+
+    folder = landing(inventory=counts((11, 1, 0), (12, 2, 0), (13, 3, 0), (14, 4, 9), (15, 5, 9)))
+    streaming.stream_low_stock(spark, folder, tmp_path)
+    deliver(folder, "inventory", counts((1, 2, 9), (21, 3, 9), (22, 4, 8), (23, 5, 1)))
+    assert rows_of(streaming.stream_low_stock(spark, folder, tmp_path), "write_id") == [(11,), (12,), (23,)]
+    (second_write,) = (tmp_path / "short_positions").glob("v000002-*")
+    assert rows_of(spark.read.parquet(str(second_write)), "write_id") == [(21,), (23,)]
 
 
 def test_a_file_dated_long_ago_is_still_read(spark, landing, tmp_path):
