@@ -12,6 +12,7 @@ from orderloom import facts
 from orderloom.operators.baskets import frequent_pairs, frequent_sets, item_support, pack_baskets
 from orderloom.operators.centrality import basket_centrality
 from orderloom.operators.components import connected_components
+from orderloom.operators.twins import spanning_ties
 from orderloom.sources.landing import Source, open_tables
 from orderloom.sources.scratch import materialize
 
@@ -36,10 +37,7 @@ def product_families(
     """
     baskets = pack_baskets(*_entries_and_live_orders(spark, source))
     supports = materialize(item_support(baskets))
-    pairs = _with_supports(frequent_pairs(baskets, min_orders), supports)
-    both, either = F.col("support"), F.col("orders_a") + F.col("orders_b") - F.col("support")
-    ties = pairs.where(both * min_overlap.denominator >= either * min_overlap.numerator)
-    families = connected_components(supports.select("item"), ties.select("a", "b"))
+    families = connected_components(supports.select("item"), spanning_ties(baskets, supports, min_orders, min_overlap))
     return families.toDF("product_id", "family_id", "family_size")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import or_zero
 from orderloom.operators.combine import union_all
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, release
 
 # Baskets with more entries than this are large, and are cut into chunks of about this many items.
 CHUNK_SIZE = 64
@@ -47,35 +47,44 @@ def item_support(baskets: DataFrame) -> DataFrame:
 
 def frequent_pairs(baskets: DataFrame, min_support: int) -> DataFrame:
     """``(a, b, support)`` with ``a < b`` for all pairs of items that share at least ``min_support`` baskets."""
+    return pair_supports(baskets, min_support).where(F.col("support") >= min_support)
+
+
+def pair_supports(baskets: DataFrame, min_support: int, asked: DataFrame | None = None) -> DataFrame:
+    """The exact support of all frequent pairs, of those that are ``asked`` for, and of some others."""
     # With fewer spared baskets than min_support, a frequent pair is listed in at least one basket.
     spared = spared_baskets(baskets, min(min_support - 1, _MOST_SPARED))
     lists = materialize(spared.groupBy("item").agg(F.collect_list("basket")))
-    pairs = (
-        listed_pairs(baskets, spared)
-        .join(lists.toDF("a", "spared_a"), "a", "left")
-        .join(lists.toDF("b", "spared_b"), "b", "left")
-    )
-    support = F.col("listed") + or_zero(F.array_size(F.array_intersect("spared_a", "spared_b")))
-    return pairs.select("a", "b", support.alias("support")).where(F.col("support") >= min_support)
+    pairs = listed_pairs(baskets, spared)
+    if asked is not None:
+        pairs = pairs.join(asked.toDF("a", "b").distinct(), ["a", "b"], "full")
+    pairs = pairs.join(lists.toDF("a", "spared_a"), "a", "left").join(lists.toDF("b", "spared_b"), "b", "left")
+    support = or_zero("listed") + or_zero(F.array_size(F.array_intersect("spared_a", "spared_b")))
+    return pairs.select("a", "b", support.alias("support"))
+
+
+def small_pairs(baskets: DataFrame) -> DataFrame:
+    """``(a, b, listed)`` with ``a < b``: how many of the baskets that aren't large hold both items."""
+    return _pairs_in_small(baskets).groupBy("a", "b").agg(F.count("*").alias("listed"))
+
+
+def large_members(baskets: DataFrame) -> DataFrame:
+    """``(basket, chunks, item)`` for the items of the large baskets."""
+    return baskets.where(F.col("chunks") > 1).select("basket", "chunks", F.explode("items").alias("item"))
 
 
 def spared_baskets(baskets: DataFrame, per_item: int) -> DataFrame:
     """``(item, basket)`` for each item's ``per_item`` largest baskets among the large ones."""
     largest_first = Window.partitionBy("item").orderBy(F.desc("chunks"), "basket")
-    places = _large_members(baskets).withColumn("place", F.row_number().over(largest_first))
+    places = large_members(baskets).withColumn("place", F.row_number().over(largest_first))
     return materialize(places.where(F.col("place") <= per_item).select("item", "basket"))
 
 
 def listed_pairs(baskets: DataFrame, spared: DataFrame) -> DataFrame:
     """``(a, b, listed)`` with ``a < b``: how many baskets hold both items, except those that both spare."""
-    in_small = (
-        baskets.where(F.col("chunks") == 1)
-        .select(F.explode("items").alias("a"), "items")
-        .select("a", F.explode("items").alias("b"), F.lit(1).alias("by_a"), F.lit(1).alias("by_b"))
-        .where(F.col("a") < F.col("b"))
-    )
+    in_small = _pairs_in_small(baskets).select("a", "b", F.lit(1).alias("by_a"), F.lit(1).alias("by_b"))
     # An item meets each chunk of a large basket that it doesn't spare; the chunks spread that work over tasks.
-    visits = _large_members(baskets).join(spared, ["item", "basket"], "left_anti")
+    visits = large_members(baskets).join(spared, ["item", "basket"], "left_anti")
     visits = visits.select("basket", "item", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
     item, other = F.col("item"), F.col("other")
     in_large = (
@@ -94,34 +103,28 @@ def frequent_sets(
     """``(items, support)`` for every set of two or more items that ``min_support`` baskets or more contain.
 
     Sets grow by one item per pass, and only candidates whose subsets are frequent are counted (Agrawal and
-    Srikant, "Fast Algorithms for Mining Association Rules", 1994). No basket's subsets are ever listed.
+    Srikant, "Fast Algorithms for Mining Association Rules", 1994). Only ids are shuffled to count them.
     """
     entries = entries.toDF("basket", "item")
     common = materialize(entries.groupBy("item").count().where(F.col("count") >= min_support).select("item"))
     baskets = pack_baskets(entries.join(common, "item", "left_semi").select("basket", "item"), only, chunk_size)
     pairs = materialize(frequent_pairs(baskets, min_support))
-    contents = _distinct_contents(baskets)
+    members = baskets.select("basket", F.explode("items").alias("item"))
 
-    levels = [pairs.select(F.array("a", "b").alias("items"), "support")]
+    levels, holders = [pairs.select(F.array("a", "b").alias("items"), "support")], None
     while not (candidates := materialize(_candidates(levels[-1], pairs))).isEmpty():
-        counted = _count_candidates(contents, candidates, size=len(levels) + 2)
+        if holders is None:
+            holders = _pair_holders(baskets, candidates)
+        superseded, holders = holders, materialize(extended(holders, candidates, members))
+        release(superseded, candidates)
+        counted = holders.groupBy("items").agg(F.count("*").alias("support"))
         levels.append(materialize(counted.where(F.col("support") >= min_support)))
     return union_all(levels)
 
 
-def _large_members(baskets: DataFrame) -> DataFrame:
-    return baskets.where(F.col("chunks") > 1).select("basket", "chunks", F.explode("items").alias("item"))
-
-
-def _distinct_contents(baskets: DataFrame) -> DataFrame:
-    """``(content, weight)``: whole baskets of three items or more, equal ones merged.
-
-    The baskets hold frequent items only, of which there are at most entries / min_support.
-    """
-    small = baskets.where(F.col("chunks") == 1).select("items")
-    large = baskets.where(F.col("chunks") > 1).groupBy("basket").agg(F.sort_array(F.flatten(F.collect_list("items"))))
-    whole = small.union(large.drop("basket")).toDF("content").where(F.size("content") > 2)
-    return materialize(whole.groupBy("content").agg(F.count("*").alias("weight")))
+def _pairs_in_small(baskets: DataFrame) -> DataFrame:
+    firsts = baskets.where(F.col("chunks") == 1).select("basket", F.explode("items").alias("a"), "items")
+    return firsts.select("basket", "a", F.explode("items").alias("b")).where(F.col("a") < F.col("b"))
 
 
 def _candidates(level: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -138,15 +141,19 @@ def _without(position: int) -> Column:
     return F.array_remove("items", F.element_at("items", position))
 
 
-def _count_candidates(contents: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
-    """Count candidates in one scan: a basket looks only at those whose first two items it holds."""
-    indexed = candidates.select("items", F.col("items")[0].alias("a"), F.col("items")[1].alias("b"))
-    found = (
-        contents.withColumn("a", F.explode("content"))
-        .join(indexed.select("a", "b").distinct(), "a")
-        .where(F.array_contains("content", F.col("b")))
-        .join(indexed, ["a", "b"])
+def _pair_holders(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``(basket, items)`` for each basket and each pair in it with which a candidate begins."""
+    starts = materialize(candidates.select(F.col("items")[0].alias("a"), F.col("items")[1].alias("b")).distinct())
+    members = large_members(baskets).drop("chunks")
+    in_large = members.toDF("basket", "a").join(starts, "a").join(members.toDF("basket", "b"), ["basket", "b"])
+    found = _pairs_in_small(baskets).join(starts, ["a", "b"]).unionByName(in_large)
+    return found.select("basket", F.array("a", "b").alias("items"))
+
+
+def extended(holders: DataFrame, candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """``(basket, items)`` for the candidates: a basket holds one if it holds its beginning and its last item."""
+    steps = candidates.select(
+        F.slice("items", 1, F.size("items") - 1).alias("start"), F.element_at("items", -1).alias("item"), "items"
     )
-    for position in range(2, size):
-        found = found.where(F.array_contains("content", F.col("items")[position]))
-    return found.groupBy("items").agg(F.sum("weight").alias("support"))
+    begun = holders.toDF("basket", "start").join(steps, "start")
+    return begun.join(members, ["basket", "item"]).select("basket", "items")

@@ -1,8 +1,7 @@
-"""Weighted PageRank over items that share baskets, without listing the pairs of the largest baskets.
+"""Weighted PageRank over items that share baskets, at a cost in proportion to the baskets' lengths.
 
-Each item spares one large basket, its *home*. The weight between two items is their listed count, plus one
-if they have the same home. A home's clique is never stored: what its items pass to each other is the
-home's total less their own share.
+Only small baskets are turned into edges. In a large one, the items pay their shares into a pool, and each takes out
+the pool's total less its own share, which is what it would get along the edges that are never listed.
 """
 
 from __future__ import annotations
@@ -10,55 +9,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.baskets import listed_pairs, spared_baskets
+from orderloom.operators.baskets import CHUNK_SIZE, large_members, small_pairs
 from orderloom.operators.combine import join_summary
-from orderloom.sources.scratch import materialize
+from orderloom.operators.twins import neighbour_counts
+from orderloom.session import Step, run_together
+from orderloom.sources.scratch import materialize, release
 
-# The totals of up to this many homes, at 16 bytes each, are broadcast.
-_FEW_HOMES = 500_000
 
-
-def basket_centrality(baskets: DataFrame, iterations: int, damping: float) -> DataFrame:
+def basket_centrality(baskets: DataFrame, iterations: int, damping: float, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """``(item, neighbours, score)`` for items that share a packed basket with another. The scores add up to 1."""
-    homes = spared_baskets(baskets, per_item=1)
-    few_homes = homes.select("basket").distinct().count() <= _FEW_HOMES
-    pairs = materialize(listed_pairs(baskets, homes))
+    pairs = materialize(small_pairs(baskets))
+    steps = {
+        "neighbours": Step(lambda: materialize(neighbour_counts(baskets, pairs, chunk_size))),
+        "scores": Step(lambda: _scores(pairs, materialize(large_members(baskets).drop("chunks")), iterations, damping)),
+    }
+    found = run_together(baskets.sparkSession, steps)
+    return found["scores"].join(found["neighbours"], "item").select("item", "neighbours", "score")
+
+
+def _scores(pairs: DataFrame, members: DataFrame, iterations: int, damping: float) -> DataFrame:
     edges = pairs.union(pairs.select("b", "a", "listed")).toDF("item", "other", "weight")
-    items = materialize(_connections(baskets, edges, homes))
+    # An item's total weight is what it would receive if everyone's share were one.
+    one = {"share": F.lit(1)}
+    items = _received(edges.withColumns(one), members.withColumns(one)).toDF("item", "strength")
+    items = materialize(items.where(F.col("strength") > 0))
     even = 1 / max(items.count(), 1)
 
     scores = items.withColumn("score", F.lit(even))
     for _ in range(iterations):
-        shares = scores.select("item", "basket", (F.col("score") / F.col("strength")).alias("share"))
-        received = items.join(_received(shares, edges, few_homes), "item")
+        shares = scores.select("item", (F.col("score") / F.col("strength")).alias("share"))
+        received = items.join(_received(edges.join(shares, "item"), members.join(shares, "item")), "item")
         score = (1 - damping) * even + damping * F.col("received")
-        scores = materialize(received.select(*items.columns, score.alias("score")))
-    return scores.select("item", "neighbours", "score")
-
-
-def _connections(baskets: DataFrame, edges: DataFrame, homes: DataFrame) -> DataFrame:
-    """Per connected item: its home ``basket``, its number of ``neighbours`` and its total weight, ``strength``."""
-    large = baskets.where(F.col("chunks") > 1)
-    members = large.select("basket", F.explode("items").alias("other"))
-    # Everything in an item's home is its neighbour, so an edge adds one only if it leads elsewhere.
-    at_home = edges.join(homes, "item").join(members, ["basket", "other"]).select("item", F.lit(-1), F.lit(0))
-    by_edge = edges.select("item", F.lit(1), "weight")
-
-    sizes = large.groupBy("basket").agg(F.sum(F.size("items")).alias("size"))
-    residents = homes.groupBy("basket").agg(F.count("*").alias("residents"))
-    by_home = homes.join(materialize(sizes.join(residents, "basket")), "basket")
-    by_home = by_home.select("item", F.col("size") - 1, F.col("residents") - 1)
-
-    parts = by_edge.union(at_home).union(by_home).toDF("item", "neighbours", "strength")
-    totals = parts.groupBy("item").agg(F.sum("neighbours").alias("neighbours"), F.sum("strength").alias("strength"))
-    return totals.where(F.col("strength") > 0).join(homes, "item", "left")
+        superseded, scores = scores, materialize(received.select(*items.columns, score.alias("score")))
+        release(superseded)
+    return scores
 
 
-def _received(shares: DataFrame, edges: DataFrame, few_homes: bool) -> DataFrame:
-    """What each item gets when every item passes ``share`` along each unit of its weight."""
-    along_edges = edges.join(shares, "item").select("other", F.col("weight") * F.col("share"))
-    housed = shares.where(F.col("basket").isNotNull())
-    pooled = housed.groupBy("basket").agg(F.sum("share").alias("pool"))
-    housed = housed.join(F.broadcast(pooled), "basket") if few_homes else join_summary(housed, pooled, "basket")
-    passed = along_edges.union(housed.select("item", F.col("pool") - F.col("share"))).toDF("item", "amount")
+def _received(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """What each item gets when every item passes its ``share`` along each unit of its weight."""
+    pooled = join_summary(members, members.groupBy("basket").agg(F.sum("share").alias("pool")), "basket")
+    along_edges = edges.select("other", F.col("weight") * F.col("share"))
+    passed = along_edges.union(pooled.select("item", F.col("pool") - F.col("share"))).toDF("item", "amount")
     return passed.groupBy("item").agg(F.sum("amount").alias("received"))

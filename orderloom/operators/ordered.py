@@ -6,7 +6,7 @@ instead. Each slice is summed on its own and is then offset by the slices before
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,14 +16,20 @@ from orderloom.functions.money import or_zero
 from orderloom.sources.scratch import materialize
 
 
-def sum_before(
+class Running(NamedTuple):
+    """An aggregate of ``value`` that can also combine its own results, such as ``F.sum`` or ``F.max``."""
+
+    combine: Callable[[Column], Column]
+    value: Column
+
+
+def running_before(
     rows: DataFrame,
-    name: str,
-    value: Column,
+    aggregates: Mapping[str, Running],
     order_by: Sequence[Column | str],
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over the earlier rows of the same group, zero for the first row.
+    """Add a column for each aggregate over the earlier rows of the same group; it is null for the first row.
 
     ``order_by`` must leave no ties within a group. Null is a group value like any other.
     """
@@ -32,18 +38,29 @@ def sum_before(
     sliced = sliced.withColumn("_group", _group(partition_by))
 
     earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy("_group", "_slice")
-        .agg(F.sum(value).alias("_total"))
-        .select("_group", "_slice", F.sum("_total").over(earlier_slices).alias("_offset"))
-        .where(F.col("_offset").isNotNull())
-    )
-
-    earlier_rows = Window.partitionBy("_group", "_slice").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-    # Only the first group of a slice can have begun in an earlier one, so there is at most one offset per slice.
-    return sliced.join(F.broadcast(offsets), ["_group", "_slice"], "left").select(
-        *rows.columns, (or_zero("_offset") + or_zero(F.sum(value).over(earlier_rows))).alias(name)
-    )
+    totals = [combine(value).alias(f"_{name}") for name, (combine, value) in aggregates.items()]
+    carried = {f"_{name}": combine(F.col(f"_{name}")).over(earlier_slices) for name, (combine, _) in aggregates.items()}
+    carries = sliced.groupBy("_group", "_slice").agg(*totals).withColumns(carried | {"_is_carry": F.lit(True)})
+    carries = carries.dropna("all", subset=list(carried))
+
+    # What the earlier slices add up to goes in front of each slice, as one more row.
+    values = {f"_{name}": value for name, (_, value) in aggregates.items()}
+    led = sliced.withColumns(values | {"_is_carry": F.lit(False)}).unionByName(carries, allowMissingColumns=True)
+    earlier = Window.partitionBy("_group", "_slice").orderBy(F.desc("_is_carry"), *order_by)
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    results = {name: combine(F.col(f"_{name}")).over(earlier) for name, (combine, _) in aggregates.items()}
+    return led.withColumns(results).where(~F.col("_is_carry")).select(*rows.columns, *results)
+
+
+def sum_before(
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    order_by: Sequence[Column | str],
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the earlier rows of the same group, zero for the first row."""
+    return running_before(rows, {name: Running(F.sum, value)}, order_by, partition_by).withColumn(name, or_zero(name))
 
 
 class Ranking(NamedTuple):

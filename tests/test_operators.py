@@ -1,7 +1,9 @@
 """The general operators against brute force, on inputs with hot keys, ties, chains and huge groups."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,8 +14,9 @@ from orderloom.operators.claims import blocked_claimants
 from orderloom.operators.combine import join_children
 from orderloom.operators.components import connected_components
 from orderloom.operators.keyed import apply_changes, narrowed_to
-from orderloom.operators.ordered import Ranking, rank, sum_before
+from orderloom.operators.ordered import Ranking, Running, rank, running_before, sum_before
 from orderloom.operators.sessions import merge_spans, short_spans
+from orderloom.operators.twins import spanning_ties
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 
@@ -45,6 +48,13 @@ def test_running_totals_cross_slices(spark, many_slices, skewed_rows):
     assert rows_of(sum_before(frame, "before", F.col("value"), [F.desc("id")], ["key"])) == expected
 
 
+def test_running_maxima_cross_slices(spark, many_slices, skewed_rows):
+    frame = spark.createDataFrame(skewed_rows, "id bigint, key string, value int")
+    found = running_before(frame, {"most": Running(F.max, F.col("value"))}, ["id"], ["key"])
+    earlier = ([v for n, key, v in skewed_rows if key == row[1] and n < row[0]] for row in skewed_rows)
+    assert rows_of(found) == [(*row, max(values, default=None)) for row, values in zip(skewed_rows, earlier)]
+
+
 def test_ranks_with_ties_and_a_null_group(spark, many_slices, skewed_rows):
     frame = spark.createDataFrame(skewed_rows, "id bigint, key string, value int")
     ranked = rank(frame, overall=Ranking("value"), within=Ranking("value", ["key"], ascending=True))
@@ -69,7 +79,7 @@ def test_an_older_change_never_replaces_a_newer_one(spark):
     assert rows_of(rows) == [(1, None, 5), (2, "y", 2), (3, "c", None)]
 
 
-@pytest.mark.parametrize(("few_rows", "kept"), [(4, [3, 6]), (3, [3, 4, 5, 6])])
+@pytest.mark.parametrize(("few_rows", "kept"), [(3, [3, 6]), (2, [3, 4, 5, 6])])
 def test_narrowing_keeps_every_match(spark, few_rows, kept):
     wanted = spark.createDataFrame([(3,), (6,), (6,), (None,)], "id bigint")
     assert rows_of(narrowed_to(spark.range(10), wanted, "id", few_rows)) == [(n,) for n in kept]
@@ -91,14 +101,16 @@ def test_components_of_a_chain_a_star_and_strays(spark):
     assert rows_of(found) == brute_force.components(range(-100, 600), edges)
 
 
-@pytest.mark.parametrize(("replay_size", "chain"), [(1, 9), (1_500, 2_000), (10_000, 2_000)])
-def test_claims_are_settled_as_if_in_turn(spark, replay_size, chain):
-    dice = random.Random(4)
-    claims = [(n, f"link {n + step}") for n in range(chain) for step in (0, 1)]
+@pytest.mark.parametrize(("chains", "length"), [(1, 9), (20, 1_000)])
+def test_claims_are_settled_as_if_in_turn_in_few_passes(spark, chains, length):
+    dice, tracker = random.Random(4), spark.sparkContext.statusTracker()
+    claims = [(n, f"link {n + step}") for n in range(chains * length) for step in (0, chains)]
     for n in list(range(1, 120)) * 2:
         claims.append((-n, dice.choice(["hot", str(dice.randrange(150)), str(dice.randrange(150))])))
-    losers = blocked_claimants(spark.createDataFrame(claims), replay_size)
+    last_job = max(tracker.getJobIdsForGroup(), default=0)
+    losers = blocked_claimants(spark.createDataFrame(claims))
     assert [claimant for (claimant,) in rows_of(losers)] == brute_force.blocked(claims)
+    assert max(tracker.getJobIdsForGroup()) - last_job < 250
 
 
 @pytest.mark.parametrize("min_support", [1, 3, 5])
@@ -119,7 +131,24 @@ def test_item_sets_are_exact_with_large_baskets(spark, entries):
 def test_centrality_is_exact_with_large_baskets(spark, entries):
     packed = baskets.pack_baskets(spark.createDataFrame(entries), chunk_size=4)
     expected = brute_force.page_rank(brute_force.baskets_of(entries), iterations=3)
-    assert_same_rows(basket_centrality(packed, iterations=3, damping=0.85).collect(), expected)
+    assert_same_rows(basket_centrality(packed, iterations=3, damping=0.85, chunk_size=4).collect(), expected)
+
+
+@pytest.mark.parametrize(("min_support", "overlap"), [(2, Fraction(1, 3)), (3, Fraction(1, 4)), (1, Fraction(2, 5))])
+def test_spanning_ties_and_neighbours_are_exact_among_twins(spark, min_support, overlap):
+    dice = random.Random(min_support)
+    blocks = [range(start, start + 5) for start in range(0, 70, 5)]
+    contents = [{item for block in dice.sample(blocks, dice.randint(1, 7)) for item in block} for _ in range(7)]
+    contents += [{start, start + dice.randint(0, 6)} for start in dice.choices(range(0, 80, 2), k=130)]
+    entries = [(basket, item) for basket, items in enumerate(contents) for item in items]
+    packed = baskets.pack_baskets(spark.createDataFrame(entries), chunk_size=4)
+
+    supports = Counter(item for _, item in entries)
+    pairs = brute_force.pairs(contents, min_support)
+    ties = [(a, b) for a, b, both in pairs if both >= overlap * (supports[a] + supports[b] - both)]
+    edges = spanning_ties(packed, baskets.item_support(packed), min_support, overlap, chunk_size=4).collect()
+    assert brute_force.components(supports, edges) == brute_force.components(supports, ties)
+    assert_same_rows(basket_centrality(packed, 1, 0.85, chunk_size=4).collect(), brute_force.page_rank(contents, 1))
 
 
 def test_the_pairs_of_a_huge_basket_are_never_listed(spark):

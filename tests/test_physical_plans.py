@@ -5,10 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom import analytics, integrity, listings, reports
+from orderloom import analytics, integrity, listings, plans, reports
+from orderloom.learning.recommendations import recommend
+from orderloom.loading.dataset import with_verdicts
+from orderloom.model import TABLES
+from orderloom.operators import baskets
 from orderloom.operators.combine import join_summary
 from orderloom.plans.catalog import REPORTS
 from orderloom.sources.landing import Landing
+from orderloom.sources.stored import StoredTable
 
 
 @pytest.fixture
@@ -99,3 +104,37 @@ def test_a_key_on_a_third_of_the_lines_is_split(spark, samples, tmp_path, plan_o
     digest = result.agg(F.max(F.xxhash64(*result.columns)))
     digest.collect()
     assert re.search(rf"skew=true\) \[{hot_column}", plan_of(digest))
+
+
+@pytest.mark.parametrize(
+    ("name", "payload"), [("orderitems", "unit_price"), ("reviews", "review_comment"), ("customers", "address")]
+)
+def test_a_load_reads_and_shuffles_whole_rows_once(spark, samples, capsys, as_on_a_cluster, name, payload):
+    tables = Landing(spark, samples / "sf0.001")
+    with_verdicts(tables[name], TABLES[name], tables).explain("formatted")
+    steps = re.findall(r"^\(\d+\) (Scan|Exchange).*\n(?:In|Out)put .*?: (.*)", capsys.readouterr().out, re.MULTILINE)
+    assert [kind for kind, columns in steps if payload in columns or "valueSet" in columns] == ["Scan", "Exchange"]
+
+
+def test_rebuilding_a_month_of_sales_facts_filters_both_scans(spark, samples, plan_of, monkeypatch):
+    written = []
+    monkeypatch.setattr(StoredTable, "restate", lambda table, rows, months: written.append(plan_of(rows)))
+    plans.write_sales_facts(spark, samples / "sf0.001", months=["2024-12"])
+    assert "GreaterThanOrEqual(created_at,2024-12-01" in written[0] and "LessThan(created_at,2025-01-01" in written[0]
+    assert "LessThanOrEqual(order_id" in written[0]
+
+
+def test_the_top_place_that_every_customer_looks_at_is_split(spark, plan_of, as_on_a_cluster, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    catalogue = spark.range(400).selectExpr("id AS product_id", "id % 200 AS department_id")
+    purchases = spark.range(40_000).selectExpr("id AS customer_id", "id % 400 AS product_id")
+    digest = recommend(purchases.join(catalogue, "product_id"), catalogue, slots=1).agg(F.count("*"))
+    assert digest.collect() == [(40_000,)] and re.search(r"skew=true\) \[list#\d+, place", plan_of(digest))
+
+
+def test_bundles_split_a_hot_pair_and_shuffle_no_baskets(spark, plan_of, as_on_a_cluster):
+    holders = spark.range(0, 90_000, numPartitions=8).selectExpr("id", "array(if(id % 3 = 0, 0, id % 900), 1000L)")
+    candidates = spark.range(900).selectExpr("array(id, 1000L, 1001L) AS items")
+    members = spark.range(0, 90_000, 2).selectExpr("id AS basket", "1001L AS item")
+    digest = baskets.extended(holders, candidates, members).agg(F.count("*"))
+    assert digest.collect() == [(45_000,)] and re.search(r"skew=true\) \[start", plan_of(digest))
