@@ -2,35 +2,57 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The Unicode blocks that hold precomposed Latin, Greek and Cyrillic letters.
-_ACCENTED_BLOCKS = (range(0x00C0, 0x0530), range(0x1E00, 0x2000))
+# The Unicode blocks with Latin, Greek and Cyrillic letters, typographic spaces and marks, and wide forms of ASCII.
+_FOLDED_BLOCKS = (range(0xA0, 0x530), range(0x1E00, 0x2030), range(0xFB00, 0xFB07), range(0xFF01, 0xFF5F))
+# Characters that Unicode doesn't decompose, with the plain ones of which they are variants.
+_VARIANTS = dict(zip("ðøđħłґͺ‘’‚‛“”„‟", "dodhlгι''''\"\"\"\""))
+_VARIANTS |= dict(zip("æœƍƾȸȹʣʦʪʫ", ["ae", "oe", "zw", "ts", "db", "qp", "dz", "ts", "ls", "lz"]))
+# Marks that don't tell letters apart: accents, Hebrew and Arabic points, Devanagari dots, Thai tones, and invisible
+# hints. The vowel signs of Indic scripts do, and are not among them.
+_IGNORED = (
+    r"[\u0300-\u0362\u0483-\u0489\u0591-\u05BD\u05BF\u05C1\u05C2\u0640\u064B-\u065F\u0670\u0900-\u0903\u093C"
+    r"\u0E47-\u0E4E\u00AD\u200B-\u200F\u202A-\u202E\uFE00-\uFE0F\uFEFF]"
+)
+# In Cyrillic this is a letter of its own, not an accented one.
+_SHORT_I = "й"
 
 
-def _base_letters() -> dict[str, str]:
-    """Each lower-case accented letter with the letter under its accents, and final sigma with sigma."""
-    letters = (chr(point) for block in _ACCENTED_BLOCKS for point in block)
-    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters if letter.islower()}
-    return {letter: base for letter, base in bases.items() if letter != base} | {"ς": "σ"}
+def _plain_spellings() -> dict[str, str]:
+    """What each character that lower-casing leaves is written as without accent, ligature or special width."""
+    spellings = {}
+    for character in (chr(point) for block in _FOLDED_BLOCKS for point in block):
+        plain = _VARIANTS.get(character) or re.sub(_IGNORED, "", unicodedata.normalize("NFKD", character)).casefold()
+        # An accent that stands alone decomposes into a space and a mark, but isn't a space.
+        if character == character.lower() != _SHORT_I and (plain.strip() == plain != "" or character.isspace()):
+            spellings[character] = "".join(_VARIANTS.get(part, part) for part in plain)
+    return {character: plain for character, plain in spellings.items() if plain != character}
 
 
-_BASE_LETTERS = _base_letters()
+_SPELLINGS = _plain_spellings()
+_ONE_FOR_ONE = {character: plain for character, plain in _SPELLINGS.items() if len(plain) == 1}
 
 
 def fold(text: Column) -> Column:
-    """``text`` without case and accents; white space and punctuation stay.
+    """``text`` without case and accents, so that it is equal where the collation UNICODE_CI_AI finds it equal.
 
-    Folded text groups and joins by hash. A case-insensitive collation would make Spark sort instead.
+    White space and punctuation stay. Folded text groups and joins by hash, where the collation would make Spark sort.
+    Variant letters of other scripts than Latin, Greek and Cyrillic are kept apart.
     """
     lower = F.lower(text)
-    unaccented = F.translate(lower, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, lower).otherwise(F.regexp_replace(unaccented, r"\p{Mn}", ""))
+    plain = F.replace(lower, F.lit(unicodedata.normalize("NFD", _SHORT_I)), F.lit(_SHORT_I))
+    plain = F.translate(plain, "".join(_ONE_FOR_ONE), "".join(_ONE_FOR_ONE.values()))
+    for character in sorted(_SPELLINGS.keys() - _ONE_FOR_ONE.keys()):
+        plain = F.replace(plain, F.lit(character), F.lit(_SPELLINGS[character]))
+    # The raised dot of the Catalan double l is an accent too.
+    plain = F.replace(plain, F.lit("l·"), F.lit("l"))
+    return F.when(F.octet_length(text) == F.length(text), lower).otherwise(F.regexp_replace(plain, _IGNORED, ""))
 
 
 def caseless(text: Column) -> Column:

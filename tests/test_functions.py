@@ -35,6 +35,18 @@ def test_folding_drops_case_and_accents_only(spark):
     assert evaluate(spark, fold, expected) == list(expected.values())
 
 
+def test_folding_agrees_with_the_collation(spark):
+    words = ["straße", "STRASSE", "Søren", "Soren", "Łukasz", "Lukasz", "कुल", "कल", "Ærø", "aero", "й", "и", "и\u0306"]
+    words += ["O’Neil", "o'neil", "ﬁn", "fin", "ａｂ", "ab", "a b", "a\xa0b", "a-b", "שָׁלוֹם", "שלום", "ıs", "is"]
+    letters = [chr(point) for block in (range(0x41, 0x530), range(0x1E00, 0x1EFA)) for point in block]
+    texts = spark.createDataFrame(zip({*words, *filter(str.isupper, letters), *filter(str.islower, letters)}), ["text"])
+
+    def classes(key):
+        return sorted(sorted(equal) for _, equal in texts.groupBy(key).agg(F.collect_list("text")).collect())
+
+    assert classes(fold(F.col("text"))) == classes(F.collate("text", "UNICODE_CI_AI"))
+
+
 def test_a_missing_part_blanks_a_name_but_not_a_key(spark):
     person = spark.createDataFrame([("Ada", None)], "first_name string, last_name string")
     assert tuple(person.select(full_name(), key_text(person.columns)).first()) == (None, "Ada/null")
