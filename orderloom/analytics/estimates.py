@@ -18,10 +18,8 @@ from orderloom.sources.stored import StoredTable
 HLL_LOG_REGISTERS = 14
 # A quantile's position is off by at most one in this many rows.
 QUANTILE_ACCURACY = 10_000
-# The quantile sketch holds doubles. From this amount on, a second pass has to find the exact order value.
-_SKETCH_KEEPS_CENTS_BELOW = 10**13
-# With this many counters, the estimate of a frequent item is off by less than 0.04% of all rows.
-TRACKED_ITEMS = 10_000
+# A frequent item's estimate is off by less than this many times the rows per counter. Spark limits the counters.
+_ERROR_PER_COUNTER, _MOST_COUNTERS = 4, 1_000_000
 # Sketches of frequent items are merged in this many groups first, so that no task merges one from every other task.
 _MERGE_GROUPS = 256
 
@@ -72,10 +70,10 @@ def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFra
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("order_value", list(shares.values()), QUANTILE_ACCURACY)
     orders = facts.valued_orders(open_tables(spark, source)).withColumn("sales_month", month_of("created_at"))
+    orders = materialize(orders.select("sales_month", "order_value"))
     estimates = [quantiles[at].alias(name) for at, name in enumerate(shares)]
     months = materialize(orders.groupBy("sales_month").agg(F.count("*").alias("order_count"), *estimates))
-    if months.where(F.greatest(*map(F.abs, shares)) >= _SKETCH_KEEPS_CENTS_BELOW).isEmpty():
-        return months
+    # The sketch holds doubles, which can't keep the cents of every amount.
     nearest = [F.min_by("order_value", F.abs(F.col("order_value") - F.col(name))).alias(name) for name in shares]
     return orders.join(months, "sales_month").groupBy("sales_month", "order_count").agg(*nearest)
 
@@ -83,16 +81,19 @@ def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFra
 def approx_best_sellers(spark: SparkSession, source: Source, min_share: float = 0.005) -> DataFrame:
     """Find the products on at least ``min_share`` of all order lines, with estimated line counts.
 
-    The cut is made a quarter lower, so that the sketch's error can't hide a product that qualifies.
+    The cut is made a quarter lower, so that the sketch's error can't hide a product that qualifies. A smaller
+    share takes more counters, and Spark's limit on these allows shares down to 16 in a million.
     """
-    cut = 0.75 * min_share
+    cut, counters = 0.75 * min_share, min(math.ceil(50 / min_share), _MOST_COUNTERS)
+    if _ERROR_PER_COUNTER / counters > min_share - cut:
+        raise ValueError(f"no sketch resolves a share of {min_share}; count the products' lines instead")
     lines = open_tables(spark, source)["orderitems"]
     sketches = (
         lines.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(F.count("*").alias("lines"), F.expr(f"approx_top_k_accumulate(product_id, {TRACKED_ITEMS}) AS sketch"))
+        .agg(F.count("*").alias("lines"), F.expr(f"approx_top_k_accumulate(product_id, {counters}) AS sketch"))
     )
-    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_ITEMS}), {math.ceil(1 / cut)})")
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {math.ceil(1 / cut)})")
     # Spark can't combine zero sketches. Grouping by a constant yields no row at all for an empty table.
     merged = sketches.groupBy(F.lit("all")).agg(leaders.alias("leaders"), F.sum("lines").alias("total_lines"))
     estimates = merged.select(F.inline("leaders"), "total_lines").toDF("product_id", "approx_lines", "total_lines")

@@ -1,8 +1,8 @@
 """Discover recurring complaints as phrases, with no word list and in any language that separates its words.
 
 Low-rated reviews and return reasons are cut into clauses. A phrase is a complaint if it recurs in these clauses and is
-much rarer in those of high-rated reviews. A clause's topic is its most common such phrase, in its longest wording, so
-"the lid smells awful" and "this thing smells awful" are both about "smells awful".
+much rarer in those of high-rated reviews, by more than chance explains. A clause's topic is its most common such
+phrase, in its longest wording, so "the lid smells awful" and "this thing smells awful" are both about "smells awful".
 """
 
 from __future__ import annotations
@@ -12,29 +12,33 @@ from pyspark.sql import functions as F
 
 from orderloom import facts
 from orderloom.analytics.returns import items_by_department
+from orderloom.functions.money import or_zero
 from orderloom.functions.text import caseless
-from orderloom.operators.combine import join_summary
+from orderloom.operators.combine import join_summary, union_all
 from orderloom.sources.landing import Source, Tables, open_tables
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, release
 
 _CLAUSE_END = r"[.!?;\n\r\p{So}]+|\s-\s"
 _WORD = r"[\p{L}\p{M}\p{N}]+(?:['’]\p{L}+)?"
-# Phrases have two words or more, unless the whole clause is one word.
-LONGEST_PHRASE = 6
+# Phrases have two words or more, unless the whole clause is one word. They are looked for this many lengths at a time.
+_LENGTHS_PER_PASS = 6
 
 _ORIGINS = ("low_review", "return", "high_review")
 
 
-def complaint_topics(spark: SparkSession, source: Source, min_mentions: int = 3, contrast: float = 4.0) -> DataFrame:
+def complaint_topics(
+    spark: SparkSession, source: Source, min_mentions: int = 3, contrast: float = 4.0, evidence: float = 15.0
+) -> DataFrame:
     """Count each complaint topic's mentions per department, in low-rated reviews and in return reasons.
 
-    A phrase must have ``min_mentions``, and be ``contrast`` times as frequent in either as in high-rated reviews.
+    A phrase must have ``min_mentions``, and be ``contrast`` times as frequent in either as in high-rated reviews. The
+    G-test of that difference must reach ``evidence``, which by default one phrase in ten thousand does by chance.
     ``share`` is the topic's part of the department's mentions; ``lift`` compares that with all departments.
     """
     clauses = materialize(_clauses(open_tables(spark, source)))
-    mentions = _mentions()
+    mentions, clause_topics = _mentions(), _clause_topics(clauses, min_mentions, contrast, evidence)
     topics = materialize(
-        join_summary(clauses.where(mentions > 0), _clause_topics(clauses, min_mentions, contrast), "clause_id")
+        join_summary(clauses.where(mentions > 0), clause_topics, "clause_id")
         .groupBy("department_id", "topic")
         .agg(
             F.sum(mentions).alias("mentions"),
@@ -69,36 +73,63 @@ def _clauses(tables: Tables) -> DataFrame:
     )
 
 
-def _clause_topics(clauses: DataFrame, min_mentions: int, contrast: float) -> DataFrame:
+def _clause_topics(clauses: DataFrame, min_mentions: int, contrast: float, evidence: float) -> DataFrame:
     """``(clause_id, topic)`` for the clauses that hold a complaint phrase."""
-    counts = [F.sum(origin).alias(origin) for origin in _ORIGINS]
-    uses = materialize(
-        clauses.groupBy("clause_id", "clause")
-        .agg(*counts)
-        .withColumn("words", F.split("clause", " "))
-        .select("clause_id", *_ORIGINS, F.explode(_phrases(F.col("words"))).alias("topic"))
-    )
-    totals = clauses.agg(*counts).first()
-    in_low_reviews, in_returns, in_high_reviews = (F.col(origin) / (totals[origin] or 1) for origin in _ORIGINS)
-    stands_out = F.greatest(in_low_reviews, in_returns) >= contrast * in_high_reviews
-    complaints = uses.groupBy("topic").agg(*counts).where(stands_out & (_mentions() >= min_mentions))
+    totals = {origin: count or 1 for origin, count in clauses.agg(*_counts()).first().asDict().items()}
+
+    def stands_out(origin: str) -> Column:
+        rates = {side: F.col(side) / totals[side] for side in (origin, "high_review")}
+        common_rate = (F.col(origin) + F.col("high_review")) / (totals[origin] + totals["high_review"])
+        g_test = 2 * sum(or_zero(F.col(side) * F.log(F.try_divide(rate, common_rate))) for side, rate in rates.items())
+        return (rates[origin] >= contrast * rates["high_review"]) & (g_test >= evidence)
 
-    held = join_summary(uses.where(_mentions() > 0).select("clause_id", "topic"), complaints, "topic")
+    complaints = _recurring_phrases(clauses, min_mentions).where(stands_out("low_review") | stands_out("return"))
     strongest = F.max(F.struct(_mentions(), F.length("topic"), "topic"))["topic"]
-    return held.groupBy("clause_id").agg(strongest.alias("topic"))
+    return complaints.groupBy("clause_id").agg(strongest.alias("topic"))
+
+
+def _recurring_phrases(clauses: DataFrame, min_mentions: int) -> DataFrame:
+    """Where each phrase with enough mentions starts in each clause, with the phrase's counts over all clauses.
+
+    A phrase can recur only if its beginning does. So each pass tries the next few lengths at the places where the
+    longest phrase of the last pass was still shared by several clauses. A whole clause is a phrase from the start.
+    """
+    distinct = clauses.groupBy("clause_id", "clause").agg(*_counts())
+    distinct = materialize(distinct.withColumn("words", F.split("clause", " ")))
+    growing = distinct.withColumn("starts", F.sequence(F.lit(1), F.size("words")))
+    found, shortest = [], 2
+    while not found or not growing.isEmpty():
+        lengths = range(shortest, shortest + _LENGTHS_PER_PASS)
+        uses = materialize(growing.select("clause_id", *_ORIGINS, F.inline(_phrases(lengths))))
+        counted = uses.drop("start").distinct().groupBy("topic").agg(*_counts(), F.count("*").alias("clauses"))
+        recurring = join_summary(uses.drop(*_ORIGINS), counted.where(_mentions() >= min_mentions), "topic")
+        found.append(materialize(recurring))
+        release(uses)
+        shared = found[-1].where((F.col("length") == lengths[-1]) & (F.col("clauses") > 1))
+        growing = distinct.join(shared.groupBy("clause_id").agg(F.collect_list("start").alias("starts")), "clause_id")
+        shortest = lengths.stop
+
+    phrases = union_all(found).select("clause_id", "topic", *_ORIGINS)
+    whole = distinct.where(_mentions() >= min_mentions).select("clause_id", F.col("clause").alias("topic"), *_ORIGINS)
+    return phrases.unionByName(whole.join(phrases, ["clause_id", "topic"], "left_anti"))
+
+
+def _counts() -> list[Column]:
+    return [F.sum(origin).alias(origin) for origin in _ORIGINS]
 
 
 def _mentions() -> Column:
     return F.col("low_review") + F.col("return")
 
 
-def _phrases(words: Column) -> Column:
-    """The distinct runs of up to ``LONGEST_PHRASE`` words."""
-    count = F.size(words)
+def _phrases(lengths: range) -> Column:
+    """The runs of ``words`` that have one of these lengths and begin at one of ``starts``."""
 
     def runs_of(length: Column) -> Column:
-        starts = F.sequence(F.lit(1), count - length + 1)
-        return F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " "))
+        def run(start: Column) -> Column:
+            topic = F.array_join(F.slice("words", start, length), " ")
+            return F.struct(start.alias("start"), length.alias("length"), topic.alias("topic"))
+
+        return F.transform(F.filter("starts", lambda start: start + length - 1 <= F.size("words")), run)
 
-    lengths = F.sequence(F.least(count, F.lit(2)), F.least(count, F.lit(LONGEST_PHRASE)))
-    return F.array_distinct(F.flatten(F.transform(lengths, runs_of)))
+    return F.flatten(F.transform(F.lit(list(lengths)), runs_of))

@@ -1,7 +1,12 @@
-"""Predict a shipment's days in transit from what is known when it is created: its warehouse and the time."""
+"""Predict a shipment's days in transit from what is known when it is created: its warehouse and the time.
+
+The model is fitted to the inverse hyperbolic sine of the days. That is close to their logarithm, yet defined for zero
+and negative days, so every shipment counts and a parcel lost for months doesn't slow a whole warehouse.
+"""
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +29,10 @@ def delivery_time_model(
     output_dir = output_folder(spark, output_dir)
     delivered = open_tables(spark, source)["shipments"].dropna(subset="delivered_at")
     earlier, later = split_at(delivered.withColumn("actual_days", transit_days()), cutoff)
-    history = _without_extremes(_with_factors(earlier.where(F.col("delivered_at") < midnight(cutoff))))
+    history = _with_factors(earlier.where(F.col("delivered_at") < midnight(cutoff)))
 
-    model = AdditiveModel.fit(history, "actual_days", _SHRINKAGE, fallback=(LOW_DAYS + HIGH_DAYS) / 2)
+    usual = math.asinh((LOW_DAYS + HIGH_DAYS) / 2)
+    model = AdditiveModel.fit(history.withColumn("level", F.asinh("actual_days")), "level", _SHRINKAGE, fallback=usual)
     save_model(spark, output_dir, lambda path: model.save(spark, path))
     return predict_transit_days(later, output_dir).select("shipment_id", "actual_days", "predicted_days")
 
@@ -35,7 +41,8 @@ def predict_transit_days(shipments: DataFrame, output_dir: str) -> DataFrame:
     """Add ``predicted_days`` to rows with ``warehouse_id`` and ``created_at``, by the model in ``output_dir``."""
     spark = shipments.sparkSession
     model = AdditiveModel.load(spark, model_path(spark, output_dir), list(_SHRINKAGE))
-    return model.predict(_with_factors(shipments), "predicted_days").select(*shipments.columns, "predicted_days")
+    levels = model.predict(_with_factors(shipments), "level")
+    return levels.select(*shipments.columns, F.sinh("level").alias("predicted_days"))
 
 
 def _with_factors(shipments: DataFrame) -> DataFrame:
@@ -43,9 +50,3 @@ def _with_factors(shipments: DataFrame) -> DataFrame:
     return shipments.withColumns(
         {"weekday": F.weekday(day), "month": F.month(day), "day_quarter": F.floor(F.hour("created_at") / 6)}
     )
-
-
-def _without_extremes(history: DataFrame) -> DataFrame:
-    """Pull the outer percent of durations in, so that a parcel lost for months doesn't slow a whole warehouse."""
-    bounded = history.withColumn("bounds", history.agg(F.percentile_approx("actual_days", [0.01, 0.99])).scalar())
-    return bounded.withColumn("actual_days", F.least(F.greatest("actual_days", F.col("bounds")[0]), F.col("bounds")[1]))

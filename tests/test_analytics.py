@@ -9,7 +9,7 @@ from orderloom.plain_sql import named_sql
 from orderloom.sources.landing import row_schema
 from orderloom.sources.stored import StoredTable
 from tests import brute_force
-from tests.compare import ask, assert_matches_sql, assert_same_rows
+from tests.compare import ask, assert_matches_sql, assert_same_rows, rows_of
 from tests.landings import lines as order_lines
 from tests.landings import order
 
@@ -35,6 +35,19 @@ def test_centrality(spark, folder, baskets):
     assert_same_rows(analytics.product_centrality(spark, folder).collect(), brute_force.page_rank(baskets))
 
 
+def test_three_orders_that_share_a_whole_catalogue_list_no_pairs(spark):
+    size = 50_000
+    shared = spark.range(3 * size).selectExpr(f"id DIV {size} AS order_id", f"id % {size} AS product_id")
+    # With an order of its own, no product has quite the same baskets as another.
+    entries = shared.union(spark.range(size + 1).selectExpr("id + 3", "id"))
+    orders = spark.range(size + 4).selectExpr("id AS order_id", "'Delivered' AS current_status")
+    tables = {"orderitems": entries, "customer_orders": orders}
+    families = analytics.product_families(spark, tables).groupBy("family_id", "family_size").count()
+    assert rows_of(families) == [(0, size, size), (size, 1, 1)]
+    scores = analytics.product_centrality(spark, tables, iterations=2)
+    assert_same_rows(scores.groupBy("neighbour_count").agg({"score": "max"}).collect(), [(size - 1, 1 / size)])
+
+
 def test_bundles(spark, folder, baskets):
     bundles = brute_force.item_sets(baskets, max(10, -(-2 * len(baskets) // 10_000)))
     expected = [(",".join(map(str, items)), len(items), count) for items, count in bundles.items()]
@@ -84,6 +97,11 @@ def test_best_sellers_among_far_more_products_than_counters(spark):
     assert product == -1 and abs(estimate - 5000) <= 1000
 
 
+def test_best_sellers_at_a_tiny_share(spark):
+    lines = spark.range(300_000).selectExpr("if(id % 9000 = 0, -1, id) AS product_id")
+    assert rows_of(analytics.approx_best_sellers(spark, {"orderitems": lines}, min_share=0.0001)) == [(-1, 34, 300_000)]
+
+
 def test_payments_without_an_order_are_listed(spark, odd_landing, tmp_path):
     analytics.payment_reconciliation(spark, odd_landing, tmp_path)
     unmatched = StoredTable(spark, f"{tmp_path}/unmatched_payments", row_schema("payments")).read()
