@@ -1,5 +1,6 @@
 """Analyses that go beyond the standing reports: revenue, customers, products, payments, shipping, returns, stock."""
 
+from orderloom.analytics.accounts import customer_ledger, match_stray_payments
 from orderloom.analytics.baskets import frequent_product_bundles, product_centrality, product_families, product_pairs
 from orderloom.analytics.customers import (
     customer_cohort_retention,
@@ -24,7 +25,13 @@ from orderloom.analytics.products import (
 from orderloom.analytics.returns import cumulative_return_audit, excess_refunds, product_return_rates, return_reasons
 from orderloom.analytics.revenue import daily_revenue_trend, monthly_net_revenue, revenue_reconciliation, revenue_rollup
 from orderloom.analytics.shipping import delivery_lanes, shipment_backlog, warehouse_delivery_performance
-from orderloom.analytics.stock import pending_order_allocation, shortage_spells, stock_cover, stock_transfer_plan
+from orderloom.analytics.stock import (
+    month_end_stock_value,
+    pending_order_allocation,
+    shortage_spells,
+    stock_cover,
+    stock_transfer_plan,
+)
 
 __all__ = [
     "approx_best_sellers",
@@ -34,6 +41,7 @@ __all__ = [
     "cumulative_return_audit",
     "customer_cohort_retention",
     "customer_identity_clusters",
+    "customer_ledger",
     "customer_revenue_rank",
     "customer_rfm_scores",
     "daily_revenue_trend",
@@ -41,6 +49,8 @@ __all__ = [
     "duplicate_payments",
     "excess_refunds",
     "frequent_product_bundles",
+    "match_stray_payments",
+    "month_end_stock_value",
     "monthly_net_revenue",
     "order_consistency_audit",
     "order_funnel",

@@ -12,7 +12,7 @@ from orderloom.functions.money import TOTAL, or_zero
 from orderloom.functions.text import or_unknown
 from orderloom.functions.times import day_of
 from orderloom.operators.combine import join_summary
-from orderloom.sources.landing import Source, open_tables, row_schema
+from orderloom.sources.landing import Source, Tables, open_tables, row_schema
 from orderloom.sources.scratch import materialize, output_folder
 from orderloom.sources.stored import StoredTable
 
@@ -27,24 +27,30 @@ def payment_reconciliation(spark: SparkSession, source: Source, output_dir: str
     unmatched = StoredTable(spark, f"{output_folder(spark, output_dir)}/unmatched_payments", row_schema("payments"))
     unmatched.replace(facts.without_copies(payments.join(orders, "order_id", "left_anti"), "payments"))
 
-    paid = facts.without_copies(payments.where(facts.has_status(facts.PAID)), "payments")
-    paid = paid.groupBy("order_id").agg(F.sum("amount").cast(TOTAL).alias("amount_paid"))
     outcome = (
         F.when(F.col("balance") == 0, "settled")
         .when(F.col("balance") < 0, "overpaid")
         .when(F.col("amount_paid") == 0, "unpaid")
         .otherwise("underpaid")
     )
+    return order_balances(tables).drop("created_at").withColumn("outcome", outcome)
+
+
+def order_balances(tables: Tables) -> DataFrame:
+    """``(order_id, created_at, amount_due, amount_paid, balance)`` for every order."""
+    paid = facts.without_copies(tables["payments"].where(facts.has_status(facts.PAID)), "payments")
+    paid = paid.groupBy("order_id").agg(F.sum("amount").cast(TOTAL).alias("amount_paid"))
     return (
-        orders.join(facts.order_totals(tables["orderitems"]), "order_id", "left")
+        tables["customer_orders"]
+        .join(facts.order_totals(tables["orderitems"]), "order_id", "left")
         .join(paid, "order_id", "left")
         .select(
             "order_id",
+            "created_at",
             or_zero(F.when(facts.is_live(), F.col("order_value"))).alias("amount_due"),
             or_zero("amount_paid").alias("amount_paid"),
         )
         .withColumn("balance", F.col("amount_due") - F.col("amount_paid"))
-        .withColumn("outcome", outcome)
     )
 
 

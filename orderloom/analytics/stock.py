@@ -1,4 +1,4 @@
-"""How far the stock goes."""
+"""How far the stock goes, and what it is worth."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom import facts
 from orderloom.functions.money import or_zero
-from orderloom.functions.times import midnight
+from orderloom.functions.times import day_of, midnight, month_of, parse_time
 from orderloom.operators.combine import join_summary
 from orderloom.operators.ordered import sum_before
 from orderloom.reports.stock import shortage
@@ -113,3 +113,40 @@ def _units_on_hand(tables: Tables) -> DataFrame:
     """Each product's stock over all warehouses. An unknown or negative count adds nothing."""
     positions = facts.current_rows(tables, "inventory")
     return positions.groupBy("product_id").agg(F.sum(F.greatest("quantity_on_hand", F.lit(0))).alias("units_on_hand"))
+
+
+def month_end_stock_value(spark: SparkSession, source: Source) -> DataFrame:
+    """Value each warehouse's stock of each department at catalogue prices, as it stood at the end of every month.
+
+    A position keeps its last dated count until it is counted again, and a negative count is no stock. Only the
+    changes are added up over the months, so no position is repeated for the months in which it stood still.
+    """
+    tables = open_tables(spark, source)
+    position, shelf = ["product_id", "warehouse_id"], ["warehouse_id", "department_id"]
+    counts = tables["inventory"].withColumn("time", parse_time(F.col("updated_at").cast("string")))
+    last = F.max(F.struct("time", *{"write_id"} & set(counts.columns), "quantity_on_hand"))["quantity_on_hand"]
+    monthly = (
+        counts.dropna(subset=["time", "quantity_on_hand"])
+        .join(facts.warehouses(tables), "warehouse_id", "left_semi")
+        .groupBy(*position, F.trunc(day_of("time"), "month").alias("month"))
+        .agg(F.greatest(last, F.lit(0)).alias("units"))
+        .withColumn("before", F.lag("units").over(Window.partitionBy(position).orderBy("month")))
+        .join(tables["products"], "product_id")
+    )
+    change = F.col("units") - or_zero("before")
+    changes = materialize(
+        monthly.groupBy(*shelf, "month").agg(
+            F.count("*").alias("counted"),
+            F.count_if(F.isnull("before")).alias("position_count"),
+            F.sum(change).alias("units"),
+            F.sum(change * F.col("unit_price")).alias("stock_value"),
+        )
+    )
+    spans = changes.groupBy(shelf).agg(F.min("month").alias("first"))
+    spans = spans.withColumn("last", changes.agg(F.max("month")).scalar())
+    months = spans.select(*shelf, F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    so_far = Window.partitionBy(shelf).orderBy("month")
+    totals = {name: F.sum(name).over(so_far) for name in ("position_count", "units", "stock_value")}
+    carried = (F.col("position_count") - or_zero("counted")).alias("carried_positions")
+    stock = months.join(changes, [*shelf, "month"], "left").withColumns(totals | {"stock_month": month_of("month")})
+    return stock.select("stock_month", *shelf, "position_count", carried, "units", "stock_value")

@@ -5,6 +5,7 @@ happened, so its own output shows how good it is.
 """
 
 from orderloom.learning.anomalies import payment_anomalies
+from orderloom.learning.churn import customer_churn_model
 from orderloom.learning.complaints import complaint_topics
 from orderloom.learning.delivery_time import delivery_time_model
 from orderloom.learning.demand import demand_forecast
@@ -16,6 +17,7 @@ from orderloom.learning.sentiment import review_sentiment_model
 
 __all__ = [
     "complaint_topics",
+    "customer_churn_model",
     "customer_segments",
     "delivery_time_model",
     "demand_forecast",

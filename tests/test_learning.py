@@ -182,7 +182,7 @@ def test_complaints_are_the_phrases_that_content_customers_do_not_use(spark, lan
         ],
         returnitems=[{"return_id": n, "orderitem_id": 1, "reason": " Broken ", "write_id": n} for n in (1, 2, 3, 3)],
     )
-    topics = learning.complaint_topics(spark, folder)
+    topics = learning.complaint_topics(spark, folder, evidence=5)
     assert rows_of(topics, "department_id", "topic", "review_mentions", "return_mentions", "share") == [
         (10, "smells awful", 3, 0, 1.0),
         (20, "broken", 0, 3, 0.75),
@@ -190,6 +190,41 @@ def test_complaints_are_the_phrases_that_content_customers_do_not_use(spark, lan
     ]
 
 
+def test_a_rare_neutral_phrase_is_no_topic_and_a_long_complaint_stays_whole(spark, landing):
+    # Made-up comments.
+    complaint = "phoned the help desk and was kept waiting for over an hour before the line went dead"
+    comments = [(1, f"{opening} {complaint}") for opening in ("I", "We", "My aunt", "Then")] * 5
+    comments += [(1, "The lid does the job")] * 3 + [(5, "Lovely")] * 60
+    reviews = [
+        {"customer_id": n, "product_id": 1, "rating": rating, "review_comment": text, "write_id": n}
+        for n, (rating, text) in enumerate(comments)
+    ]
+    topics = learning.complaint_topics(spark, landing(products=[product(1)], reviews=reviews))
+    assert rows_of(topics, "topic", "mentions") == [(complaint, 20)]
+
+
+def test_churned_customers_outscore_retained_ones(spark, sample):
+    scored = rows_of(learning.customer_churn_model(spark, sample), "churned", "churn_risk")
+    churned, risks = np.array(scored).T
+    assert auc(scored) >= 0.75 and np.mean((churned - risks) ** 2) <= 0.8 * churned.var()
+
+
+def test_churn_risk_ignores_the_days_that_it_predicts(spark, odd_landing):
+    tables = dict(Landing(spark, odd_landing))
+    blind = tables | {"customer_orders": tables["customer_orders"].where("created_at < TIMESTAMP_NTZ '2025-10-01'")}
+    scored = [learning.customer_churn_model(spark, source) for source in (tables, blind)]
+    risks = [rows_of(customers, "customer_id", F.round("churn_risk", 6)) for customers in scored]
+    assert risks[0] == risks[1] != []
+
+
+def test_churn_counts_ninety_days_of_live_orders_with_lines(spark, landing):
+    later = [(1, "2025-10-01"), (2, "2025-12-29 23:59"), (3, "2025-12-30"), (4, "2025-11-01", "Cancelled")]
+    orders = [order(n, n, "2025-09-30 23:59") for n in range(1, 6)] + [order(10 + row[0], *row) for row in later]
+    sold = lines(*[(row["order_id"], 1, 1, "5") for row in orders])
+    folder = landing(customer_orders=[*orders, order(20, 5, "2025-11-01")], orderitems=sold)
+    assert rows_of(learning.customer_churn_model(spark, folder)) == [(n, n > 2, 0.5) for n in range(1, 6)]
+
+
 def test_anomalies_are_judged_against_the_customers_own_habits(spark, landing):
     usual = [(buyer, 20 + n % 5) for buyer in range(1, 11) for n in range(60)] + [(11, 900 + n) for n in range(60)]
     bought = dict(enumerate([*usual, (1, 900), (2, 22), (3, 22)], 1))
