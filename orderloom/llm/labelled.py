@@ -36,12 +36,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_docs: i
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("lot", F.xxhash64("doc_id", "text"))
 
-    # The draw is made on ids and sizes, so that no text is shuffled.
+    # The draw is made on ids and sizes, so that only the drawn texts are shuffled.
     sizes = texts.select("doc_id", "lot", F.octet_length("text").alias("size")).where(F.col("size") <= most_bytes)
     drawn = sizes.distinct().join(known, "doc_id").orderBy("lot", "doc_id").limit(most_docs)
     drawn = drawn.withColumn("so_far", F.sum("size").over(Window.orderBy("lot", "doc_id")))
     chosen = drawn.where(F.col("so_far") <= most_bytes).select("doc_id", "lot", "label")
-    sample = texts.join(F.broadcast(chosen), ["doc_id", "lot"]).toArrow().sort_by("lot")
+    sample = texts.join(F.broadcast(chosen), ["doc_id", "lot"]).distinct().toArrow().sort_by("lot")
     return Sample(sample["text"].combine_chunks(), sample["label"].to_numpy())
 
 
