@@ -21,7 +21,7 @@ _RIDGE = 2.0
 
 
 class Boosting(NamedTuple):
-    """``cycles`` is an upper limit: boosting ends when ``patience`` cycles haven't helped the rows kept for checking."""
+    """Boosting ends after ``cycles``, or when ``patience`` of them haven't helped the rows kept for checking."""
 
     bins: int = 64
     leaves: int = 3

@@ -57,7 +57,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """For each row, whether it is ``contaminated``, by how many items, and the item and words of its longest overlap."""
+    """For each row, whether it is ``contaminated``, by how many items, and its longest overlap with one."""
     length = F.col("stop") - F.col("start")
     found = (
         benchmark_overlaps(docs, benchmark)

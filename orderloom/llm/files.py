@@ -11,6 +11,7 @@ import uuid
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +29,9 @@ def new_folder(spark: SparkSession, path: str) -> str:
     return folder.uri()
 
 
-def create_file(folder: str, stem: str, suffix: str) -> tuple[str, pa.NativeFile]:
-    """The name of a new file in the folder with this URI, and a stream that writes it."""
-    name = f"{stem}-{uuid.uuid4().hex[:12]}{suffix}"
+def create_file(folder: str, number: int, suffix: str) -> tuple[str, pa.NativeFile]:
+    """The name of a task's next file in the folder with this URI, and its stream. Names sort by task and number."""
+    name = f"part-{TaskContext.get().partitionId():07d}-{number:05d}-{uuid.uuid4().hex[:12]}{suffix}"
     system, path = _locate(f"{folder}/{name}")
     return name, system.open_output_stream(path, compression=None, buffer_size=1 << 20)
 

@@ -84,7 +84,8 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
         "echoed_words": per_word(is_echo),
     }
     for kind, name in enumerate(_CHARACTER_KINDS, 1):
-        statistics[f"{name}_share"] = np.diff(np.searchsorted(np.flatnonzero(kinds == kind), words.text_starts)) / n_bytes
+        places = np.flatnonzero(kinds == kind)
+        statistics[f"{name}_share"] = np.diff(np.searchsorted(places, words.text_starts)) / n_bytes
         statistics[f"{name}_initials"] = per_word(kinds[words.starts] == kind)
     for width in (1, 3):
         shingles, counts = words.shingles(width)

@@ -20,7 +20,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +34,7 @@ from orderloom.sources.scratch import materialize
 # A file is closed once it has this many tokens.
 FILE_TOKENS = 1 << 23
 
+_STORED = "doc_id bigint, start bigint, n_tokens bigint, token_ids binary"
 _MAGIC, _VERSION = b"TOKR", 1
 _HEADER = struct.Struct("<4sIIIQQ")
 _CHECKSUM = struct.Struct("<I")
@@ -63,7 +63,7 @@ def write_token_files(
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(definition)
         for number, (documents, ids) in enumerate(_tokenize(batches, encoder, end_id, file_tokens)):
-            name, stream = files.create_file(folder, f"part-{TaskContext.get().partitionId():07d}-{number:05d}", ".tokr")
+            name, stream = files.create_file(folder, number, ".tokr")
             with stream:
                 stream.write(pack_file(documents, ids, max(encoder.vocabulary, end_id + 1)))
             yield pa.record_batch({"name": [name], "n_documents": [len(documents)], "n_tokens": [len(ids)]})
@@ -96,7 +96,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             )
 
     listed = materialize(sum_before(files.read_manifest(spark, path), "start", F.col("n_tokens"), ["name"]))
-    return map_batches(files.task_per_file(listed), read, "doc_id bigint, start bigint, n_tokens bigint, token_ids binary")
+    return map_batches(files.task_per_file(listed), read, _STORED)
 
 
 def pack_file(documents: np.ndarray, ids: np.ndarray, vocabulary: int) -> bytes:

@@ -149,7 +149,7 @@ class _Reading:
     def logits(self, network: Weights, vectors: np.ndarray) -> np.ndarray:
         starts = range(0, len(self.firsts), _WINDOWS_AT_ONCE)
         batches = (self.entries(slice(start, start + _WINDOWS_AT_ONCE)) for start in starts)
-        return np.concatenate([Pass(network, vectors.take(entries, axis=0), entries >= 0).logits for entries in batches])
+        return np.concatenate([Pass(network, vectors.take(batch, axis=0), batch >= 0).logits for batch in batches])
 
     def worst_windows(self, network: Weights, vectors: np.ndarray) -> np.ndarray:
         return np.lexsort([self.logits(network, vectors), self.owners])[self.window_bounds[1:] - 1]

@@ -12,13 +12,12 @@ import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 from functools import partial
-from itertools import chain, count, groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -65,9 +64,8 @@ def write_warc(
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (record for page in _rows(batches) for record in _page_records(page, written_at, layout))
         members = map(_gzipped, records)
-        for number, first in zip(count(), members):
-            stem = f"part-{TaskContext.get().partitionId():07d}-{number:05d}"
-            name, archive = files.create_file(folder, stem, ".warc.gz")
+        for number, first in enumerate(members):
+            name, archive = files.create_file(folder, number, ".warc.gz")
             with archive:
                 size = archive.write(first)
                 while size < layout.archive_bytes and (member := next(members, None)):
