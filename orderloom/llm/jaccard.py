@@ -4,9 +4,10 @@
    document has overlaps with nothing and is just counted. Most documents have too many of those to link at all.
 2. Documents with the same size and the same shared shingles behave alike towards all others, and become one *set*.
    Any number of copies is thus a single row from here on.
-3. Sets are sorted into *families* by a min-hash, and a large family is cut into *blocks*. Each block is stored in a
-   prefix tree. Two similar sets have one of their first few shingles in common (Chaudhuri, Ganti and Kaushik, 2006),
-   so a set visits, besides its own family, only those that hold one of these. Every pair meets in exactly one tree.
+3. Sets are sorted into *families* by a min-hash, and each family is stored in a prefix tree. Two similar sets have
+   one of their first few shingles in common (Chaudhuri, Ganti and Kaushik, 2006), so a set probes, besides its own
+   family, only those that hold one of these. A large family is cut into *pieces* and many probes into *lanes*, and
+   each piece meets each lane in a block of bounded size. Every pair meets exactly once.
 4. A tree reports how many links each set has, and just enough of them to keep it connected. No list of all pairs is
    ever made. Connected components do the rest.
 """
@@ -23,7 +24,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import Groups, bounds_of, owners_of, to_lists
@@ -37,12 +38,13 @@ from orderloom.sources.scratch import freeing_shuffles, materialize, release
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-# About how many shingles one prefix tree holds. A set counts as at least ``_LEAST_LOAD`` of them.
-BLOCK_SHINGLES = 1 << 19
+# About how many shingles a piece or a lane has. A set counts as at least ``_LEAST_LOAD`` of them.
+BLOCK_SHINGLES = 1 << 18
 _LEAST_LOAD = 256
 
 # A shingle is coded as its frequency class above this many bits of its hash, so that codes sort in the global order.
 _HASH_BITS = 57
+_BLOCK = ("host", "piece", "lane")
 _SETS = "doc_id bigint, n_shingles bigint, shingles array<bigint>, digest binary, family bigint"
 
 
@@ -128,40 +130,40 @@ class _Shingles:
 
 
 def _blocks(sets: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
-    """Each set once for the ``block`` in which it is stored, and once for each block that it visits."""
+    """Each set once for every block, a ``(host, piece, lane)``, in which it ``is_stored`` or ``is_probe``."""
     # A similar set shares at least ``needed`` shingles, so it can't miss all of the ``prefix``.
     needed = F.expr(f"(n_shingles * {threshold.numerator} + {threshold.denominator - 1}) DIV {threshold.denominator}")
     prefix = F.slice("shingles", 1, (F.size("shingles") - needed + 1).cast("int"))
-    postings = sets.select("set_id", "family", F.explode(prefix).alias("shingle"))
+    postings = sets.select("set_id", "family", "n_shingles", F.explode(prefix).alias("shingle"))
     hosts = postings.select("shingle", F.col("family").alias("host")).distinct()
     visits = join_summary(postings, hosts, "shingle").where(F.col("host") < F.col("family"))
-    visits = visits.select("set_id", "host").distinct().union(sets.select("set_id", "family"))
+    at_home = sets.select("set_id", "family", "n_shingles", F.col("family").alias("host"))
+    visits = materialize(visits.drop("shingle").distinct().unionByName(at_home))
 
-    load = F.sum(F.greatest(F.size("shingles"), F.lit(_LEAST_LOAD)))
-    pieces = F.least(F.ceil(load / block_shingles), F.count("*")).alias("pieces")
-    large = materialize(sets.groupBy(F.col("family").alias("host")).agg(pieces).where(F.col("pieces") > 1))
-    visits = visits.join(large, "host", "left").fillna({"pieces": 1})
+    def parts(members: Column) -> Column:
+        load = F.sum(F.when(members, F.greatest("n_shingles", F.lit(_LEAST_LOAD))))
+        return F.least(F.ceil(load / block_shingles), F.count_if(members))
 
-    # Within its own family a set visits the earlier pieces, and those that come later visit it.
     is_home = F.col("host") == F.col("family")
-    own_piece = F.pmod(F.xxhash64("digest"), F.col("pieces"))
-    last_piece = F.when(is_home, own_piece).otherwise(F.col("pieces") - 1)
-    placed = sets.join(visits, "set_id").withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
-    return placed.select(
-        "host",
-        "piece",
-        (~is_home | (F.col("piece") != own_piece)).alias("is_visitor"),
-        "set_id",
-        "copies",
-        "n_shingles",
-        "shingles",
-    )
+    cuts = visits.groupBy("host").agg(parts(is_home).alias("pieces"), parts(F.lit(True)).alias("lanes"))
+    cuts = materialize(cuts.where(F.col("lanes") > 1))
+    visits = visits.select("set_id", "host").join(cuts, "host", "left").fillna({"pieces": 1, "lanes": 1})
+
+    # Within its own family a set probes the earlier pieces and its own, and those that come later probe it.
+    own_piece, own_lane = (F.pmod(F.xxhash64(F.lit(name), "digest"), F.col(name)) for name in ("pieces", "lanes"))
+    pieces = F.sequence(F.lit(0), F.when(is_home, own_piece).otherwise(F.col("pieces") - 1))
+    is_stored = is_home & (F.col("piece") == own_piece)
+    lanes = F.when(is_stored, F.sequence(F.lit(0), F.col("lanes") - 1)).otherwise(F.array(own_lane))
+    placed = sets.join(visits, "set_id").withColumn("piece", F.explode(pieces)).withColumn("lane", F.explode(lanes))
+    return placed.withColumns({"is_stored": is_stored, "is_probe": F.col("lane") == own_lane}).select(*_Set._fields)
 
 
 class _Set(NamedTuple):
     host: int
     piece: int
-    is_visitor: bool
+    lane: int
+    is_stored: bool
+    is_probe: bool
     set_id: int
     copies: int
     n_shingles: int
@@ -172,12 +174,12 @@ def _links(blocks: DataFrame, threshold: Fraction) -> DataFrame:
     """Rows that give a set some of its ``links`` to documents of other sets, and a ``partner`` of its component."""
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_block = groupby(chain.from_iterable(map(_sets_of, batches)), attrgetter("host", "piece"))
-        found = chain.from_iterable(_search_block(block, threshold) for _, block in by_block)
+        by_block = groupby(chain.from_iterable(map(_sets_of, batches)), attrgetter(*_BLOCK))
+        found = chain.from_iterable(_search_block(list(block), threshold) for _, block in by_block)
         while rows := list(islice(found, 10_000)):
             yield pa.record_batch(list(np.array(rows, np.int64).T), names=["set_id", "partner", "links"])
 
-    ordered = blocks.repartition("host", "piece").sortWithinPartitions("host", "piece", "is_visitor")
+    ordered = blocks.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK)
     return map_batches(ordered, search, "set_id bigint, partner bigint, links bigint")
 
 
@@ -187,34 +189,26 @@ def _sets_of(batch: pa.RecordBatch) -> Iterator[_Set]:
     return map(_Set, *(batch[name].to_pylist() for name in _Set._fields[:-1]), shingles)
 
 
-def _search_block(block: Iterator[_Set], threshold: Fraction) -> Iterator[tuple[int, int, int]]:
-    """Store the sets that come first in a tree, and stream these and all visitors through it."""
-    stored, visitors = [], []
-    for member in block:
-        if member.is_visitor:
-            visitors = chain([member], block)
-            break
-        stored.append(member)
-    if not stored or len(stored) == 1 and not visitors:
-        return
-    tree = PrefixTree([member.shingles for member in stored], np.array([member.n_shingles for member in stored]))
-    everyone = chain(stored, visitors)
-    while probes := list(islice(everyone, min(tree.most_probes, 2048))):
-        yield from _probe(tree, stored, probes, threshold)
+def _search_block(block: list[_Set], threshold: Fraction) -> Iterator[tuple[int, int, int]]:
+    stored, probes = [member for member in block if member.is_stored], [member for member in block if member.is_probe]
+    if stored and probes and len(block) > 1:
+        tree = PrefixTree([member.shingles for member in stored], np.array([member.n_shingles for member in stored]))
+        for start in range(0, len(probes), tree.most_probes):
+            yield from _probe(tree, stored, probes[start : start + tree.most_probes], threshold)
 
 
 def _probe(
     tree: PrefixTree, stored: list[_Set], probes: list[_Set], threshold: Fraction
 ) -> Iterator[tuple[int, int, int]]:
-    _, _, is_visitor, set_ids, copies, sizes = np.array([probe[:-1] for probe in probes], np.int64).T
+    *_, is_stored, _, set_ids, copies, sizes = np.array([probe[:-1] for probe in probes], np.int64).T
     links, partners = np.zeros(len(probes), np.int64), set_ids.copy()
     for number, similar in tree.matches([probe.shingles for probe in probes], sizes, threshold):
         member = stored[number]
         similar = similar[set_ids[similar] != member.set_id]
         if len(similar):
             yield member.set_id, set_ids[similar[0]], copies[similar].sum()
-            # A stored probe is told of this link when the tree reaches it.
-            links[similar] += member.copies * is_visitor[similar]
+            # A probe that is stored too is told of this link when the other set probes it.
+            links[similar] += member.copies * (1 - is_stored[similar])
             united = partners[similar]
             if united.min() < united.max():
                 partners[np.isin(partners, united)] = united.min()

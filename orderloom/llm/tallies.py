@@ -4,8 +4,8 @@ As rows, that would be a grouping and a join with one row per word. Here the sam
 
 1. The documents are dealt into even *shards*. Each shard reduces its keys, so that the commonest key, too, leaves
    it only once, and packs them into one row for each *bucket* of keys.
-2. Each bucket reduces what all shards sent, and answers a shard only about the keys whose total differs from the
-   shard's own. Most keys occur once and get no answer.
+2. Each bucket reduces what all shards sent, and tells each shard, in the order of its keys, by how much the totals
+   differ from its own. Most keys occur once, so the answers are mostly zeros and compress to little.
 3. Each shard meets its answers and draws its conclusions.
 
 The texts are shuffled once, and Spark reads that shuffle for steps 1 and 3. A shard's content doesn't depend on which
@@ -20,7 +20,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import Groups, from_binary, run_bounds, to_binary
@@ -30,7 +30,6 @@ from orderloom.llm.tasks import ship_library
 # terabytes, make them as large as the executors allow.
 SHARD_BYTES = 8 << 20
 _ROW_BYTES = 16
-_PACKED = "receiver bigint, sender bigint, keys binary, amounts binary"
 
 
 class Shard(Protocol):
@@ -58,53 +57,56 @@ def tally_corpus(
     """The conclusions of all shards. ``open_shard`` gets ids and texts; ``combine`` reduces amounts, say to a sum."""
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _ROW_BYTES)).first()[0] or 0
-    count = max(math.ceil(size / shard_bytes), 4 * spark.sparkContext.defaultParallelism)
+    count = max(math.ceil(size / shard_bytes), 2 * spark.sparkContext.defaultParallelism)
 
-    def opened(rows: pa.Table) -> tuple[Shard, Groups]:
-        shard = open_shard(rows["doc_id"].combine_chunks(), rows["text"].combine_chunks())
-        return shard, Groups.of(shard.keys)
+    def tally(rows: pa.Table) -> _Tally:
+        return _Tally(open_shard(rows["doc_id"].combine_chunks(), rows["text"].combine_chunks()), combine, count)
 
     def ask(rows: pa.Table) -> pa.Table:
-        shard, equals = opened(rows)
-        distinct = equals.examples()
-        buckets = (shard.routes[distinct] % np.uint64(count)).astype(np.int64)
-        return _pack(buckets, rows["shard"][0], shard.keys[distinct], equals.reduce(combine, shard.amounts))
+        return tally(rows).questions(rows["shard"][0])
 
     def answer(questions: pa.Table) -> pa.Table:
-        senders, keys, amounts = _unpack(questions)
-        equals = Groups.of(keys)
-        totals = equals.spread(equals.reduce(combine, amounts))
-        news = totals != amounts
-        return _pack(senders[news], questions["receiver"][0], keys[news], totals[news])
+        amounts, bounds = from_binary(questions["amounts"], np.int64)
+        equals = Groups.of(from_binary(questions["keys"], np.uint64)[0])
+        changes = equals.spread(equals.reduce(combine, amounts)) - amounts
+        return questions.select(["shard", "bucket"]).append_column("changes", to_binary(changes, bounds))
 
     def conclude(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        shard, equals = opened(rows)
-        _, keys, answered = _unpack(answers)
-        totals = equals.reduce(combine, shard.amounts)
-        totals[np.searchsorted(shard.keys[equals.examples()], keys)] = answered
-        return shard.conclude(equals.spread(totals))
+        return tally(rows).conclude(from_binary(answers.sort_by("bucket")["changes"], np.int64)[0])
+
+    def task_for_each(rows: DataFrame, number: str) -> GroupedData:
+        return rows.repartitionById(count, F.col(number)).groupBy(number)
 
     ship_library(spark)
-    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("shard")
-    shards = docs.select(number, F.col("doc_id").cast("bigint"), "text").repartition("shard").groupBy("shard")
-    answers = shards.applyInArrow(ask, _PACKED).groupBy("receiver").applyInArrow(answer, _PACKED)
-    return shards.cogroup(answers.groupBy("receiver")).applyInArrow(conclude, schema)
-
-
-def _pack(receivers: np.ndarray, sender: pa.Scalar, keys: np.ndarray, amounts: np.ndarray) -> pa.Table:
-    # With equal amounts side by side, the shuffle compresses them to almost nothing.
-    order = np.argsort(receivers << 32 | amounts & 0xFFFFFFFF)
-    bounds = run_bounds(receivers[order])
-    return pa.table(
-        {
-            "receiver": receivers[order[bounds[:-1]]],
-            "sender": pa.repeat(sender, len(bounds) - 1),
-            "keys": to_binary(keys[order], bounds),
-            "amounts": to_binary(amounts[order], bounds),
-        }
-    )
-
-
-def _unpack(packed: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    keys, bounds = from_binary(packed["keys"], np.uint64)
-    return np.repeat(packed["sender"].to_numpy(), np.diff(bounds)), keys, from_binary(packed["amounts"], np.int64)[0]
+    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int").alias("shard")
+    shards = task_for_each(docs.select(shard, F.col("doc_id").cast("bigint"), "text"), "shard")
+    questions = shards.applyInArrow(ask, "shard int, bucket int, keys binary, amounts binary")
+    answers = task_for_each(questions, "bucket").applyInArrow(answer, "shard int, bucket int, changes binary")
+    return shards.cogroup(task_for_each(answers, "shard")).applyInArrow(conclude, schema)
+
+
+class _Tally:
+    """A shard's distinct keys and their amounts, in an order that doesn't depend on the order of its rows."""
+
+    def __init__(self, shard: Shard, combine: np.ufunc, buckets: int):
+        self._shard, self._equals = shard, Groups.of(shard.keys)
+        self._amounts = self._equals.reduce(combine, shard.amounts)
+        self._buckets = (shard.routes[self._equals.examples()] % np.uint64(buckets)).astype(np.int32)
+        # By bucket, then amount, then key. With equal amounts side by side, the shuffle compresses them well.
+        digits = [self._amounts, self._buckets, self._buckets >> 16]
+        self._order = np.lexsort([digit.astype(np.uint16) for digit in digits])
+
+    def questions(self, shard: pa.Scalar) -> pa.Table:
+        bounds = run_bounds(self._buckets[self._order])
+        return pa.table(
+            {
+                "shard": pa.repeat(shard, len(bounds) - 1),
+                "bucket": self._buckets[self._order[bounds[:-1]]],
+                "keys": to_binary(self._shard.keys[self._equals.examples()[self._order]], bounds),
+                "amounts": to_binary(self._amounts[self._order], bounds),
+            }
+        )
+
+    def conclude(self, changes: np.ndarray) -> pa.Table:
+        self._amounts[self._order] += changes
+        return self._shard.conclude(self._equals.spread(self._amounts))
