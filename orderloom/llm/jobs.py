@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm import decontamination, jaccard, licenses, mixing, quality, substrings, token_files, toxicity, warc
+from orderloom.llm.fingerprints import fingerprint_documents
 from orderloom.llm.labelled import Fold
 from orderloom.llm.words import GAP
 from orderloom.sources.scratch import freeing_shuffles, materialize, output_folder
@@ -75,6 +76,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _scores(docs, toxicity.toxicity_score("text", model), TOXICITY_FOLD, toxicity.THRESHOLD)
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each document a fingerprint by which it can be compared with any other."""
+    return fingerprint_documents(read_table(spark, folder, "documents"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix the sources at their weights, and tell how many words of each document the mix takes."""
     return mixing.mix_sources(read_table(spark, folder, "documents"), weights_in_turn).documents

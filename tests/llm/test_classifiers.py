@@ -7,7 +7,6 @@ from orderloom.llm import quality, toxicity
 from orderloom.llm.additive_model import Boosting, fit_additive_model
 from orderloom.llm.labelled import labelled_sample
 from orderloom.llm.recurrent import Pass, Weights
-from tests.compare import rows_of
 from tests.llm.corpora import INSULTS, edited, frame, odd_texts, prose
 
 LABELS = "doc_id bigint, quality int, toxic int"

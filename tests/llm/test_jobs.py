@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from orderloom.llm import jobs
+from orderloom.llm.__main__ import main
 from orderloom.llm.token_files import read_token_files
 from orderloom.plain_sql import plain_sql
 from tests.compare import assert_matches_sql, rows_of
@@ -24,6 +25,12 @@ def test_job_matches_its_statement(spark, samples, tmp_path, job):
         assert_matches_sql(job(spark, folder), plain_sql(job), folder)
 
 
+def test_the_command_line_runs_a_job(spark, tmp_path):
+    folder = write_corpus(tmp_path, [(1, "All rights reserved.")])
+    main(["document_licenses", folder, "--save-to", f"{tmp_path}/found"], spark)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/found"), "licenses") == [(["LicenseRef-All-Rights-Reserved"],)]
+
+
 def test_token_files_hold_every_document(spark, samples):
     docs = sorted(read_rows(samples / "sf0.001", "documents"), key=lambda row: row["doc_id"])
     ids = [np.array(own + [2], "<u4") for own in plain_ids(row["text"] for row in docs)]
