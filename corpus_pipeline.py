@@ -8,9 +8,12 @@ included, stay or go together in the stages that compare documents.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.llm import decontamination, jaccard, jobs, mixing, toxicity
+from orderloom.session import build_session
 from orderloom.sources.scratch import materialize, release
 
 
@@ -59,3 +62,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     listing = materialize(write(spark, docs, sf_dir, output_dir))
     release(docs)
     return listing
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="receives the token files, under tokens")
+    arguments = parser.parse_args()
+    stored = run(build_session(), arguments.folder, arguments.output_dir)
+    stored.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
