@@ -8,6 +8,7 @@ hash, so fingerprints from different runs and machines can be compared.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import Groups, bounds_of, from_binary, mix
-from orderloom.llm.tasks import ship_library, text_function
+from orderloom.llm.tasks import ship_library, slices, text_function
 from orderloom.llm.words import Words
 
 SAMPLES = 64
@@ -32,6 +33,23 @@ def fingerprint(text: Column | str, samples: int = SAMPLES) -> Column:
     return text_function(partial(_fingerprints, samples=samples), text, "string")
 
 
+def fingerprints(texts: Mapping[str, Column | str], samples: int = SAMPLES) -> Column:
+    """A struct with the fingerprints of several texts of a row, such as the two sides of a pair.
+
+    A text often stands in several pairs. It is fingerprinted once for all the rows of a batch.
+    """
+
+    def of_distinct(*columns: pa.Array) -> pa.Array:
+        numbered = pa.chunked_array(columns).dictionary_encode(null_encoding="encode").chunks
+        distinct = numbered[-1].dictionary
+        found = pa.concat_arrays([_fingerprints(distinct[part], samples) for part in slices(distinct)])
+        return pa.StructArray.from_arrays([found.take(column.indices) for column in numbered], names)
+
+    names = list(texts)
+    ship_library(SparkSession.active())
+    return F.arrow_udf(of_distinct, ", ".join(f"{name} string" for name in names))(*texts.values())
+
+
 def fingerprint_documents(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     """``(doc_id, fingerprint)`` for each row. Ids are only carried along, so they may be null or repeated."""
     return docs.select("doc_id", fingerprint("text", samples).alias("fingerprint"))
@@ -42,7 +60,8 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
     def agreement(ones: pa.Array, others: pa.Array) -> pa.Array:
         is_pair = np.logical_and(ones.is_valid(), others.is_valid())
-        (left, bounds), (right, other_bounds) = (from_binary(side.filter(is_pair), np.uint64) for side in (ones, others))
+        left, bounds = from_binary(ones.filter(is_pair), np.uint64)
+        right, other_bounds = from_binary(others.filter(is_pair), np.uint64)
         if not np.array_equal(bounds, other_bounds):
             raise ValueError("fingerprints with different numbers of samples can't be compared")
         shares = np.zeros(len(ones))
