@@ -67,7 +67,8 @@ def breaks_any(conditions: Conditions) -> Column:
 
 def broken_rules(conditions: Conditions) -> Column:
     """The names of the conditions that are true of a row."""
-    return F.array_compact(F.array(*[F.when(condition, rule) for rule, condition in conditions.items()]))
+    # Unlike compacting nulls away, removing blanks stays inside generated code.
+    return F.array_remove(F.array(*[F.when(holds, rule).otherwise("") for rule, holds in conditions.items()]), "")
 
 
 def breaking(rows: DataFrame, conditions: Conditions) -> DataFrame:

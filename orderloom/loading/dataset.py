@@ -17,7 +17,7 @@ from orderloom.operators.combine import totals_of_each, union_all
 from orderloom.session import Step, run_together
 from orderloom.sources.folders import Folder
 from orderloom.sources.landing import Source, Tables, open_tables, row_number_column, row_schema
-from orderloom.sources.scratch import output_folder
+from orderloom.sources.scratch import materialize, output_folder, release
 from orderloom.sources.stored import StoredDataset, StoredTable
 
 
@@ -88,38 +88,50 @@ def load_tables(
 
     ``amend`` may change a table's columns after its rows have been judged and before they are written.
     """
-    dataset, rejected = _dataset_in(spark, output_dir), {}
+    dataset, repeats, rejected = _dataset_in(spark, output_dir), {}, {}
+
+    def compare(name: str) -> None:
+        repeats[name] = [materialize(found) for found in repeated_keys(tables[name], TABLES[name])]
 
     def accept(name: str) -> None:
-        if not open_quarantine(spark, output_dir, name).has(run_id):
-            judged = with_verdicts(tables[name], TABLES[name], dataset)
-            if amend and name in amend:
-                judged = amend[name](judged)
-            rejected[name] = dataset.table(name).replace_sifted(judged, "rejected", run_id)
+        judged = with_verdicts(tables[name], TABLES[name], repeats[name], dataset)
+        if amend and name in amend:
+            judged = amend[name](judged)
+        rejected[name] = dataset.table(name).replace_sifted(judged, "rejected", run_id)
+        release(*repeats[name])
 
     def reject(name: str) -> None:
-        if name in rejected:
-            open_quarantine(spark, output_dir, name).replace(rejected[name], run_id)
+        open_quarantine(spark, output_dir, name).replace(rejected[name], run_id)
 
     steps = {}
     for name in _with_ancestors(names):
-        steps[name] = Step(partial(accept, name), after=[field.parent for field in TABLES[name].foreign_keys])
-        steps[f"quarantine/{name}"] = Step(partial(reject, name), after=[name])
+        if not open_quarantine(spark, output_dir, name).has(run_id):
+            # Keys are compared among all offered rows, so that needn't wait for the parents.
+            steps[f"keys/{name}"] = Step(partial(compare, name))
+            parents = [field.parent for field in TABLES[name].foreign_keys if field.parent in steps]
+            steps[name] = Step(partial(accept, name), after=[f"keys/{name}", *parents])
+            steps[f"quarantine/{name}"] = Step(partial(reject, name), after=[name])
     run_together(spark, steps)
     return dataset
 
 
-def with_verdicts(offered: DataFrame, table: Table, accepted_parents: Tables) -> DataFrame:
+def repeated_keys(offered: DataFrame, table: Table) -> list[DataFrame]:
+    """For each key that isn't the row number itself, the numbers of the rows that repeat it, with its ``rule``."""
+    number, rows = row_number_column(table.name), rules.typed(offered, table)
+    keys = [key for key in table.keys if key.columns != (number,)]
+    return [rules.repeating_key(rows, table, key, number).select(number, "rule") for key in keys]
+
+
+def with_verdicts(offered: DataFrame, table: Table, repeats: list[DataFrame], accepted_parents: Tables) -> DataFrame:
     """Each offered write once, typed. Where it breaks a rule, ``rejected`` holds it as delivered with its ``rules``.
 
     The rules that compare rows are checked on keys and row numbers alone. The whole rows are shuffled at most once,
     by their number, which serves both to drop a feed's copies and to meet those findings.
     """
-    number, rows = row_number_column(table.name), without_copies(offered, table.name)
-    keys = rules.typed(offered, table)
-    found = [rules.repeating_key(keys, table, key, number) for key in table.keys if key.columns != (number,)]
+    number, rows, found = row_number_column(table.name), without_copies(offered, table.name), list(repeats)
     if table.foreign_keys:
-        found.append(rules.reference_violations(keys, table, accepted_parents))
+        orphans = rules.reference_violations(rules.typed(offered, table), table, accepted_parents)
+        found.append(orphans.select(number, "rule"))
     rows = rows.join(union_all(found).groupBy(number).agg(F.collect_set("rule").alias("found")), number, "left")
 
     conditions = rules.row_conditions(rows, table)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 from importlib.resources import files
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ from orderloom import reports
 from orderloom.functions.money import TOTAL
 from orderloom.operators.combine import totals_of_each
 from orderloom.reports.deliveries import HIGH_DAYS, LOW_DAYS
+from orderloom.session import Step, run_together
 from orderloom.sources.landing import Landing, Source, Tables, open_tables
 from orderloom.sources.stored import StoredDataset, stop_following
 
@@ -69,8 +71,7 @@ def publish_all(spark: SparkSession, source: Source) -> None:
 def publish_tables(spark: SparkSession, source: Source, prefix: str = "") -> None:
     """Make every table readable in SQL under its own name, for questions that no report answers."""
     tables = open_tables(spark, source)
-    for name in tables:
-        _publish_table(spark, tables, name, prefix + name)
+    _publish_tables(spark, tables, {prefix + name: name for name in tables})
 
 
 def publish_views(spark: SparkSession, source: Source) -> None:
@@ -99,8 +100,8 @@ def control_totals(label: str, controls: Mapping[str, DataFrame]) -> DataFrame:
 def read_named_views(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the four views, read each through SQL, and return its row count and control total."""
     publish_views(spark, source)
-    controls = {name: spark.sql(f"SELECT {report.control_column} FROM {name}") for name, report in VIEWS.items()}
-    return control_totals("view_name", controls)
+    reads = {name: Step(partial(spark.sql, f"SELECT {VIEWS[name].control_column} FROM {name}")) for name in VIEWS}
+    return control_totals("view_name", run_together(spark, reads))
 
 
 def call_delivery_outliers(spark: SparkSession, source: Source, low: int = 1, high: int = 6) -> DataFrame:
@@ -119,35 +120,42 @@ def lookup_days_to_deliver(spark: SparkSession, source: Source) -> DataFrame:
 
 def _define(spark: SparkSession, tables: Tables, views: Iterable[str]) -> None:
     """Create some views, each after those that its text names."""
-    defined, table_names = set(), set(tables)
+    bases, texts, table_names = {}, {}, set(tables)
 
-    def define(view: str) -> None:
-        if view in defined:
-            return
-        defined.add(view)
+    def gather(view: str) -> None:
         if view.removeprefix(PREFIX) in table_names:
-            _publish_table(spark, tables, view.removeprefix(PREFIX), view)
+            bases[view] = view.removeprefix(PREFIX)
         elif view == "orderloom_positions" and "write_id" not in tables["inventory"].columns:
             # Only a feed has several counts of a position to choose from.
-            _publish_table(spark, tables, "inventory", view)
+            bases[view] = "inventory"
         else:
             text = (files(__package__) / "views" / f"{view}.sql").read_text("utf-8")
             for needed in re.findall(rf"\b{PREFIX}\w+", text):
-                define(needed)
-            _create_view(spark, view, text)
+                gather(needed)
+            texts[view] = text
 
     for view in views:
-        define(view)
+        gather(view)
+    # Spark checks a text when it is defined. Against opened tables it needn't look into their files for that again.
+    opened = {name: tables[name] for name in bases.values()} if isinstance(tables, Landing) else tables
+    _publish_tables(spark, opened, bases)
+    for view, text in texts.items():
+        _create_view(spark, view, text)
+    if opened is not tables:
+        _publish_tables(spark, tables, bases)
 
 
-def _publish_table(spark: SparkSession, tables: Tables, name: str, view: str) -> None:
-    if isinstance(tables, StoredDataset):
-        StoredDataset(spark, tables.path).table(name).follow_as(view)
-    elif isinstance(tables, Landing) and (text := tables.sql(name)):
-        _create_view(spark, view, text)
-    else:
-        stop_following(spark, view)
-        tables[name].createOrReplaceTempView(view)
+def _publish_tables(spark: SparkSession, tables: Tables, views: Mapping[str, str]) -> None:
+    def publish(view: str, name: str) -> None:
+        if isinstance(tables, StoredDataset):
+            StoredDataset(spark, tables.path).table(name).follow_as(view)
+        elif isinstance(tables, Landing) and (text := tables.sql(name)):
+            _create_view(spark, view, text)
+        else:
+            stop_following(spark, view)
+            tables[name].createOrReplaceTempView(view)
+
+    run_together(spark, {view: Step(partial(publish, view, name)) for view, name in views.items()})
 
 
 def _create_view(spark: SparkSession, view: str, text: str) -> None:

@@ -54,7 +54,7 @@ def run_together(spark: SparkSession, steps: Mapping[str, Step]) -> dict[str, An
         return step.run()
 
     futures: dict[str, Future] = {}
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=len(steps) or 1) as pool:
         for name, step in steps.items():
             # Wrapping once per thread gives each its own copy of the caller's job group and scheduler pool.
             target = inheritable_thread_target(spark)(run)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom import analytics, integrity, listings, plans, reports
 from orderloom.learning.recommendations import recommend
-from orderloom.loading.dataset import with_verdicts
+from orderloom.loading.dataset import repeated_keys, with_verdicts
 from orderloom.model import TABLES
 from orderloom.operators import baskets
 from orderloom.operators.combine import join_summary
@@ -111,7 +111,7 @@ def test_a_key_on_a_third_of_the_lines_is_split(spark, samples, tmp_path, plan_o
 )
 def test_a_load_reads_and_shuffles_whole_rows_once(spark, samples, capsys, as_on_a_cluster, name, payload):
     tables = Landing(spark, samples / "sf0.001")
-    with_verdicts(tables[name], TABLES[name], tables).explain("formatted")
+    with_verdicts(tables[name], TABLES[name], repeated_keys(tables[name], TABLES[name]), tables).explain("formatted")
     steps = re.findall(r"^\(\d+\) (Scan|Exchange).*\n(?:In|Out)put .*?: (.*)", capsys.readouterr().out, re.MULTILINE)
     assert [kind for kind, columns in steps if payload in columns or "valueSet" in columns] == ["Scan", "Exchange"]
 
