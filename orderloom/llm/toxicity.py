@@ -28,9 +28,11 @@ WINDOW_WORDS, STRIDE_WORDS = 128, 96
 
 # The lengths of the character runs, in bytes, counting the spaces around the word.
 _RUNS = (5, 8)
+# A longer word, such as a sentence in a script without spaces, is read as several.
+_LONGEST_WORD = 48
 _TABLE_BITS = 19
 _WIDTH, _HIDDEN = 4, 12
-_WINDOWS_AT_ONCE = 256
+_WINDOWS_AT_ONCE = 384
 
 
 class Training(NamedTuple):
@@ -53,9 +55,8 @@ class ToxicityModel:
     network: Weights
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        reading = _Reading(texts)
-        logits = reading.logits(self.network, reading.vectors(self))
-        return sigmoid(np.maximum.reduceat(logits, reading.window_bounds[:-1]).astype(np.float64))
+        windows = _Windows(texts)
+        return sigmoid(np.maximum.reduceat(windows.logits(self), windows.bounds[:-1]).astype(np.float64))
 
 
 def fit_toxicity_model(
@@ -100,27 +101,50 @@ def train(sample: Sample, training: Training = Training()) -> ToxicityModel:
     shift, chances = np.log(chances[1] / chances[0]), chances[sample.labels]
     optimiser = Adam(model.network)
     for step, rows in enumerate(generator.choice(count, (steps, training.batch), p=chances / chances.sum())):
-        reading = _Reading(sample.texts.take(rows))
-        vectors = reading.vectors(model)
-        entries = reading.entries(reading.worst_windows(model.network, vectors))
-        run = Pass(model.network, vectors[entries], entries >= 0)
+        windows = _Windows(sample.texts.take(rows))
+        reading = windows.read(windows.worst(model))
+        run = Pass(model.network, reading.vectors(model), reading.is_real)
         by_logit = (sigmoid(run.logits + shift) - sample.labels[rows]).astype(np.float32) / len(rows)
         by_weights, by_inputs = run.gradients(by_logit)
         slowing = min(2 * (1 - step / steps), 1)
         optimiser.step(by_weights, training.rate * slowing)
-        reading.move_vectors(model, entries, -training.table_rate * slowing * by_inputs)
+        reading.move_vectors(model, -training.table_rate * slowing * by_inputs)
     return model
 
 
-class _Reading:
-    """Some texts as the network reads them: their distinct words with their table rows, and their windows."""
+class _Windows:
+    """The overlapping windows of some texts. Every text has one, and its last one ends with it."""
 
     def __init__(self, texts: pa.Array):
-        self.words = words = Words.plain(texts)
-        alike = Groups.of(words.hashes)
-        distinct = alike.examples()
-        # Each word's number among the distinct ones. A place outside a text has -1, which is a vector of zeros.
-        self.numbers = np.append(alike.spread(np.arange(len(distinct))), -1)
+        self.words = words = Words.plain(texts).cut(_LONGEST_WORD)
+        spare = np.maximum(words.counts - WINDOW_WORDS, 0)
+        counts = -(-spare // STRIDE_WORDS) + 1
+        self.bounds, self._owners = bounds_of(counts), owners_of(counts)
+        self._firsts = words.bounds[self._owners] + np.minimum(ranges(0, counts) * STRIDE_WORDS, spare[self._owners])
+
+    def read(self, windows: np.ndarray | slice) -> _Reading:
+        """The words of some windows, a column for each."""
+        places = self._firsts[windows] + np.arange(WINDOW_WORDS)[:, None]
+        return _Reading(self.words, np.where(places < self.words.bounds[self._owners[windows] + 1], places, -1))
+
+    def logits(self, model: ToxicityModel) -> np.ndarray:
+        starts = range(0, len(self._firsts), _WINDOWS_AT_ONCE)
+        readings = (self.read(slice(start, start + _WINDOWS_AT_ONCE)) for start in starts)
+        return np.concatenate([Pass(model.network, some.vectors(model), some.is_real).logits for some in readings])
+
+    def worst(self, model: ToxicityModel) -> np.ndarray:
+        return np.lexsort([self.logits(model), self._owners])[self.bounds[1:] - 1]
+
+
+class _Reading:
+    """The words at some places, where -1 is no word, with the table rows of each distinct one."""
+
+    def __init__(self, words: Words, places: np.ndarray):
+        self.is_real = places >= 0
+        alike = Groups.of(words.hashes[places[self.is_real]])
+        distinct = places[self.is_real][alike.examples()]
+        self.numbers = np.full(places.shape, -1)
+        self.numbers[self.is_real] = alike.spread(np.arange(len(distinct)))
         self.word_rows = _table_rows(words.hashes[distinct])
 
         spaced = words.lengths[distinct] + 2
@@ -128,38 +152,20 @@ class _Reading:
         offsets = ranges(words.starts[distinct] - 1, self.run_counts)
         left = np.repeat(words.ends[distinct] + 1, self.run_counts) - offsets
         self.run_rows = np.array([_table_rows(words.bytes_at(offsets, np.minimum(left, run))) for run in _RUNS])
-        self.run_weights = (len(_RUNS) * self.run_counts[:, None].astype(np.float32)) ** -0.5
-
-        # Every text has a window, and its last one ends with it.
-        spare = np.maximum(words.counts - WINDOW_WORDS, 0)
-        counts = -(-spare // STRIDE_WORDS) + 1
-        self.window_bounds, self.owners = bounds_of(counts), owners_of(counts)
-        self.firsts = words.bounds[self.owners] + np.minimum(ranges(0, counts) * STRIDE_WORDS, spare[self.owners])
+        self._run_weights = (len(_RUNS) * self.run_counts[:, None].astype(np.float32)) ** -0.5
 
     def vectors(self, model: ToxicityModel) -> np.ndarray:
+        """The network's input at each place, which is zeros where there is no word."""
         runs = model.run_table.take(self.run_rows, axis=0).sum(axis=0)
-        by_characters = np.add.reduceat(runs, bounds_of(self.run_counts)[:-1]) * self.run_weights
-        return np.pad(np.hstack([model.word_table[self.word_rows], by_characters]), ((0, 1), (0, 0)))
-
-    def entries(self, windows: np.ndarray | slice) -> np.ndarray:
-        """The word numbers of some windows, a column for each."""
-        places = self.firsts[windows] + np.arange(WINDOW_WORDS)[:, None]
-        return self.numbers[np.where(places < self.words.bounds[self.owners[windows] + 1], places, -1)]
-
-    def logits(self, network: Weights, vectors: np.ndarray) -> np.ndarray:
-        starts = range(0, len(self.firsts), _WINDOWS_AT_ONCE)
-        batches = (self.entries(slice(start, start + _WINDOWS_AT_ONCE)) for start in starts)
-        return np.concatenate([Pass(network, vectors.take(batch, axis=0), batch >= 0).logits for batch in batches])
-
-    def worst_windows(self, network: Weights, vectors: np.ndarray) -> np.ndarray:
-        return np.lexsort([self.logits(network, vectors), self.owners])[self.window_bounds[1:] - 1]
-
-    def move_vectors(self, model: ToxicityModel, entries: np.ndarray, moves: np.ndarray) -> None:
-        """Pass a move of each entry's vector on to the table rows that it is made of."""
-        is_real = entries >= 0
-        sums = [np.bincount(entries[is_real], column, len(self.word_rows)) for column in moves[is_real].T]
+        by_characters = np.add.reduceat(runs, bounds_of(self.run_counts)[:-1]) * self._run_weights
+        distinct = np.hstack([model.word_table.take(self.word_rows, axis=0), by_characters])
+        return np.pad(distinct, ((0, 1), (0, 0))).take(self.numbers, axis=0)
+
+    def move_vectors(self, model: ToxicityModel, moves: np.ndarray) -> None:
+        """Pass a move of each place's vector on to the table rows that it is made of."""
+        sums = [np.bincount(self.numbers[self.is_real], part, len(self.word_rows)) for part in moves[self.is_real].T]
         by_word, by_characters = np.split(np.array(sums, np.float32), 2)
-        by_run = np.repeat(by_characters * self.run_weights.T, self.run_counts, axis=1)
+        by_run = np.repeat(by_characters * self._run_weights.T, self.run_counts, axis=1)
         for column in range(_WIDTH):
             np.add.at(model.word_table[:, column], self.word_rows, by_word[column])
             for rows in self.run_rows:
@@ -177,11 +183,11 @@ def _start_from_counts(model: ToxicityModel, sample: Sample) -> None:
     """
     documents = np.zeros((2, 2, 1 << _TABLE_BITS))
     for part in slices(sample.texts):
-        reading = _Reading(sample.texts[part])
-        once = Groups.within(reading.words.owners, reading.words.hashes).examples()
-        labels = sample.labels[part][reading.words.owners[once]]
+        words = _Windows(sample.texts[part]).words
+        once = Groups.within(words.owners, words.hashes).examples()
+        reading, labels = _Reading(words, once), sample.labels[part][words.owners[once]]
         for label, (by_word, by_run) in enumerate(documents):
-            counts = np.bincount(reading.numbers[once], labels == label, len(reading.word_rows))
+            counts = np.bincount(reading.numbers, labels == label, len(reading.word_rows))
             np.add.at(by_word, reading.word_rows, counts)
             for rows in reading.run_rows:
                 np.add.at(by_run, rows, np.repeat(counts, reading.run_counts))

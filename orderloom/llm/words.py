@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from orderloom.llm.arrays import bounds_of, from_binary, mix, owners_of, ranges, rolling_hash
+from orderloom.llm.arrays import bounds_of, from_binary, mix, owners_of, ranges, rolling_hash, to_binary
 
 # What a word is, and what parts words, as regular expressions.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -54,6 +54,16 @@ class Words:
         lowered = pc.utf8_lower(texts.cast(pa.string()))
         return cls(pc.replace_substring_regex(lowered, _WIDE_MARKS, " "), _WITHOUT_MARKS)
 
+    def cut(self, longest: int) -> Words:
+        """The same texts with every word of over ``longest`` bytes broken into several."""
+        long = np.flatnonzero(self.lengths > longest)
+        if not len(long):
+            return self
+        further = (self.lengths[long] - 1) // longest
+        breaks = np.repeat(self.starts[long], further) + longest * ranges(1, further)
+        spaced = np.insert(self.content, breaks, ord(" "))
+        return Words(to_binary(spaced, self.text_starts + np.searchsorted(breaks, self.text_starts)).view(pa.string()))
+
     @cached_property
     def lengths(self) -> np.ndarray:
         return self.ends - self.starts

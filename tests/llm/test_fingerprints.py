@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import mix
-from orderloom.llm.fingerprints import fingerprint, fingerprint_documents, likeness, weighted_samples
+from orderloom.llm.fingerprints import fingerprint, fingerprint_documents, fingerprints, likeness, weighted_samples
 from tests.compare import rows_of
 from tests.llm.corpora import edited, frame, odd_texts, prose
 
@@ -37,6 +37,8 @@ def test_odd_rows_get_the_same_fingerprints_in_any_company(spark):
     together = fingerprint_documents(frame(spark, [*enumerate(texts)] * 2))
     assert rows_of(together) == sorted([*enumerate(alone)] * 2)
     assert set(alone[:3]) == {"0" * 512} and len(set(alone)) == 6
+    pairs = spark.createDataFrame(zip(texts, texts[::-1]), "a string, b string").coalesce(1)
+    assert pairs.select(fingerprints({"a": "a", "b": "b"})).collect() == [(pair,) for pair in zip(alone, alone[::-1])]
     missing = F.when(F.col("doc_id") > 0, F.col("fingerprint"))
     assert rows_of(together.select(likeness("fingerprint", missing)).distinct()) == [(1.0,), (None,)]
     assert fingerprint_documents(frame(spark, [])).collect() == []

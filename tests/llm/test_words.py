@@ -17,12 +17,23 @@ def test_words_are_the_runs_between_ascii_white_space():
     assert words.counts.tolist() == [len(words_of(text)) for text in texts]
 
 
+@pytest.mark.parametrize("texts", [[None], ["", " "]])
+def test_a_batch_may_have_no_word_at_all(texts):
+    shingles, counts = Words.plain(pa.array(texts, pa.string())).shingles(3)
+    assert len(shingles) == 0 and counts.tolist() == [0] * len(texts)
+
+
 def test_plain_words_have_no_case_or_punctuation():
     texts = pa.array(["“ÉTÉ”, it's—a\xa0TEST."])
     assert Words.plain(texts).strings() == ["été", "it", "s", "a", "test"]
     assert Words.lower_case(texts).strings() == ["“ÉtÉ”,", "it's—a\xa0test."]
 
 
+def test_long_words_are_cut_without_losing_a_byte():
+    words = Words(pa.array(["abcdefg hi", None, "abc abcd"])).cut(3)
+    assert words.strings() == ["abc", "def", "g", "hi", "abc", "abc", "d"] and words.counts.tolist() == [4, 0, 3]
+
+
 def test_hashes_are_equal_just_for_equal_words():
     dice = random.Random(1)
     spelled = ["".join(dice.choices("a\0", weights=[9, 1], k=dice.randint(1, 40))) for _ in range(20_000)]
