@@ -14,7 +14,7 @@ from orderloom.model import ID, TABLES
 from orderloom.operators.keyed import apply_changes
 from orderloom.session import Step, run_together
 from orderloom.sources.landing import Source, open_tables, row_schema
-from orderloom.sources.merged import History
+from orderloom.sources.merged import MOST_PIECES, History
 from orderloom.sources.scratch import output_folder
 from orderloom.sources.stored import StoredTable
 
@@ -32,8 +32,9 @@ def with_updates(shipments: DataFrame, usable: DataFrame) -> DataFrame:
     return apply_changes(shipments, usable, ["shipment_id"], "update_id")
 
 
-def open_refused_updates(spark: SparkSession, output_dir: str) -> History:
-    return History(spark, f"{output_dir}/refused/shipment_updates", row_schema("shipment_updates"), "update_id")
+def open_refused_updates(spark: SparkSession, output_dir: str, most_pieces: int = MOST_PIECES) -> History:
+    path = f"{output_dir}/refused/shipment_updates"
+    return History(spark, path, row_schema("shipment_updates"), "update_id", most_pieces=most_pieces)
 
 
 def apply_delivery_updates(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:

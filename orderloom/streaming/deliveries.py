@@ -57,7 +57,8 @@ def stream_delivery_updates(
     joins the copy with the first update that names it, or else when the job starts.
     """
     landing, output_dir = Landing(spark, source), output_folder(spark, output_dir)
-    shipments, refused = TrackedShipments(spark, output_dir, pace.most_pieces), open_refused_updates(spark, output_dir)
+    shipments = TrackedShipments(spark, output_dir, pace.most_pieces)
+    refused = open_refused_updates(spark, output_dir, pace.most_pieces)
     shipments.add(landing["shipments"])
 
     def merge(updates: DataFrame, tag: str) -> None:
