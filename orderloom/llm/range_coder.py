@@ -9,7 +9,8 @@ The probability of the next id is a weighted mixture of four parts:
 
 The weights are counts of how often each part has been the first to be right, kept separately for each situation:
 which orders have a prediction, whether they agree, and which part was right last. The coder narrows its range to
-that part's weight, and then to the id's share of the part.
+that part's weight, and then to the id's share of the part. What later parts would have added to the same id is
+given up, which the learned weights nearly make good.
 
 Every block starts from nothing and can be decoded alone. That is also what makes this fast: hundreds of blocks are
 coded side by side, one NumPy operation advancing all of them by a step.
@@ -30,6 +31,7 @@ MOST_IDS = 1 << 19
 
 _ORDER_2, _ORDER_1, _ORDER_0, _NEW = range(4)
 _RECOUNTS = (32, 96, 256, 512, 1024, 1792, 2816)
+_ROWS_AT_ONCE = 64
 _SLOT_BITS = 11
 _ID_BITS = 20
 _ID_MASK = (1 << _ID_BITS) - 1
@@ -70,9 +72,10 @@ def decode_blocks(codes: Sequence[bytes], steps: int, vocabulary: int) -> np.nda
     decoded = np.empty((steps, len(lanes)), np.uint32)
     # What each part would decode, as an id, its rank and its count less one. Only order 0 has counts.
     offers = np.zeros((4, len(lanes)), np.uint64)
+    by_rank, firsts = np.zeros((len(lanes), _RECOUNTS[-1]), np.uint64), lanes * _RECOUNTS[-1]
     for seen, stop in _periods(steps):
         part_sizes = np.array([1, 1, max(seen, 1), vocabulary], np.uint64)
-        by_rank, firsts = _ids_by_rank(decoded[:seen].T), lanes * seen
+        _list_by_rank(decoded[:seen].T, by_rank)
         for step in range(seen, stop):
             offers[:_ORDER_0] = mixer.predict()
             unit = coder.range // mixer.total()
@@ -88,7 +91,7 @@ def decode_blocks(codes: Sequence[bytes], steps: int, vocabulary: int) -> np.nda
             coder.shift()
             decoded[step] = offer & _ID_MASK
             mixer.learn(decoded[step], part)
-    return decoded.T.copy()
+    return decoded.T
 
 
 class _Mixer:
@@ -197,33 +200,35 @@ def _periods(steps: int) -> Iterator[tuple[int, int]]:
     return pairwise([0, *(recount for recount in _RECOUNTS if recount < steps), steps])
 
 
-def _count(history: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The row, id, rank and count of each distinct id of each row. The rank is how many ids of the row are smaller."""
-    ordered = np.array(history, order="C")
-    ordered.sort(axis=1)
-    # Marking every other row keeps a run from going on into the next row.
-    ordered[1::2] |= 1 << _ID_BITS
-    bounds = run_bounds(ordered.ravel()).astype(np.uint32)
-    rows, ranks = np.divmod(bounds[:-1], max(history.shape[1], 1))
-    return rows, ordered.ravel()[bounds[:-1]] & _ID_MASK, ranks, np.diff(bounds)
+def _count(history: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """For a few rows at a time, each row's distinct ids with their ranks and counts.
+
+    An id's rank is how many ids of its row are smaller, so every row begins with rank zero.
+    """
+    for first in range(0, len(history) if history.size else 0, _ROWS_AT_ONCE):
+        ordered = np.array(history[first : first + _ROWS_AT_ONCE], order="C")
+        ordered.sort(axis=1)
+        # Marking every other row keeps a run from going on into the next row.
+        ordered[1::2] |= 1 << _ID_BITS
+        bounds = run_bounds(ordered.ravel())
+        ids, bounds = ordered.ravel()[bounds[:-1]] & _ID_MASK, bounds.astype(np.uint32)
+        yield slice(first, first + len(ordered)), ids, bounds[:-1] % history.shape[1], np.diff(bounds)
 
 
 def _frequencies(history: np.ndarray, coming: np.ndarray, vocabulary: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each column of ``coming``, the ranks and counts that its ids have in their rows of ``history``."""
-    rows, ids, ranks, counts = _count(history)
-    entries, table = ranks << 16 | counts, np.zeros(vocabulary, np.uint32)
-    found = np.empty(coming.shape, np.uint32)
-    for row, (start, stop) in enumerate(pairwise(np.searchsorted(rows, np.arange(len(coming) + 1)).tolist())):
-        own = ids[start:stop].astype(np.intp)
-        table[own] = entries[start:stop]
-        found[row] = table.take(coming[row])
-        table[own] = 0
+    found, table = np.zeros(coming.shape, np.uint32), np.zeros(vocabulary, np.uint32)
+    for rows, ids, ranks, counts in _count(history):
+        ids, entries = ids.astype(np.intp), ranks << 16 | counts
+        for row, (start, stop) in enumerate(pairwise([*np.flatnonzero(ranks == 0).tolist(), None]), rows.start):
+            table[ids[start:stop]] = entries[start:stop]
+            found[row] = table.take(coming[row])
+            table[ids[start:stop]] = 0
     return ((column >> 16, column & 0xFFFF) for column in found.T.copy())
 
 
-def _ids_by_rank(history: np.ndarray) -> np.ndarray:
-    """Each row of ``history`` sorted, end to end, with every id's rank and count packed beside it."""
-    if not history.size:
-        return np.zeros(1, np.uint64)
-    _, ids, ranks, counts = _count(history)
-    return np.repeat(((counts - 1).astype(np.uint64) << _ID_BITS | ranks) << _ID_BITS | ids, counts)
+def _list_by_rank(history: np.ndarray, listed: np.ndarray) -> None:
+    """Begin each row of ``listed`` with that of ``history`` sorted, with every id's rank and count packed beside it."""
+    for rows, ids, ranks, counts in _count(history):
+        packed = ((counts - 1).astype(np.uint64) << _ID_BITS | ranks) << _ID_BITS | ids
+        listed[rows, : history.shape[1]] = np.repeat(packed, counts).reshape(-1, history.shape[1])

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from orderloom.llm import files
 from orderloom.llm.arrays import bounds_of, to_binary
 from orderloom.llm.range_coder import BLOCK_TOKENS, decode_blocks, encode_blocks
-from orderloom.llm.tasks import map_batches, slices
+from orderloom.llm.tasks import SLICE_BYTES, map_batches, slices
 from orderloom.llm.tokenizing import TextEncoder, text_encoder
 from orderloom.operators.ordered import sum_before
 from orderloom.sources.scratch import materialize
@@ -40,9 +40,8 @@ _HEADER = struct.Struct("<4sIIIQQ")
 _CHECKSUM = struct.Struct("<I")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<i8")])
 _BLOCK = np.dtype([("size", "<u4"), ("code_crc", "<u4"), ("ids_crc", "<u4")])
-# How many blocks are coded side by side, and how much text is tokenized at a time.
-_LANES = 1280
-_SLICE_BYTES = 2 << 20
+# How many blocks are coded side by side.
+_LANES = 2304
 
 
 class CorruptFile(ValueError):
@@ -134,17 +133,17 @@ def _tokenize(
     batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int, file_tokens: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The documents and ids of each file."""
-    documents, ids = np.empty(0, _DOCUMENT), np.empty(0, np.uint32)
-    for rows in (batch[part] for batch in batches for part in slices(batch["text"], min(_SLICE_BYTES, file_tokens))):
+    documents, ids = bytearray(), bytearray()
+    for rows in (batch[part] for batch in batches for part in slices(batch["text"], min(SLICE_BYTES, file_tokens))):
         encoded, counts = encoder.encode(rows["text"])
         columns = [rows["doc_id"].fill_null(0), rows["doc_id"].is_valid(), counts + 1]
-        documents = np.concatenate([documents, np.rec.fromarrays(columns, _DOCUMENT)])
-        ids = np.concatenate([ids, np.insert(encoded, np.cumsum(counts), end_id)])
-        if len(ids) >= file_tokens:
-            yield documents, ids
-            documents, ids = documents[:0], np.empty(0, np.uint32)
-    if len(documents):
-        yield documents, ids
+        documents += np.rec.fromarrays(columns, _DOCUMENT).tobytes()
+        ids += np.insert(encoded, np.cumsum(counts), end_id).tobytes()
+        if len(ids) >= encoded.itemsize * file_tokens:
+            yield np.frombuffer(documents, _DOCUMENT), np.frombuffer(ids, np.uint32)
+            documents, ids = bytearray(), bytearray()
+    if documents:
+        yield np.frombuffer(documents, _DOCUMENT), np.frombuffer(ids, np.uint32)
 
 
 def _side_by_side(blocks: int) -> Iterator[slice]:

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from orderloom.llm.arrays import Groups, bounds_of, from_binary, to_binary
+from orderloom.llm.arrays import Groups, from_binary, to_binary
 from orderloom.llm.words import Words
 
 # How many pieces a worker remembers the tokens of, at about 50 bytes each. Past this, it starts afresh.
@@ -54,7 +54,7 @@ class TextEncoder:
 
         self._most_pieces, self._memory = most_pieces, _Memory(0)
         self._separator = self._encode_whole([_SEPARATOR])[0]
-        piecewise = from_binary(self._encode_pieces(_pieces_of(pa.array([_PROBE])).strings()), np.uint32)[0]
+        piecewise = self._encode_pieces(_pieces_of(pa.array([_PROBE])).strings())[0]
         self.by_piece = np.array_equal(piecewise, self._encode_whole([_PROBE])[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,15 +80,14 @@ class TextEncoder:
         entries = memory.entries[slots]
         if len(unknown := np.flatnonzero(entries < 0)):
             new = unknown[Groups.of(slots[unknown]).examples()]
-            memory.entries[slots[new]] = len(memory.ids) + np.arange(len(new))
-            memory.ids = pa.concat_arrays([memory.ids, self._encode_pieces(pieces.strings(new))])
+            memory.add(slots[new], *self._encode_pieces(pieces.strings(new)))
             entries[unknown] = memory.entries[slots[unknown]]
-        return memory.ids.take(entries)
+        return memory.ids().take(entries)
 
-    def _encode_pieces(self, pieces: list[str]) -> pa.Array:
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         starts = range(0, len(pieces), _PIECES_PER_CALL)
         ids, counts = zip(*(self._encode_together(pieces[start : start + _PIECES_PER_CALL]) for start in starts))
-        return to_binary(np.concatenate(ids), bounds_of(np.concatenate(counts)))
+        return np.concatenate(ids), np.concatenate(counts)
 
     def _encode_together(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The library spends less on one text of many pieces than on many texts of one."""
@@ -105,10 +104,21 @@ class _Memory:
         self._capacity, self._mask = capacity, (2 << (capacity - 1).bit_length()) - 1
         self._keys = np.zeros(self._mask + 1, np.uint64)
         self.entries = np.full(self._mask + 1, -1, np.int32)
-        self.ids = pa.array([], pa.binary())
+        self._count, self._ends, self._content = 0, np.zeros(capacity + 1, np.int32), bytearray()
 
     def has_room_for(self, pieces: int) -> bool:
-        return len(self.ids) + pieces <= self._capacity and self.ids.nbytes <= 32 * self._capacity
+        return self._count + pieces <= self._capacity and len(self._content) <= 32 * self._capacity
+
+    def add(self, slots: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        self.entries[slots] = entries = self._count + np.arange(len(slots))
+        self._ends[entries + 1] = len(self._content) + ids.itemsize * np.cumsum(counts)
+        self._content += ids.tobytes()
+        self._count += len(slots)
+
+    def ids(self) -> pa.Array:
+        """The ids of all entries as bytes, without a copy. It must be let go of before the next ``add``."""
+        buffers = [None, pa.py_buffer(self._ends), pa.py_buffer(self._content)]
+        return pa.Array.from_buffers(pa.binary(), self._count, buffers)
 
     def slots_of(self, hashes: np.ndarray) -> np.ndarray:
         """Each hash's slot, by linear probing. A new hash takes the first free one."""
