@@ -85,8 +85,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` with only the smallest id of each group of near duplicates. Rows that share an id stay together."""
     groups = near_duplicate_groups(docs, shingle_words, threshold)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
+    leads = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("leads")
+    # The ids that go are the fewer. Stored, their size tells Spark whether the texts can stay where they are.
+    later = materialize(groups.groupBy("doc_id").agg(leads).where(~F.col("leads")).select("doc_id"))
+    release(groups)
+    return docs.join(later, docs["doc_id"].eqNullSafe(later["doc_id"]), "left_anti")
 
 
 class _Shingles:
