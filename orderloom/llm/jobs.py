@@ -83,7 +83,7 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix the sources at their weights, and tell how many words of each document the mix takes."""
-    return mixing.mix_sources(read_table(spark, folder, "documents"), weights_in_turn).documents
+    return mixing.mix_sources(read_table(spark, folder, "documents"), weights_in_turn).documents.drop("lot")
 
 
 def weights_in_turn(sources: list[str | None]) -> dict[str | None, int]:

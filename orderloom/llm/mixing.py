@@ -35,13 +35,15 @@ Weights = Mapping[str | None, float]
 class Mix(NamedTuple):
     """What a mix takes.
 
-    ``documents`` has ``(doc_id, size, source_size, target, taken, source)`` for each row: its words, those of its
-    source, the source's target, and how many of its words the mix takes, repeats counted. ``pieces`` has
-    ``(slot, position, source, doc_id, epoch, first_word, n_words)``; sorted by the first two, it is the mix.
+    ``documents`` has ``(doc_id, size, source_size, target, taken, source, lot)`` for each row: its words, those of
+    its source, the source's target, how many of its words the mix takes, repeats counted, and its place in the shuffle.
+    ``pieces`` has ``(slot, position, source, doc_id, epoch, first_word, n_words)``; sorted by the first two, it is the
+    mix.
     """
 
     documents: DataFrame
     pieces: DataFrame
+    seed: int
 
 
 def mix_sources(
@@ -63,8 +65,7 @@ def mix_sources(
     """
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    lot = F.xxhash64(F.lit(seed), "doc_id", "text")
-    rows = docs.select("doc_id", "source", size.alias("size"), lot.alias("lot"))
+    rows = docs.select("doc_id", "source", size.alias("size"), _lot(seed).alias("lot"))
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
 
     sizes = _source_sizes(rows)
@@ -81,18 +82,27 @@ def mix_sources(
     taken = pieces.groupBy("row").agg(F.sum("n_words").alias("taken"))
     documents = rows.join(taken, "row", "left").fillna({"taken": 0})
     return Mix(
-        documents.select("doc_id", "size", "source_size", "target", "taken", "source"),
+        documents.select("doc_id", "size", "source_size", "target", "taken", "source", "lot"),
         pieces.select("slot", "position", "source", "doc_id", "epoch", "first_word", "n_words"),
+        seed,
     )
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """Each row of ``docs`` as often as ``mix`` takes it, uncut: a document that is half taken or more counts whole."""
-    sums = mix.documents.where(F.col("size") > 0).groupBy("doc_id")
-    copies = sums.agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies")).toDF("taken_id", "copies")
-    whole = docs.select("doc_id", F.struct("*").alias("document"))
-    taken = whole.join(materialize(copies), F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    return taken.select(F.inline(F.array_repeat("document", F.col("copies"))))
+    """Each row of ``docs`` as often as ``mix`` takes it, uncut: one that is half taken or more counts whole.
+
+    A source's documents are all taken equally often, except that those up to some lot are taken once more. So one row
+    per source decides, and no text is shuffled. Repeated rows have the same lot and fare alike.
+    """
+    copies = F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")
+    by_source = mix.documents.where(F.col("size") > 0).groupBy(F.col("source").alias("name"))
+    quotas = by_source.agg(F.max(F.struct(copies, "lot")).alias("most"))
+
+    rows = docs.where(F.col("text").rlike(WORD))
+    rows = rows.select("source", _lot(mix.seed).alias("lot"), F.struct("*").alias("document"))
+    rows = rows.join(F.broadcast(quotas), F.col("source").eqNullSafe(F.col("name")))
+    times = F.col("most.copies") - (F.col("lot") > F.col("most.lot")).cast("int")
+    return rows.select(F.inline(F.array_repeat("document", times)))
 
 
 def source_targets(
@@ -112,6 +122,10 @@ def source_targets(
     return targets
 
 
+def _lot(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
 def _source_sizes(rows: DataFrame) -> dict[str | None, int]:
     sizes = rows.groupBy("source").agg(F.sum("size")).orderBy(F.asc_nulls_last("source")).take(MOST_SOURCES + 1)
     if len(sizes) > MOST_SOURCES:
