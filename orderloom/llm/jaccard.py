@@ -69,7 +69,8 @@ def near_duplicate_groups(
     least = Fraction(threshold).limit_denominator(1_000_000)
     open_shard = partial(_Shingles, width=shingle_words, threshold=least)
     with freeing_shuffles(docs.sparkSession):
-        rows = materialize(tally_corpus(docs, open_shard, np.add, _SETS, shard_bytes))
+        # Short keys do: a count that is too high only moves a shingle in the order, and changes no overlap.
+        rows = materialize(tally_corpus(docs, open_shard, np.add, _SETS, shard_bytes, np.uint32))
         alike = rows.dropna(subset="digest").groupBy("digest", "family", "n_shingles", "shingles")
         sets = alike.agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
         sets = materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))

@@ -28,7 +28,7 @@ from orderloom.llm.tasks import ship_library
 
 # A task needs about twenty times this much memory. Larger shards pack more keys into a row: on a corpus of many
 # terabytes, make them as large as the executors allow.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 5 << 20
 _ROW_BYTES = 16
 
 
@@ -53,8 +53,13 @@ def tally_corpus(
     combine: np.ufunc,
     schema: str,
     shard_bytes: int = SHARD_BYTES,
+    key_type: type = np.uint64,
 ) -> DataFrame:
-    """The conclusions of all shards. ``open_shard`` gets ids and texts; ``combine`` reduces amounts, say to a sum."""
+    """The conclusions of all shards. ``open_shard`` gets ids and texts; ``combine`` reduces amounts, say to a sum.
+
+    Keys travel cut to ``key_type``. With 32 bits about one in a few thousand is tallied together with another, and
+    then is so in every shard.
+    """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _ROW_BYTES)).first()[0] or 0
     count = max(math.ceil(size / shard_bytes), 2 * spark.sparkContext.defaultParallelism)
@@ -63,11 +68,11 @@ def tally_corpus(
         return _Tally(open_shard(rows["doc_id"].combine_chunks(), rows["text"].combine_chunks()), combine, count)
 
     def ask(rows: pa.Table) -> pa.Table:
-        return tally(rows).questions(rows["shard"][0])
+        return tally(rows).questions(rows["shard"][0], key_type)
 
     def answer(questions: pa.Table) -> pa.Table:
         amounts, bounds = from_binary(questions["amounts"], np.int64)
-        equals = Groups.of(from_binary(questions["keys"], np.uint64)[0])
+        equals = Groups.of(from_binary(questions["keys"], key_type)[0])
         changes = equals.spread(equals.reduce(combine, amounts)) - amounts
         return questions.select(["shard", "bucket"]).append_column("changes", to_binary(changes, bounds))
 
@@ -91,18 +96,19 @@ class _Tally:
     def __init__(self, shard: Shard, combine: np.ufunc, buckets: int):
         self._shard, self._equals = shard, Groups.of(shard.keys)
         self._amounts = self._equals.reduce(combine, shard.amounts)
-        self._buckets = (shard.routes[self._equals.examples()] % np.uint64(buckets)).astype(np.int32)
+        self._buckets = (self._equals.reduce(np.minimum, shard.routes) % np.uint64(buckets)).astype(np.int32)
         # By bucket, then amount, then key. With equal amounts side by side, the shuffle compresses them well.
         digits = [self._amounts, self._buckets, self._buckets >> 16]
         self._order = np.lexsort([digit.astype(np.uint16) for digit in digits])
 
-    def questions(self, shard: pa.Scalar) -> pa.Table:
+    def questions(self, shard: pa.Scalar, key_type: type) -> pa.Table:
         bounds = run_bounds(self._buckets[self._order])
+        keys = self._shard.keys[self._equals.examples()[self._order]] >> 64 - np.iinfo(key_type).bits
         return pa.table(
             {
                 "shard": pa.repeat(shard, len(bounds) - 1),
                 "bucket": self._buckets[self._order[bounds[:-1]]],
-                "keys": to_binary(self._shard.keys[self._equals.examples()[self._order]], bounds),
+                "keys": to_binary(keys.astype(key_type), bounds),
                 "amounts": to_binary(self._amounts[self._order], bounds),
             }
         )
