@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.llm.tasks import tasks_for
 from orderloom.sources.folders import Folder
 
 _MANIFEST = "manifest"
@@ -55,9 +56,9 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{_MANIFEST}").withColumn("uri", F.concat(F.lit(f"{folder.uri()}/"), "name"))
 
 
-def task_per_file(files: DataFrame) -> DataFrame:
+def spread(files: DataFrame) -> DataFrame:
     """Spread the rows, each of which stands for far more work than its size tells Spark."""
-    return files.repartitionByRange(max(files.count(), 1), "uri")
+    return files.repartitionByRange(tasks_for(files.sparkSession, files.count()), "uri")
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:

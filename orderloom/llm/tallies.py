@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import Groups, from_binary, run_bounds, to_binary
-from orderloom.llm.tasks import ship_library
+from orderloom.llm.tasks import ship_library, tasks_for
 
 # A task needs about twenty times this much memory. Larger shards pack more keys into a row: on a corpus of many
 # terabytes, make them as large as the executors allow.
@@ -79,15 +79,15 @@ def tally_corpus(
     def conclude(rows: pa.Table, answers: pa.Table) -> pa.Table:
         return tally(rows).conclude(from_binary(answers.sort_by("bucket")["changes"], np.int64)[0])
 
-    def task_for_each(rows: DataFrame, number: str) -> GroupedData:
-        return rows.repartitionById(count, F.col(number)).groupBy(number)
+    def dealt_evenly(rows: DataFrame, number: str) -> GroupedData:
+        return rows.repartitionById(tasks_for(spark, count), F.col(number)).groupBy(number)
 
     ship_library(spark)
     shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int").alias("shard")
-    shards = task_for_each(docs.select(shard, F.col("doc_id").cast("bigint"), "text"), "shard")
+    shards = dealt_evenly(docs.select(shard, F.col("doc_id").cast("bigint"), "text"), "shard")
     questions = shards.applyInArrow(ask, "shard int, bucket int, keys binary, amounts binary")
-    answers = task_for_each(questions, "bucket").applyInArrow(answer, "shard int, bucket int, changes binary")
-    return shards.cogroup(task_for_each(answers, "shard")).applyInArrow(conclude, schema)
+    answers = dealt_evenly(questions, "bucket").applyInArrow(answer, "shard int, bucket int, changes binary")
+    return shards.cogroup(dealt_evenly(answers, "shard")).applyInArrow(conclude, schema)
 
 
 class _Tally:

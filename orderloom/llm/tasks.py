@@ -60,6 +60,11 @@ def map_batches(
     return rows.mapInArrow(compute, schema)
 
 
+def tasks_for(spark: SparkSession, units: int) -> int:
+    """A task for each unit of work, until they are so many that a task had better take several in turn."""
+    return max(min(units, 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))), 1)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let the executors import this library even if it isn't installed on them. It is sent once per application."""
     if spark.sparkContext in _shipped:

@@ -95,7 +95,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             )
 
     listed = materialize(sum_before(files.read_manifest(spark, path), "start", F.col("n_tokens"), ["name"]))
-    return map_batches(files.task_per_file(listed), read, _STORED)
+    return map_batches(files.spread(listed), read, _STORED)
 
 
 def pack_file(documents: np.ndarray, ids: np.ndarray, vocabulary: int) -> bytes:

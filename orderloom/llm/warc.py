@@ -102,7 +102,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
     framing or a wrong digest is kept without its payload, and ``problem`` says why. An archive that can't be parsed
     fails the read.
     """
-    archives = files.task_per_file(archives.select("uri"))
+    archives = files.spread(archives.select("uri"))
     records, segments = (to_arrow_schema(StructType.fromDDL(schema)) for schema in (_RECORDS, _SEGMENTS))
 
     def read_whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
