@@ -7,7 +7,6 @@ text) and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
 from __future__ import annotations
 
 import os
-from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,11 +82,12 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix the sources at their weights, and tell how many words of each document the mix takes."""
-    return mixing.mix_sources(read_table(spark, folder, "documents"), weights_in_turn).documents.drop("lot")
+    return mixing.mix_sources(read_table(spark, folder, "documents"), weights_in_turn()).documents.drop("lot")
 
 
-def weights_in_turn(sources: list[str | None]) -> dict[str | None, int]:
-    return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
+def weights_in_turn() -> Column:
+    """``SOURCE_WEIGHTS``, dealt over and over to the sources in the order of their names."""
+    return F.get(F.lit(list(SOURCE_WEIGHTS)), (F.col("source_number") % len(SOURCE_WEIGHTS)).cast("int"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

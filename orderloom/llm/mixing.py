@@ -3,33 +3,30 @@
 Each source's documents are shuffled into one stream of words, which starts over for every further epoch and is cut
 into blocks of equal size. The *schedule* says which source fills each slot of the mix: the van der Corput points,
 which cover the unit interval as evenly as any sequence can, are mapped through the sources' cumulative weights. A
-source's n-th slot then gets its n-th block. Only ids and sizes are shuffled, and a source of any size is spread over
-many tasks.
+source's n-th slot then gets its n-th block. Only ids and sizes are shuffled. A source of any size is spread over
+many tasks, and there may be any number of sources, such as one for each web host.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
-from fractions import Fraction
+from collections.abc import Mapping
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.tasks import ship_library
+from orderloom.llm.tasks import tasks_for
 from orderloom.llm.words import WORD
-from orderloom.operators.ordered import sum_before
+from orderloom.operators.ordered import Running, running_before, sum_before
 from orderloom.sources.scratch import materialize
 
 BLOCK_WORDS = 2048
 MOST_EPOCHS = 3
-# The sources with their weights are configuration: they are worked on in one place and broadcast.
-MOST_SOURCES = 100_000
+# How many points of the schedule one row is expanded to.
+_POINTS_AT_ONCE = 1 << 16
 
-Weights = Mapping[str | None, float]
+Weights = Mapping[str | None, float] | Column
 
 
 class Mix(NamedTuple):
@@ -48,7 +45,7 @@ class Mix(NamedTuple):
 
 def mix_sources(
     docs: DataFrame,
-    weights: Weights | Callable[[list[str | None]], Weights],
+    weights: Weights,
     share: float = 1.0,
     most_epochs: int = MOST_EPOCHS,
     block_words: int = BLOCK_WORDS,
@@ -56,29 +53,23 @@ def mix_sources(
 ) -> Mix:
     """A mix with ``share`` times the words of ``docs``, in which each ``source`` gets its target to the nearest word.
 
-    ``weights`` may be a function of the sources found, which it gets in code point order with null last. A source
-    that isn't listed weighs nothing. No word is taken more than ``most_epochs`` times, and the same seed gives the
-    same mix.
+    See ``source_targets`` for ``weights``. No word is taken more than ``most_epochs`` times, and the same seed gives
+    the same mix.
 
     Null is a source like any other. A null or blank text has no words to take. Every row counts by itself, so ids may
     be null or repeated.
     """
-    spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     rows = docs.select("doc_id", "source", size.alias("size"), _lot(seed).alias("lot"))
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
 
-    sizes = _source_sizes(rows)
-    targets = source_targets(sizes, weights(list(sizes)) if callable(weights) else weights, share, most_epochs)
-    sources = spark.createDataFrame(
-        [(number, name, sizes[name], float(targets[name]), round(targets[name])) for number, name in enumerate(sizes)],
-        "stream int, name string, source_size bigint, target double, goal bigint",
-    )
-    rows = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = source_targets(sizes, weights, share, most_epochs).withColumn("goal", F.bround("target").cast("bigint"))
+    sources = sources.withColumnsRenamed({"source": "name", "source_number": "stream"})
+    rows = rows.join(sources, F.col("source").eqNullSafe(F.col("name")))
     rows = materialize(sum_before(rows, "offset", F.col("size"), ["lot", "doc_id", "row"], ["stream"]))
 
-    schedule = _schedule(spark, [math.ceil(Fraction(round(target), block_words)) for target in targets.values()])
-    pieces = _blocks(rows, block_words).join(schedule, ["stream", "block"])
+    pieces = _blocks(rows, block_words).join(_schedule(sources, block_words), ["stream", "block"])
     taken = pieces.groupBy("row").agg(F.sum("n_words").alias("taken"))
     documents = rows.join(taken, "row", "left").fillna({"taken": 0})
     return Mix(
@@ -92,80 +83,108 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """Each row of ``docs`` as often as ``mix`` takes it, uncut: one that is half taken or more counts whole.
 
     A source's documents are all taken equally often, except that those up to some lot are taken once more. So one row
-    per source decides, and no text is shuffled. Repeated rows have the same lot and fare alike.
+    per source decides, and no text is shuffled while those fit a broadcast. Repeated rows have the same lot and fare
+    alike.
     """
     copies = F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")
     by_source = mix.documents.where(F.col("size") > 0).groupBy(F.col("source").alias("name"))
-    quotas = by_source.agg(F.max(F.struct(copies, "lot")).alias("most"))
+    quotas = materialize(by_source.agg(F.max(F.struct(copies, "lot")).alias("most")))
 
     rows = docs.where(F.col("text").rlike(WORD))
     rows = rows.select("source", _lot(mix.seed).alias("lot"), F.struct("*").alias("document"))
-    rows = rows.join(F.broadcast(quotas), F.col("source").eqNullSafe(F.col("name")))
+    rows = rows.join(quotas, F.col("source").eqNullSafe(F.col("name")))
     times = F.col("most.copies") - (F.col("lot") > F.col("most.lot")).cast("int")
     return rows.select(F.inline(F.array_repeat("document", times)))
 
 
 def source_targets(
-    sizes: Mapping[str | None, int], weights: Weights, share: float = 1.0, most_epochs: int = MOST_EPOCHS
-) -> dict[str | None, Fraction]:
-    """The words to take of each source: its share by weight, plus a share of what other sources can't supply."""
-    if any(weight < 0 for weight in weights.values()) or share < 0:
-        raise ValueError("weights and the share can't be negative")
-    weighed = {name: Fraction(weights[name]) for name in sizes if weights.get(name)}
-    words_left, weight_left = Fraction(share) * sum(sizes.values()), sum(weighed.values())
-    targets = dict.fromkeys(sizes, Fraction(0))
-    # The sources that run dry come first in this order, so one pass settles all.
-    for name in sorted(weighed, key=lambda name: sizes[name] / weighed[name]):
-        targets[name] = min(words_left * weighed[name] / weight_left, Fraction(most_epochs * sizes[name]))
-        words_left -= targets[name]
-        weight_left -= weighed[name]
-    return targets
+    sizes: DataFrame, weights: Weights, share: float = 1.0, most_epochs: int = MOST_EPOCHS
+) -> DataFrame:
+    """The words to take of each source: its share by weight, plus a share of what other sources can't supply.
+
+    ``sizes`` has one ``(source, source_size)`` per source. The result adds ``source_number``, which counts from 0 in
+    code point order with null last, and ``target``. ``weights`` lists the sources or is an expression over the first
+    three columns, such as ``pow(source_size, 0.3)``. A source that isn't listed, or whose weight is null, gets nothing.
+    """
+    size, weight = F.col("source_size"), F.col("weight")
+    numbered = sum_before(sizes.select("source", size), "source_number", F.lit(1), [F.asc_nulls_last("source")])
+    sources = materialize(_weighed(numbered, weights))
+    is_unfit = (weight < 0) | (weight >= math.inf)
+    words, supply, unfit = sources.agg(F.sum(size), F.sum(F.when(weight > 0, size)), F.count_if(is_unfit)).first()
+    if unfit or share < 0:
+        raise ValueError("weights must be finite, and neither they nor the share can be negative")
+
+    words_left, weight_left = 0.0, 1.0
+    if supply:
+        spare = most_epochs * supply - share * words
+        words_left, weight_left = _left_to_share(sources.where(weight > 0), spare, most_epochs)
+    target = F.least(words_left * weight / weight_left, most_epochs * size)
+    return sources.select("source", size, "source_number", target.alias("target"))
+
+
+def _weighed(sources: DataFrame, weights: Weights) -> DataFrame:
+    if isinstance(weights, Mapping):
+        pairs = [(name, float(weight)) for name, weight in weights.items() if weight]
+        listed = sources.sparkSession.createDataFrame(pairs, "name string, weight double")
+        sources, weights = sources.join(listed, F.col("source").eqNullSafe(F.col("name")), "left"), F.col("weight")
+    return sources.withColumn("weight", F.coalesce(weights.cast("double"), F.lit(0.0)))
+
+
+def _left_to_share(sources: DataFrame, spare: float, most_epochs: int) -> tuple[float, float]:
+    """The words and weight of the sources that don't run dry, if together all could supply ``spare`` words too many.
+
+    Those that last are the first so many by size per weight. Taking too many or too few of them for that gives each
+    unit of weight fewer words than it should have, so the right choice is the one that gives it most.
+    """
+    # Summed as decimals, the weights come to the same however the rows are sliced.
+    own = {"supplies": most_epochs * F.col("source_size"), "weights": F.col("weight").cast("decimal(38, 20)")}
+    order = [(F.col("source_size") / F.col("weight")).desc(), "source_number"]
+    summed = running_before(sources, {name: Running(F.sum, value) for name, value in own.items()}, order)
+    words = F.zeroifnull("supplies") + own["supplies"] - spare
+    weight = F.zeroifnull("weights").cast("double") + F.col("weight")
+    return summed.agg(F.max(F.struct(words / weight, words, weight))).first()[0][1:]
 
 
 def _lot(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", "text")
 
 
-def _source_sizes(rows: DataFrame) -> dict[str | None, int]:
-    sizes = rows.groupBy("source").agg(F.sum("size")).orderBy(F.asc_nulls_last("source")).take(MOST_SOURCES + 1)
-    if len(sizes) > MOST_SOURCES:
-        raise ValueError(f"there are over {MOST_SOURCES} sources; group them before mixing")
-    return dict(sizes)
+def _whole(dividend: Column, divisor: Column | int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor))
 
 
-def _schedule(spark: SparkSession, blocks: list[int]) -> DataFrame:
-    """``(slot, stream, block)``: the slots of the mix, of which stream ``i`` gets exactly ``blocks[i]``.
+def _schedule(sources: DataFrame, block_words: int) -> DataFrame:
+    """``(slot, stream, block)``: the slots of the mix, of which each stream gets exactly as many as its goal needs.
 
-    The first 2 ** k points are all multiples of 2 ** -k, each once. Those beyond the last stream's are left empty.
+    Slot n's point is n with its k binary digits reversed, in units of 2 ** -k, so the first 2 ** k slots have every
+    point once. A stream owns the points in its stretch of the cumulative weights, and reversing those gives its slots
+    without a range join. Slots with a point beyond the last stretch are left empty.
     """
-    cumulative = np.cumsum(blocks, dtype=np.int64)
-    digits = max(sum(blocks) - 1, 0).bit_length()
-
-    def stream_of(slots: pa.Array) -> pa.Array:
-        slots = slots.to_numpy()
-        points = sum(((slots >> digit & 1) << digits - 1 - digit for digit in range(digits)), np.zeros_like(slots))
-        return pa.array(np.searchsorted(cumulative, points, side="right"), pa.int32())
-
-    ship_library(spark)
-    slots = spark.range(1 << digits).toDF("slot")
-    slots = slots.withColumn("stream", F.arrow_udf(stream_of, "int")("slot"))
+    blocks, first, last = map(F.col, ("blocks", "first", "last"))
+    streams = sources.select("stream", _whole(F.col("goal") + block_words - 1, block_words).alias("blocks"))
+    total = streams.agg(F.sum(blocks)).first()[0] or 0
+    stretches = sum_before(streams.where(blocks > 0), "first", blocks, ["stream"])
+    points = (
+        stretches.withColumn("last", first + blocks - 1)
+        .withColumn("first", F.explode(F.sequence(first, last, F.lit(_POINTS_AT_ONCE))))
+        .repartition(tasks_for(sources.sparkSession, math.ceil(total / _POINTS_AT_ONCE)), first)
+        .withColumn("point", F.explode(F.sequence(first, F.least(first + _POINTS_AT_ONCE - 1, last))))
+    )
+    digits = F.lpad(F.bin("point"), max(total - 1, 1).bit_length(), "0")
+    slots = points.select(F.conv(F.reverse(digits), 2, 10).cast("bigint").alias("slot"), "stream")
     return sum_before(slots, "block", F.lit(1), ["slot"], ["stream"])
 
 
 def _blocks(rows: DataFrame, block_words: int) -> DataFrame:
     """The pieces into which the blocks of their stream cut the documents, up to the stream's goal."""
-
-    def whole(dividend: Column, divisor: Column | int) -> Column:
-        return F.call_function("div", dividend, F.lit(divisor))
-
     offset, goal, start, stop = map(F.col, ("offset", "goal", "start", "stop"))
-    epochs = F.sequence(F.lit(0), whole(goal - 1 - offset, F.col("source_size")))
+    epochs = F.sequence(F.lit(0), _whole(goal - 1 - offset, F.col("source_size")))
     passes = (
         rows.where((F.col("size") > 0) & (offset < goal))
         .withColumn("epoch", F.explode(epochs))
         .withColumn("start", F.col("epoch") * F.col("source_size") + offset)
         .withColumn("stop", F.least(start + F.col("size"), goal))
-        .withColumn("block", F.explode(F.sequence(whole(start, block_words), whole(stop - 1, block_words))))
+        .withColumn("block", F.explode(F.sequence(_whole(start, block_words), _whole(stop - 1, block_words))))
     )
     block_start = F.col("block") * block_words
     first, last = F.greatest(start, block_start), F.least(stop, block_start + block_words)

@@ -3,6 +3,7 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.llm.jobs import weights_in_turn
 from orderloom.llm.mixing import mix_sources, mixed_documents, source_targets
@@ -13,18 +14,57 @@ from tests.llm.corpora import frame, odd_texts, words_of
 SOURCED = "doc_id bigint, text string, source string"
 
 
-def test_what_a_small_source_cannot_supply_is_shared_out_again():
+def targets_of(spark, sizes, weights, **options):
+    sizes = frame(spark, sizes.items(), "source string, source_size bigint")
+    return dict(source_targets(sizes, weights, **options).select("source", "target").collect())
+
+
+def targets_by_resharing(sizes, weights, words):
+    weight = sum(Fraction(weights[name]) for name in sizes)
+    targets = {name: words * Fraction(weights[name]) / weight for name in sizes}
+    if not (dry := {name: 3 * size for name, size in sizes.items() if targets[name] > 3 * size}):
+        return {name: float(target) for name, target in targets.items()}
+    others = {name: size for name, size in sizes.items() if name not in dry}
+    return dry | targets_by_resharing(others, weights, words - sum(dry.values()))
+
+
+def test_what_a_small_source_cannot_supply_is_shared_out_again(spark):
     sizes, weights = {"a": 10, "b": 100, "c": 890, "d": 0}, {"a": 5, "b": 2, "c": 1, "d": 5}
-    assert source_targets(sizes, weights) == {"a": 30, "b": 300, "c": 670, "d": 0}
-    assert source_targets({"a": 50, "b": 50}, {"a": 2, "b": 1}) == {"a": Fraction(200, 3), "b": Fraction(100, 3)}
-    assert source_targets({"a": 10, "b": 90}, {"a": 1}) == {"a": 30, "b": 0}
+    assert targets_of(spark, sizes, weights) == {"a": 30, "b": 300, "c": 670, "d": 0}
+    assert targets_of(spark, {"a": 50, None: 50}, {"a": 2, None: 1}) == {"a": 200 / 3, None: 100 / 3}
+    assert targets_of(spark, {"a": 10, "b": 90}, {"a": 1}) == {"a": 30, "b": 0}
+    assert targets_of(spark, {"a": 10}, {}) == {"a": 0}
+
+
+@pytest.mark.parametrize("share", [0.25, 2.5, 4])
+def test_targets_equal_resharing_step_by_step(spark, many_tasks, share):
+    dice = random.Random(18)
+    sizes = {f"host {n}": int(dice.paretovariate(0.7)) for n in range(300)}
+    weights = {name: size**0.3 for name, size in sizes.items()}
+    expected = targets_by_resharing(sizes, weights, Fraction(share) * sum(sizes.values()))
+    assert targets_of(spark, sizes, F.pow("source_size", 0.3), share=share) == pytest.approx(expected, rel=1e-12)
+
+
+@pytest.mark.parametrize("weight", [-1, float("inf"), float("nan")])
+def test_unfit_weights_are_refused(spark, weight):
+    with pytest.raises(ValueError):
+        targets_of(spark, {"a": 1}, F.lit(weight))
+
+
+def test_very_many_sources_beside_a_hot_one_need_no_broadcast(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = spark.range(200_000).selectExpr("id AS doc_id", "'a b c d' AS text", "string(least(id, 120000)) AS source")
+    mix = mix_sources(docs, weights_in_turn(), share=2.5, block_words=8)
+    taken = mix.documents.groupBy("source_size").agg(F.sum("taken"))
+    assert rows_of(taken) == [(4, 1_440_000), (320_000, 560_000)]
+    assert mixed_documents(docs, mix).count() == 500_000
 
 
 def test_blocks_are_equal_and_every_stretch_keeps_the_weights(spark, many_tasks):
     dice = random.Random(10)
     sources = ["hot"] * 6 + ["b", "b", "Z", "é", None]
     docs = frame(spark, [(n, "word " * dice.randint(0, 90), dice.choice(sources)) for n in range(400)], SOURCED)
-    mix = mix_sources(docs, weights_in_turn, block_words=20)
+    mix = mix_sources(docs, weights_in_turn(), block_words=20)
     documents, pieces = mix.documents.collect(), mix.pieces.orderBy("slot", "position").collect()
 
     targets = {row.source: row.target for row in documents}
@@ -45,8 +85,8 @@ def test_blocks_are_equal_and_every_stretch_keeps_the_weights(spark, many_tasks)
         for source in targets:
             assert abs(schedule[:end].count(source) - end * schedule.count(source) / len(schedule)) < 5
 
-    assert rows_of(mix_sources(docs.repartition(7), weights_in_turn, block_words=20).pieces) == rows_of(mix.pieces)
-    assert rows_of(mix_sources(docs, weights_in_turn, seed=1).documents) != rows_of(mix.documents)
+    assert rows_of(mix_sources(docs.repartition(7), weights_in_turn(), block_words=20).pieces) == rows_of(mix.pieces)
+    assert rows_of(mix_sources(docs, weights_in_turn(), seed=1).documents) != rows_of(mix.documents)
 
 
 def test_documents_are_repeated_or_left_out_whole(spark):
@@ -59,7 +99,7 @@ def test_documents_are_repeated_or_left_out_whole(spark):
 
 def test_odd_rows(spark):
     rows = [(n % 3 or None, text, None if text else "blank") for n, text in enumerate(odd_texts())] * 2
-    documents = mix_sources(frame(spark, rows, SOURCED), weights_in_turn).documents
+    documents = mix_sources(frame(spark, rows, SOURCED), weights_in_turn()).documents
     sizes = sorted(len(words_of(text)) for _, text, _ in rows)
     assert rows_of(documents, "size", "taken") == [(size, size) for size in sizes]
-    assert mix_sources(frame(spark, [], SOURCED), weights_in_turn).documents.collect() == []
+    assert mix_sources(frame(spark, [], SOURCED), weights_in_turn()).documents.collect() == []
