@@ -35,7 +35,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat whole documents until each source has its weight."""
-    return mixing.mixed_documents(docs, mixing.mix_sources(docs, jobs.weights_in_turn))
+    return mixing.mixed_documents(docs, mixing.mix_sources(docs, jobs.weights_in_turn()))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
