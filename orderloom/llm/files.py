@@ -38,9 +38,8 @@ def create_file(folder: str, number: int, suffix: str) -> tuple[str, pa.NativeFi
 
 
 def open_file(uri: str) -> pa.NativeFile:
-    """A stream of the file's content, which is decompressed if its name says so."""
     system, path = _locate(uri)
-    return system.open_input_stream(path)
+    return system.open_input_stream(path, compression=None)
 
 
 def write_manifest(files: DataFrame, folder: str) -> None:

@@ -7,12 +7,13 @@ groups them by the first one's id, orders them by number and checks their total
 from __future__ import annotations
 
 import io
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, starmap
 from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import quote
@@ -35,6 +36,7 @@ _HEAD = warc_format.response_head("text/html; charset=utf-8")
 _URI_MARKS = "%/:?#[]@!$&'()*+,;="
 _GZIP = 16 + zlib.MAX_WBITS
 _BATCH_BYTES = 4 << 20
+_NUMBER = re.compile(r"-?[0-9]{1,19}")
 
 _DESCRIPTION = "record_id string, record_type string, page_id bigint, url string, date string, refers_to string"
 _RECORDS = f"{_DESCRIPTION}, payload_digest string, payload binary, n_segments bigint, problem string"
@@ -92,25 +94,29 @@ def list_archives(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.read.format("binaryFile").load(pattern).select(F.col("_metadata.file_path").alias("uri"))
 
 
-def read_archives(archives: DataFrame) -> DataFrame:
+def read_archives(archives: DataFrame, salvage: bool = False) -> DataFrame:
     """One row for each whole record of the plain or gzipped archives that the column ``uri`` names.
 
     The columns are ``record_id, record_type, page_id, url, date, refers_to, payload_digest, payload, n_segments`` and
     ``problem``. A revisit has no payload of its own, only the digest of the one that it refers to.
 
     A segment that is there twice counts once. A record with missing or conflicting segments, a wrong length, broken
-    framing or a wrong digest is kept without its payload, and ``problem`` says why. An archive that can't be parsed
-    fails the read.
+    framing or a wrong digest is kept without its payload, and ``problem`` says why. A digest taken over the body with
+    its chunked framing, as some crawlers write it, is right too.
+
+    An archive that can't be parsed to its end fails the read. With ``salvage`` it gives its records up to the damage,
+    and one more row that has only a ``problem``, which names the archive.
     """
     archives = files.spread(archives.select("uri"))
     records, segments = (to_arrow_schema(StructType.fromDDL(schema)) for schema in (_RECORDS, _SEGMENTS))
 
     def read_whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        whole = (part for part in _parts(batches) if part["number"] is None)
-        return _batches((_record(part, [part["block"]]) for part in whole), records, "payload")
+        whole = (part for part in _parts(batches, salvage) if part["number"] is None)
+        rows = (part if "problem" in part else _record(part, [part["block"]]) for part in whole)
+        return _batches(rows, records, "payload")
 
     def read_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches((part for part in _parts(batches) if part["number"] is not None), segments, "block")
+        return _batches((part for part in _parts(batches, salvage) if part["number"] is not None), segments, "block")
 
     def reassemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_origin = groupby(_rows(batches), itemgetter("origin"))
@@ -170,30 +176,43 @@ def _gzipped(record: bytes) -> bytes:
     return compressor.compress(record) + compressor.flush()
 
 
-def _parts(archives: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """Every stored record, whole or a segment, with the fields that matter here."""
+def _parts(archives: Iterable[pa.RecordBatch], salvage: bool) -> Iterator[dict]:
+    """Every stored record, whole or a segment, and with ``salvage`` the ``problem`` of each damaged archive."""
     for archive in _rows(archives):
-        with io.BufferedReader(files.open_file(archive["uri"]), 1 << 20) as stream:
-            for fields, block in warc_format.parse_records(stream):
-                number = partial(_number, fields)
-                yield {
-                    "record_id": fields.get("warc-record-id"),
-                    "record_type": fields.get("warc-type"),
-                    "page_id": number(_PAGE_ID.lower()),
-                    "url": fields.get("warc-target-uri"),
-                    "date": fields.get("warc-date"),
-                    "refers_to": fields.get("warc-refers-to"),
-                    "digest": fields.get("warc-payload-digest", ""),
-                    "is_http": fields.get("content-type", "").lower().startswith("application/http"),
-                    "block": block,
-                    "origin": fields.get("warc-segment-origin-id", fields.get("warc-record-id")),
-                    "number": number("warc-segment-number"),
-                    "total": number("warc-segment-total-length"),
-                }
+        try:
+            with io.BufferedReader(files.open_file(archive["uri"]), 1 << 20) as stream:
+                yield from starmap(_part, warc_format.parse_archive(stream))
+        except Malformed as error:
+            problem = f"{archive['uri']} is damaged: {error}"
+            if not salvage:
+                raise Malformed(problem) from error
+            yield {"number": None, "payload": None, "problem": problem}
+
+
+def _part(fields: dict[str, str], block: bytes) -> dict:
+    number = partial(_number, fields)
+    return {
+        "record_id": fields.get("warc-record-id"),
+        "record_type": fields.get("warc-type"),
+        "page_id": number(_PAGE_ID.lower()),
+        "url": fields.get("warc-target-uri"),
+        "date": fields.get("warc-date"),
+        "refers_to": fields.get("warc-refers-to"),
+        "digest": fields.get("warc-payload-digest", ""),
+        "is_http": fields.get("content-type", "").lower().startswith("application/http"),
+        "block": block,
+        "origin": fields.get("warc-segment-origin-id", fields.get("warc-record-id")),
+        "number": number("warc-segment-number"),
+        "total": number("warc-segment-total-length"),
+    }
 
 
 def _number(fields: dict[str, str], name: str) -> int | None:
-    return int(fields[name]) if name in fields else None
+    if name not in fields:
+        return None
+    if not _NUMBER.fullmatch(fields[name]) or not -(1 << 63) <= int(fields[name]) < 1 << 63:
+        raise Malformed(f"{name} is not a 64-bit number")
+    return int(fields[name])
 
 
 def _reassembled(segments: Iterator[dict]) -> dict:
@@ -227,9 +246,9 @@ def _record(part: dict, blocks: list[bytes], problem: str | None = None) -> dict
 def _checked_payload(block: bytes, is_http: bool, stated: str | None) -> tuple[bytes, str]:
     payload = warc_format.http_payload(block) if is_http else block
     digest = warc_format.sha1_digest(payload)
-    if stated not in (None, digest):
-        raise Malformed("the payload doesn't match its digest")
-    return payload, digest
+    if stated in (None, digest) or (is_http and stated == warc_format.sha1_digest(warc_format.http_parts(block)[1])):
+        return payload, stated or digest
+    raise Malformed("the payload doesn't match its digest")
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

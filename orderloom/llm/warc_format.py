@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import re
+import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
+_GZIP_MAGIC = b"\x1f\x8b"
 _LINE_END = b"\r\n"
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _CHUNK_START = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
@@ -25,6 +29,14 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return "\r\n".join([*lines, f"Content-Length: {len(block)}", "", ""]).encode() + block + 2 * _LINE_END
 
 
+def parse_archive(stream: io.BufferedReader) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The records of a plain or gzipped archive. Damage raises ``Malformed``; a failure of the storage does not."""
+    try:
+        yield from parse_records(gzip.GzipFile(fileobj=stream) if stream.peek().startswith(_GZIP_MAGIC) else stream)
+    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
+        raise Malformed(f"the compression is broken: {error}") from error
+
+
 def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """The fields, by lower-case name, and the block of each record."""
     while line := stream.readline():
@@ -51,20 +63,26 @@ def chunked(payload: bytes, chunk_bytes: int) -> bytes:
     return b"".join(b"%x\r\n%b\r\n" % (len(chunk), chunk) for chunk in [*chunks, b""])
 
 
-def http_payload(message: bytes) -> bytes:
-    """The body of an HTTP message, without chunked framing. A content encoding is part of the payload and stays."""
+def http_parts(message: bytes) -> tuple[dict[str, str], bytes]:
+    """The fields of an HTTP message, and its body as it was sent."""
     if not (head_end := _HEAD_END.search(message)):
         raise Malformed("the HTTP header doesn't end")
-    if "chunked" not in _fields(message[: head_end.start()]).get("transfer-encoding", "").lower():
-        return message[head_end.end() :]
-    chunks, position = [], head_end.end()
-    while start := _CHUNK_START.match(message, position):
+    return _fields(message[: head_end.start()]), message[head_end.end() :]
+
+
+def http_payload(message: bytes) -> bytes:
+    """The body of an HTTP message, without chunked framing. A content encoding is part of the payload and stays."""
+    fields, body = http_parts(message)
+    if "chunked" not in fields.get("transfer-encoding", "").lower():
+        return body
+    chunks, position = [], 0
+    while start := _CHUNK_START.match(body, position):
         stop = start.end() + int(start[1], 16)
         if stop == start.end():
             return b"".join(chunks)
-        if stop > len(message) or not (end := _CHUNK_END.match(message, stop)):
+        if stop > len(body) or not (end := _CHUNK_END.match(body, stop)):
             break
-        chunks.append(message[start.end() : stop])
+        chunks.append(body[start.end() : stop])
         position = end.end()
     raise Malformed("the chunked framing is broken")
 

@@ -3,6 +3,7 @@ import io
 import random
 
 import pytest
+from pyspark.errors import PythonException
 
 from orderloom.llm import warc, warc_format
 from orderloom.llm.warc_format import Malformed, chunked, format_record, http_payload, parse_records, sha1_digest
@@ -91,6 +92,36 @@ def test_segments_are_ordered_and_faults_are_reported(spark, tmp_path):
     ]
 
 
+def test_a_digest_may_cover_the_chunked_framing(spark, tmp_path):
+    body = chunked(b"the whole payload", 5)
+    fields = {"Content-Type": "application/http", "WARC-Payload-Digest": f"sha1:{sha1_digest(body)}"}
+    (tmp_path / "framed.warc").write_bytes(format_record(fields, HEAD + body))
+    found = warc.read_archives(warc.list_archives(spark, f"{tmp_path}/*.warc"))
+    assert rows_of(found, "payload", "payload_digest", "problem") == [(b"the whole payload", sha1_digest(body), None)]
+
+
+def test_damaged_archives_fail_the_read_or_are_salvaged(spark, tmp_path):
+    record = format_record({"WARC-Type": "resource"}, b"sound")
+    member = gzip.compress(record)
+    # Made-up archives that are deliberately damaged after their second record.
+    damaged = {
+        "cut.warc": (3 * record)[:-7],
+        "cut.warc.gz": (3 * member)[:-30],
+        "garbled.warc.gz": 2 * member + member[:10] + b"\xff" * 20,
+        "number.warc": 2 * record + format_record({"WARC-Segment-Number": "first"}, b""),
+        "trailing.warc.gz": 2 * member + b"not compressed",
+    }
+    for name, content in {**damaged, "empty.warc.gz": b"", "misnamed.warc": 2 * member}.items():
+        (tmp_path / name).write_bytes(content)
+    archives = warc.list_archives(spark, f"{tmp_path}/*.warc*")
+    with pytest.raises(PythonException, match="is damaged"):
+        warc.read_archives(archives).collect()
+
+    found = warc.read_archives(archives, salvage=True).collect()
+    assert [row.payload for row in found if not row.problem] == [b"sound"] * 12
+    assert sorted(row.problem.split()[0].rpartition("/")[2] for row in found if row.problem) == list(damaged)
+
+
 def test_no_pages_make_no_archives(spark, tmp_path):
     warc.write_warc(frame(spark, [], PAGES), tmp_path)
     assert warc.read_warc(spark, tmp_path).collect() == []
