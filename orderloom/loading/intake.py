@@ -19,6 +19,7 @@ from orderloom.loading.dataset import load_tables, open_quarantine
 from orderloom.loading.statements import insert_each, update_each
 from orderloom.loading.upserts import REVIEW_CONTENT
 from orderloom.operators.combine import union_labelled
+from orderloom.operators.id_sets import IdSet
 from orderloom.session import Step, run_together
 from orderloom.sources.landing import Source, Tables, open_tables
 from orderloom.sources.scratch import output_folder
@@ -62,9 +63,10 @@ def split_new_orders(tables: Tables, since: date) -> tuple[Tables, Tables]:
     orders, is_new = tables["customer_orders"], F.col("created_at") >= midnight(since)
     earlier = {"customer_orders": orders.where(~is_new | F.isnull("created_at"))}
     new = {"customer_orders": orders.where(is_new)}
+    new_ids = IdSet(new["customer_orders"].select("order_id"))
     for name in ORDER_PARTS:
-        earlier[name] = tables[name].join(new["customer_orders"], "order_id", "left_anti")
-        new[name] = without_copies(tables[name].join(new["customer_orders"], "order_id", "left_semi"), name)
+        earlier[name] = new_ids.without(tables[name], "order_id")
+        new[name] = without_copies(new_ids.within(tables[name], "order_id"), name)
     return ChainMap(earlier, tables), new
 
 

@@ -17,7 +17,9 @@ from orderloom.loading.batches import STORED, judge_batches
 from orderloom.loading.conform import fill_defaults
 from orderloom.model import ID, TABLES, Key, Table
 from orderloom.operators.combine import join_summary, union_all
+from orderloom.operators.id_sets import IdSet
 from orderloom.operators.keyed import apply_changes
+from orderloom.operators.sizing import is_large
 from orderloom.sources.scratch import materialize, release
 from orderloom.sources.stored import StoredDataset, StoredTable
 
@@ -124,7 +126,10 @@ def update_each(
         _require_known(table, statements.drop(sequence).columns)
         columns = list(columns or statements.drop(sequence, *by, *table.primary_key).columns)
         stored, statements = target.read(), statements.dropDuplicates([sequence])
-        results = materialize(_resulting_rows(statements, sequence, stored, table, by, columns))
+        # Of a large table only the named rows are shuffled. The statements must then be the same at a second read.
+        statements = materialize(statements) if is_large(stored) else statements
+        named = IdSet(rules.typed(fill_defaults(statements, table), table).select(by[0]))
+        results = materialize(_resulting_rows(statements, sequence, named.narrow(stored, by[0]), table, by, columns))
         other_keys = [key for key in table.keys if list(key.columns) != by]
         changing = [key for key in other_keys if upsert or set(key.columns) & set(columns)]
         judged = materialize(_judge_updates(results, table, dataset, by, changing, upsert))
@@ -132,8 +137,9 @@ def update_each(
         is_set_aside = F.col("outcome").isin(NO_ROW, REFUSED)
         logged = log.append(judged.withColumn("offered", F.when(is_set_aside, F.col("offered"))), tag)
         applied = judged.where(F.col("outcome") == APPLIED).select(table.columns)
-        target.replace(stored.join(applied, by, "left_anti").unionByName(applied), tag)
-        release(results, judged)
+        unchanged = named.confine(stored, by[0], lambda rows: rows.join(applied, by, "left_anti"))
+        target.replace(unchanged.unionByName(applied), tag)
+        release(statements, results, judged)
     return log.read_version(logged).select("statement_id", "outcome")
 
 
@@ -174,8 +180,13 @@ def _judge_updates(
 
     is_sound = has_row & F.col("rules").isNull()
     last = checked.where(is_sound).groupBy(by).agg(F.max("statement_id").alias("last"))
-    ranked = checked.join(last.select("last"), F.col("statement_id") == F.col("last"), "left")
-    outcome = F.when(~has_row, NO_ROW).when(~is_sound, REFUSED).when(F.isnull("last"), SUPERSEDED).otherwise(APPLIED)
+    winners = IdSet(last.select("last"))
+    if is_large(results) and winners.can_mark(checked, "statement_id"):
+        ranked, is_last = winners.mark(checked, "statement_id", "is_last"), F.col("is_last")
+    else:
+        ranked = checked.join(last.select("last"), F.col("statement_id") == F.col("last"), "left")
+        is_last = F.isnotnull("last")
+    outcome = F.when(~has_row, NO_ROW).when(~is_sound, REFUSED).when(~is_last, SUPERSEDED).otherwise(APPLIED)
     return ranked.withColumn("outcome", outcome)
 
 

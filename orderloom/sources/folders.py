@@ -40,6 +40,10 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._path.suffix(f"/{name}"))
 
+    def size(self) -> int:
+        """The bytes in and under the path, which may also name a single file."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
