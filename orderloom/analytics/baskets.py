@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import facts
-from orderloom.operators.baskets import frequent_pairs, frequent_sets, item_support, pack_baskets
+from orderloom.operators.baskets import count_baskets, frequent_pairs, frequent_sets, item_support, pack_baskets
 from orderloom.operators.centrality import basket_centrality
 from orderloom.operators.components import connected_components
 from orderloom.operators.twins import spanning_ties
@@ -20,7 +20,7 @@ from orderloom.sources.scratch import materialize
 def product_pairs(spark: SparkSession, source: Source, min_orders: int = 3) -> DataFrame:
     """Pairs of products in at least ``min_orders`` baskets. ``lift`` compares their count with that by chance."""
     baskets = pack_baskets(*_entries_and_live_orders(spark, source))
-    basket_count = baskets.agg(F.count_distinct("basket")).scalar()
+    basket_count = count_baskets(baskets).scalar()
     pairs = _with_supports(frequent_pairs(baskets, min_orders), materialize(item_support(baskets)))
     lift = F.col("support").cast("double") * basket_count / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return pairs.select("a", "b", "support", "orders_a", "orders_b", lift).toDF(

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import or_zero
 from orderloom.operators.combine import union_all
+from orderloom.operators.id_sets import IdSet
+from orderloom.operators.sizing import is_large, rows_per_task, spread, task_count
 from orderloom.sources.scratch import materialize, release
 
 # Baskets with more entries than this are large, and are cut into chunks of about this many items.
@@ -23,6 +25,9 @@ CHUNK_SIZE = 64
 # The most baskets that one item spares. Any number below the wanted support gives the same, exact result.
 _MOST_SPARED = 16
 
+# About what one listed pair takes in a task.
+PAIR_BYTES = 32
+
 
 def pack_baskets(entries: DataFrame, only: DataFrame | None = None, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """Turn ``(basket, item)`` entries into stored rows of ``(basket, chunk, chunks, items)``.
@@ -37,7 +42,13 @@ def pack_baskets(entries: DataFrame, only: DataFrame | None = None, chunk_size:
     place = F.struct("basket", F.pmod(F.xxhash64("item"), F.col("chunks")).alias("chunk"), "chunks")
     packed = sized.groupBy(place.alias("place")).agg(F.sort_array(F.collect_set("item")).alias("items"))
     packed = packed.select("place.*", "items")
-    return materialize(packed if only is None else packed.join(only.toDF("basket"), "basket", "left_semi"))
+    return materialize(packed if only is None else IdSet(only).within(packed, "basket"))
+
+
+def count_baskets(baskets: DataFrame) -> DataFrame:
+    """One row with the number of baskets. Only the large ones have several rows, and need a distinct count."""
+    is_small = F.col("chunks") == 1
+    return baskets.agg(F.count_if(is_small) + F.count_distinct(F.when(~is_small, F.col("basket"))))
 
 
 def item_support(baskets: DataFrame) -> DataFrame:
@@ -58,6 +69,10 @@ def pair_supports(baskets: DataFrame, min_support: int, asked: DataFrame | None
     pairs = listed_pairs(baskets, spared)
     if asked is not None:
         pairs = pairs.join(asked.toDF("a", "b").distinct(), ["a", "b"], "full")
+    elif is_large(lists) and (sparing := IdSet(lists.select("item"))).can_mark(pairs, "a"):
+        # The joins below will shuffle. A rare pair needs them only if both of its items spare a basket.
+        marked = sparing.mark(sparing.mark(pairs, "a", "a_spares"), "b", "b_spares")
+        pairs = marked.where((F.col("listed") >= min_support) | (F.col("a_spares") & F.col("b_spares")))
     pairs = pairs.join(lists.toDF("a", "spared_a"), "a", "left").join(lists.toDF("b", "spared_b"), "b", "left")
     support = or_zero("listed") + or_zero(F.array_size(F.array_intersect("spared_a", "spared_b")))
     return pairs.select("a", "b", support.alias("support"))
@@ -65,7 +80,9 @@ def pair_supports(baskets: DataFrame, min_support: int, asked: DataFrame | None
 
 def small_pairs(baskets: DataFrame) -> DataFrame:
     """``(a, b, listed)`` with ``a < b``: how many of the baskets that aren't large hold both items."""
-    return _pairs_in_small(baskets).groupBy("a", "b").agg(F.count("*").alias("listed"))
+    small = baskets.where(F.col("chunks") == 1)
+    tasks = _tasks_for(_small_pair_counts(small))
+    return _per_pair(_pairs_in_small(spread(small, tasks, "basket")), F.count("*"), small, tasks)
 
 
 def large_members(baskets: DataFrame) -> DataFrame:
@@ -82,19 +99,26 @@ def spared_baskets(baskets: DataFrame, per_item: int) -> DataFrame:
 
 def listed_pairs(baskets: DataFrame, spared: DataFrame) -> DataFrame:
     """``(a, b, listed)`` with ``a < b``: how many baskets hold both items, except those that both spare."""
-    in_small = _pairs_in_small(baskets).select("a", "b", F.lit(1).alias("by_a"), F.lit(1).alias("by_b"))
-    # An item meets each chunk of a large basket that it doesn't spare; the chunks spread that work over tasks.
+    large = baskets.where(F.col("chunks") > 1)
     visits = large_members(baskets).join(spared, ["item", "basket"], "left_anti")
+    sizes = large.groupBy("basket").agg(F.sum(F.size("items")).alias("size"))
+    met = visits.groupBy("basket").count().join(sizes, "basket").select(F.col("count") * F.col("size"))
+    tasks = _tasks_for(_small_pair_counts(baskets).union(met))
+
+    in_small = _pairs_in_small(spread(baskets, tasks, "basket"))
+    in_small = in_small.select("a", "b", F.lit(1).alias("by_a"), F.lit(1).alias("by_b"))
+    # An item meets each chunk of a large basket that it doesn't spare; the chunks spread that work over tasks.
     visits = visits.select("basket", "item", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
     item, other = F.col("item"), F.col("other")
     in_large = (
-        visits.join(baskets.where(F.col("chunks") > 1), ["basket", "chunk"])
+        spread(visits, tasks, "basket", "chunk")
+        .join(large, ["basket", "chunk"])
         .select("item", F.explode("items").alias("other"))
         .where(item != other)
         .select(F.least(item, other), F.greatest(item, other), (item < other).cast("int"), (item > other).cast("int"))
     )
     # All items rank baskets alike, so the common baskets that one of two items visits include the other's.
-    return in_small.union(in_large).groupBy("a", "b").agg(F.greatest(F.sum("by_a"), F.sum("by_b")).alias("listed"))
+    return _per_pair(in_small.union(in_large), F.greatest(F.sum("by_a"), F.sum("by_b")), baskets, tasks)
 
 
 def frequent_sets(
@@ -127,6 +151,31 @@ def _pairs_in_small(baskets: DataFrame) -> DataFrame:
     return firsts.select("basket", "a", F.explode("items").alias("b")).where(F.col("a") < F.col("b"))
 
 
+def _small_pair_counts(baskets: DataFrame) -> DataFrame:
+    size = F.size("items").cast("bigint")
+    return baskets.where(F.col("chunks") == 1).select((size * (size - 1) / 2).cast("bigint").alias("pairs"))
+
+
+def _tasks_for(pair_counts: DataFrame) -> int:
+    (pairs,) = pair_counts.agg(F.sum("pairs")).first()
+    return task_count(pair_counts.sparkSession, pairs or 0, PAIR_BYTES)
+
+
+def _per_pair(pairs: DataFrame, listed: Column, baskets: DataFrame, tasks: int) -> DataFrame:
+    """``(a, b, listed)``, aggregated in tasks that each hold a bounded number of the ``pairs`` from ``baskets``.
+
+    Most pairs occur once, so counting them before the shuffle would fill memory and save little. That is kept for the
+    pairs that could crowd a task by themselves: those among the few items that are in more baskets than it has rows.
+    """
+    parts = [pairs]
+    if tasks > 1:
+        is_common = F.col("support") > rows_per_task(pairs.sparkSession, PAIR_BYTES)
+        common = [row.item for row in item_support(baskets).where(is_common).collect()]
+        is_hot = F.col("a").isin(common) & F.col("b").isin(common) if len(common) > 1 else F.lit(False)
+        parts = [spread(pairs.where(~is_hot), tasks, "a", "b"), pairs.where(is_hot)]
+    return union_all(part.groupBy("a", "b").agg(listed.alias("listed")) for part in parts)
+
+
 def _candidates(level: DataFrame, pairs: DataFrame) -> DataFrame:
     """The sets of ``level`` grown by a partner of their last item, unless a subset rules that out."""
     known = level.select(F.col("items").alias("subset"))

@@ -1,12 +1,16 @@
 """What the jobs do with large tables. Spark's limits are lowered until a few thousand rows count as many."""
 
+import random
+from collections import Counter
 from datetime import date
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderloom import plans
 from orderloom.loading import intake
+from orderloom.operators import baskets
 from orderloom.operators.id_sets import IdSet
 from orderloom.plain_sql import plain_sql
 from orderloom.sources.landing import Landing
@@ -56,3 +60,29 @@ def test_new_orders_are_held_back_without_a_shuffle(spark, landing, plan_of, lit
 
 def test_a_live_run_over_large_tables_matches_its_statement(spark, odd_landing, little_broadcasts):
     assert_matches_sql(plans.run_live_dataset(spark, odd_landing), plain_sql(plans.run_live_dataset), odd_landing)
+
+
+@pytest.fixture
+def little_tasks(settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"})
+
+
+def test_no_task_counts_more_than_its_share_of_the_pairs(spark, little_tasks):
+    dice = random.Random(5)
+    contents = [[1, 2, *dice.sample(range(3, 2000), size)] for size in [5] * 1100 + [70] * 3]
+    expected = Counter(pair for items in contents for pair in combinations(sorted(items), 2))
+    entries = [(basket, item) for basket, items in enumerate(contents) for item in items]
+    packed = baskets.pack_baskets(spark.createDataFrame(entries))
+    counted = baskets.listed_pairs(packed, baskets.spared_baskets(packed, 0))
+    found = counted.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in found) == sorted((*pair, count) for pair, count in expected.items())
+    assert max(Counter(row.task for row in found).values()) < 1200
+
+
+def test_pairs_of_many_large_baskets_are_exact(spark, little_tasks, little_broadcasts):
+    dice = random.Random(6)
+    contents = [dice.sample(range(600), 9) for _ in range(200)] + [dice.sample(range(400), 90) for _ in range(8)]
+    expected = Counter(pair for items in contents for pair in combinations(sorted(items), 2))
+    entries = [(basket, item) for basket, items in enumerate(contents) for item in items]
+    packed = baskets.pack_baskets(spark.createDataFrame(entries))
+    assert rows_of(baskets.frequent_pairs(packed, 3)) == sorted((*pair, n) for pair, n in expected.items() if n >= 3)
