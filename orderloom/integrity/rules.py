@@ -17,6 +17,8 @@ from orderloom.functions.convert import converted
 from orderloom.functions.text import fold
 from orderloom.model import TABLES, TEXT, Key, Table
 from orderloom.operators.combine import join_summary, union_all
+from orderloom.operators.id_sets import IdSet
+from orderloom.operators.sizing import is_large
 from orderloom.sources.landing import MASTER_TABLES, Tables
 
 RETURN_QUANTITY = "return_quantity"
@@ -128,6 +130,13 @@ def key_values(table: Table, key: Key) -> dict[str, Column]:
     return {f"_key_{name}": fold(F.col(name)) if name in folded else F.col(name) for name in key.columns}
 
 
+def contending(rows: DataFrame, table: Table, key: Key) -> DataFrame:
+    """A part of ``rows`` that holds all that share a complete ``key``. Only the keys are shuffled to find it, once."""
+    keyed, names = _with_key(rows, table, key)
+    shared = keyed.groupBy(*names).count().where(F.col("count") > 1)
+    return IdSet(shared.select(names[0])).narrow(rows, key.columns[0])
+
+
 def sharing_key(
     rows: DataFrame, table: Table, key: Key, number: str | None = None, within: Sequence[str] = ()
 ) -> DataFrame:
@@ -151,7 +160,9 @@ def repeating_key(rows: DataFrame, table: Table, key: Key, number: str) -> DataF
 
 def taking_stored_key(rows: DataFrame, table: Table, key: Key, stored: DataFrame) -> DataFrame:
     """Rows whose complete ``key`` belongs to a ``stored`` row."""
-    keyed, names = _with_key(rows, table, key)
+    lead = key.columns[0]
+    stored = IdSet(rows.select(lead)).narrow(stored, lead)
+    keyed, names = _with_key(IdSet(stored.select(lead)).narrow(rows, lead), table, key)
     taken = _with_key(stored, table, key)[0].select(names).distinct()
     return _as_violations(join_summary(keyed, taken, names, "left_semi"), rows, key)
 

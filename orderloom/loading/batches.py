@@ -20,6 +20,7 @@ from orderloom.integrity import rules
 from orderloom.model import TABLES, Key, Table
 from orderloom.operators.claims import blocked_claimants
 from orderloom.operators.combine import union_all
+from orderloom.operators.id_sets import IdSet
 from orderloom.operators.keyed import Reach, id_block
 from orderloom.sources.landing import Source, Tables, open_tables, row_schema
 from orderloom.sources.scratch import materialize, output_folder
@@ -33,17 +34,23 @@ STORED = "stored"
 def judge_batches(pending: DataFrame, table: Table, stored: DataFrame, parents: Tables) -> DataFrame:
     """``pending`` with each row's ``outcome``, which is its batch's, and the ``rules`` that the row itself breaks.
 
-    ``pending`` has a ``batch_id`` and a unique ``write_id``, and is read several times.
+    ``pending`` has a ``batch_id`` and a unique ``write_id``, and is read several times. Of many rows, only those
+    that share a key make a claim on it, and only those of refused batches are shuffled whole.
     """
-    faults = materialize(_faults(pending, table, stored, parents))
+    rivals = {key: rules.contending(rules.typed(pending, table), table, key) for key in table.keys}
+    faults = materialize(_faults(pending, rivals, table, stored, parents))
     faulty = materialize(faults.groupBy("batch_id").agg(_outcome(table).alias("outcome")))
-    claims = materialize(_claims(pending.join(faulty, "batch_id", "left_anti"), table))
+    claims = materialize(_claims(rivals, table).join(faulty, "batch_id", "left_anti"))
     blocked = blocked_claimants(claims.select("batch_id", "claim")).toDF("batch_id")
     refusals = faulty.unionByName(blocked.withColumn("outcome", F.lit(DUPLICATE)))
 
     violations = faults.unionByName(_lost_claims(claims, blocked))
     broken = violations.groupBy("write_id").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
-    return pending.join(refusals, "batch_id", "left").fillna({"outcome": STORED}).join(broken, "write_id", "left")
+
+    def with_reasons(rows: DataFrame) -> DataFrame:
+        return rows.join(refusals, "batch_id", "left").join(broken, "write_id", "left")
+
+    return IdSet(refusals.select("batch_id")).confine(pending, "batch_id", with_reasons).fillna({"outcome": STORED})
 
 
 class BatchedTable:
@@ -125,23 +132,26 @@ def _is_stored() -> Column:
     return F.col("outcome") == STORED
 
 
-def _faults(pending: DataFrame, table: Table, stored: DataFrame, parents: Tables) -> DataFrame:
+def _faults(
+    pending: DataFrame, rivals: dict[Key, DataFrame], table: Table, stored: DataFrame, parents: Tables
+) -> DataFrame:
     """The violations that don't depend on the fate of other pending batches."""
     rows = rules.typed(pending, table)
-    repeated = [rules.sharing_key(rows, table, key, within=["batch_id"]) for key in table.keys]
+    repeated = [rules.sharing_key(rivals[key], table, key, within=["batch_id"]) for key in table.keys]
     taken = [rules.taking_stored_key(rows, table, key, stored) for key in table.keys]
     found = union_all([rules.value_violations(pending, table, parents), *repeated, *taken])
     return found.select("batch_id", "write_id", "rule")
 
 
-def _claims(rows: DataFrame, table: Table) -> DataFrame:
-    """One row for each key of each write; ``claim`` names the key and its value."""
+def _claims(rivals: dict[Key, DataFrame], table: Table) -> DataFrame:
+    """One row for each key and each write that contends for it; ``claim`` names the key and its value."""
 
-    def claim(key: Key) -> Column:
+    def claims_on(key: Key) -> DataFrame:
         values = [value.alias(name) for name, value in rules.key_values(table, key).items()]
-        return F.struct(F.lit(key.rule).alias("rule"), F.to_json(F.struct(*values)).alias("claim"))
+        claim = F.to_json(F.struct(*values)).alias("claim")
+        return rivals[key].select("batch_id", "write_id", F.lit(key.rule).alias("rule"), claim)
 
-    return rules.typed(rows, table).select("batch_id", "write_id", F.inline(F.array(*map(claim, table.keys))))
+    return union_all(map(claims_on, table.keys))
 
 
 def _lost_claims(claims: DataFrame, blocked: DataFrame) -> DataFrame:

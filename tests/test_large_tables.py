@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom import plans
-from orderloom.loading import intake
+from orderloom.loading import batches, intake
+from orderloom.model import TABLES
 from orderloom.operators import baskets
 from orderloom.operators.id_sets import IdSet
 from orderloom.plain_sql import plain_sql
 from orderloom.sources.landing import Landing
 from tests.compare import assert_matches_sql, rows_of
-from tests.landings import lines, order
+from tests.landings import lines, order, product
 
 
 @pytest.fixture
@@ -86,3 +87,37 @@ def test_pairs_of_many_large_baskets_are_exact(spark, little_tasks, little_broad
     entries = [(basket, item) for basket, items in enumerate(contents) for item in items]
     packed = baskets.pack_baskets(spark.createDataFrame(entries))
     assert rows_of(baskets.frequent_pairs(packed, 3)) == sorted((*pair, n) for pair, n in expected.items() if n >= 3)
+
+
+@pytest.fixture
+def rows_given(monkeypatch):
+    """Watch a function, and list the number of rows in its first argument at each call."""
+
+    def watch(module, name: str) -> list[int]:
+        function, counts = getattr(module, name), []
+
+        def counting(rows, *args):
+            counts.append(rows.count())
+            return function(rows, *args)
+
+        monkeypatch.setattr(module, name, counting)
+        return counts
+
+    return watch
+
+
+def test_only_rows_that_share_a_key_claim_it(spark, landing, rows_given, little_broadcasts):
+    # Lines 3001 to 3004 repeat an earlier batch's key, their own batch's, a stored one, and name no order.
+    offered = lines(*[(n, 1, 1, "5") for n in [*range(1, 3001), 7, 3000, 0, -1]])
+    folder = landing(customer_orders=[order(n) for n in range(3001)], products=[product(1)], orderitems=offered)
+    tables, stored = Landing(spark, folder), landing(orderitems=[offered[-2] | {"orderitem_id": 9000}])
+    pending = tables["orderitems"].withColumn("write_id", F.col("orderitem_id"))
+    pending = pending.withColumn("batch_id", F.expr("if(write_id = 3002, 3000, write_id)"))
+    claims = rows_given(batches, "blocked_claimants")
+    judged = batches.judge_batches(pending, TABLES["orderitems"], Landing(spark, stored)["orderitems"], tables)
+    assert sorted(map(tuple, judged.select("write_id", "outcome", "rules").collect())) == [
+        *[(n, "stored", None) for n in range(1, 3000)],
+        *[(n, "duplicate", ["unique:order_id,product_id"]) for n in range(3000, 3004)],
+        (3004, "invalid", ["foreign_key:order_id"]),
+    ]
+    assert claims == [2]
