@@ -88,15 +88,20 @@ def typed(rows: DataFrame, table: Table) -> DataFrame:
 def with_references(rows: DataFrame, table: Table, parents: Tables) -> tuple[DataFrame, Conditions]:
     """``rows`` joined to the keys of all their parents in one pass, and the conditions that one of these is missing.
 
+    The ids of a large parent are looked up in a packed set where that fits a broadcast, so that nothing is sorted.
     The small master tables come last, so that their marks are carried through no shuffle.
     """
     conditions = {}
     for field in sorted(table.foreign_keys, key=lambda field: field.parent in MASTER_TABLES):
         (parent_key,), found = TABLES[field.parent].primary_key, f"_parent_{field.name}"
         known = parents[field.parent].select(F.col(parent_key).alias(found))
-        # Delivered master data may repeat a code. Ids never repeat.
-        rows = rows.join(known.distinct() if field.dtype == TEXT else known, F.col(field.name) == F.col(found), "left")
-        conditions[f"foreign_key:{field.name}"] = F.col(field.name).isNotNull() & F.col(found).isNull()
+        if field.parent not in MASTER_TABLES and is_large(known) and (ids := IdSet(known)).can_mark(rows, field.name):
+            rows, is_missing = ids.mark(rows, field.name, found), ~F.col(found)
+        else:
+            # Delivered master data may repeat a code. Ids never repeat.
+            known = known.distinct() if field.dtype == TEXT else known
+            rows, is_missing = rows.join(known, F.col(field.name) == F.col(found), "left"), F.isnull(found)
+        conditions[f"foreign_key:{field.name}"] = F.col(field.name).isNotNull() & is_missing
     return rows, conditions
 
 

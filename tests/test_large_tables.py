@@ -1,6 +1,7 @@
 """What the jobs do with large tables. Spark's limits are lowered until a few thousand rows count as many."""
 
 import random
+import re
 from collections import Counter
 from datetime import date
 from itertools import combinations
@@ -8,7 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom import plans
+from orderloom import integrity, plans
 from orderloom.loading import batches, intake
 from orderloom.model import TABLES
 from orderloom.operators import baskets
@@ -121,3 +122,11 @@ def test_only_rows_that_share_a_key_claim_it(spark, landing, rows_given, little_
         (3004, "invalid", ["foreign_key:order_id"]),
     ]
     assert claims == [2]
+
+
+def test_references_to_a_large_parent_are_checked_without_sorting(spark, landing, plan_of, little_broadcasts):
+    offered = lines(*[(n, 1, 1, "5") for n in range(1, 3001)])
+    folder = landing(customer_orders=[order(n) for n in range(3000) if n != 64], orderitems=offered)
+    found = integrity.check_foreign_key(spark, folder)
+    assert rows_of(found.where("rule = 'foreign_key:order_id'"), "row_key") == [("3000",), ("64",)]
+    assert not re.search(r"SortMergeJoin \[(order_id|orderitem_id)", plan_of(found))
