@@ -16,6 +16,7 @@ from orderloom.functions.text import key_text
 from orderloom.integrity import rules
 from orderloom.model import TABLES, Table
 from orderloom.operators.combine import totals_of_each, union_all
+from orderloom.operators.sizing import is_large
 from orderloom.session import Step, run_together
 from orderloom.sources.landing import FEED_NUMBERS, Source, Tables, open_tables
 from orderloom.sources.scratch import materialize
@@ -31,6 +32,8 @@ def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
     def broken_keys(table: Table) -> DataFrame:
         is_incomplete = F.array_contains(F.array(*map(F.isnull, table.primary_key)), True)
         keys = tables[table.name].groupBy(*table.primary_key).count().where(is_incomplete | (F.col("count") > 1))
+        # Counted by itself, a large table is spread over all cores. In the union it would get only a share of them.
+        keys = materialize(keys) if is_large(keys) else keys
         return keys.withColumn("rule", F.when(is_incomplete, "null_key").otherwise("duplicate_key"))
 
     return union_all(_findings(table, broken_keys(table)) for table in TABLES.values())
@@ -46,7 +49,9 @@ def check_unique(spark: SparkSession, source: Source) -> DataFrame:
     def shared_keys(table: Table) -> DataFrame:
         rows, number = tables[table.name], FEED_NUMBERS.get(table.name)
         number = number if number in rows.columns else None
-        return union_all(rules.sharing_key(rows, table, key, number) for key in table.alternate_keys)
+        return union_all(
+            rules.sharing_key(rules.contending(rows, table, key), table, key, number) for key in table.alternate_keys
+        )
 
     return _report((table, shared_keys(table)) for table in TABLES.values() if table.unique)
 

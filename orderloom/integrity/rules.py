@@ -109,7 +109,8 @@ def reference_violations(rows: DataFrame, table: Table, parents: Tables, inserti
     """Violations of the rules that look at other tables. The limit on returned quantities applies to inserts only."""
     joined, conditions = with_references(rows, table, parents)
     if inserting and table.name == "returnitems":
-        joined, conditions[RETURN_QUANTITY] = with_ordered_quantity(joined, parents["orderitems"]), exceeds_order()
+        returned = _named_by(rows, parents["orderitems"])
+        joined, conditions[RETURN_QUANTITY] = with_ordered_quantity(joined, returned), exceeds_order()
     return breaking(joined, conditions).select(*rows.columns, "rule")
 
 
@@ -125,7 +126,7 @@ def exceeds_order() -> Column:
 
 
 def over_returned(return_lines: DataFrame, orderitems: DataFrame) -> DataFrame:
-    excessive = with_ordered_quantity(return_lines, orderitems).where(exceeds_order())
+    excessive = with_ordered_quantity(return_lines, _named_by(return_lines, orderitems)).where(exceeds_order())
     return excessive.drop("ordered_quantity").withColumn("rule", F.lit(RETURN_QUANTITY))
 
 
@@ -188,6 +189,10 @@ def insert_violations(batch: DataFrame, table: Table, stored: DataFrame, parents
     return union_all([value_violations(batch, table, parents), *shared, *taken])
 
 
+def _named_by(return_lines: DataFrame, orderitems: DataFrame) -> DataFrame:
+    return IdSet(return_lines.select("orderitem_id")).narrow(orderitems, "orderitem_id")
+
+
 def _with_key(rows: DataFrame, table: Table, key: Key) -> tuple[DataFrame, list[str]]:
     values = key_values(table, key)
     return rows.dropna(subset=list(key.columns)).withColumns(values), list(values)

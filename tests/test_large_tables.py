@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom import integrity, plans
+from orderloom.integrity import rules
 from orderloom.loading import batches, intake
 from orderloom.model import TABLES
 from orderloom.operators import baskets
@@ -130,3 +131,17 @@ def test_references_to_a_large_parent_are_checked_without_sorting(spark, landing
     found = integrity.check_foreign_key(spark, folder)
     assert rows_of(found.where("rule = 'foreign_key:order_id'"), "row_key") == [("3000",), ("64",)]
     assert not re.search(r"SortMergeJoin \[(order_id|orderitem_id)", plan_of(found))
+
+
+def test_audits_join_only_the_lines_in_question(spark, landing, rows_given, little_broadcasts):
+    returned = [{"write_id": n, "return_id": 1, "orderitem_id": n, "quantity": n} for n in (1, 2)]
+    folder = landing(orderitems=lines(*[(n, 1, 1, "5") for n in [*range(1, 3001), 7]]), returnitems=returned)
+    compared = rows_given(rules, "sharing_key")
+    assert rows_of(integrity.check_unique(spark, folder), "row_key") == [("3001",), ("7",)] and max(compared) == 2
+    assert rows_of(integrity.check_return_quantity(spark, folder), "row_key") == [("1/2",)]
+
+
+def test_the_scorecard_of_large_tables_is_that_of_small_ones(spark, odd_landing, settings):
+    expected = rows_of(integrity.quality_scorecard(spark, odd_landing))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    assert rows_of(integrity.quality_scorecard(spark, odd_landing)) == expected
