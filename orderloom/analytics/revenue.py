@@ -11,10 +11,14 @@ from orderloom.functions.text import or_unknown
 from orderloom.functions.times import day_of, month_of
 from orderloom.operators.calendar import fill_calendar
 from orderloom.operators.combine import totals_by
+from orderloom.operators.sizing import spread, task_count
 from orderloom.reports.staff import SALES_TEAM
 from orderloom.sources.landing import Source, Tables, open_tables
 from orderloom.sources.scratch import materialize
 
+# About what an order line takes in a task that sorts it together with its order.
+_LINE_BYTES = 128
+
 
 def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Explain why the revenue reports differ, by sorting every order line into the first bucket that fits it.
@@ -103,8 +107,10 @@ def _rollup_cells(tables: Tables) -> DataFrame:
 
     Distinct counts don't add up, and a rollup over the lines would copy each of them twelve times to get them. So one
     row of each order, of each customer and of each customer's department is marked, and the marks are counted. The
-    windows see at most one row per department and month, however large the order or busy the customer.
+    windows see at most one row per department and month, however large the order or busy the customer. More lines
+    make more tasks for them, not larger ones.
     """
+    tasks = task_count(tables["orderitems"].sparkSession, tables["orderitems"].count(), _LINE_BYTES)
     in_order = Window.partitionBy("order_id").orderBy("department_name")
     of_customer = Window.partitionBy("customer_id").orderBy("department_name", "sales_month")
     opens_department = ~F.lag("department_name").over(of_customer).eqNullSafe(F.col("department_name"))
@@ -113,7 +119,8 @@ def _rollup_cells(tables: Tables) -> DataFrame:
         .transform(facts.with_department_name, tables, how="left")
         .groupBy("order_id", or_unknown("department_name"))
         .agg(F.sum(line_amount()).alias("revenue"))
-        .join(facts.live_orders(tables), "order_id")
+        .transform(spread, tasks, "order_id")
+        .join(spread(facts.live_orders(tables), tasks, "order_id"), "order_id")
         .withColumn("part", F.row_number().over(in_order))
         .groupBy("customer_id", "department_name", month_of("created_at").alias("sales_month"))
         .agg(
@@ -121,6 +128,7 @@ def _rollup_cells(tables: Tables) -> DataFrame:
             F.count("*").alias("orders"),
             F.count_if(F.col("part") == 1).alias("first_of_order"),
         )
+        .transform(spread, tasks, "customer_id")
         .withColumns({"part": F.row_number().over(of_customer), "opens_department": opens_department})
         .join(facts.customer_states(tables), "customer_id", "left")
         .groupBy(or_unknown("state"), "department_name", "sales_month")

@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom import integrity, plans
+from orderloom import analytics, integrity, plans
 from orderloom.integrity import rules
 from orderloom.loading import batches, intake
 from orderloom.model import TABLES
@@ -145,3 +145,12 @@ def test_the_scorecard_of_large_tables_is_that_of_small_ones(spark, odd_landing,
     expected = rows_of(integrity.quality_scorecard(spark, odd_landing))
     settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
     assert rows_of(integrity.quality_scorecard(spark, odd_landing)) == expected
+
+
+def test_the_windows_of_the_rollup_get_tasks_by_the_number_of_lines(spark, landing, plan_of, little_tasks):
+    offered = lines(*[(n // 2, n % 3, 1, "5") for n in range(6000)])
+    folder = landing(customer_orders=[order(n, n % 50) for n in range(3000)], orderitems=offered)
+    rollup = analytics.revenue_rollup(spark, folder)
+    for key in ("order_id", "customer_id"):
+        assert min(map(int, re.findall(rf"hashpartitioning\({key}#\w+, (\d+)\)", plan_of(rollup)))) >= 6000 / 256
+    assert_matches_sql(rollup, plain_sql(analytics.revenue_rollup), folder)
