@@ -2,15 +2,20 @@
 
 Only small baskets are turned into edges. In a large one, the items pay their shares into a pool, and each takes out
 the pool's total less its own share, which is what it would get along the edges that are never listed.
+
+The edges are gathered once into lists by the item that they leave, so an iteration joins lists and not single edges.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.baskets import CHUNK_SIZE, large_members, small_pairs
+from orderloom.operators.baskets import CHUNK_SIZE, PAIR_BYTES, large_members, small_pairs
 from orderloom.operators.combine import join_summary
+from orderloom.operators.sizing import task_count
 from orderloom.operators.twins import neighbour_counts
 from orderloom.session import Step, run_together
 from orderloom.sources.scratch import materialize, release
@@ -19,16 +24,47 @@ from orderloom.sources.scratch import materialize, release
 def basket_centrality(baskets: DataFrame, iterations: int, damping: float, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """``(item, neighbours, score)`` for items that share a packed basket with another. The scores add up to 1."""
     pairs = materialize(small_pairs(baskets))
+    links = materialize(link_lists(pairs))
+    degrees = links.select("item", F.size("links"))
     steps = {
-        "neighbours": Step(lambda: materialize(neighbour_counts(baskets, pairs, chunk_size))),
-        "scores": Step(lambda: _scores(pairs, materialize(large_members(baskets).drop("chunks")), iterations, damping)),
+        "neighbours": Step(lambda: materialize(neighbour_counts(baskets, pairs, degrees, chunk_size))),
+        "scores": Step(lambda: _scores(links, materialize(large_members(baskets).drop("chunks")), iterations, damping)),
     }
     found = run_together(baskets.sparkSession, steps)
     return found["scores"].join(found["neighbours"], "item").select("item", "neighbours", "score")
 
 
-def _scores(pairs: DataFrame, members: DataFrame, iterations: int, damping: float) -> DataFrame:
+def link_lists(pairs: DataFrame) -> DataFrame:
+    """``(item, links)``: the edges of ``(a, b, listed)`` in both directions, as lists of ``(other, weight)``.
+
+    The partitions are the tiles of a grid of senders by receivers. That cuts a best-seller's list into parts, and
+    leaves a task that reads a tile only a share of the items to add up for.
+    """
+
+    def gather(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        if batches := list(batches):
+            own = pa.Table.from_batches(batches)
+            item, other, weight = (column.to_numpy() for column in own.columns)
+            order = np.argsort(item)
+            items, starts = np.unique(item[order], return_index=True)
+            links = pa.StructArray.from_arrays([other[order], weight[order]], ["other", "weight"])
+            lists = pa.ListArray.from_arrays(np.append(starts, len(order)), links)
+            yield pa.record_batch([pa.array(items), lists], names=["item", "links"])
+
+    tasks = task_count(pairs.sparkSession, 2 * pairs.count(), PAIR_BYTES)
+    senders = math.isqrt(tasks)
+    receivers = math.ceil(tasks / senders)
+    tile = F.pmod(F.hash("other"), F.lit(receivers)) * senders + F.pmod(F.hash("item"), F.lit(senders))
     edges = pairs.union(pairs.select("b", "a", "listed")).toDF("item", "other", "weight")
+    tiles = edges.repartitionById(senders * receivers, tile) if tasks > 1 else edges
+    kind = pairs.schema["a"].dataType.simpleString()
+    return tiles.mapInArrow(gather, f"item {kind}, links array<struct<other: {kind}, weight: bigint>>")
+
+
+def _scores(edges: DataFrame, members: DataFrame, iterations: int, damping: float) -> DataFrame:
     # An item's total weight is what it would receive if everyone's share were one.
     one = {"share": F.lit(1)}
     items = _received(edges.withColumns(one), members.withColumns(one)).toDF("item", "strength")
@@ -48,6 +84,6 @@ def _scores(pairs: DataFrame, members: DataFrame, iterations: int, damping: floa
 def _received(edges: DataFrame, members: DataFrame) -> DataFrame:
     """What each item gets when every item passes its ``share`` along each unit of its weight."""
     pooled = join_summary(members, members.groupBy("basket").agg(F.sum("share").alias("pool")), "basket")
-    along_edges = edges.select("other", F.col("weight") * F.col("share"))
+    along_edges = edges.select("share", F.inline("links")).select("other", F.col("weight") * F.col("share"))
     passed = along_edges.union(pooled.select("item", F.col("pool") - F.col("share"))).toDF("item", "amount")
     return passed.groupBy("item").agg(F.sum("amount").alias("received"))

@@ -40,9 +40,12 @@ def find_twins(baskets: DataFrame, supports: DataFrame | None = None, chunk_size
     return Twins(members, packed.pack_baskets(kept.select("basket", "item"), chunk_size=chunk_size))
 
 
-def neighbour_counts(baskets: DataFrame, small_pairs: DataFrame, chunk_size: int = packed.CHUNK_SIZE) -> DataFrame:
+def neighbour_counts(
+    baskets: DataFrame, small_pairs: DataFrame, degrees: DataFrame, chunk_size: int = packed.CHUNK_SIZE
+) -> DataFrame:
     """``(item, neighbours)``: how many other items share a basket with each one, given the pairs of the small baskets.
 
+    ``degrees`` has rows of ``(item, count)`` that add up to the number of those pairs that each item is in.
     Everything in a twin's largest basket, its *home*, is a neighbour and is counted without being listed.
     """
     twins = find_twins(baskets, chunk_size=chunk_size)
@@ -60,10 +63,12 @@ def neighbour_counts(baskets: DataFrame, small_pairs: DataFrame, chunk_size: int
     reached = reached.union(homes.join(home_sizes, "basket").select("item", "size"))
     by_large = join_summary(twins.members, reached.groupBy("twin").agg((F.sum("size") - 1).alias("others")), "twin")
 
-    # An item outside the large baskets stands for itself, and has met nobody.
-    pairs = _with_twins(_both_ways(small_pairs), twins).withColumnsRenamed({"twin_a": "twin", "twin_b": "other"})
-    by_small = away_from_home(pairs.join(met.toDF("twin", "other"), ["twin", "other"], "left_anti"))
-    counts = by_large.select("item", "others").union(by_small.select("a", F.lit(1)))
+    # A pair that may also lie in a large basket is taken out of the degrees, and put back if it lies in none.
+    doubtful = materialize(_perhaps_in_large(small_pairs, baskets, twins))
+    cleared = away_from_home(doubtful.join(met.toDF("twin", "other"), ["twin", "other"], "left_anti"))
+    counts = by_large.select("item", "others").union(degrees)
+    for pairs, change in ((doubtful, -1), (cleared, 1)):
+        counts = counts.union(pairs.select(F.explode(F.array("a", "b")), F.lit(change)))
     return counts.groupBy("item").agg(F.sum("others").alias("neighbours"))
 
 
@@ -114,6 +119,18 @@ def spanning_ties(
     )
 
 
+def _perhaps_in_large(pairs: DataFrame, baskets: DataFrame, twins: Twins) -> DataFrame:
+    """``(a, b, twin, other)`` for all ``pairs`` that share a large basket and for some others, with both twins.
+
+    Every large basket sets one of 64 bits for its items. Two items without a common bit have none in common.
+    """
+    bits = F.bit_or(F.expr("shiftleft(1L, hash(basket) & 63)")).alias("bits")
+    signed = packed.large_members(baskets).groupBy("item").agg(bits).join(twins.members, "item")
+    signed = materialize(signed.select("item", "twin", "bits"))
+    pairs = pairs.join(signed.toDF("b", "other", "bits_b"), "b").join(signed.toDF("a", "twin", "bits_a"), "a")
+    return pairs.where(F.col("bits_a").bitwiseAND(F.col("bits_b")) != 0).select("a", "b", "twin", "other")
+
+
 def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
 

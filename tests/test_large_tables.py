@@ -13,11 +13,12 @@ from orderloom import analytics, integrity, plans
 from orderloom.integrity import rules
 from orderloom.loading import batches, intake
 from orderloom.model import TABLES
-from orderloom.operators import baskets
+from orderloom.operators import baskets, centrality
 from orderloom.operators.id_sets import IdSet
 from orderloom.plain_sql import plain_sql
 from orderloom.sources.landing import Landing
-from tests.compare import assert_matches_sql, rows_of
+from tests import brute_force
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.landings import lines, order, product
 
 
@@ -154,3 +155,14 @@ def test_the_windows_of_the_rollup_get_tasks_by_the_number_of_lines(spark, landi
     for key in ("order_id", "customer_id"):
         assert min(map(int, re.findall(rf"hashpartitioning\({key}#\w+, (\d+)\)", plan_of(rollup)))) >= 6000 / 256
     assert_matches_sql(rollup, plain_sql(analytics.revenue_rollup), folder)
+
+
+def test_centrality_joins_lists_of_edges(spark, rows_given, little_tasks):
+    dice = random.Random(7)
+    contents = [dice.sample(range(90), 6) for _ in range(400)] + [dice.sample(range(300), 70) for _ in range(3)]
+    entries = [(basket, item) for basket, items in enumerate(contents) for item in items]
+    joined = rows_given(centrality, "_received")
+    found = centrality.basket_centrality(baskets.pack_baskets(spark.createDataFrame(entries)), 2, 0.85)
+    assert_same_rows(found.collect(), brute_force.page_rank(brute_force.baskets_of(entries), 2))
+    edges = 2 * len({pair for items in contents[:400] for pair in combinations(sorted(items), 2)})
+    assert max(joined) < edges / 4
