@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom import analytics, integrity, plans
 from orderloom.integrity import rules
-from orderloom.loading import batches, intake
+from orderloom.loading import batches, dataset, intake
 from orderloom.model import TABLES
 from orderloom.operators import baskets, centrality
 from orderloom.operators.id_sets import IdSet
@@ -166,3 +166,16 @@ def test_centrality_joins_lists_of_edges(spark, rows_given, little_tasks):
     assert_same_rows(found.collect(), brute_force.page_rank(brute_force.baskets_of(entries), 2))
     edges = 2 * len({pair for items in contents[:400] for pair in combinations(sorted(items), 2)})
     assert max(joined) < edges / 4
+
+
+def test_a_load_shuffles_only_rows_with_a_copy_or_a_finding(spark, landing, rows_given, little_broadcasts):
+    paid = {"payment_method": "card", "created_at": "2025-01-10", "amount": "5", "current_status": "Paid"}
+    payments = [{"payment_id": n, "order_id": n, **paid} for n in [*range(3001), 7]]
+    payments[5]["amount"] = None
+    statuses = [{"entity": "payment_status", "entry_id": 1, "status_name": "Paid"}]
+    folder = landing(master_data=statuses, customer_orders=[order(n) for n in range(3000)], payments=payments)
+    tables, shuffled = Landing(spark, folder), rows_given(dataset, "without_copies")
+    judged = dataset.with_verdicts(tables["payments"], TABLES["payments"], [], tables)
+    broken = {5: ["not_null:amount"], 3000: ["foreign_key:order_id"]}
+    found = sorted(map(tuple, judged.select("payment_id", "rejected.rules").collect()))
+    assert found == [(n, broken.get(n)) for n in range(3001)] and shuffled == [3]
